@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 # Nearly all ids look like this, and need no further look.
 _PLAIN_DIGITS = r"r'\A[0-9]{1,18}\z'"
 _SIGNED_DIGITS = r"r'(?U)\A\s*+([+-]?[0-9]++)\s*+\z'"
-# Groups: the digits before the point, the digits after it, the exponent.
-_DECIMAL = r"r'\A *+[+-]?(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]++))? *+\z'"
+_DECIMAL = r"r'\A *+[+-]?(?=\.?[0-9])[0-9]*+\.?[0-9]*+(?:[eE][+-]?[0-9]++)? *+\z'"
+_ZERO = r"r'\A[^1-9eE]*+(?:[eE]|\z)'"
+# No whole 64-bit number has 20 significant digits, or needs an exponent of five digits.
+_TOO_PRECISE = r"r'\A[^1-9]*+(?:[0-9]\.?){19}[0.]*+[1-9]|[eE][+-]?0*+[0-9]{5}'"
 
 
 def to_integer(column: str) -> Column:
@@ -26,17 +28,16 @@ def to_integer(column: str) -> Column:
 def to_id(column: str) -> Column:
     """A decimal number with a whole 64-bit value, however spelled: ' 12 ', '012', '12.0' and '1.2e1' are all 12.
 
-    The value never passes through a double, so ids beyond 2^53 keep every digit. It is whole if its last
-    non-zero digit stands before the point, once the exponent has moved the point.
+    The value is read as a decimal with 19 digits on either side of the point, which holds every candidate exactly,
+    so ids beyond 2^53 keep all their digits. Only a fraction of all zeros is cut off; any other fails the last cast.
     """
-    digits = f"trim(TRAILING '0' FROM regexp_replace({column}, {_DECIMAL}, '$1$2'))"
-    exponent = f"CAST(regexp_extract({column}, {_DECIMAL}, 3) || '.0' AS DOUBLE)"
-    point = f"length(regexp_extract({column}, {_DECIMAL}, 1)) + {exponent}"
+    exact = f"CAST(try_cast({column} AS DECIMAL(38, 19)) AS STRING)"
     return F.expr(f"""
         CASE WHEN {column} RLIKE {_PLAIN_DIGITS} THEN CAST({column} AS BIGINT)
              WHEN {column} NOT RLIKE {_DECIMAL} THEN NULL
-             WHEN {digits} = '' THEN 0
-             WHEN length({digits}) <= {point} THEN try_cast(try_cast({column} AS DECIMAL(19, 0)) AS BIGINT)
+             WHEN {column} RLIKE {_ZERO} THEN 0
+             WHEN {column} RLIKE {_TOO_PRECISE} THEN NULL
+             ELSE try_cast(regexp_replace({exact}, r'([1-9][0-9]*)[.]0+$', '$1') AS BIGINT)
         END""")
 
 

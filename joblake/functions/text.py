@@ -1,7 +1,7 @@
 """Text cleaning. Patterns are Unicode aware, since postings are written in Vietnamese and English.
 
-The tag patterns have a second branch that consumes an unclosed '<' and puts it back. Without it a text with
-many of them would be searched to its end once for each.
+The tag patterns have a second branch that consumes the text after an unclosed '<' and puts it back. Without it a
+text with many of them would be searched to its end once for each.
 """
 
 import html
@@ -11,16 +11,20 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TAG_WITHIN_LINE = r"<[^>\n]*+>|(<[^>\n]*+)"
-_TAG = r"<[^>]++>|(<[^>]*+)"
+_TAG_WITHIN_LINE = r"<(?:[^>\n]*+>|(?<=(<))([^>\n]*+))"
+_TAG = r"<(?:[^>]++>|([^>]*+))"
 _LINE_BREAKS = r"[\n\r]+"
-_OUTER_WHITE_SPACE = r"(?U)\A\s++|\s(?<!\s\s)\s*+\z"
 _NON_WORD = r"[^\p{L}\p{N}_]+"
+# The characters with the Unicode property White_Space.
+_WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0            "
+    "    　"
+)
 
 
 def trim_white_space(text: Column | str) -> Column:
     """Strip Unicode white space from both ends; unlike `trim`, also tabs, line breaks and no-break spaces."""
-    return F.regexp_replace(text, _OUTER_WHITE_SPACE, "")
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def flatten_lines(text: Column | str) -> Column:
@@ -30,7 +34,7 @@ def flatten_lines(text: Column | str) -> Column:
 
 def strip_tags(text: Column | str) -> Column:
     """Delete each span from '<' to the nearest '>' on the same line. Nothing replaces it: 'a<br>b' gives 'ab'."""
-    return F.regexp_replace(text, _TAG_WITHIN_LINE, "$1")
+    return F.regexp_replace(text, _TAG_WITHIN_LINE, "$1$2")
 
 
 def decode_entities(text: Column | str) -> Column:
@@ -54,7 +58,7 @@ def clean_html(text: Column | str) -> Column:
 
 def clean_text(text: Column | str) -> Column:
     """Lower-case words separated by single spaces, without tags or punctuation. Null becomes ''."""
-    words = F.regexp_replace(F.regexp_replace(text, _TAG, "$1 "), _NON_WORD, " ")
+    words = F.regexp_replace(F.regexp_replace(text, _TAG, " $1"), _NON_WORD, " ")
     return F.coalesce(F.lower(F.trim(words)), F.lit(""))
 
 

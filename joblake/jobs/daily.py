@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from joblake.errors import JobFailed
 from joblake.jobs import bronze, gold, land, silver
 from joblake.sources.inputs import history_bytes, read_bronze, read_input, read_input_for_parsing
 from joblake.tables import Tables
@@ -14,12 +15,14 @@ from joblake.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 
-def full_history(warehouse: Warehouse, input_dir: str) -> Tables:
-    """The days loaded into the warehouse, on top of the bronze history in the input folder if it has one."""
+def full_history(warehouse: Warehouse, input_dir: str | None) -> Tables:
+    """The days loaded into the warehouse, on top of the bronze history in the input folder if there is one."""
     loaded = warehouse.bronze.tables()
-    if history_bytes(warehouse.spark, input_dir) == 0:
-        return loaded
-    return bronze.on_top_of(read_bronze(warehouse.spark, input_dir), loaded)
+    if input_dir and history_bytes(warehouse.spark, input_dir) > 0:
+        return bronze.on_top_of(read_bronze(warehouse.spark, input_dir), loaded)
+    if not loaded:
+        raise JobFailed("There is no bronze history to build on; load a day first")
+    return loaded
 
 
 def run_daily(

@@ -45,15 +45,15 @@ def build_gold(warehouse: Warehouse, strict: bool = False, **progress: Any) -> T
     In strict mode the models downstream of a failed test keep their previous version. The others are published,
     and then ChecksFailed is raised.
     """
-    star = open_star(warehouse)
-    views = gold_models(star, STAR_MODELS)
-    results = warehouse.quality.save(SCHEMA_TESTS_TABLE, run_schema_tests(warehouse.spark, views))
+    published = open_star(warehouse)
+    star = published.with_stored_facts()
+    results = warehouse.quality.save(SCHEMA_TESTS_TABLE, run_schema_tests(warehouse.spark, gold_models(star)))
     failed = Counter(row.model_name for row in results.where("NOT passed").collect())
     withheld = blocked_models(failed) if strict else set()
 
     staged = warehouse.gold.stage(gold_models(star, [name for name in STORED_MODELS if name not in withheld]))
     warehouse.gold.replace(staged, failed_tests=dict(failed), withheld=sorted(withheld), **progress)
-    models = {**views, **warehouse.gold.tables()}
+    models = {**gold_models(published, STAR_MODELS), **warehouse.gold.tables()}
     register_views({name: model for name, model in models.items() if name not in withheld})
 
     if failed and strict:

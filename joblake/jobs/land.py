@@ -11,8 +11,8 @@ from joblake.concurrency import run_each
 from joblake.operators.frames import small_table, union_all
 from joblake.plans.landing import landing_sets
 from joblake.schemas import LANDING_HEADERS, text_schema
-from joblake.sources import pages as page_source
 from joblake.sources.csv_files import read_csv, write_csv
+from joblake.sources.pages import as_crawled_items, job_groups, page_entries, page_postings, parse_pages
 from joblake.storage.files import Files
 from joblake.storage.scratch import materialize
 
@@ -40,13 +40,13 @@ def crawl_days(pages: DataFrame) -> list[date]:
     return sorted(day for (day,) in pages.select("crawl_date").distinct().collect())
 
 
-def read_postings(pages: DataFrame, taxonomy: DataFrame) -> DataFrame:
+def read_postings(pages: DataFrame, taxonomy: DataFrame, partition_by: str | None = None) -> DataFrame:
     """The postings on saved pages, parsed once for all later steps. Unreadable pages are logged and passed over."""
-    parsed = materialize(page_source.parse_pages(pages).drop("response_text").withColumn("lost", F.isnull("postings")))
-    lost = parsed.where("lost").groupBy("crawl_date").agg(F.count("*"), F.min("page_id"))
+    entries = materialize(page_entries(parse_pages(pages), job_groups(taxonomy)), partition_by)
+    lost = entries.where("NOT readable").groupBy("crawl_date").agg(F.count("*"), F.min("page_id"))
     for day, count, first_page in sorted(lost.collect()):
         logger.warning("Crawl of %s: skipped %d unreadable page(s), the first being page %d", day, count, first_page)
-    return page_source.page_postings(parsed, page_source.job_groups(taxonomy))
+    return page_postings(entries)
 
 
 def write_landing(items: DataFrame, root: str, days: Collection[date]) -> None:
@@ -57,7 +57,7 @@ def write_landing(items: DataFrame, root: str, days: Collection[date]) -> None:
         day, table = target
         rows = sets[table].where(f"crawl_date = DATE '{day}'")
         if table == "cities":
-            rows = rows.repartition(1).sortWithinPartitions("city_id")
+            rows = rows.orderBy("city_id")
         header = [f"{column} AS {name}" for column, name in LANDING_HEADERS[table].items()]
         write_csv(rows.selectExpr(*header), set_path(root, day, table))
 
@@ -70,7 +70,7 @@ def land_crawl(pages: DataFrame, taxonomy: DataFrame, root: str, days: Collectio
         pages = pages.where(F.col("crawl_date").isin(list(days)))
     landed = crawl_days(pages)
     if landed:
-        write_landing(materialize(page_source.as_crawled_items(read_postings(pages, taxonomy))), root, landed)
+        write_landing(as_crawled_items(read_postings(pages, taxonomy, partition_by="crawl_date")), root, landed)
     return landed
 
 

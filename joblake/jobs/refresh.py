@@ -1,5 +1,7 @@
 """Keep the industries mart current from new bronze rows, rewriting only the months that they affect."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from joblake.plans.marts import kpis_by_dimension
 from joblake.plans.star import lifespan_days, plausible_salary, reported_month, with_level
 from joblake.schemas import INDUSTRIES
 from joblake.storage.partitioned import PartitionedTable
+from joblake.storage.scratch import materialize
 from joblake.tables import Tables
 
 SOURCES = ("job_postings", "job_timelife", INDUSTRIES.table)
@@ -27,9 +30,10 @@ _MART_SCHEMA = """
 class IndustriesMart:
     """The industries mart, stored by month, beside a narrow table of what each job contributes to it.
 
-    A refresh merges the new bronze rows into the job table, which is stored by posted month too. The months whose
-    part of that table changed are recomputed, including those that a job left, and so are the months with postings
-    of a renamed industry. The mart records what it was built from last, so a stopped refresh is simply repeated.
+    A refresh merges the new bronze rows into the job table, which is stored by posted month too. It recomputes the
+    months whose part of that table was rewritten, including those that a job left, and those with postings of a
+    renamed industry. Of these it rewrites the ones whose figures differ. The mart is published last, with a note of
+    what it was built from, so a stopped refresh is simply repeated.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -41,41 +45,58 @@ class IndustriesMart:
 
     def refresh(self, bronze: Tables) -> set[str]:
         """Take in what was appended to the history since the last refresh. Gives the months rewritten, as YYYYMM."""
-        built_from = self.mart.progress
         loads = _load_sizes(bronze)
-        grown = {load for load, rows in loads.items() if built_from.get("loads", {}).get(load) != rows}
-        if not grown:
+        taken = self.mart.progress.get("loads", dict.fromkeys(SOURCES, {}))
+        if loads == taken:
             return set()
 
         def new_rows(table: str) -> DataFrame:
-            days = [load.removeprefix(f"{table} ") for load in grown if load.startswith(f"{table} ")]
-            return bronze[table].where(F.col("load_date").isin([F.expr(f"DATE '{day}'") for day in days]))
+            grown = [date.fromisoformat(day) for day, _ in loads[table].items() - taken[table].items()]
+            return bronze[table].where(F.col("load_date").isin(sorted(grown)))
 
         updates = _contributions(new_rows("job_postings"), new_rows("job_timelife"))
         self.jobs.merge(updates, _newest, locate_by=["job_id"])
-        job_folders, earlier_folders = self.jobs.manifest.folders, built_from.get("job_folders", {})
-        months = {month for month in job_folders | earlier_folders if job_folders.get(month) != earlier_folders.get(month)}
 
-        # The industries are a short, fixed list.
         industries = silver.entries(bronze[INDUSTRIES.table], INDUSTRIES)
+        # The job board's industries are a short list that doesn't grow with the postings.
         names = {str(row.industry_id): row.industry_name for row in industries.collect()}
-        renamed = [int(key) for key, _ in names.items() - built_from.get("industries", {}).items()]
-        if renamed and (others := set(job_folders) - months):
-            months |= self.jobs.partitions_of(self.jobs.read(others).where(F.col("posting.industry_id").isin(renamed)))
-        months.discard(PartitionedTable.NO_PERIOD)
-
+        months = self._months_to_recompute(names)
         facts = self.jobs.read(months).select("posting.*", "dates.month_key", "dates.job_lifespan_days")
-        rows = kpis_by_dimension(
-            facts.withColumns(split_month_key("month_key")), industries, INDUSTRIES.key, INDUSTRIES.name
-        )
-        self.mart.write(rows, months, loads=loads, job_folders=job_folders, industries=names)
-        return months
+        facts = facts.withColumns(split_month_key("month_key"))
+        rows = kpis_by_dimension(facts, industries, INDUSTRIES.key, INDUSTRIES.name)
+
+        changed: set[str] = set()
+        if self.mart.manifest.folders:
+            rows = materialize(rows)
+            changed = self.mart.partitions_of(_differences(rows, self.mart.read(months)))
+            rows = self.mart.within(rows, changed)
+        progress = {"loads": loads, "job_folders": self.jobs.manifest.folders, "industries": names}
+        return changed | self.mart.write(rows, changed, **progress)
+
+    def _months_to_recompute(self, industry_names: dict[str, str | None]) -> set[str]:
+        now, before = self.jobs.manifest.folders, self.mart.progress.get("job_folders", {})
+        months = {month for month in now | before if now.get(month) != before.get(month)}
+        renamed = [int(key) for key, _ in industry_names.items() - self.mart.progress.get("industries", {}).items()]
+        if renamed and (others := set(now) - months):
+            months |= self.jobs.partitions_of(self.jobs.read(others).where(F.col("posting.industry_id").isin(renamed)))
+        return months - {PartitionedTable.NO_PERIOD}
 
 
-def _load_sizes(bronze: Tables) -> dict[str, int]:
-    """The rows of each '<table> <load date>'. The history only grows, so this also shows late rows of old loads."""
+def _load_sizes(bronze: Tables) -> dict[str, dict[str, int]]:
+    """The rows per table and load date. The history only grows, so this also shows late rows of old loads."""
     rows = union_all(bronze[table].selectExpr(f"'{table}' AS table", "load_date") for table in SOURCES)
-    return {f"{table} {day}": count for table, day, count in rows.groupBy("table", "load_date").count().collect()}
+    sizes: dict[str, dict[str, int]] = {table: {} for table in SOURCES}
+    for table, day, count in rows.groupBy("table", "load_date").count().collect():
+        sizes[table][str(day)] = count
+    return sizes
+
+
+def _differences(new: DataFrame, stored: DataFrame) -> DataFrame:
+    """The mart rows that only one side has. Mean salaries may differ by what the order of a sum can cause."""
+    exact = [column for column in stored.columns if column != "avg_salary_max"]
+    salary = "coalesce(avg_salary_max, 1)"
+    same = f"count(*) = 2 AND max({salary}) / min({salary}) < 1 + 1e-12"
+    return new.unionByName(stored).groupBy(*exact).agg(F.expr(same).alias("same")).where("NOT same")
 
 
 def _contributions(postings: DataFrame, timelife: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
-"""Tell a posting's job group or level from its description, requirement and skills, by naive Bayes.
+"""Tell a posting's job group or level from its description, requirement and skills, by complement naive Bayes.
 
-Training is one aggregation over the rows. Terms are hashed, so no vocabulary is collected and the model has the same
-size for any amount of text. The title is no input, since the level is derived from it.
+That variant copes with rare levels, and training is one aggregation over the rows. Terms are hashed, so no vocabulary
+is collected and the model has one size for any amount of text. The title is no input, as the level is derived from it.
 """
 
 import json
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from joblake.learning.holdout import is_held_out
 from joblake.storage.files import Files
-from joblake.storage.scratch import materialize
+from joblake.storage.scratch import materialize, on_all_cores
 
 FEATURE_COUNT = 2**15
 
@@ -37,7 +37,7 @@ def train_classifier(rows: DataFrame, label: str, model_dir: str) -> None:
     labels = sorted(value for (value,) in rows.select(label).distinct().collect())
     if labels:
         numbered = rows.withColumn("label", F.array_position(_label_list(labels), F.col(label)) - 1)
-        NaiveBayes(smoothing=0.1).fit(_with_features(numbered)).save(f"{model_dir}/bayes")
+        NaiveBayes(modelType="complement", smoothing=0.2).fit(_with_features(numbered)).save(f"{model_dir}/bayes")
     Files(rows.sparkSession, model_dir).create_text(f"{model_dir}/labels.json", json.dumps(labels))
 
 
@@ -54,6 +54,7 @@ def classify(rows: DataFrame, model_dir: str) -> DataFrame:
 def train_and_evaluate(dataset: DataFrame, label: str, model_dir: str) -> DataFrame:
     """Train on the rows that are not held out. Gives `job_id`, `held_out`, `actual` and `predicted` for all rows."""
     inputs = ["job_description", "job_requirement", "all_skills"]
-    rows = materialize(dataset.select("job_id", is_held_out().alias("held_out"), F.col(label).alias("actual"), *inputs))
+    labelled = dataset.select("job_id", is_held_out().alias("held_out"), F.col(label).alias("actual"), *inputs)
+    rows = on_all_cores(materialize(labelled), "job_id")
     train_classifier(rows.where("NOT held_out"), "actual", model_dir)
     return classify(rows, model_dir).drop(*inputs)

@@ -11,6 +11,7 @@ from joblake.operators.dedup import first_by_key
 from joblake.operators.frames import once, union_all
 from joblake.operators.joins import join_dimension
 from joblake.plans.silver import with_valid_ids
+from joblake.plans.skills import named_skills
 from joblake.plans.star import Star
 from joblake.storage.scratch import materialize
 from joblake.tables import Tables
@@ -54,8 +55,7 @@ def skill_synonyms(bronze: Tables) -> DataFrame:
     Ids are joined if any names that they ever had share a spelling key, or if they name one trade in two languages.
     """
     star = Star.from_bronze(bronze)
-    skills = star.silver["skills"].select("skill_id", once(F.col("skill_name")).alias("skill_name"))
-    skills = materialize(skills.where("skill_name <> ''"))
+    skills = materialize(named_skills(star.silver))
 
     title_words = once(F.split(clean_text("title"), " ")).alias("title_words")
     listed = star.links_for_join("job_skills").join(skills, "skill_id").select("job_id", "skill_name").distinct()

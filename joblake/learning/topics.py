@@ -1,31 +1,28 @@
 """Recurring themes in the requirement texts, by latent Dirichlet allocation."""
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from joblake.plans.star import Star
-from joblake.storage.scratch import materialize
+from joblake.storage.scratch import materialize, on_all_cores
 
 TOPIC_COUNT = 10
 TERMS_PER_TOPIC = 6
 VOCABULARY_SIZE = 2000
 # A term in more than this share of the texts is boilerplate.
-MAX_TEXT_SHARE = 0.2
+MAX_TEXT_SHARE = 0.05
+
+_BATCHES = 10
+_MIN_BATCH_TEXTS = 2000
 
 
 def _terms(star: Star) -> DataFrame:
     """Each dated requirement as pairs of adjacent words; a Vietnamese word is mostly two syllables written apart."""
     pairs = r"regexp_extract_all(job_requirement, r'(?<![^ ])(?=(\p{L}++ \p{L}++)(?![^ ]))')"
-    return star.reported_facts().selectExpr("month_key", f"{pairs} AS terms")
-
-
-def _vocabulary(texts: DataFrame) -> list[str]:
-    frequencies = texts.selectExpr("explode(array_distinct(terms)) AS term").groupBy("term").count()
-    telling = frequencies.where(F.col("count").between(2, max(2, MAX_TEXT_SHARE * texts.count())))
-    return [row.term for row in telling.orderBy(F.desc("count"), "term").take(VOCABULARY_SIZE)]
+    return star.reported_facts().selectExpr("job_id", "month_key", f"{pairs} AS terms")
 
 
 def monthly_topics(star: Star, topic_count: int = TOPIC_COUNT) -> DataFrame:
@@ -33,13 +30,19 @@ def monthly_topics(star: Star, topic_count: int = TOPIC_COUNT) -> DataFrame:
 
     Postings without any term of the vocabulary count under a null topic, so a month's shares add up to one.
     """
-    texts = materialize(_terms(star))
-    vocabulary = _vocabulary(texts)
+    texts = on_all_cores(materialize(_terms(star)), "job_id")
+    text_count = texts.count()
+    counter = CountVectorizer(
+        inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=2, maxDF=max(2, MAX_TEXT_SHARE * text_count)
+    ).fit(texts)
+    vocabulary = counter.vocabulary
     if not vocabulary:
         return _shares(texts.selectExpr("month_key", "CAST(NULL AS INT) AS topic"), [])
 
-    counts = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features").transform(texts)
-    model = LDA(k=topic_count, maxIter=10, subsamplingRate=0.3, learningOffset=1, seed=1).fit(counts)
+    # The mini-batches add up to one pass over a large corpus, and to several over a small one.
+    batch_share = min(1.0, max(1 / _BATCHES, _MIN_BATCH_TEXTS / text_count))
+    counts = counter.transform(texts)
+    model = LDA(k=topic_count, maxIter=_BATCHES, subsamplingRate=batch_share, learningOffset=1, seed=1).fit(counts)
     described = sorted(model.describeTopics(TERMS_PER_TOPIC).collect())
     names = [", ".join(vocabulary[index] for index in row.termIndices) for row in described]
 
@@ -49,7 +52,8 @@ def monthly_topics(star: Star, topic_count: int = TOPIC_COUNT) -> DataFrame:
 
 
 def _shares(postings: DataFrame, names: list[str]) -> DataFrame:
-    return postings.groupBy("month_key", "topic").count().select(
+    counts = postings.groupBy("month_key", "topic").count()
+    return counts.select(
         "month_key",
         "topic",
         F.get(F.lit(names).cast("array<string>"), F.col("topic")).alias("top_terms"),

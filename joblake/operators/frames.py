@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from joblake.tables import Tables
 
 
-def once(value: Column) -> Column:
+def once(value: Column | str) -> Column:
     """The same value, computed once per row; to be used as a whole column in `select` or `withColumn`.
 
     Catalyst copies a column's expression into every filter on it, including the not-null filters that joins
@@ -21,6 +21,11 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def select_once(rows: DataFrame, key: str, *columns: str) -> DataFrame:
+    """A key and SQL columns that are computed `once`: not again by a filter, nor for every match of a join."""
+    return rows.selectExpr(key, f"inline(array(struct({', '.join(columns)})))")
+
+
 def with_required(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Set a column and keep the rows in which it is not null."""
     return rows.withColumn(name, once(value)).where(f"{name} IS NOT NULL")

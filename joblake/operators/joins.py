@@ -19,7 +19,15 @@ def join_dimension(facts: DataFrame, dimension: DataFrame, on: str | Sequence[st
     would skip its shuffle. Computing the key anew gives it one, and with it an exact size.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    return facts.join(dimension.withColumn(keys[0], once(F.col(keys[0]))), keys, how)
+    return facts.join(dimension.withColumn(keys[0], once(keys[0])), keys, how)
+
+
+def join_large(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join by shuffling, never by broadcast.
+
+    For sides with long texts or exploded rows, whose size the planner guesses from compressed files and far too low.
+    """
+    return left.join(right.hint("merge"), on if isinstance(on, str) else list(on), how)
 
 
 def broadcast_if_small(numbers: DataFrame, row_count: int) -> DataFrame:
@@ -32,9 +40,10 @@ def with_parent(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     return join_dimension(children, parents.select(key), key, "left_semi")
 
 
-def orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+def orphans(children: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The child rows whose key no parent has. A null key points nowhere and is no orphan."""
-    return join_dimension(children.where(f"{key} IS NOT NULL"), parents.select(key), key, "left_anti")
+    pointing = children.dropna(subset=list(keys))
+    return join_dimension(pointing, parents.select(*keys), keys, "left_anti").select(children.columns)
 
 
 def detach(children: DataFrame, deleted_parents: DataFrame, key: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from joblake.operators.frames import once
-from joblake.operators.joins import join_dimension
+from joblake.operators.joins import join_dimension, join_large
 
 
 def count_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
@@ -22,14 +22,14 @@ def count_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     words = texts.select("id", once(F.split("text", " ")).alias("words"))
     positions = words.selectExpr("id", "size(words) AS word_count", "posexplode(words) AS (start, word)")
     spans = (
-        join_dimension(positions, lengths, "word")
-        .selectExpr("id", "word_count", "start", "explode(lengths) AS length")
+        join_dimension(positions, lengths, "word", "left")
+        .selectExpr("id", "word_count", "start", "explode(coalesce(lengths, array())) AS length")
         .where("start + length <= word_count")
         .groupBy("id")
         .agg(F.expr("collect_list(struct(start, length)) AS spans"))
     )
     found = (
-        words.join(spans, "id")
+        join_large(words, spans, "id")
         .selectExpr("id", "words", "inline(spans)")
         .select("id", once(F.expr("array_join(slice(words, start + 1, length), ' ')")).alias("phrase"))
     )

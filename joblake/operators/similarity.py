@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from joblake.operators.baskets import Baskets
 from joblake.operators.dedup import top_by_key
-from joblake.operators.frames import task_count
-from joblake.operators.joins import join_dimension
+from joblake.operators.frames import select_once, task_count
+from joblake.operators.joins import join_dimension, join_large
 from joblake.storage.scratch import materialize
 
 # Sets up to this size are matched through their subsets, of which they have at most 2^12.
@@ -66,9 +66,9 @@ def _short_set_candidates(sets: DataFrame, limit: int, threshold: float) -> Data
         .selectExpr("basket", "size", "bit_count(choice) AS shared", f"xxhash64({chosen}) AS subset")
     )
     smallest = top_by_key(subsets, ["subset"], ["size", "basket"], limit + 1)
-    holders = smallest.selectExpr("subset", "basket AS other", "size AS other_size")
+    holders = select_once(smallest, "basket AS other", "subset", "size AS other_size")
     matches = (
-        join_dimension(subsets, holders, "subset")
+        join_large(subsets, holders, "subset")
         .where("basket <> other")
         .selectExpr("basket", "other", "shared / (size + other_size - shared) AS at_least")
         .where(F.col("at_least") >= threshold)
@@ -102,5 +102,5 @@ def _long_set_candidates(sets: DataFrame, limit: int, threshold: float) -> DataF
     offered = meeting_points(top_by_key(involved, ["size", "items"], ["basket"], limit + 1)).selectExpr(
         "item", "partner_class AS own_class", "own_class AS partner_class", "basket AS other"
     )
-    met = meeting_points(involved).join(offered, ["item", "own_class", "partner_class"])
+    met = join_large(meeting_points(involved), offered, ["item", "own_class", "partner_class"])
     return met.where("basket <> other").select("basket", "other").distinct()

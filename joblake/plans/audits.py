@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from joblake.functions.numbers import to_amount, to_id, to_integer
 from joblake.functions.salary import SALARY_FLOOR, is_mislabelled, labelled_dollars, repair_magnitude
-from joblake.operators.frames import union_all
-from joblake.operators.joins import join_dimension
+from joblake.operators.frames import once, union_all
+from joblake.operators.joins import join_dimension, orphans
 from joblake.plans.silver import CHILD_TABLES, job_ids, newest_rows
 from joblake.schemas import COMPANIES, DIMENSIONS, DIRECT_DIMENSIONS, LINKS, SKILLS
 from joblake.sources.pages import PAGE_SIZE
@@ -52,20 +52,21 @@ def page_audit(parsed_pages: DataFrame) -> DataFrame:
     )
 
 
-def _keyed_rows(bronze: Tables) -> DataFrame:
-    """All rows of the growing tables in one shape: the parsed key (`id`, `linked_id`) and the `record` as JSON."""
+def _keyed(bronze: Tables, table: str, *extra: str) -> DataFrame:
+    """A growing table's rows in a shape common to all, with the parsed key as `id` and `linked_id`."""
+    first, *second = GROWING_TABLES[table]
+    return bronze[table].select(
+        F.expr(f"'bronze_{table}' AS table_name"),
+        F.expr(f"{table in CHILD_TABLES} AS needs_parent"),
+        "load_date",
+        once(to_id(first)).alias("id"),
+        (to_id(*second) if second else F.expr("0L")).alias("linked_id"),
+        *map(F.expr, extra),
+    )
 
-    def keyed(table: str, first: str, second: str | None = None) -> DataFrame:
-        return bronze[table].select(
-            F.expr(f"'bronze_{table}' AS table_name"),
-            F.expr(f"{table in CHILD_TABLES} AS needs_parent"),
-            "load_date",
-            to_id(first).alias("id"),
-            (to_id(second) if second else F.expr("0L")).alias("linked_id"),
-            F.expr("to_json(struct(*)) AS record"),
-        )
 
-    return union_all(keyed(table, *columns) for table, columns in GROWING_TABLES.items())
+def _keyed_rows(bronze: Tables) -> DataFrame:
+    return union_all(_keyed(bronze, table) for table in GROWING_TABLES)
 
 
 def load_profile(bronze: Tables) -> DataFrame:
@@ -84,23 +85,28 @@ def load_profile(bronze: Tables) -> DataFrame:
     )
 
 
-def _with_reason(keyed: DataFrame, bronze: Tables) -> DataFrame:
+def _with_reason(keyed: DataFrame, jobs: DataFrame) -> DataFrame:
     """Add the `reason` why a key never reaches silver: 'bad_key', 'no_parent', or null if it does."""
-    jobs = job_ids(bronze["job_postings"]).selectExpr("job_id AS id", "true AS is_job")
+    marked = join_dimension(keyed, jobs.selectExpr("job_id AS id", "true AS is_job"), "id", "left")
     reason = "CASE WHEN id IS NULL THEN 'bad_key' WHEN needs_parent AND is_job IS NULL THEN 'no_parent' END"
-    return join_dimension(keyed, jobs, "id", "left").withColumn("reason", F.expr(reason))
+    return marked.withColumn("reason", F.expr(reason))
 
 
 def lost_rows(bronze: Tables) -> DataFrame:
-    """The bronze rows that silver drops for a bad key or a missing posting, each whole and with its reason."""
-    lost = _with_reason(_keyed_rows(bronze).where("needs_parent OR id IS NULL"), bronze).where("reason IS NOT NULL")
-    return lost.select("table_name", "reason", "load_date", "record")
+    """The bronze rows that silver drops for a bad key or a missing posting: the reason, and the whole row as JSON."""
+    jobs = job_ids(bronze["job_postings"])
+
+    def lost(table: str) -> DataFrame:
+        rows = _with_reason(_keyed(bronze, table, "struct(*) AS record"), jobs).where("reason IS NOT NULL")
+        return rows.selectExpr("table_name", "reason", "load_date", "to_json(record) AS record")
+
+    return union_all(map(lost, GROWING_TABLES))
 
 
 def row_accounting(bronze: Tables) -> DataFrame:
     """How many rows of each growing table are 'kept' in silver, 'superseded', or lost for either reason."""
     per_key = _keyed_rows(bronze).groupBy("table_name", "needs_parent", "id", "linked_id").count()
-    fates = _with_reason(per_key, bronze).selectExpr(
+    fates = _with_reason(per_key, job_ids(bronze["job_postings"])).selectExpr(
         "table_name",
         "stack(2, coalesce(reason, 'kept'), 1L, coalesce(reason, 'superseded'), count - 1) AS (fate, rows)",
     )
@@ -118,7 +124,6 @@ def orphan_keys(silver: Tables) -> DataFrame:
 
     used = (
         union_all(map(used_ids, pointing))
-        .where("missing_id IS NOT NULL")
         .groupBy("table_name", "column_name", "missing_id")
         .agg(F.expr("count(*) AS child_rows"), F.expr("min(job_id) AS first_job_id"))
     )
@@ -126,7 +131,7 @@ def orphan_keys(silver: Tables) -> DataFrame:
         silver[dimension.table].selectExpr(f"'{dimension.key}' AS column_name", f"{dimension.key} AS missing_id")
         for dimension in DIMENSIONS
     )
-    return used.join(known, ["column_name", "missing_id"], "left_anti").select(used.columns)
+    return orphans(used, known, ["column_name", "missing_id"])
 
 
 def salary_repairs(posting_history: DataFrame) -> DataFrame:

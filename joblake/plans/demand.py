@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from joblake.functions.text import clean_text
 from joblake.operators.dedup import numbered
+from joblake.operators.frames import select_once
 from joblake.plans.star import Star, in_calendar
 
 MAX_REPOST_GAP_DAYS = 60
@@ -38,13 +39,13 @@ def repost_chains(star: Star, max_gap_days: int = MAX_REPOST_GAP_DAYS) -> DataFr
     titled = star.facts.select("job_id", "company_id", "posted_date", clean_text("title").alias("title"))
     # A posting that cannot be compared gets a series of its own: its job id, with an empty title.
     comparable = "company_id IS NOT NULL AND posted_date IS NOT NULL AND title <> ''"
-    postings = titled.selectExpr(
+    postings = select_once(
+        titled,
         "job_id",
-        f"""inline(array(struct(
-            if({comparable}, company_id, job_id) AS owner,
-            if({comparable}, title, '') AS series,
-            coalesce(unix_date(posted_date), 0) AS day,
-            shiftright(job_id, {_BLOCK_BITS}) AS block)))""",
+        f"if({comparable}, company_id, job_id) AS owner",
+        f"if({comparable}, title, '') AS series",
+        "coalesce(unix_date(posted_date), 0) AS day",
+        f"shiftright(job_id, {_BLOCK_BITS}) AS block",
     )
     block = ["owner", "series", "day", "block"]
     in_order = "OVER (PARTITION BY owner, series ORDER BY day, block)"

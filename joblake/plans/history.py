@@ -118,17 +118,38 @@ def monthly_counts_as_of_loads(bronze: Tables, floor: date = REPORTING_FLOOR) ->
     return counts.where("is_load AND job_postings_count > 0").select("as_of_date", *MONTH, "job_postings_count")
 
 
+def _true_city_links(bronze: Tables) -> DataFrame:
+    """The city links of valid job ids, each with the `city_name` that its id had in the link's own load."""
+    names = _per_load(bronze["cities"], "city_id").select("city_id", "load_date", "city_name")
+    links = with_valid_ids(bronze["job_cities"], "job_id").withColumn("city_id", once(to_id("city_id")))
+    return join_dimension(links, names, ["city_id", "load_date"], "left")
+
+
 def locations_by_true_city(bronze: Tables) -> DataFrame:
     """Postings per month and city, reading each link's city id in the numbering of its own load.
 
     Every crawl numbers the cities anew, so the locations mart, which takes an id's newest name, misplaces old links.
     """
-    names = _per_load(bronze["cities"], "city_id").select("city_id", "load_date", "city_name")
-    links = with_valid_ids(bronze["job_cities"], "job_id").withColumn("city_id", once(to_id("city_id")))
-    located = join_dimension(links, names, ["city_id", "load_date"], "left").select("job_id", "city_name").distinct()
+    located = _true_city_links(bronze).select("job_id", "city_name").distinct()
     return Star.from_bronze(bronze).facts.join(located, "job_id").groupBy(*MONTH, "city_name").agg(postings_count())
 
 
+def city_id_drift(bronze: Tables) -> DataFrame:
+    """Per load, how many of its named city links the newest numbering of cities places in another city."""
+    counts = _true_city_links(bronze).where("city_name IS NOT NULL").groupBy("load_date", "city_id", "city_name").count()
+    newest = newest_rows(bronze["cities"], "city_id").selectExpr("city_id", "city_name AS newest_name")
+    misplaced = "sum(if(city_name <=> newest_name, 0, count))"
+    return (
+        counts.join(newest, "city_id")
+        .groupBy("load_date")
+        .agg(
+            F.expr("sum(count) AS link_rows"),
+            F.expr(f"{misplaced} AS misplaced_rows"),
+            F.expr(f"{misplaced} / sum(count) AS misplaced_share"),
+        )
+    )
+
+
 def withdrawn_skill_links(bronze: Tables) -> DataFrame:
     """The skill links missing from their job's newest load, which the silver link table goes on holding."""
     links = with_valid_ids(bronze["job_skills"], "job_id", "skill_id")

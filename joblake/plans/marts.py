@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from joblake.operators.frames import select_once
 from joblake.operators.joins import join_dimension
 from joblake.plans.star import REPORTING_FLOOR, Star
 from joblake.schemas import BENEFITS, INDUSTRIES, JOB_FUNCTIONS, JOB_GROUPS, LINKS, Dimension
@@ -37,7 +38,8 @@ def kpis_by_dimension(
         sums = [F.expr(f"sum({column}) AS {column}") for column in _SUM_COLUMNS]
     else:
         weighted = join_dimension(links, names, key).groupBy("job_id", name).agg(F.expr("count(*) AS link_count"))
-        named = facts.join(weighted, "job_id")
+        measures = select_once(facts, "job_id", *MONTH, "job_level", "salary_max", "job_lifespan_days")
+        named = measures.join(weighted, "job_id")
         sums = _sums(weight="link_count")
     return (
         named.groupBy(*MONTH, name, "job_level")
@@ -89,7 +91,8 @@ def kpis_over_time(star: Star, floor: date = REPORTING_FLOOR) -> DataFrame:
 
 def skills_deep_dive(star: Star, floor: date = REPORTING_FLOOR) -> DataFrame:
     """Postings per month, job group, job function, skill and level."""
-    with_skills = star.reported_facts(floor).join(star.linked_names("job_skills"), "job_id")
+    facts = select_once(star.reported_facts(floor), "job_id", *MONTH, JOB_GROUPS.key, JOB_FUNCTIONS.key, "job_level")
+    with_skills = facts.join(star.linked_names("job_skills"), "job_id")
     named = star.with_name(star.with_name(with_skills, JOB_GROUPS), JOB_FUNCTIONS)
     return named.groupBy(*MONTH, JOB_GROUPS.name, JOB_FUNCTIONS.name, "skill_name", "job_level").agg(postings_count())
 

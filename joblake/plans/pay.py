@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from joblake.functions.salary import SALARY_FLOOR
-from joblake.operators.frames import once
+from joblake.operators.frames import select_once
 from joblake.operators.joins import join_dimension
 from joblake.operators.quantiles import exact_quantiles
 from joblake.plans.skills import skill_names_for_join
@@ -16,8 +16,7 @@ PEER_GROUP = ("group_job_function_id", "job_level")
 
 
 def _salaried(star: Star) -> DataFrame:
-    jobs = star.jobs.select("job_id", *PEER_GROUP, once(F.col("salary_max")).alias("salary_max"))
-    return jobs.where(f"salary_max >= {SALARY_FLOOR}")
+    return select_once(star.jobs, "job_id", *PEER_GROUP, "salary_max").where(f"salary_max >= {SALARY_FLOOR}")
 
 
 def _with_peers(star: Star) -> DataFrame:
@@ -27,7 +26,7 @@ def _with_peers(star: Star) -> DataFrame:
     medians = exact_quantiles(salaried, PEER_GROUP, "salary_max", {"peer_median": 0.5}).select(
         peers.alias("peers"), "peer_median", F.col("value_count").alias("peer_count")
     )
-    return join_dimension(salaried.withColumn("peers", once(peers)), medians, "peers")
+    return join_dimension(salaried.withColumn("peers", peers), medians, "peers")
 
 
 def salary_bands(star: Star) -> DataFrame:

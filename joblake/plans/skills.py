@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 from joblake.operators import network
 from joblake.operators.baskets import Baskets, frequent_itemsets, frequent_pairs
 from joblake.operators.dedup import top_by_key
-from joblake.operators.frames import once
+from joblake.operators.frames import select_once
 from joblake.operators.joins import join_dimension
 from joblake.operators.phrases import count_phrases
 from joblake.operators.similarity import most_similar
 from joblake.plans.marts import postings_count
 from joblake.plans.star import REPORTING_FLOOR, Star
-from joblake.schemas import SKILLS
 from joblake.storage.scratch import materialize
 from joblake.tables import Tables
 
@@ -28,9 +27,14 @@ class SkillSets(NamedTuple):
     names: DataFrame
 
 
+def named_skills(silver: Tables) -> DataFrame:
+    """Id and name of the skills whose cleaned name is not empty."""
+    return select_once(silver["skills"], "skill_id", "skill_name").where("skill_name <> ''")
+
+
 def skill_sets(silver: Tables) -> SkillSets:
     """Every posting's skills, as numbers, so that the heavy shuffles carry no text."""
-    named = silver["skills"].select("skill_id", once(F.col("skill_name")).alias("skill_name")).where("skill_name <> ''")
+    named = named_skills(silver)
     items = named.groupBy("skill_name").agg(F.expr("min(skill_id) AS item"))
     catalog = materialize(join_dimension(named, items, "skill_name"))
     members = silver["job_skills"].join(catalog, "skill_id").selectExpr("job_id AS basket", "item").distinct()
@@ -50,7 +54,7 @@ def skill_names_for_join(star: Star) -> DataFrame:
 
 def top_skills_by_function(star: Star, limit: int = 10) -> DataFrame:
     """The skills most asked for in each job function, with their share of all its postings."""
-    jobs = star.jobs.select("job_id", once(F.col("job_function_id")).alias("job_function_id"))
+    jobs = select_once(star.jobs, "job_id", "job_function_id")
     counts = jobs.join(skill_names_for_join(star), "job_id").groupBy("job_function_id", "skill_name")
     order = ["job_postings_count DESC", "skill_name"]
     top = top_by_key(counts.agg(postings_count()), ["job_function_id"], order, limit, "skill_rank")
@@ -61,7 +65,7 @@ def top_skills_by_function(star: Star, limit: int = 10) -> DataFrame:
 
 def demand_trend(star: Star, floor: date = REPORTING_FLOOR) -> DataFrame:
     """Each skill's share of a month's postings, its rank, and how the share compares with the month before."""
-    facts = star.reported_facts(floor).select("job_id", once(F.col("month_key")).alias("month_key"))
+    facts = select_once(star.reported_facts(floor), "job_id", "month_key")
     counts = facts.join(skill_names_for_join(star), "job_id").groupBy("month_key", "skill_name").agg(postings_count())
 
     def month_before(value: str, window: str) -> str:
@@ -144,7 +148,7 @@ def similar_postings(silver: Tables, limit: int = 5, threshold: float = 0.5, min
 
 def untagged_mentions(star: Star) -> DataFrame:
     """How often each requirement text names a known skill that is not among its posting's skills."""
-    known = star.names(SKILLS).select(once(F.col("skill_name")).alias("phrase")).where("phrase <> ''").distinct()
+    known = named_skills(star.silver).selectExpr("skill_name AS phrase").distinct()
     texts = star.silver["job_postings"].selectExpr("job_id AS id", "job_requirement AS text")
     mentions = count_phrases(texts, known).selectExpr("id AS job_id", "phrase AS skill_name", "count AS mention_count")
     return mentions.join(skill_names_for_join(star), ["job_id", "skill_name"], "left_anti")

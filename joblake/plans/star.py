@@ -11,9 +11,10 @@ from joblake.functions.levels import LEVEL_KEYWORDS, KeywordRules, classify
 from joblake.functions.numbers import null_above, null_below
 from joblake.functions.salary import SALARY_FLOOR
 from joblake.operators.frames import once
-from joblake.operators.joins import join_dimension
+from joblake.operators.joins import join_dimension, join_large
 from joblake.plans.silver import current_tables, silver_tables
 from joblake.schemas import LINKS, Dimension
+from joblake.storage.scratch import materialize
 from joblake.tables import Tables
 
 CALENDAR_FIRST_DAY = date(2025, 1, 1)
@@ -105,11 +106,9 @@ class Star:
     @cached_property
     def facts(self) -> DataFrame:
         """`jobs` with dates, lifespan and plausible salaries. Keys and month are null outside the calendar."""
-        dates = self._children["job_timelife"].select(
-            "job_id", once(F.col("posted_date")).alias("posted_date"), "expiry_date"
-        )
+        dates = self._children["job_timelife"].select("job_id", once("posted_date").alias("posted_date"), "expiry_date")
         listed = in_calendar("posted_date")
-        return self.jobs.join(dates, "job_id", "left").withColumns(
+        return join_large(self.jobs, dates, "job_id", "left").withColumns(
             {
                 "posted_date_key": F.when(listed, date_key("posted_date")),
                 "month_key": F.when(listed, month_key("posted_date")),
@@ -121,6 +120,12 @@ class Star:
             }
         )
 
+    def with_stored_facts(self) -> "Star":
+        """The same star with `facts` computed once and written without its texts, for a job that reads it often."""
+        star = Star(self.silver, self._children, self._level_rules)
+        star.facts = materialize(self.facts.drop("title", "job_description", "job_requirement", "job_url"))
+        return star
+
     def reported_facts(self, floor: date = REPORTING_FLOOR) -> DataFrame:
         """The facts posted on a calendar day from `floor` on."""
         return self.facts.where(in_calendar("posted_date", floor))

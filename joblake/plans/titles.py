@@ -3,10 +3,33 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from joblake.functions.levels import LEVEL_KEYWORDS, KeywordRules, classify
 from joblake.functions.text import clean_text
 from joblake.operators.frames import once
 
 
+def keyword_audit(postings: DataFrame, rules: KeywordRules = LEVEL_KEYWORDS) -> DataFrame:
+    """Per keyword the postings whose level it decides, and in how many it is only part of a longer word.
+
+    Those are the likely misreadings, like "cto" in "factory". `commonest_misread` is the most used such title.
+    """
+    levels = {keyword: level for level, keywords in reversed(rules.items()) for keyword in keywords}
+    by_keyword = {keyword: (keyword,) for keywords in rules.values() for keyword in keywords}
+    titles = postings.groupBy(F.lower("title").alias("title")).count()
+    decided = titles.withColumn("keyword", once(classify("title", by_keyword, default=""))).where("keyword <> ''")
+    whole_word = r"title RLIKE r'(?<![\p{L}\p{N}])\Q' || keyword || r'\E(?![\p{L}\p{N}])'"
+    audited = (
+        decided.withColumn("inside_word", ~F.expr(whole_word))
+        .groupBy("keyword")
+        .agg(
+            F.expr("sum(count) AS job_postings_count"),
+            F.expr("sum(if(inside_word, count, 0)) AS inside_word_count"),
+            F.expr("min(if(inside_word, struct(-count, title), NULL)).title AS commonest_misread"),
+        )
+    )
+    return audited.selectExpr("keyword AS job_level", "*").replace(levels, subset="job_level")
+
+
 def frequent_titles(postings: DataFrame, one_in: int = 1000) -> DataFrame:
     """The cleaned titles that at least one in every `one_in` titled postings has, with their counts.
 

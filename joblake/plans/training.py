@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from joblake.operators.frames import union_all
+from joblake.operators.joins import join_large
 from joblake.plans.star import Star
 from joblake.schemas import INDUSTRIES, JOB_FUNCTIONS, JOB_GROUPS, LINKS
 
@@ -32,7 +33,7 @@ def _name_lists(star: Star) -> DataFrame:
 
 def training_dataset(star: Star) -> DataFrame:
     """One row per posting that has skills, cities, a job group and an industry, with its labels and its text."""
-    rows = star.jobs.join(_name_lists(star), "job_id")
+    rows = join_large(star.jobs, _name_lists(star), "job_id")
     for dimension in (JOB_FUNCTIONS, JOB_GROUPS, INDUSTRIES):
         rows = star.with_name(rows, dimension, how="left")
     return rows.dropna(subset=_REQUIRED).select(

@@ -26,6 +26,11 @@ def locations_with_stable_cities(spark: SparkSession, data_dir: str) -> DataFram
     return history.locations_by_true_city(read_bronze(spark, data_dir))
 
 
+def city_id_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each load's city links the locations mart shows under the wrong city."""
+    return history.city_id_drift(read_bronze(spark, data_dir))
+
+
 def withdrawn_skill_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The skills that employers have taken off their postings, and when."""
     return history.withdrawn_skill_links(read_bronze(spark, data_dir))

@@ -60,7 +60,8 @@ def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the six marts, export them, and report on each tab as read back."""
     warehouse, target = _new_warehouse(spark), scratch_path(spark, "export")
-    warehouse.gold.replace(warehouse.gold.stage(gold_models(read_star(spark, data_dir), MARTS)))
+    marts = gold_models(read_star(spark, data_dir).with_stored_facts(), MARTS)
+    warehouse.gold.replace(warehouse.gold.stage(marts))
     export.export_marts(warehouse, target)
     return export.export_report(warehouse, target)
 

@@ -56,3 +56,8 @@ def company_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The titles that at least one posting in a thousand has."""
     return titles.frequent_titles(read_star(spark, data_dir).silver["job_postings"])
+
+
+def level_keyword_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many levels each title keyword decides, and how often from inside another word."""
+    return titles.keyword_audit(read_star(spark, data_dir).silver["job_postings"])

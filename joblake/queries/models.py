@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joblake.learning import classify, forecast, salary, segments, suggestions, synonyms, topics
+from joblake.plans.marts import kpis_by_dimension
 from joblake.plans.star import REPORTING_FLOOR
 from joblake.queries.gold import ml_training_dataset, read_star
 from joblake.queries.skills import read_skill_sets
@@ -55,3 +56,10 @@ def requirement_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def skill_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each skill the name under which it and its synonyms should be counted."""
     return synonyms.skill_synonyms(read_bronze(spark, data_dir))
+
+
+def kpis_by_merged_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly KPIs per skill and level, with synonyms counted together under their canonical name."""
+    star = read_star(spark, data_dir)
+    merged = skill_synonyms(spark, data_dir)
+    return kpis_by_dimension(star.reported_facts(), merged, "skill_id", "canonical_name", star.links_for_join("job_skills"))

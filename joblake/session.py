@@ -6,6 +6,10 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # A daily run compiles several hundred generated classes and reuses most of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression makes planning several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Split a hot join key even where that costs another shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }

@@ -41,11 +41,11 @@ def _with_data(documents: DataFrame, column: str, element: str) -> DataFrame:
     """
     text = F.col(column)
     quoted = F.when(text.rlike(rf":\s*+{_FRACTION}"), F.regexp_replace(text, _UP_TO_FRACTION, '$1"$2"')).otherwise(text)
-    envelope = F.concat(F.lit('{"document":'), quoted, F.lit(',"closed":true}'))
-    schema = f"document struct<data: array<{element}>>, closed boolean, broken string"
+    envelope = F.concat(F.lit('{"documents":['), quoted, F.lit('],"closed":true}'))
+    schema = f"documents array<struct<data: array<{element}>>>, closed boolean, broken string"
     data = F.expr("""
-        CASE WHEN _json.closed AND _json.broken IS NULL AND _json.document IS NOT NULL
-             THEN coalesce(_json.document.data, array()) END""")
+        CASE WHEN _json.closed AND _json.broken IS NULL AND size(_json.documents) = 1 AND _json.documents[0] IS NOT NULL
+             THEN coalesce(_json.documents[0].data, array()) END""")
     parsed = documents.withColumn("_json", once(F.from_json(envelope, schema, _STRICT_JSON)))
     return parsed.withColumn("data", data).drop("_json")
 
@@ -92,23 +92,20 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     return parsed.withColumn("postings", F.col("data").cast(ArrayType(posting))).drop("data")
 
 
-def without_readable_text(parsed: DataFrame) -> DataFrame:
-    """Keep `response_text` for unreadable pages only, which halves what there is to store of parsed pages."""
-    return parsed.withColumn("response_text", F.expr("if(postings IS NULL, response_text, NULL)"))
-
-
-def unreadable_pages(parsed: DataFrame) -> DataFrame:
-    """The pages that could not be read, as they were saved."""
-    return parsed.where("postings IS NULL").drop("postings")
+def page_entries(parsed: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of `page_postings`, and for each unreadable page one empty row in which `readable` is false."""
+    named = groups.selectExpr("group_job_function_id AS group_id", "*")
+    known = join_dimension(parsed, named, "group_id", "left")
+    postings = "if(group_job_function_id IS NULL, array(), coalesce(postings, array(NULL)))"
+    listed = known.selectExpr("*", "postings IS NOT NULL AS readable", f"posexplode({postings}) AS (item_no, posting)")
+    entries = listed.selectExpr("page_id", "item_no", "crawl_date", "posting.*", *groups.columns, "readable")
+    lists = ("working_locations", "skills", "benefits", "industries")
+    return entries.withColumns({name: F.expr(f"coalesce({name}, array())") for name in lists})
 
 
-def page_postings(parsed: DataFrame, groups: DataFrame) -> DataFrame:
+def page_postings(entries: DataFrame) -> DataFrame:
     """One row per posting on a readable page of a known group, with its position `item_no` and that group."""
-    known = join_dimension(parsed, groups.selectExpr("group_job_function_id AS group_id", "*"), "group_id")
-    listed = known.selectExpr("page_id", "crawl_date", "posexplode(postings) AS (item_no, posting)", *groups.columns)
-    postings = listed.select("page_id", "item_no", "crawl_date", "posting.*", *groups.columns)
-    lists = ("working_locations", "skills", "benefits", "industries")
-    return postings.withColumns({name: F.expr(f"coalesce({name}, array())") for name in lists})
+    return entries.where("readable").drop("readable")
 
 
 def as_crawled_items(postings: DataFrame) -> DataFrame:

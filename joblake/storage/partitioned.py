@@ -35,6 +35,10 @@ class PartitionedTable(ManifestFolder):
         """The partitions that rows belong in."""
         return {name for (name,) in rows.select(self._partition).distinct().collect()}
 
+    def within(self, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
+        """Those of the rows that belong in the given partitions."""
+        return rows.where(self._partition.isin(sorted(partitions)))
+
     def write(self, rows: DataFrame, replacing: Collection[str] = (), **progress: Any) -> set[str]:
         """Add rows and, in the same step, drop what the `replacing` partitions held. Gives the partitions written."""
         base = self.manifest

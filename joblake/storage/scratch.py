@@ -30,13 +30,19 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_application_folders[owner]}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute a DataFrame now and continue from a written copy.
 
-    This cuts the lineage in a way that survives the loss of executors. Later steps read only the columns they
-    need, and the planner knows the table's real size when it chooses between a broadcast and a shuffle.
+    This cuts the lineage in a way that survives the loss of executors. Later steps read only the columns and
+    partitions they need, and the planner knows the real size when it chooses between a broadcast and a shuffle.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def on_all_cores(stored: DataFrame, key: str) -> DataFrame:
+    """A materialized table, ready for costly work per row: dealt out by `key` if it has fewer files than cores."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores, key) if len(stored.inputFiles()) < cores else stored

@@ -1,12 +1,13 @@
 """Ingest search pages as they are saved."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from joblake.operators.frames import small_table
 from joblake.plans.landing import with_integer, with_plain_text
 from joblake.schemas import INPUT_SCHEMAS
-from joblake.sources.pages import job_groups, page_postings, parse_pages, unreadable_pages, without_readable_text
+from joblake.sources.pages import job_groups, page_entries, page_postings, parse_pages
 from joblake.storage.layer import Layer
 from joblake.streaming.job import StreamJob
 from joblake.tables import Tables
@@ -24,7 +25,8 @@ class PageIngest(StreamJob):
         self._layer = Layer(spark, f"{root}/tables")
 
     def writer(self, pages: DataFrame) -> DataStreamWriter:
-        return without_readable_text(parse_pages(pages)).writeStream.foreachBatch(self.apply)
+        if_unreadable = F.expr("if(postings IS NULL, response_text, NULL)")
+        return parse_pages(pages).withColumn("response_text", if_unreadable).writeStream.foreachBatch(self.apply)
 
     def apply(self, parsed_pages: DataFrame, batch_id: int) -> None:
         if batch_id <= self._layer.progress.get("batch_id", -1):
@@ -48,7 +50,7 @@ class PageIngest(StreamJob):
         )
 
     def _split(self, parsed_pages: DataFrame) -> Tables:
-        postings = with_integer(page_postings(parsed_pages, self._groups), "job_id").selectExpr(
+        postings = with_integer(page_postings(page_entries(parsed_pages, self._groups)), "job_id").selectExpr(
             "page_id",
             "item_no",
             "crawl_date AS load_date",
@@ -63,4 +65,5 @@ class PageIngest(StreamJob):
             "job_url",
             "group_job_function_id",
         )
-        return {"postings": with_plain_text(postings), "unreadable_pages": unreadable_pages(parsed_pages)}
+        unreadable = parsed_pages.where("postings IS NULL").drop("postings")
+        return {"postings": with_plain_text(postings), "unreadable_pages": unreadable}

@@ -99,11 +99,9 @@ class SkillDemandWindows(StreamJob):
         window_months = week_months | {_month_of(week - reach) for week in weeks}
         # A window ends in the month in which it starts, or in the next.
         covered = window_months | {_month_of(date.fromisoformat(month) + timedelta(days=31)) for month in window_months}
+        spread = self.sightings.read(covered).selectExpr("*", f"explode(sequence(0, {reach.days}, 7)) AS days_in")
         counts = (
-            self.sightings.read(covered)
-            .selectExpr("*", f"explode(sequence(0, {reach.days}, 7)) AS days_in")
-            .withColumn("window_start", F.expr("date_sub(week, days_in)"))
-            .where(F.trunc("window_start", "month").isin([date.fromisoformat(month) for month in window_months]))
+            self.counts.within(spread.withColumn("window_start", F.expr("date_sub(week, days_in)")), window_months)
             .groupBy("window_start", "skill_id")
             .agg(
                 F.expr(f"date_add(window_start, {7 * WINDOW_WEEKS}) AS window_end"),
