@@ -1,3 +1 @@
 """Job-market analytics on Spark: saved search pages in, dashboard marts and a training table out."""
-
-__version__ = "0.1.0"

@@ -5,13 +5,14 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from joblake.errors import JobFailed
 from joblake.jobs import bronze, daily, export, gold, land, purge, silver
 from joblake.queries.catalog import all_queries
 from joblake.session import build_session
 from joblake.sources.pages import read_page_files, read_taxonomy_files
+from joblake.storage.manifest import ManifestFolder
 from joblake.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -60,17 +61,34 @@ def _purge(spark: SparkSession, args: argparse.Namespace) -> None:
     purge.purge_stale_companies(Warehouse(spark, args.warehouse).silver, args.idle_days)
 
 
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """run a SQL statement over the gold models, and show or save its result"""
+    gold.register_views(gold.open_gold(Warehouse(spark, args.warehouse)))
+    _deliver(spark.sql(args.statement), args.save)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """run one query on an input folder, and show or save its result"""
-    result = all_queries()[args.name](spark, args.input)
-    if args.save:
-        result.write.parquet(args.save)
+    _deliver(all_queries()[args.name](spark, args.input), args.save)
+
+
+def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """list the superseded data folders of a layer or stored table; nothing is deleted"""
+    for folder in ManifestFolder(spark, args.folder).unused_folders():
+        print(folder)
+
+
+def _deliver(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
     else:
         result.show(truncate=40)
 
 
 _ARGUMENTS = {
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "statement": {"help": "Spark SQL, such as 'SELECT * FROM mart_kpis_over_time'"},
+    "folder": {"help": "a folder with manifests, such as <warehouse>/silver"},
     "--input": {"required": True, "help": "folder of the input tables"},
     "--warehouse": {"required": True, "help": "folder that holds the layers"},
     "--history": {"help": "input folder with an older bronze history to build on"},
@@ -91,7 +109,9 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "gold": (_gold, ["--warehouse", "--strict"]),
     "export": (_export, ["--warehouse", "--target"]),
     "purge": (_purge, ["--warehouse", "--idle-days"]),
+    "sql": (_sql, ["statement", "--warehouse", "--save"]),
     "query": (_query, ["name", "--input", "--save"]),
+    "unused": (_unused, ["folder"]),
 }
 
 

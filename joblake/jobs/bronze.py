@@ -43,15 +43,13 @@ def load_landing_records(layer: Layer, records: DataFrame) -> DataFrame:
 
     A file's status is 'loaded', 'missing', or 'blocked' if its day lacks another file.
     """
-    files = {f"{table}.csv": table for table in LAYER_TABLES}
-    required = records.where(F.col("file_name").isin(list(files)))
-    present: dict[date, set[str]] = {}
-    listing = records.select("crawl_date", F.when(F.col("file_name").isin(list(files)), F.col("file_name")))
-    for day, file_name in listing.distinct().collect():
-        present.setdefault(day, set()).update([files[file_name]] if file_name else [])
+    tables = {f"{table}.csv": table for table in LAYER_TABLES}
+    required = F.when(F.col("file_name").isin(list(tables)), F.col("file_name"))
+    listing = records.groupBy("crawl_date").agg(F.collect_set(required)).collect()
+    present = {day: {tables[name] for name in file_names} for day, file_names in listing}
 
     def read(table: str, days: list[date]) -> DataFrame:
-        parsed = parse_landing_records(required.where(F.col("crawl_date").isin(days)), table)
+        parsed = parse_landing_records(records.where(F.col("crawl_date").isin(days)), table)
         return parsed.withColumnsRenamed({"record_id": "row_id", "crawl_date": "load_date"})
 
     return _load(layer, present, read)
@@ -81,14 +79,17 @@ def _load(layer: Layer, present: Mapping[date, set[str]], read: RecordReader) ->
             new_days.append(day)
     if new_days:
         _append(layer, LazyTables(LAYER_TABLES, lambda table: read(table, new_days)), new_days)
+    return _report(layer, present)
+
+
+def _report(layer: Layer, present: Mapping[date, set[str]]) -> DataFrame:
+    loads = layer.progress.get("loads", {})
 
     def outcome(day: date, table: str) -> tuple[str, int, int, int]:
-        counts = layer_loads.get(str(day))
-        if counts is not None:
-            return ("loaded", *counts.get(table, (0, 0, 0)))
+        if str(day) in loads:
+            return ("loaded", *loads[str(day)].get(table, (0, 0, 0)))
         return ("blocked" if table in present[day] else "missing", 0, 0, 0)
 
-    layer_loads = layer.progress.get("loads", {})
     report = [(day, f"{table}.csv", *outcome(day, table)) for day in sorted(present) for table in LAYER_TABLES]
     return small_table(layer.spark, report, _REPORT_SCHEMA)
 

@@ -30,7 +30,7 @@ def rebuild_silver(warehouse: Warehouse, bronze: Tables, strict: bool = False, *
     checks = run_checks(warehouse.spark, warehouse.silver.staged_tables(staged), KEY_CHECKS)
     failed = warehouse.quality.save(KEY_CHECKS_TABLE, checks).where("NOT passed").collect()
     if failed:
-        summary = "; ".join(f"{row.check_kind} {row.table_name}({row.column_names}): {row.violations}" for row in failed)
+        summary = "; ".join(f"{kind} {table}({columns}): {rows}" for table, kind, columns, rows, _ in failed)
         if strict:
             raise ChecksFailed(f"Silver was not published. Rows that break a key: {summary}")
         logger.warning("Publishing silver with rows that break a key: %s", summary)

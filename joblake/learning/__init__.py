@@ -1,2 +1,4 @@
-"""Models learned from the warehouse. Training and scoring both run on Spark, and a model's size has a fixed bound
-or the model is itself a table."""
+"""Models learned from the warehouse.
+
+Training and scoring both run on Spark. A model either has a size with a fixed bound or is itself a table.
+"""

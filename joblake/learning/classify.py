@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from joblake.learning.holdout import is_held_out
+from joblake.operators.frames import on_all_cores
 from joblake.storage.files import Files
-from joblake.storage.scratch import materialize, on_all_cores
+from joblake.storage.scratch import materialize
 
 FEATURE_COUNT = 2**15
 

@@ -5,38 +5,36 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from joblake.operators.frames import select_once
 from joblake.plans.star import REPORTING_FLOOR, Star
 
 TEST_WEEKS = 4
-# Each week weighs this much less than the next; the weights then have a mean age of four weeks.
-WEEKLY_DECAY = 0.8
+RECENT_WEEKS = 8
 
 
 def backtest_weekly_demand(star: Star, as_of: date, first_monday: date = REPORTING_FLOOR) -> DataFrame:
-    """The last four full weeks before `as_of`, each with its real count and one forecast from the weeks before them.
+    """The last four full weeks before `as_of`, each with its real count and a forecast from the weeks before them.
 
-    The forecast is an exponentially weighted mean. Weeks without postings count as zero; they need no rows, since
-    they only add to the sum of the weights, which is known.
+    The forecast is halfway between the group's recent weekly mean, which follows its own trend but is noisy, and its
+    long-run share of the whole market's recent mean, which is steady. Weeks without postings count as zero.
     """
     earlier_weeks = (as_of - first_monday).days // 7 - TEST_WEEKS
-    total_weight = sum(WEEKLY_DECAY**age for age in range(max(earlier_weeks, 1)))
     first_test_day = first_monday + timedelta(weeks=earlier_weeks)
-
-    weekly = (
-        star.reported_facts(first_monday)
-        .where("group_job_function_id IS NOT NULL")
-        .groupBy("group_job_function_id", F.expr(f"floor(datediff(posted_date, '{first_test_day}') / 7) AS week"))
-        .count()
-    )
-    actual = ", ".join(f"sum(if(week = {week}, count, 0))" for week in range(TEST_WEEKS))
-    groups = weekly.groupBy("group_job_function_id").agg(
-        F.expr(f"sum(count * pow({WEEKLY_DECAY}, -1 - week)) FILTER (WHERE week < 0) / {total_weight}D AS level"),
-        F.expr(f"array({actual}) AS actual"),
+    recent_weeks = max(1, min(RECENT_WEEKS, earlier_weeks))
+
+    week = f"floor(datediff(posted_date, DATE '{first_test_day}') / 7) AS week"
+    postings = select_once(star.reported_facts(first_monday), week, "group_job_function_id").dropna()
+    groups = postings.groupBy("group_job_function_id").agg(
+        F.expr("count_if(week < 0) AS earlier"),
+        F.expr(f"count_if(week BETWEEN -{recent_weeks} AND -1) / {recent_weeks} AS recent_mean"),
+        F.array(*(F.expr(f"count_if(week = {number})") for number in range(TEST_WEEKS))).alias("actual"),
     )
-    weeks = groups.where("level IS NOT NULL").selectExpr("*", "posexplode(actual) AS (week, actual_count)")
-    return weeks.selectExpr(
+    # One row per job group is left, so the market's totals can come from a window over all of them.
+    share_of_market = "earlier / sum(earlier) OVER () * sum(recent_mean) OVER ()"
+    forecasts = groups.where("earlier > 0").selectExpr("*", f"(recent_mean + {share_of_market}) / 2 AS forecast_count")
+    return forecasts.selectExpr("*", "posexplode(actual) AS (week, actual_count)").selectExpr(
         "group_job_function_id",
         f"date_add(DATE '{first_test_day}', 7 * week) AS week_start",
         "actual_count",
-        "level AS forecast_count",
+        "forecast_count",
     )

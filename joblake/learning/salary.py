@@ -1,6 +1,10 @@
-"""Estimate the top salary of postings that hide it, by ridge regression on the logarithm of those that show it."""
+"""Estimate the top salary of postings that hide it, by ridge regression on the logarithm of those that show it.
 
-from pyspark.ml.feature import HashingTF
+So a level or a category multiplies the salary by a factor of its own. With few weights the regression is solved in
+closed form from one pass over the postings. Companies, skills and cities are left out: they didn't lower the error.
+"""
+
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,33 +12,22 @@ from pyspark.sql import functions as F
 from joblake.functions.salary import MISLABELLED_ABOVE, SALARY_FLOOR
 from joblake.learning.holdout import is_held_out
 from joblake.plans.star import Star, plausible_salary
-from joblake.schemas import DIRECT_DIMENSIONS
 from joblake.storage.scratch import materialize
 
-# Traits are hashed into this many weights, however many companies and skills there are.
-FEATURE_COUNT = 2**16
-
-
-def posting_traits(star: Star) -> DataFrame:
-    """Every posting's `actual_salary`, if it shows one, and its `traits`: level, company, categories, skills, cities."""
-    links = star.links_for_join("job_skills").selectExpr("job_id", "'skill ' || skill_id AS trait")
-    links = links.unionByName(star.links_for_join("job_cities").selectExpr("job_id", "'city ' || city_id AS trait"))
-    linked = links.groupBy("job_id").agg(F.expr("collect_list(trait) AS linked"))
-    own = ", ".join(f"'{column} ' || {column}" for column in ("job_level", *(d.key for d in DIRECT_DIMENSIONS)))
-    return star.jobs.join(linked, "job_id", "left").select(
-        "job_id",
-        plausible_salary("salary_max").alias("actual_salary"),
-        F.expr(f"concat(array_compact(array({own})), coalesce(linked, array())) AS traits"),
-    )
+INPUTS = ["job_level", "group_job_function_id", "job_function_id", "industry_id"]
+FEATURE_COUNT = 1024
+# A factor is drawn towards 1 as strongly as if this many more postings had shown no effect.
+PRIOR_POSTINGS = 1
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
-    return HashingTF(inputCol="traits", outputCol="features", numFeatures=FEATURE_COUNT, binary=True).transform(rows)
+    hasher = FeatureHasher(inputCols=INPUTS, categoricalCols=INPUTS, outputCol="features", numFeatures=FEATURE_COUNT)
+    return hasher.transform(rows)
 
 
 def train_salary_model(rows: DataFrame, model_dir: str) -> None:
-    """Learn from rows of `posting_traits` that have a salary, and store the model in a new folder."""
-    regression = LinearRegression(regParam=0.003, standardization=False, solver="l-bfgs", maxIter=25)
+    """Learn from rows with the INPUTS and an `actual_salary`, and store the model in a new folder."""
+    regression = LinearRegression(regParam=PRIOR_POSTINGS / rows.count(), standardization=False, solver="normal")
     regression.fit(_with_features(rows).withColumn("label", F.ln("actual_salary"))).save(model_dir)
 
 
@@ -46,11 +39,15 @@ def estimate_salaries(rows: DataFrame, model_dir: str) -> DataFrame:
 
 
 def train_and_evaluate(star: Star, model_dir: str) -> DataFrame:
-    """Estimate every posting's salary. `row_role` says whether its own was learned from, held out or unknown."""
+    """Estimate every posting's salary. `row_role` says whether its own was learned from, held out or unknown.
+
+    With no salary to learn from, no model is stored and every estimate is the floor.
+    """
     role = F.when(F.isnull("actual_salary"), "unknown").when(is_held_out(), "test").otherwise("train")
-    rows = materialize(posting_traits(star).select("job_id", role.alias("row_role"), "actual_salary", "traits"))
+    salaried = star.jobs.withColumn("actual_salary", plausible_salary("salary_max"))
+    rows = materialize(salaried.select("job_id", role.alias("row_role"), "actual_salary", *INPUTS))
     training = rows.where("row_role = 'train'")
     if training.isEmpty():
-        return rows.selectExpr("* EXCEPT (traits)", f"{SALARY_FLOOR}D AS predicted_salary")
+        return rows.drop(*INPUTS).withColumn("predicted_salary", F.lit(float(SALARY_FLOOR)))
     train_salary_model(training, model_dir)
-    return estimate_salaries(rows, model_dir).drop("traits")
+    return estimate_salaries(rows, model_dir).drop(*INPUTS)

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from joblake.functions.text import clean_text
-from joblake.operators.components import connected_components
+from joblake.operators.components import linked_by_shared_values
 from joblake.operators.dedup import first_by_key
-from joblake.operators.frames import once, union_all
+from joblake.operators.frames import once
 from joblake.operators.joins import join_dimension
 from joblake.plans.silver import with_valid_ids
 from joblake.plans.skills import named_skills
@@ -37,6 +37,21 @@ def spelling_key(name: Column | str) -> Column:
     return F.regexp_replace(plain, filler, "")
 
 
+def _usage(star: Star, skills: DataFrame) -> DataFrame:
+    """Per skill name and job function the `postings`, and as `echoes` those with a word of the name in their title."""
+    title_words = once(F.split(clean_text("title"), " ")).alias("title_words")
+    postings = star.silver["job_postings"].select("job_id", "job_function_id", title_words)
+    listed = star.links_for_join("job_skills").join(skills, "skill_id").select("job_id", "skill_name").distinct()
+    return (
+        postings.join(listed, "job_id")
+        .groupBy("skill_name", "job_function_id")
+        .agg(
+            F.expr("count(*) AS postings"),
+            F.expr("count_if(arrays_overlap(split(skill_name, ' '), title_words)) AS echoes"),
+        )
+    )
+
+
 def _trade_names(usage: DataFrame) -> DataFrame:
     """Per job function the one Vietnamese and the one English skill that name the trade itself.
 
@@ -56,32 +71,16 @@ def skill_synonyms(bronze: Tables) -> DataFrame:
     """
     star = Star.from_bronze(bronze)
     skills = materialize(named_skills(star.silver))
-
-    title_words = once(F.split(clean_text("title"), " ")).alias("title_words")
-    listed = star.links_for_join("job_skills").join(skills, "skill_id").select("job_id", "skill_name").distinct()
-    usage = materialize(
-        star.silver["job_postings"]
-        .select("job_id", "job_function_id", title_words)
-        .join(listed, "job_id")
-        .groupBy("skill_name", "job_function_id")
-        .agg(
-            F.expr("count(*) AS postings"),
-            F.expr("count_if(arrays_overlap(split(skill_name, ' '), title_words)) AS echoes"),
-        )
-    )
+    usage = materialize(_usage(star, skills))
 
     past_names = with_valid_ids(bronze["skills"], "skill_id").select("skill_id", "skill_name").distinct()
-    clues = union_all(
-        [
-            past_names.select("skill_id", once(spelling_key(clean_text("skill_name"))).alias("clue")),
-            _trade_names(usage).join(skills, "skill_name").selectExpr("skill_id", "'trade ' || job_function_id AS clue"),
-        ]
-    ).where("clue <> ''")
-    smallest = clues.groupBy("clue").agg(F.expr("min(skill_id) AS smallest"))
-    linked = connected_components(join_dimension(clues, smallest, "clue").select("skill_id", "smallest"))
+    spellings = past_names.select("skill_id", once(spelling_key(clean_text("skill_name"))).alias("clue"))
+    trades = _trade_names(usage).join(skills, "skill_name")
+    clues = spellings.unionByName(trades.selectExpr("skill_id", "'trade ' || job_function_id AS clue"))
+    linked = linked_by_shared_values(clues.where("clue <> ''"), "skill_id", "clue")
 
     members = (
-        skills.join(linked.withColumnRenamed("node", "skill_id"), "skill_id", "left")
+        skills.join(linked, "skill_id", "left")
         .join(usage.groupBy("skill_name").agg(F.expr("sum(postings) AS postings")), "skill_name", "left")
         .selectExpr(
             "skill_id",

@@ -1,16 +1,19 @@
 """Recurring themes in the requirement texts, by latent Dirichlet allocation."""
 
+from itertools import permutations
+
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from joblake.operators.frames import on_all_cores
 from joblake.plans.star import Star
-from joblake.storage.scratch import materialize, on_all_cores
+from joblake.storage.scratch import materialize
 
 TOPIC_COUNT = 10
-TERMS_PER_TOPIC = 6
+TERMS_PER_TOPIC = 10
 VOCABULARY_SIZE = 2000
 # A term in more than this share of the texts is boilerplate.
 MAX_TEXT_SHARE = 0.05
@@ -32,8 +35,9 @@ def monthly_topics(star: Star, topic_count: int = TOPIC_COUNT) -> DataFrame:
     """
     texts = on_all_cores(materialize(_terms(star)), "job_id")
     text_count = texts.count()
+    most_texts = max(2, MAX_TEXT_SHARE * text_count)
     counter = CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=2, maxDF=max(2, MAX_TEXT_SHARE * text_count)
+        inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=2, maxDF=most_texts
     ).fit(texts)
     vocabulary = counter.vocabulary
     if not vocabulary:
@@ -44,13 +48,23 @@ def monthly_topics(star: Star, topic_count: int = TOPIC_COUNT) -> DataFrame:
     counts = counter.transform(texts)
     model = LDA(k=topic_count, maxIter=_BATCHES, subsamplingRate=batch_share, learningOffset=1, seed=1).fit(counts)
     described = sorted(model.describeTopics(TERMS_PER_TOPIC).collect())
-    names = [", ".join(vocabulary[index] for index in row.termIndices) for row in described]
+    names = [_as_phrases([vocabulary[index] for index in row.termIndices]) for row in described]
 
     mixtures = model.transform(counts).select("month_key", vector_to_array("topicDistribution").alias("mixture"))
     main_topic = "CAST(array_position(mixture, nullif(array_max(mixture), 0)) - 1 AS INT)"
     return _shares(mixtures.selectExpr("month_key", f"{main_topic} AS topic"), names)
 
 
+def _as_phrases(pairs: list[str]) -> str:
+    """Word pairs as readable text: "work assigned" and "assigned shifts" are joined where they overlap."""
+    phrases = [pair.split() for pair in pairs]
+    while chain := next(((a, b) for a, b in permutations(phrases, 2) if a[-1] == b[0]), None):
+        start, end = chain
+        phrases.remove(end)
+        start.extend(end[1:])
+    return ", ".join(map(" ".join, phrases))
+
+
 def _shares(postings: DataFrame, names: list[str]) -> DataFrame:
     counts = postings.groupBy("month_key", "topic").count()
     return counts.select(

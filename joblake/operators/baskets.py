@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from joblake.operators.frames import task_count, union_all
+from joblake.operators.frames import spread, union_all
 from joblake.operators.joins import join_dimension
 from joblake.storage.scratch import materialize
 
@@ -62,10 +62,10 @@ def co_occurrences(lists: DataFrame) -> DataFrame:
             f"slice(entries, _row, {TILE_SIZE}) AS firsts",
             f"slice(entries, _column, {TILE_SIZE}) AS seconds",
         )
-        .repartition(task_count(lists.sparkSession), *others, "_row", "_column")
     )
     return (
-        tiles.selectExpr("*", "posexplode(firsts) AS (_i, first)")
+        spread(tiles, *others, "_row", "_column")
+        .selectExpr("*", "posexplode(firsts) AS (_i, first)")
         .selectExpr("*", "posexplode(seconds) AS (_j, second)")
         .where("_row + _i < _column + _j")
         .select(*others, "first", "second")

@@ -21,6 +21,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.selectExpr("high AS node", "low AS component")
 
 
+def linked_by_shared_values(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """`key` and `component`, as in `connected_components`, where keys that share a value are connected.
+
+    Each key gets an edge to the smallest key of its value, not to all the others.
+    """
+    smallest = rows.groupBy(value).agg(F.min(key).alias("smallest"))
+    edges = join_dimension(rows, smallest, value).select(key, "smallest")
+    return connected_components(edges).withColumnRenamed("node", key)
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at its smallest neighbour."""
     smallest = links.groupBy("high").agg(F.expr("min(low) AS smallest")).withColumnRenamed("high", "low")

@@ -21,9 +21,12 @@ def once(value: Column | str) -> Column:
     return F.explode(F.array(value))
 
 
-def select_once(rows: DataFrame, key: str, *columns: str) -> DataFrame:
-    """A key and SQL columns that are computed `once`: not again by a filter, nor for every match of a join."""
-    return rows.selectExpr(key, f"inline(array(struct({', '.join(columns)})))")
+def select_once(rows: DataFrame, *columns: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Like `selectExpr`, with each column computed `once`: not again by a filter, nor for every match of a join.
+
+    The `keep` columns are passed on as they are, so that a partitioning by them still holds.
+    """
+    return rows.selectExpr(*keep, f"inline(array(struct({', '.join(columns)})))")
 
 
 def with_required(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -36,9 +39,18 @@ def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFr
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=fill_missing), frames)
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks keep the cluster busy: the session's shuffle partitions, but at least one per core."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out by key ahead of work that multiplies them: a task per core, or per input file if those are more.
+
+    Adaptive execution sizes tasks by their input bytes and would leave such work to too few.
+    """
+    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, len(rows.inputFiles())), *keys)
+
+
+def on_all_cores(stored: DataFrame, key: str) -> DataFrame:
+    """A table read from files, ready for costly work per row. It is shuffled only if it has fewer files than cores."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores, key) if len(stored.inputFiles()) < cores else stored
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -8,10 +8,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from joblake.operators.baskets import Baskets, co_occurrences
+from joblake.operators.baskets import TILE_SIZE, Baskets, co_occurrences
 from joblake.operators.dedup import first_by_key
-from joblake.operators.frames import task_count
-from joblake.operators.joins import broadcast_if_small, join_dimension
+from joblake.operators.frames import spread
+from joblake.operators.joins import broadcast_if_small, join_dimension, join_large
 from joblake.storage.scratch import materialize
 
 _ITERATIONS_PER_WRITE = 4
@@ -22,7 +22,7 @@ MAX_COMMUNITIES = 512
 
 def _links(baskets: Baskets) -> DataFrame:
     """The basket rows that make edges, each with the `size` of its basket."""
-    return join_dimension(baskets.members, baskets.sizes.where("size > 1"), "basket")
+    return materialize(join_dimension(baskets.members, baskets.sizes.where("size > 1"), "basket"))
 
 
 def _lookup(values: np.ndarray, index: str) -> Column:
@@ -68,8 +68,7 @@ def page_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.85) ->
     received = F.expr("sum(score / strength) OVER (PARTITION BY basket) - score / strength")
     next_score = F.expr(f"(1 - {damping}D) * {even_share} + {damping}D * sum(received) AS score")
 
-    by_basket = links.select("basket", "item").repartition(task_count(links.sparkSession), "basket")
-    by_basket = by_basket.sortWithinPartitions("basket").persist()
+    by_basket = spread(links.select("basket", "item"), "basket").sortWithinPartitions("basket").persist()
     try:
         for done in range(1, iterations + 1):
             sent = by_basket.join(broadcast_if_small(scores, node_count), "item")
@@ -93,36 +92,45 @@ def communities(baskets: Baskets, moves_before_merge: int = 2, moves_after_merge
         links.groupBy("item").agg(F.expr("sum(size - 1) AS strength"), F.expr(f"{first_label} AS label"))
     )
     for _ in range(moves_before_merge):
-        labels = _move_items(baskets, labels)
-    merged = _merge_labels(_weights_between_labels(baskets, labels))
+        labels = _move_items(links, labels)
+    merged = _merge_labels(_weights_between_labels(links, labels))
     labels = labels.withColumn("label", _lookup(merged, "label").cast("int"))
     for _ in range(moves_after_merge):
-        labels = _move_items(baskets, labels)
+        labels = _move_items(links, labels)
     return labels
 
 
-def _ties(baskets: Baskets, labels: DataFrame) -> DataFrame:
-    """Per basket, the `weight` of each item's edges to each `target` label in it; its own label is always there."""
-    labelled = baskets.members.join(labels, "item")
-    present = labelled.groupBy("basket", F.col("label").alias("target")).count()
-    return labelled.join(present, "basket").withColumn("weight", F.expr("count - if(target = label, 1, 0)"))
+def _ties(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per basket, the `weight` of each item's edges to each `target` label in it; its own label is always there.
+
+    The items of a long basket are salted over several tasks, each of which gets the basket's label counts.
+    """
+    salts = f"(size DIV {TILE_SIZE} + 1)"
+    labelled = links.join(labels, "item", "left")
+    present = labelled.groupBy("basket", "size", F.col("label").alias("target")).count()
+    ties = join_large(
+        labelled.withColumn("salt", F.expr(f"pmod(xxhash64(item), {salts})")),
+        present.selectExpr("basket", "target", "count", f"explode(sequence(0, {salts} - 1)) AS salt"),
+        ["basket", "salt"],
+    )
+    return ties.withColumn("weight", F.expr("count - if(target = label, 1, 0)"))
 
 
-def _move_items(baskets: Baskets, labels: DataFrame) -> DataFrame:
+def _move_items(links: DataFrame, labels: DataFrame) -> DataFrame:
     volumes = np.zeros(MAX_COMMUNITIES, dtype=np.int64)
     for label, volume in labels.groupBy("label").sum("strength").collect():
         volumes[label] = volume
     others_volume = _lookup(volumes, "target") - F.expr("if(target = label, strength, 0)")
     expected = F.col("strength") * (others_volume / max(int(volumes.sum()), 1))
 
-    options = _ties(baskets, labels).groupBy("item", "strength", "label", "target")
+    options = _ties(links, labels).groupBy("item", "strength", "label", "target")
     gains = options.agg((F.sum("weight") - expected).alias("gain"))
     best = first_by_key(gains, ["item"], ["gain DESC", "target"])
     return materialize(best.selectExpr("item", "strength", "target AS label"))
 
 
-def _weights_between_labels(baskets: Baskets, labels: DataFrame) -> np.ndarray:
-    summary = _ties(baskets, labels).groupBy("label", "target").sum("weight").toArrow()
+def _weights_between_labels(links: DataFrame, labels: DataFrame) -> np.ndarray:
+    summary = _ties(links, labels).groupBy("label", "target").sum("weight").toArrow()
     source, target, weight = (column.to_numpy() for column in summary.columns)
     weights = np.zeros((MAX_COMMUNITIES, MAX_COMMUNITIES))
     weights[source, target] = weight

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from joblake.operators.baskets import Baskets
 from joblake.operators.dedup import top_by_key
-from joblake.operators.frames import select_once, task_count
+from joblake.operators.frames import select_once, spread
 from joblake.operators.joins import join_dimension, join_large
 from joblake.storage.scratch import materialize
 
@@ -26,8 +26,8 @@ def most_similar(baskets: Baskets, limit: int, threshold: float, min_size: int =
     compared = (
         candidates.join(others, "other")
         .join(sets, "basket")
-        .selectExpr("basket", "other", "size + other_size AS sizes", "size(array_intersect(items, other_items)) AS shared")
-        .selectExpr("basket", "other", "shared", "shared / (sizes - shared) AS similarity")
+        .withColumn("shared", F.size(F.array_intersect("items", "other_items")))
+        .selectExpr("basket", "other", "shared", "shared / (size + other_size - shared) AS similarity")
     )
     best = top_by_key(compared, ["basket"], ["similarity DESC", "other"], limit)
     return best.where(F.col("similarity") >= threshold).drop("rank")
@@ -59,8 +59,7 @@ def _short_set_candidates(sets: DataFrame, limit: int, threshold: float) -> Data
     """
     chosen = ", ".join(f"if(bit_get(choice, {bit}) = 1, items[{bit}], NULL)" for bit in range(SHORT_SET_SIZE))
     subsets = (
-        sets.where(f"size <= {SHORT_SET_SIZE}")
-        .repartition(task_count(sets.sparkSession), "basket")
+        spread(sets.where(f"size <= {SHORT_SET_SIZE}"), "basket")
         .selectExpr("*", "explode(sequence(1, shiftleft(1, size(items)) - 1)) AS choice")
         .where(f"bit_count(choice) >= {_least_shared(threshold)}")
         .selectExpr("basket", "size", "bit_count(choice) AS shared", f"xxhash64({chosen}) AS subset")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from joblake.functions.text import clean_text
-from joblake.operators.components import connected_components
+from joblake.operators.components import linked_by_shared_values
 from joblake.operators.joins import join_dimension
 from joblake.plans.silver import with_valid_ids
 from joblake.plans.star import REPORTING_FLOOR, Star
@@ -30,15 +30,11 @@ def alias_groups(company_history: DataFrame, postings: DataFrame) -> DataFrame:
     """Give each company its employer: the smallest id that shared names connect it to, through any chain of renames."""
     spellings = with_valid_ids(company_history, "company_id").select("company_id", "company_name").distinct()
     names = materialize(spellings.select("company_id", clean_text("company_name").alias("name")))
-    named = names.where("name <> ''")
-    # Each id is linked to the smallest id of its name, not to all the others.
-    smallest = named.groupBy("name").agg(F.expr("min(company_id) AS smallest"))
-    linked = connected_components(join_dimension(named, smallest, "name").select("company_id", "smallest"))
-
+    linked = linked_by_shared_values(names.where("name <> ''"), "company_id", "name")
     companies = (
         names.select("company_id")
         .distinct()
-        .join(linked.withColumnRenamed("node", "company_id"), "company_id", "left")
+        .join(linked, "company_id", "left")
         .join(postings.groupBy("company_id").count(), "company_id", "left")
         .selectExpr("company_id", "coalesce(component, company_id) AS employer_id", "coalesce(count, 0) AS postings")
     )

@@ -16,6 +16,15 @@ from joblake.schemas import BENEFITS, INDUSTRIES, JOB_FUNCTIONS, JOB_GROUPS, LIN
 
 MONTH = ("calendar_year", "month_number")
 
+# The parts of the KPIs that can be added up from smaller groups.
+_SUM_COLUMNS = {
+    "job_postings_count": "count(*)",
+    "salary_sum": "sum(salary_max * {weight})",
+    "salary_weight": "sum(if(salary_max IS NULL, NULL, {weight}))",
+    "lifespan_sum": "sum(job_lifespan_days * {weight})",
+    "lifespan_weight": "sum(if(job_lifespan_days IS NULL, NULL, {weight}))",
+}
+
 
 def postings_count() -> Column:
     """The measure that all marts share, for rows that hold a posting at most once per group."""
@@ -38,7 +47,7 @@ def kpis_by_dimension(
         sums = [F.expr(f"sum({column}) AS {column}") for column in _SUM_COLUMNS]
     else:
         weighted = join_dimension(links, names, key).groupBy("job_id", name).agg(F.expr("count(*) AS link_count"))
-        measures = select_once(facts, "job_id", *MONTH, "job_level", "salary_max", "job_lifespan_days")
+        measures = select_once(facts, *MONTH, "job_level", "salary_max", "job_lifespan_days", keep=["job_id"])
         named = measures.join(weighted, "job_id")
         sums = _sums(weight="link_count")
     return (
@@ -55,15 +64,6 @@ def kpis_by_dimension(
     )
 
 
-_SUM_COLUMNS = {
-    "job_postings_count": "count(*)",
-    "salary_sum": "sum(salary_max * {weight})",
-    "salary_weight": "sum(if(salary_max IS NULL, NULL, {weight}))",
-    "lifespan_sum": "sum(job_lifespan_days * {weight})",
-    "lifespan_weight": "sum(if(job_lifespan_days IS NULL, NULL, {weight}))",
-}
-
-
 def _sums(weight: str) -> list[Column]:
     return [F.expr(f"{total.format(weight=weight)} AS {column}") for column, total in _SUM_COLUMNS.items()]
 
@@ -91,7 +91,8 @@ def kpis_over_time(star: Star, floor: date = REPORTING_FLOOR) -> DataFrame:
 
 def skills_deep_dive(star: Star, floor: date = REPORTING_FLOOR) -> DataFrame:
     """Postings per month, job group, job function, skill and level."""
-    facts = select_once(star.reported_facts(floor), "job_id", *MONTH, JOB_GROUPS.key, JOB_FUNCTIONS.key, "job_level")
+    traits = [*MONTH, JOB_GROUPS.key, JOB_FUNCTIONS.key, "job_level"]
+    facts = select_once(star.reported_facts(floor), *traits, keep=["job_id"])
     with_skills = facts.join(star.linked_names("job_skills"), "job_id")
     named = star.with_name(star.with_name(with_skills, JOB_GROUPS), JOB_FUNCTIONS)
     return named.groupBy(*MONTH, JOB_GROUPS.name, JOB_FUNCTIONS.name, "skill_name", "job_level").agg(postings_count())

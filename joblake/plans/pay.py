@@ -16,7 +16,7 @@ PEER_GROUP = ("group_job_function_id", "job_level")
 
 
 def _salaried(star: Star) -> DataFrame:
-    return select_once(star.jobs, "job_id", *PEER_GROUP, "salary_max").where(f"salary_max >= {SALARY_FLOOR}")
+    return select_once(star.jobs, *PEER_GROUP, "salary_max", keep=["job_id"]).where(f"salary_max >= {SALARY_FLOOR}")
 
 
 def _with_peers(star: Star) -> DataFrame:

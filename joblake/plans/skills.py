@@ -16,7 +16,6 @@ from joblake.operators.phrases import count_phrases
 from joblake.operators.similarity import most_similar
 from joblake.plans.marts import postings_count
 from joblake.plans.star import REPORTING_FLOOR, Star
-from joblake.storage.scratch import materialize
 from joblake.tables import Tables
 
 
@@ -35,10 +34,9 @@ def named_skills(silver: Tables) -> DataFrame:
 def skill_sets(silver: Tables) -> SkillSets:
     """Every posting's skills, as numbers, so that the heavy shuffles carry no text."""
     named = named_skills(silver)
-    items = named.groupBy("skill_name").agg(F.expr("min(skill_id) AS item"))
-    catalog = materialize(join_dimension(named, items, "skill_name"))
-    members = silver["job_skills"].join(catalog, "skill_id").selectExpr("job_id AS basket", "item").distinct()
-    return SkillSets(Baskets(members), catalog.where("skill_id = item").select("item", "skill_name"))
+    names = named.groupBy("skill_name").agg(F.expr("min(skill_id) AS item"))
+    linked = join_dimension(silver["job_skills"], join_dimension(named, names, "skill_name", "left"), "skill_id")
+    return SkillSets(Baskets(linked.selectExpr("job_id AS basket", "item").distinct()), names)
 
 
 def skill_id_baskets(silver: Tables) -> Baskets:
@@ -54,7 +52,7 @@ def skill_names_for_join(star: Star) -> DataFrame:
 
 def top_skills_by_function(star: Star, limit: int = 10) -> DataFrame:
     """The skills most asked for in each job function, with their share of all its postings."""
-    jobs = select_once(star.jobs, "job_id", "job_function_id")
+    jobs = select_once(star.jobs, "job_function_id", keep=["job_id"])
     counts = jobs.join(skill_names_for_join(star), "job_id").groupBy("job_function_id", "skill_name")
     order = ["job_postings_count DESC", "skill_name"]
     top = top_by_key(counts.agg(postings_count()), ["job_function_id"], order, limit, "skill_rank")
@@ -65,7 +63,7 @@ def top_skills_by_function(star: Star, limit: int = 10) -> DataFrame:
 
 def demand_trend(star: Star, floor: date = REPORTING_FLOOR) -> DataFrame:
     """Each skill's share of a month's postings, its rank, and how the share compares with the month before."""
-    facts = select_once(star.reported_facts(floor), "job_id", "month_key")
+    facts = select_once(star.reported_facts(floor), "month_key", keep=["job_id"])
     counts = facts.join(skill_names_for_join(star), "job_id").groupBy("month_key", "skill_name").agg(postings_count())
 
     def month_before(value: str, window: str) -> str:

@@ -1,6 +1,6 @@
 """The wide table that models are trained on."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from joblake.operators.frames import union_all
@@ -24,13 +24,14 @@ def _name_lists(star: Star) -> DataFrame:
         ),
         fill_missing=True,
     )
-    lists = [
-        F.expr(f"if(count({name}) > 0, array_join(sort_array(collect_list({name})), ', '), NULL) AS {column}")
-        for column, name in ((column, LINKS[link].name) for column, link in _NAME_LISTS.items())
-    ]
+    lists = [_joined(LINKS[link].name).alias(column) for column, link in _NAME_LISTS.items()]
     return named.groupBy("job_id").agg(*lists)
 
 
+def _joined(name: str) -> Column:
+    return F.expr(f"if(count({name}) > 0, array_join(sort_array(collect_list({name})), ', '), NULL)")
+
+
 def training_dataset(star: Star) -> DataFrame:
     """One row per posting that has skills, cities, a job group and an industry, with its labels and its text."""
     rows = join_large(star.jobs, _name_lists(star), "job_id")

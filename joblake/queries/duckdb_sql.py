@@ -23,7 +23,8 @@ RULES = {
     ),
     "integer": "(CASE WHEN regexp_full_match($trim(@), '[+-]?[0-9]+') THEN try_cast($trim(@) AS BIGINT) END)",
     "trim": f"regexp_replace(@, '^{_SPACE}+|{_SPACE}+$', '', 'g')",
-    "words": r"lower(trim(regexp_replace(regexp_replace(coalesce(@, ''), '<[^>]+>', ' ', 'g'), '[^\pL\pN_]+', ' ', 'g')))",
+    "words": r"lower(trim(regexp_replace($untagged(@), '[^\pL\pN_]+', ' ', 'g')))",
+    "untagged": "regexp_replace(coalesce(@, ''), '<[^>]+>', ' ', 'g')",
     "date": "(CASE WHEN regexp_full_match(@, '[0-9]{8}') AND @ > '0001' THEN try_strptime(@, '%Y%m%d')::DATE END)",
     "iso_key": (
         "(CASE WHEN regexp_full_match(split_part(@, 'T', 1), '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') AND @ > '0001'"

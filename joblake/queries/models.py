@@ -22,7 +22,8 @@ def predict_job_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_job_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete posting's level, as its text suggests it without the title."""
-    scored = classify.train_and_evaluate(ml_training_dataset(spark, data_dir), "job_level", scratch_path(spark, "model"))
+    dataset = ml_training_dataset(spark, data_dir)
+    scored = classify.train_and_evaluate(dataset, "job_level", scratch_path(spark, "model"))
     return scored.withColumnsRenamed({"actual": "actual_level", "predicted": "predicted_level"})
 
 
@@ -61,5 +62,5 @@ def skill_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpis_by_merged_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly KPIs per skill and level, with synonyms counted together under their canonical name."""
     star = read_star(spark, data_dir)
-    merged = skill_synonyms(spark, data_dir)
-    return kpis_by_dimension(star.reported_facts(), merged, "skill_id", "canonical_name", star.links_for_join("job_skills"))
+    merged, links = skill_synonyms(spark, data_dir), star.links_for_join("job_skills")
+    return kpis_by_dimension(star.reported_facts(), merged, "skill_id", "canonical_name", links)

@@ -10,7 +10,8 @@ WITH expected AS (
            CASE WHEN present IS NULL THEN 'missing'
                 WHEN count(present) OVER (PARTITION BY crawl_date) < 12 THEN 'blocked' ELSE 'loaded' END AS status
     FROM expected
-    LEFT JOIN (SELECT DISTINCT crawl_date, file_name, true AS present FROM landing_records) USING (crawl_date, file_name)
+    LEFT JOIN (SELECT DISTINCT crawl_date, file_name, true AS present FROM landing_records)
+        USING (crawl_date, file_name)
 )
 SELECT j.crawl_date, j.file_name, status,
        count(*) FILTER (len(cells) <= width) AS rows_appended,

@@ -5,5 +5,6 @@ WITH loads AS (
     FROM bronze_keys GROUP BY ALL
 )
 SELECT *, row_count - bad_key_rows - distinct_keys AS repeated_rows,
-       coalesce(distinct_keys < lag(distinct_keys) OVER (PARTITION BY table_name ORDER BY load_date) / 2, false) AS is_thin
+       coalesce(distinct_keys < lag(distinct_keys) OVER (PARTITION BY table_name ORDER BY load_date) / 2, false)
+           AS is_thin
 FROM loads

@@ -12,6 +12,7 @@ WITH totals(tab_name, mart_name, column_count, row_count, postings_total) AS (
     SELECT 'Job Functions Analysis', 'mart_job_functions_analysis', 7, count(*), sum(job_postings_count)
     FROM mart_job_functions_analysis
     UNION ALL
-    SELECT 'Benefits Analysis', 'mart_benefits_analysis', 2, count(*), sum(job_postings_count) FROM mart_benefits_analysis
+    SELECT 'Benefits Analysis', 'mart_benefits_analysis', 2, count(*), sum(job_postings_count)
+    FROM mart_benefits_analysis
 )
 SELECT * REPLACE (coalesce(postings_total, 0)::BIGINT AS postings_total) FROM totals

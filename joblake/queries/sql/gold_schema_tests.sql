@@ -1,6 +1,7 @@
 WITH keys(model_name, column_name, kind) AS (
     VALUES ('dim_date', 'date_key', 'date'), ('dim_job', 'job_id', 'job'), ('dim_companies', 'company_id', 'company'),
-           ('dim_cities', 'city_id', 'city'), ('dim_skills', 'skill_id', 'skill'), ('dim_benefits', 'benefit_id', 'benefit'),
+           ('dim_cities', 'city_id', 'city'), ('dim_skills', 'skill_id', 'skill'),
+           ('dim_benefits', 'benefit_id', 'benefit'),
            ('dim_industries', 'industry_id', 'industry'), ('dim_job_functions', 'job_function_id', 'job_function'),
            ('dim_group_job_functions', 'group_job_function_id', 'group_job_function')
 ), pointing(model_name, column_name, kind) AS (
@@ -20,7 +21,8 @@ WITH keys(model_name, column_name, kind) AS (
 ), used(model_name, kind, id) AS (
     SELECT 'fct_' || table_name, kind, id FROM dimension_pointers
     UNION ALL SELECT 'fct_' || table_name, 'job', job_id FROM dimension_pointers WHERE table_name <> 'job_postings'
-    UNION ALL SELECT 'fct_job_postings', unnest(['job', 'date']), unnest([job_id, posted_date_key]) FROM fct_job_postings
+    UNION ALL
+    SELECT 'fct_job_postings', unnest(['job', 'date']), unnest([job_id, posted_date_key]) FROM fct_job_postings
 ), results(model_name, column_name, test_name, failures) AS (
     SELECT model_name, column_name, 'unique', count(id) FILTER (copies > 1)
     FROM keys LEFT JOIN held USING (kind) GROUP BY ALL

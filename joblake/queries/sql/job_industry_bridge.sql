@@ -1,5 +1,6 @@
 WITH newest AS (
-    SELECT * FROM crawled_jobs QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY crawl_date DESC, item_id DESC) = 1
+    SELECT * FROM crawled_jobs
+    QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY crawl_date DESC, item_id DESC) = 1
 ), listed AS (
     SELECT job_id, generate_subscripts(industries, 1)::INTEGER AS list_position, unnest(industries) AS e FROM newest
 )

@@ -1,6 +1,7 @@
 WITH postings AS (
     SELECT job_id, posted_date,
-           coalesce(if(posted_date IS NULL, NULL, company_id || ' ' || nullif($words(title), '')), job_id::VARCHAR) AS kind
+           coalesce(if(posted_date IS NULL, NULL, company_id || ' ' || nullif($words(title), '')),
+                    job_id::VARCHAR) AS kind
     FROM silver_job_postings LEFT JOIN silver_job_timelife USING (job_id)
 ), gaps AS (
     SELECT *, posted_date - lag(posted_date) OVER (PARTITION BY kind ORDER BY posted_date, job_id) AS gap FROM postings

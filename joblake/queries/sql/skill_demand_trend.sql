@@ -1,5 +1,6 @@
 WITH used AS (
-    SELECT job_id, month_key, calendar_year * 12 + month_number AS month_no, count(*) OVER (PARTITION BY month_key) AS total
+    SELECT job_id, month_key, calendar_year * 12 + month_number AS month_no,
+           count(*) OVER (PARTITION BY month_key) AS total
     FROM monthly_facts WHERE month_key >= 202509
 ), shares AS (
     SELECT month_key, month_no, skill_name, count(*) AS job_postings_count, count(*) / max(total) AS share

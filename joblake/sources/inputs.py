@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from joblake.operators.frames import on_all_cores
 from joblake.schemas import BENEFITS, INPUT_SCHEMAS, LAYER_TABLES, LOOKUPS
 from joblake.storage.files import Files
 from joblake.tables import LazyTables, Tables
@@ -23,9 +24,9 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_input_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table whose text is costly to parse. A small one is dealt out to all cores; a large one is as it is."""
     rows = read_input(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    is_small = Files(spark, data_dir).size(input_path(data_dir, name)) < cores * _SMALL_BYTES_PER_CORE
-    return rows.repartition(cores, rows.columns[0]) if is_small else rows
+    small_size = spark.sparkContext.defaultParallelism * _SMALL_BYTES_PER_CORE
+    is_small = Files(spark, data_dir).size(input_path(data_dir, name)) < small_size
+    return on_all_cores(rows, rows.columns[0]) if is_small else rows
 
 
 def history_bytes(spark: SparkSession, data_dir: str) -> int:

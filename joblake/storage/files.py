@@ -47,7 +47,7 @@ class Files:
             raise FileExistsError(path)
 
     def create_temporary_folder(self, parent: str, prefix: str) -> str:
-        """Make a folder with a name of its own under `parent`. It is removed when the application ends."""
+        """Make a folder with a new, random name under `parent`. Only that folder is removed, when the JVM ends."""
         folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
         path = self._path(folder)
         self._system.mkdirs(path)

@@ -40,9 +40,3 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     path = scratch_path(spark, "step")
     rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-def on_all_cores(stored: DataFrame, key: str) -> DataFrame:
-    """A materialized table, ready for costly work per row: dealt out by `key` if it has fewer files than cores."""
-    cores = stored.sparkSession.sparkContext.defaultParallelism
-    return stored.repartition(cores, key) if len(stored.inputFiles()) < cores else stored

@@ -26,14 +26,12 @@ class PageIngest(StreamJob):
 
     def writer(self, pages: DataFrame) -> DataStreamWriter:
         if_unreadable = F.expr("if(postings IS NULL, response_text, NULL)")
-        return parse_pages(pages).withColumn("response_text", if_unreadable).writeStream.foreachBatch(self.apply)
+        return parse_pages(pages).withColumn("response_text", if_unreadable).writeStream.foreachBatch(self._append)
 
-    def apply(self, parsed_pages: DataFrame, batch_id: int) -> None:
-        if batch_id <= self._layer.progress.get("batch_id", -1):
-            return
+    def _append(self, parsed_pages: DataFrame, batch_id: int) -> None:
         parsed_pages.persist()
         try:
-            self._layer.append(self._layer.stage(self._split(parsed_pages)), batch_id=batch_id)
+            self._layer.append_batch(self._split(parsed_pages), batch_id)
         finally:
             parsed_pages.unpersist()
 

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from joblake.functions.dates import month_key, split_month_key
+from joblake.functions.levels import classify
 from joblake.operators.dedup import last_by_key
 from joblake.operators.frames import union_all
 from joblake.operators.joins import with_parent
 from joblake.plans.marts import MONTH, postings_count
 from joblake.plans.silver import HISTORY_ORDER, job_ids, typed_dates, typed_postings, with_valid_ids
-from joblake.plans.star import lifespan_days, plausible_salary, reported_month, with_level
+from joblake.plans.star import lifespan_days, plausible_salary, reported_month
 from joblake.storage.layer import Layer
 from joblake.storage.partitioned import PartitionedTable
 from joblake.storage.scratch import materialize
@@ -35,11 +36,10 @@ class CurrentPostings(StreamJob):
         self.table = PartitionedTable(spark, f"{root}/postings", self._SCHEMA, month_key("last_updated_date"))
 
     def writer(self, postings: DataFrame) -> DataStreamWriter:
-        typed = typed_postings(with_valid_ids(postings, "job_id")).selectExpr("*", "title AS written_title")
-        rows = with_level(typed).withColumns({"title": F.col("written_title"), "last_updated_date": F.col("load_date")})
-        return rows.selectExpr("job_id", *self._NEWEST, "array(load_date) AS load_dates").writeStream.foreachBatch(
-            lambda batch, _: self.table.merge(batch, self._combine, locate_by=["job_id"])
-        )
+        typed = typed_postings(with_valid_ids(postings, "job_id")).withColumn("lower_title", F.lower("title"))
+        levelled = typed.withColumns({"job_level": classify("lower_title"), "last_updated_date": F.col("load_date")})
+        rows = levelled.selectExpr("job_id", *self._NEWEST, "array(load_date) AS load_dates")
+        return rows.writeStream.foreachBatch(lambda batch, _: self.table.merge(batch, self._combine, ["job_id"]))
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         merged = (

@@ -12,7 +12,7 @@ from joblake.functions.dates import week_start
 from joblake.operators.frames import small_table
 from joblake.plans.silver import entries, with_valid_ids
 from joblake.schemas import SKILLS
-from joblake.storage.files import Files
+from joblake.storage.layer import Layer
 from joblake.storage.partitioned import PartitionedTable
 from joblake.storage.scratch import materialize
 from joblake.streaming.job import StreamJob
@@ -39,31 +39,34 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 class NewSkillLinks(StreamJob):
     """Appends each pair of job and skill when it first arrives, and never again.
 
-    Nothing is ever revised here, so Spark's own de-duplication and exactly-once file sink do the work. A batch looks
-    up only its own pairs; the state has one small key per pair and lies on disk.
+    Nothing is ever revised here, so Spark's own de-duplication does the work. A batch looks up only its own pairs;
+    the state has one small key per pair and lies on disk.
     """
 
-    _SCHEMA = "job_id bigint, skill_id bigint, skill_name string"
-
     def __init__(self, spark: SparkSession, root: str, skill_history: DataFrame):
         super().__init__(spark, root)
         self._skill_history = skill_history
-        self._path = f"{root}/links"
+        self._layer = Layer(spark, f"{root}/tables")
 
     def writer(self, links: DataFrame) -> DataStreamWriter:
-        names = materialize(entries(self._skill_history, SKILLS).select("skill_id", "skill_name"))
-        pairs = with_valid_ids(links, "job_id", "skill_id").select("job_id", "skill_id").dropDuplicates()
-        named = pairs.join(names, "skill_id", "left").select("job_id", "skill_id", "skill_name")
-        return named.writeStream.format("parquet").option("path", self._path)
+        names = materialize(entries(self._skill_history, SKILLS))
+
+        def append(pairs: DataFrame, batch_id: int) -> None:
+            # A join runs in the session of its left side, and a stateful stream's own would not split a hot skill.
+            named = names.join(pairs, "skill_id", "right").select("job_id", "skill_id", "skill_name")
+            self._layer.append_batch({"links": named}, batch_id)
+
+        valid = with_valid_ids(links, "job_id", "skill_id")
+        return valid.select("job_id", "skill_id").dropDuplicates().writeStream.foreachBatch(append)
 
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         with _state_on_disk(self.spark):
             return super().start(*streams, interval=interval)
 
     def read(self) -> DataFrame:
-        if not Files(self.spark, self._path).exists(self._path):
-            return small_table(self.spark, [], self._SCHEMA)
-        return self.spark.read.schema(self._SCHEMA).parquet(self._path)
+        if stored := self._layer.tables():
+            return stored["links"]
+        return small_table(self.spark, [], "job_id bigint, skill_id bigint, skill_name string")
 
 
 class SkillDemandWindows(StreamJob):

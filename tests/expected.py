@@ -11,7 +11,12 @@ from tests.support import duck
 _LANDING_SOURCES = {
     "job_postings": "landing_postings_with_markup",
     "api_city_mapping": "landing_city_mapping",
-    **{table: f"landing_{table}" for table in ("job_timelife", "companies", "cities", "job_cities", "skills", "benefits")},
+    "job_timelife": "landing_job_timelife",
+    "companies": "landing_companies",
+    "cities": "landing_cities",
+    "job_cities": "landing_job_cities",
+    "skills": "landing_skills",
+    "benefits": "landing_benefits",
 }
 
 
@@ -60,5 +65,6 @@ def with_loaded_pages(data_dir):
             f"if({column}::VARCHAR IN {MISSING_VALUE_WORDS}, NULL, {column}::VARCHAR) AS {names.get(column, column)}"
             for column in LANDING_HEADERS[table]
         ]
-        connection.execute(f"INSERT INTO {target} BY NAME SELECT load_date, {', '.join(cells + extra)} FROM landed_{table}")
+        columns = ", ".join(["load_date", *cells, *extra])
+        connection.execute(f"INSERT INTO {target} BY NAME SELECT {columns} FROM landed_{table}")
     return connection

@@ -19,9 +19,11 @@ NAMES = [
     *(None, "", " ", "???", "NA", "SQL", " sql\xa0", "<b>SQL</b>++", "Power BI", "power", "BI", "a a", "C_3"),
     *("Kế Toán", unicodedata.normalize("NFD", "Kế Toán"), 'Two\r\n"lines", C:\\', "日本語 🔥", "ｚ", "𝒜"),
 ]
-TITLES = [None, "", "!!", "Sales Director", "PHÓ GIÁM ĐỐC", "Team Lead", "team-lead", "Nhân viên", "International Sales"]
-TEXTS = [None, "", "SQL, Power BI; a a a <i\n>kế toán</i> <> 5 < 6", "nosql power", "&lt;b&gt;A&amp;amp;B<br>c\r\n&nbsp;"]
-SALARIES = [None, "", "0", "-1", "249.99", "250", " 1.2e3 ", "1,500", "Thỏa thuận", "1e999", "1000000", "1000001", "3e10"]
+TITLES = [None, "", "!!", "Sales Director", "PHÓ GIÁM ĐỐC", "Team Lead", "team-lead", "Nhân viên", "International"]
+TEXTS = [None, "", "SQL, Power BI; a a a <i\n>kế toán</i> <> 5 < 6", "nosql power"]
+TEXTS += ["&lt;b&gt;A&amp;amp;B<br>c\r\n&nbsp;"]
+SALARIES = [None, "", "0", "-1", "249.99", "250", " 1.2e3 ", "1,500", "Thỏa thuận", "1e999"]
+SALARIES += ["1000000", "1000001", "3e10"]
 CURRENCIES = [None, "USD", "USD", "USD", "VND", "vNd", " VND", "JPY"]
 DATE_KEYS = [None, "0", "20250931", "2025-11-03", "20251103.0", "20241231", "20250831", "20271230", "20271231"]
 TIMES = [None, "", "2026-02-05T23:30:00+07:00", "2026-3-1T01:00:00Z", "2025-12-31", "2026-02-30", "2026-03-05 10:00:00"]
@@ -175,7 +177,8 @@ def odd_tables(seed=1):
         return {"job_id": "900" if maker.random() < 0.02 else maker.job()} | keys
 
     def lookup():
-        return named("entry", range(5), NAMES)() | {"lookup_kind": maker.choice(kinds), "benefit_value": maker.choice(TEXTS)}
+        entry = named("entry", range(5), NAMES)()
+        return entry | {"lookup_kind": maker.choice(kinds), "benefit_value": maker.choice(TEXTS)}
 
     return {
         "group_taxonomy": [

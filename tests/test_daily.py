@@ -19,7 +19,11 @@ from tests.support import Stop, assert_same_rows, files_under, sql_rows, stop
 
 def test_a_run_that_is_stopped_before_each_stage_ends_with_the_right_marts(spark, odd_dir, tmp_path, monkeypatch):
     output, given = str(tmp_path), files_under(odd_dir)
-    stages = [(bronze, "load_landing_folders", CRAWLS[:1]), (silver, "rebuild_silver", None), (gold, "build_gold", None)]
+    stages = [
+        (bronze, "load_landing_folders", CRAWLS[:1]),
+        (silver, "rebuild_silver", None),
+        (gold, "build_gold", None),
+    ]
     for module, stage, days in stages:
         with monkeypatch.context() as patch, pytest.raises(Stop):
             patch.setattr(module, stage, stop)
@@ -41,7 +45,7 @@ def test_a_run_that_is_stopped_before_each_stage_ends_with_the_right_marts(spark
         run_daily(spark, odd_dir, output, strict=True)
 
 
-def test_the_commands_take_json_files_to_exported_tabs(spark, tmp_path):
+def test_the_commands_take_json_files_to_exported_tabs(spark, tmp_path, capsys):
     posting = {"jobId": 1, "createdOn": "2026-03-01T08:00:00+07:00", "skills": [{"skillId": 4, "skillName": "SQL"}]}
     page = tmp_path / "pages/crawl_date=2026-03-09/group_id=7/1-0.json"
     page.parent.mkdir(parents=True)
@@ -60,6 +64,11 @@ def test_the_commands_take_json_files_to_exported_tabs(spark, tmp_path):
     (exported,) = (tmp_path / "tabs" / "KPIs Over Time").glob("*.csv")
     assert exported.read_text() == "calendar_year,month_number,job_postings_count\n2026,3,1\n"
 
+    capsys.readouterr()
+    assert run("sql", "SELECT skill_name FROM fct_job_skills JOIN dim_skills USING (skill_id)") == 0
+    assert "sql|" in capsys.readouterr().out
+    assert main(["unused", f"{tmp_path}/warehouse/silver"]) == 0 and capsys.readouterr().out == ""
+
 
 def test_a_query_can_be_saved_from_the_command_line(spark, odd_dir, tmp_path):
     assert main(["query", "read_group_taxonomy", "--input", odd_dir, "--save", f"{tmp_path}/groups"]) == 0

@@ -24,7 +24,8 @@ def scrambled(pieces, count=3000, longest=9):
 
 
 def test_id_is_any_spelling_of_a_whole_number(spark):
-    twelve = ["12", " 12 ", "012", "+12", "12.", "12.0", "1.20e1", "1200E-2", ".12e2", "12." + "0" * 60, "0" * 60 + "12"]
+    twelve = ["12", " 12 ", "012", "+12", "12.", "12.0", "1.20e1", "1200E-2", ".12e2"]
+    twelve += ["12." + "0" * 60, "0" * 60 + "12"]
     invalid = [None, "", "x", "12.5", "12d", "inf", "0x1F", "1_0", "1,2", "12\n", ".", "1e", "1e30", "1e-30", "0.5"]
     check(spark, numbers.to_id, dict.fromkeys(twelve, 12) | dict.fromkeys(invalid) | {"-0.0": 0, "0e99": 0})
 

@@ -80,7 +80,8 @@ def test_levels_are_predicted_well_above_the_baseline(result):
 
 def test_held_out_rows_teach_the_classifier_nothing(spark, tmp_path):
     schema = "job_id bigint, team string, job_description string, job_requirement string, all_skills string"
-    rows = [(1, "a", "ledger", "", ""), (2, "b", "truck", "", ""), (5, "held", "truck", "", ""), (10, "held", "", "", "")]
+    rows = [(1, "a", "ledger", "", ""), (2, "b", "truck", "", "")]
+    rows += [(5, "held", "truck", "", ""), (10, "held", "", "", "")]
     scored = classify.train_and_evaluate(small_table(spark, rows, schema), "team", str(tmp_path))
     predicted = dict(scored.select("job_id", "predicted").collect())
     assert [predicted[job] for job in (1, 2, 5)] == ["a", "b", "b"] and predicted[10] in ("a", "b")
@@ -116,7 +117,8 @@ def test_hidden_skills_are_found_twice_as_often_as_by_popularity(result, skill_i
     assert_same_rows([row[:2] for row in rows], [(job, hidden.get(job)) for job in skill_ids])
     for job, _, suggested in rows:
         assert len(suggested) == len(set(suggested) & set(popular) - visible[job]) <= 10
-    baseline = sum(skill in [other for other in popular if other not in visible[job]][:10] for job, skill in hidden.items())
+    by_popularity = {job: [skill for skill in popular if skill not in visible[job]][:10] for job in hidden}
+    baseline = sum(skill in by_popularity[job] for job, skill in hidden.items())
     assert sum(skill in suggested for _, skill, suggested in rows) >= 2 * baseline
 
 
@@ -223,7 +225,7 @@ def test_a_forecast_uses_only_full_weeks_before_the_test_weeks(spark):
     history = bronze_tables(
         spark,
         job_postings=[{"job_id": str(job), "group_job_function_id": group} for job, (group, _) in enumerate(posted)],
-        job_timelife=[{"job_id": str(job), "created_on_date_key": f"{day:%Y%m%d}"} for job, (_, day) in enumerate(posted)],
+        job_timelife=[{"job_id": str(n), "created_on_date_key": f"{day:%Y%m%d}"} for n, (_, day) in enumerate(posted)],
     )
     tested = forecast.backtest_weekly_demand(Star.from_bronze(history), as_of=mondays[7] + timedelta(6))
     assert_same_rows(tested, [(1, monday, actual, 1.0) for monday, actual in zip(mondays[3:7], (2, 0, 0, 0))])
@@ -257,7 +259,7 @@ def test_synonyms_by_spelling_rename_and_translation(spark):
     history = bronze_tables(
         spark,
         skills=skills,
-        job_postings=[{"job_id": str(job), "title": title, "job_function_id": "1"} for job, (title, _) in enumerate(jobs)],
+        job_postings=[{"job_id": str(n), "title": title, "job_function_id": "1"} for n, (title, _) in enumerate(jobs)],
         job_skills=[{"job_id": str(job), "skill_id": key} for job, (_, own) in enumerate(jobs) for key in (own, "9")],
     )
     canonical = [row.canonical_name for row in synonyms.skill_synonyms(history).orderBy("skill_id").collect()]

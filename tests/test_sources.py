@@ -35,7 +35,8 @@ def test_numbers_are_kept_as_written(spark):
 
 
 def test_a_very_long_page_with_fractions_is_read_whole(spark):
-    (parsed,) = parse(spark, [json.dumps({"data": [{"jobTitle": '"é' * 50_000}] * 5 + [{"jobId": 1}] * 9000, "t": 0.5})])
+    postings = [{"jobTitle": '"é' * 50_000}] * 5 + [{"jobId": 1}] * 9000
+    (parsed,) = parse(spark, [json.dumps({"data": postings, "took": 0.5})])
     assert len(parsed) == 9005 and len(parsed[0].title) == 100_000
 
 

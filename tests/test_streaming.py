@@ -78,6 +78,7 @@ def test_every_posting_and_every_unreadable_page_is_stored_once(spark, odd_dir,
 
 def test_a_replay_has_several_batches_and_all_rows(spark, odd_dir, tmp_path):
     sizes = []
-    writer = replay(spark, odd_dir, "bronze_job_skills").writeStream.foreachBatch(lambda rows, _: sizes.append(rows.count()))
+    stream = replay(spark, odd_dir, "bronze_job_skills")
+    writer = stream.writeStream.foreachBatch(lambda rows, _: sizes.append(rows.count()))
     writer.option("checkpointLocation", str(tmp_path)).trigger(availableNow=True).start().awaitTermination()
     assert sizes == [800, 800, 800]

@@ -82,7 +82,8 @@ def test_exports_replace_their_targets_and_one_failure_stops_no_other(spark, tmp
 
     store(export.TABS, [('a,"b"\r\nế', 2), (None, 3)])
     export.export_marts(warehouse, target)
-    assert_same_rows(export.export_report(warehouse, target), [(tab, mart, 2, 2, 5) for mart, tab in export.TABS.items()])
+    report = export.export_report(warehouse, target)
+    assert_same_rows(report, [(tab, mart, 2, 2, 5) for mart, tab in export.TABS.items()])
 
 
 def test_a_purge_changes_both_tables_at_once_and_only_once(spark, tmp_path, monkeypatch):
