@@ -8,9 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from joblake.errors import JobFailed
-from joblake.jobs import bronze, daily, export, gold, land, purge, silver
+from joblake.jobs import bronze, daily, export, gold, land, purge, refresh, silver, upsert
 from joblake.queries.catalog import all_queries
 from joblake.session import build_session
+from joblake.sources.inputs import read_bronze
 from joblake.sources.pages import read_page_files, read_taxonomy_files
 from joblake.storage.manifest import ManifestFolder
 from joblake.warehouse import Warehouse
@@ -61,6 +62,17 @@ def _purge(spark: SparkSession, args: argparse.Namespace) -> None:
     purge.purge_stale_companies(Warehouse(spark, args.warehouse).silver, args.idle_days)
 
 
+def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
+    """merge new rows of the posting history into a stored table of current postings"""
+    upsert.PostingsTable(spark, args.table).catch_up(read_bronze(spark, args.input)["job_postings"])
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """bring a stored industries mart up to date, rewriting only the affected months"""
+    months = refresh.IndustriesMart(spark, args.table).refresh(read_bronze(spark, args.input))
+    logger.info("Months rewritten: %s", ", ".join(sorted(months)) or "none")
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """run a SQL statement over the gold models, and show or save its result"""
     gold.register_views(gold.open_gold(Warehouse(spark, args.warehouse)))
@@ -94,6 +106,7 @@ _ARGUMENTS = {
     "--history": {"help": "input folder with an older bronze history to build on"},
     "--pages": {"required": True, "help": "folder of crawl_date=<day>/group_id=<id>/<page_id>-<page_no>.json"},
     "--taxonomy": {"required": True, "help": "JSON file of the job groups"},
+    "--table": {"required": True, "help": "folder of the stored table, created by the first run"},
     "--target": {"required": True, "help": "folder to export to"},
     "--days": {"nargs": "+", "type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "crawl days to take"},
     "--strict": {"action": "store_true", "help": "stop at a failed check instead of only recording it"},
@@ -109,6 +122,8 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "gold": (_gold, ["--warehouse", "--strict"]),
     "export": (_export, ["--warehouse", "--target"]),
     "purge": (_purge, ["--warehouse", "--idle-days"]),
+    "upsert": (_upsert, ["--input", "--table"]),
+    "refresh": (_refresh, ["--input", "--table"]),
     "sql": (_sql, ["statement", "--warehouse", "--save"]),
     "query": (_query, ["name", "--input", "--save"]),
     "unused": (_unused, ["folder"]),

@@ -16,9 +16,8 @@ _TAG = r"<(?:[^>]++>|([^>]*+))"
 _LINE_BREAKS = r"[\n\r]+"
 _NON_WORD = r"[^\p{L}\p{N}_]+"
 # The characters with the Unicode property White_Space.
-_WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0            "
-    "    　"
+_WHITE_SPACE = "\t\n\v\f\r " + "".join(
+    map(chr, [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
 )
 
 

@@ -16,7 +16,7 @@ from joblake.operators.frames import on_all_cores
 from joblake.storage.files import Files
 from joblake.storage.scratch import materialize
 
-FEATURE_COUNT = 2**15
+FEATURE_COUNT = 2**14
 
 
 def _with_features(rows: DataFrame) -> DataFrame:

@@ -19,8 +19,8 @@ FEATURE_COUNT = 2**15
 
 def posting_segments(baskets: Baskets, segment_count: int = SEGMENT_COUNT) -> DataFrame:
     """Each posting's `segment` and its exact `squared_distance` to the mean of that segment."""
-    postings = baskets.members.groupBy("basket").agg(F.expr("collect_list(item) AS items"))
-    if baskets.members.isEmpty():
+    postings = materialize(baskets.members.groupBy("basket").agg(F.expr("collect_list(item) AS items")))
+    if postings.isEmpty():
         return _with_distances(postings.selectExpr("*", "0 AS segment"))
     counts = HashingTF(inputCol="items", outputCol="counts", numFeatures=FEATURE_COUNT).transform(postings)
     vectors = Normalizer(inputCol="counts", outputCol="features").transform(counts)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from joblake.learning.holdout import HOLD_OUT_ONE_IN, is_held_out
 from joblake.operators.baskets import Baskets, frequent_pairs
 from joblake.operators.dedup import top_by_key
-from joblake.operators.joins import join_dimension
+from joblake.operators.frames import spread
+from joblake.operators.joins import join_dimension, join_large
 from joblake.storage.layer import Layer
 from joblake.storage.scratch import materialize
 
@@ -40,17 +41,19 @@ def suggest(postings: DataFrame, model: Layer) -> DataFrame:
     popular = sorted(tables["popular"].collect(), key=lambda row: (-row.total, row.skill_id))
     fillers = f"CAST(array({', '.join(f'{row.skill_id}L' for row in popular)}) AS ARRAY<BIGINT>)"
 
+    # Where the rules are small enough to broadcast, the many scored rows then need no shuffle.
+    postings = spread(postings, "job_id")
     links = postings.selectExpr("job_id", "explode(skill_ids) AS skill_id")
     scores = (
-        join_dimension(links, tables["rules"], "skill_id")
+        join_dimension(links, tables["rules"], "skill_id", "left")
         .groupBy("job_id", "suggestion")
         .agg(F.expr("sum(CAST(confidence * 1e9 AS BIGINT)) AS score"))
     )
     ranked = scores.groupBy("job_id").agg(
-        F.expr("sort_array(collect_list(struct(-score, suggestion))).suggestion AS ranked")
+        F.expr("array_compact(sort_array(collect_list(struct(-score, suggestion))).suggestion) AS ranked")
     )
     unlisted = f"array_except(concat(coalesce(ranked, array()), {fillers}), skill_ids)"
-    return postings.join(ranked, "job_id", "left").selectExpr(
+    return join_large(postings, ranked, "job_id", "left").selectExpr(
         *postings.columns, f"slice({unlisted}, 1, {SUGGESTION_COUNT}) AS suggested_skill_ids"
     )
 

@@ -10,6 +10,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,7 +74,8 @@ def run_checks(spark: SparkSession, tables: Tables, checks: Sequence[Check]) ->
 
     A check that needs a missing table is skipped with a warning; its violations and passed are null.
     """
-    missing = {key.table for check in checks for key in (check.key, check.parent)} - set(tables)
+    needed = {key.table for check in checks for key in (check.key, check.parent)}
+    missing = {table for table in needed if not _exists(tables, table)}
     for table in sorted(missing):
         logger.warning("Table %s is missing; the checks that need it are skipped", table)
     runnable = [check for check in checks if missing.isdisjoint((check.key.table, check.parent.table))]
@@ -99,6 +101,16 @@ def run_checks(spark: SparkSession, tables: Tables, checks: Sequence[Check]) ->
     return report.selectExpr("*", "violations = 0 AS passed")
 
 
+def _exists(tables: Tables, name: str) -> bool:
+    """Whether a table is listed and, if it is planned on first use, its files are there."""
+    try:
+        return tables.get(name) is not None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+
+
 def _count_key_values(tables: Tables, families: Sequence[Sequence[Key]]) -> DataFrame:
     """One row per family and key value, with `has_null` and, as `rows_<n>`, its count in the n-th member."""
     parts = [f"part_{position}" for position in range(max(len(family[0].columns) for family in families))]

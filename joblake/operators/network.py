@@ -9,15 +9,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from joblake.operators.baskets import TILE_SIZE, Baskets, co_occurrences
-from joblake.operators.dedup import first_by_key
 from joblake.operators.frames import spread
 from joblake.operators.joins import broadcast_if_small, join_dimension, join_large
 from joblake.storage.scratch import materialize
 
 _ITERATIONS_PER_WRITE = 4
 _BASKETS_COUNTED_BY_MASK = 8
-# Communities start under this many labels. It bounds the summary that is merged locally, to 512 x 512 numbers.
-MAX_COMMUNITIES = 512
+# Communities start under this many labels. Its square bounds the one summary that is merged outside Spark.
+MAX_COMMUNITIES = 1024
+# Items go on moving while a move promises this much modularity, before and after labels are merged.
+_GAIN_BEFORE_MERGE = 0.04
+_GAIN_AFTER_MERGE = 0.015
+# Items that all move at once can swap places forever.
+_MAX_MOVES = 8
 
 
 def _links(baskets: Baskets) -> DataFrame:
@@ -80,7 +84,7 @@ def page_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.85) ->
     return scores.select("item", "score")
 
 
-def communities(baskets: Baskets, moves_before_merge: int = 2, moves_after_merge: int = 1) -> DataFrame:
+def communities(baskets: Baskets) -> DataFrame:
     """A `label` for every item that has an edge, chosen for high modularity, and the item's `strength`.
 
     This follows the Louvain method (Blondel and others, 2008). Items start under a label drawn from their longest
@@ -91,15 +95,32 @@ def communities(baskets: Baskets, moves_before_merge: int = 2, moves_after_merge
     labels = materialize(
         links.groupBy("item").agg(F.expr("sum(size - 1) AS strength"), F.expr(f"{first_label} AS label"))
     )
-    for _ in range(moves_before_merge):
-        labels = _move_items(links, labels)
+    labels = _settle(links, labels, _GAIN_BEFORE_MERGE)
     merged = _merge_labels(_weights_between_labels(links, labels))
-    labels = labels.withColumn("label", _lookup(merged, "label").cast("int"))
-    for _ in range(moves_after_merge):
-        labels = _move_items(links, labels)
+    return _settle(links, labels.withColumn("label", _lookup(merged, "label").cast("int")), _GAIN_AFTER_MERGE)
+
+
+def _settle(links: DataFrame, labels: DataFrame, min_gain: float) -> DataFrame:
+    """Move items until a move promises less than `min_gain` in modularity."""
+    volumes, _ = _label_totals(labels.withColumn("gain", F.lit(0.0)))
+    for _ in range(_MAX_MOVES):
+        moved = materialize(_move_items(links, labels, volumes))
+        labels = moved.drop("gain")
+        volumes, gain = _label_totals(moved)
+        if 2 * gain <= min_gain * volumes.sum():
+            break
     return labels
 
 
+def _label_totals(labels: DataFrame) -> tuple[np.ndarray, float]:
+    """Each label's volume, which is the strength of all its items, and the gain of all items."""
+    totals = labels.groupBy("label").sum("strength", "gain").collect()
+    volumes = np.zeros(MAX_COMMUNITIES, dtype=np.int64)
+    for label, volume, _ in totals:
+        volumes[label] = volume
+    return volumes, sum(gain for *_, gain in totals)
+
+
 def _ties(links: DataFrame, labels: DataFrame) -> DataFrame:
     """Per basket, the `weight` of each item's edges to each `target` label in it; its own label is always there.
 
@@ -109,24 +130,27 @@ def _ties(links: DataFrame, labels: DataFrame) -> DataFrame:
     labelled = links.join(labels, "item", "left")
     present = labelled.groupBy("basket", "size", F.col("label").alias("target")).count()
     ties = join_large(
-        labelled.withColumn("salt", F.expr(f"pmod(xxhash64(item), {salts})")),
+        spread(labelled.withColumn("salt", F.expr(f"pmod(xxhash64(item), {salts})")), "basket", "salt"),
         present.selectExpr("basket", "target", "count", f"explode(sequence(0, {salts} - 1)) AS salt"),
         ["basket", "salt"],
     )
     return ties.withColumn("weight", F.expr("count - if(target = label, 1, 0)"))
 
 
-def _move_items(links: DataFrame, labels: DataFrame) -> DataFrame:
-    volumes = np.zeros(MAX_COMMUNITIES, dtype=np.int64)
-    for label, volume in labels.groupBy("label").sum("strength").collect():
-        volumes[label] = volume
+def _move_items(links: DataFrame, labels: DataFrame, volumes: np.ndarray) -> DataFrame:
+    """Give each item the label to which its edges most exceed chance, with the `gain` over its present label."""
     others_volume = _lookup(volumes, "target") - F.expr("if(target = label, strength, 0)")
-    expected = F.col("strength") * (others_volume / max(int(volumes.sum()), 1))
-
-    options = _ties(links, labels).groupBy("item", "strength", "label", "target")
-    gains = options.agg((F.sum("weight") - expected).alias("gain"))
-    best = first_by_key(gains, ["item"], ["gain DESC", "target"])
-    return materialize(best.selectExpr("item", "strength", "target AS label"))
+    by_chance = F.col("strength") * (others_volume / max(int(volumes.sum()), 1))
+    return (
+        _ties(links, labels)
+        .groupBy("item", "strength", "label", "target")
+        .agg((F.sum("weight") - by_chance).alias("excess"))
+        .groupBy("item", "strength")
+        .agg(
+            F.expr("max(struct(excess, target)).target AS label"),
+            F.expr("max(excess) - max(if(target = label, excess, NULL)) AS gain"),
+        )
+    )
 
 
 def _weights_between_labels(links: DataFrame, labels: DataFrame) -> np.ndarray:

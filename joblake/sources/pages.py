@@ -95,9 +95,9 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 def page_entries(parsed: DataFrame, groups: DataFrame) -> DataFrame:
     """The rows of `page_postings`, and for each unreadable page one empty row in which `readable` is false."""
     named = groups.selectExpr("group_job_function_id AS group_id", "*")
-    known = join_dimension(parsed, named, "group_id", "left")
+    known = join_dimension(parsed.selectExpr("*", "postings IS NOT NULL AS readable"), named, "group_id", "left")
     postings = "if(group_job_function_id IS NULL, array(), coalesce(postings, array(NULL)))"
-    listed = known.selectExpr("*", "postings IS NOT NULL AS readable", f"posexplode({postings}) AS (item_no, posting)")
+    listed = known.selectExpr("*", f"posexplode({postings}) AS (item_no, posting)")
     entries = listed.selectExpr("page_id", "item_no", "crawl_date", "posting.*", *groups.columns, "readable")
     lists = ("working_locations", "skills", "benefits", "industries")
     return entries.withColumns({name: F.expr(f"coalesce({name}, array())") for name in lists})

@@ -59,9 +59,10 @@ class PartitionedTable(ManifestFolder):
         combine: Callable[[DataFrame], DataFrame],
         locate_by: Sequence[str] = (),
         **progress: Any,
-    ) -> None:
-        """Upsert. `combine` gets stored rows and updates in one DataFrame and reduces them to the rows to store.
+    ) -> set[str]:
+        """Upsert, and give the partitions written.
 
+        `combine` gets stored rows and updates in one DataFrame and reduces them to the rows to store.
         Only the partitions that the updates belong in are read and rewritten. If an update can move a row to
         another period, give the key as `locate_by`: a scan of those columns then finds the partitions it leaves.
         """
@@ -72,4 +73,4 @@ class PartitionedTable(ManifestFolder):
                 affected = updates.unionByName(self.read().join(updates, list(locate_by), "left_semi"))
             touched = self.partitions_of(affected)
             updates = updates.unionByName(self.read(touched))
-        self.write(combine(updates), touched, **progress)
+        return self.write(combine(updates), touched, **progress)

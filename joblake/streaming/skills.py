@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,50 +71,43 @@ class NewSkillLinks(StreamJob):
 class SkillDemandWindows(StreamJob):
     """The exact number of distinct jobs per skill in four-week windows that start every Monday.
 
-    Distinct counts cannot be added up, so the job keeps which job listed which skill in which week. After merging a
-    batch in, it recounts the windows that start in the months which the batch can affect.
+    Distinct counts cannot be added up, so the job remembers who was counted: one row per month, skill and job, with a
+    bit for each day of that month on which one of the job's windows starts. A batch sets further bits, and the months
+    that it touched are counted again.
     """
 
+    _KEY = ("month", "skill_id", "job_id")
+    _SIGHTINGS = "month date, skill_id bigint, job_id bigint, start_days int"
+    _COUNTS = "window_start date, skill_id bigint, window_end date, job_count bigint"
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.sightings = PartitionedTable(
-            spark, f"{root}/sightings", "week date, skill_id bigint, job_id bigint", F.trunc("week", "month")
-        )
-        self.counts = PartitionedTable(
-            spark,
-            f"{root}/counts",
-            "window_start date, skill_id bigint, window_end date, job_count bigint",
-            F.trunc("window_start", "month"),
-        )
+        self.sightings = PartitionedTable(spark, f"{root}/sightings", self._SIGHTINGS, F.col("month"))
+        self.counts = PartitionedTable(spark, f"{root}/counts", self._COUNTS, F.trunc("window_start", "month"))
 
     def writer(self, links: DataFrame) -> DataStreamWriter:
-        valid = with_valid_ids(links, "job_id", "skill_id")
-        sightings = valid.select(week_start("load_date").alias("week"), "skill_id", "job_id")
-        return sightings.writeStream.foreachBatch(lambda batch, _: self._apply(batch))
+        starts = F.array(*(week_start("load_date") - 7 * weeks for weeks in range(WINDOW_WEEKS)))
+        sightings = (
+            with_valid_ids(links, "job_id", "skill_id")
+            .withColumn("start", F.explode(starts))
+            .withColumns({"month": F.trunc("start", "month"), "start_days": F.expr("shiftleft(1, day(start) - 1)")})
+        )
+        return sightings.select(*self._KEY, "start_days").writeStream.foreachBatch(lambda batch, _: self._apply(batch))
+
+    def _combine(self, sightings: DataFrame) -> DataFrame:
+        return sightings.groupBy(*self._KEY).agg(F.expr("bit_or(start_days) AS start_days"))
 
     def _apply(self, sightings: DataFrame) -> None:
-        weeks = [week for (week,) in sightings.select("week").distinct().collect()]
-        week_months = set(map(_month_of, weeks))
-        self.sightings.write(sightings.unionByName(self.sightings.read(week_months)).distinct(), week_months)
-
-        reach = timedelta(weeks=WINDOW_WEEKS - 1)
-        window_months = week_months | {_month_of(week - reach) for week in weeks}
-        # A window ends in the month in which it starts, or in the next.
-        covered = window_months | {_month_of(date.fromisoformat(month) + timedelta(days=31)) for month in window_months}
-        spread = self.sightings.read(covered).selectExpr("*", f"explode(sequence(0, {reach.days}, 7)) AS days_in")
+        months = self.sightings.merge(sightings, self._combine)
+        mondays = "sequence(pmod(-weekday(month), 7), 30, 7)"
         counts = (
-            self.counts.within(spread.withColumn("window_start", F.expr("date_sub(week, days_in)")), window_months)
-            .groupBy("window_start", "skill_id")
-            .agg(
-                F.expr(f"date_add(window_start, {7 * WINDOW_WEEKS}) AS window_end"),
-                F.expr("count(DISTINCT job_id) AS job_count"),
-            )
+            self.sightings.read(months)
+            .selectExpr("*", f"explode({mondays}) AS days_in")
+            .where("bit_get(start_days, days_in) = 1")
+            .groupBy(F.expr("date_add(month, days_in) AS window_start"), "skill_id")
+            .agg(F.expr("count(*) AS job_count"))
         )
-        self.counts.write(counts, window_months)
+        self.counts.write(counts.withColumn("window_end", F.date_add("window_start", 7 * WINDOW_WEEKS)), months)
 
     def read(self) -> DataFrame:
         return self.counts.read()
-
-
-def _month_of(day: date) -> str:
-    return day.replace(day=1).isoformat()

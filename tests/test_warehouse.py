@@ -1,5 +1,6 @@
 """Building, checking, exporting and purging the stored layers."""
 
+import shutil
 from datetime import timedelta
 
 import pytest
@@ -9,6 +10,7 @@ from joblake.jobs import export, gold, purge, silver
 from joblake.operators.frames import row_counts, small_table
 from joblake.plans.gold import MODELS, blocked_models
 from joblake.plans.silver import silver_tables
+from joblake.queries.silver import silver_key_checks
 from joblake.schemas import DIMENSIONS, DIRECT_DIMENSIONS, LINKS
 from joblake.sources.inputs import read_bronze
 from joblake.storage.layer import Layer
@@ -109,3 +111,12 @@ def test_a_purge_changes_both_tables_at_once_and_only_once(spark, tmp_path, monk
     files = files_under(tmp_path)
     purge.purge_stale_companies(layer)
     assert files_under(tmp_path) == files
+
+
+def test_key_checks_go_on_when_an_input_table_is_missing(spark, odd_dir, tmp_path, caplog):
+    shutil.copytree(odd_dir, tmp_path / "input", ignore=shutil.ignore_patterns("bronze_skills.*"))
+    results = silver_key_checks(spark, str(tmp_path / "input")).collect()
+
+    skipped = [row[:3] for row in results if row.passed is None]
+    assert skipped == [("skills", "primary_key", "skill_id"), ("job_skills", "foreign_key", "skill_id")]
+    assert len(results) == 23 and "Table skills is missing" in caplog.text
