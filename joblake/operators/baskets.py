@@ -26,6 +26,10 @@ class Baskets:
         """The `size` of each basket."""
         return self.members.groupBy("basket").agg(F.expr("count(*) AS size"))
 
+    def shared_members(self) -> DataFrame:
+        """The rows of the baskets that hold more than one item, each with its basket's `size`."""
+        return join_dimension(self.members, self.sizes.where("size > 1"), "basket")
+
     def longest(self, limit: int) -> list[int]:
         """The ids of the few baskets with the most items."""
         return [row.basket for row in self.sizes.orderBy(F.desc("size"), "basket").take(limit)]

@@ -34,6 +34,11 @@ def with_required(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, once(value)).where(f"{name} IS NOT NULL")
 
 
+def look_up(numbers: Iterable[int], position: str) -> Column:
+    """The entry of a short list of whole numbers at the position, from 0, that the named column holds."""
+    return F.expr(f"array({', '.join(f'{number}L' for number in numbers)})[CAST({position} AS INT)]")
+
+
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """All rows of all frames, columns matched by name. `fill_missing` gives null for a column that a frame lacks."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=fill_missing), frames)

@@ -1,36 +1,20 @@
 """The network in which two items are joined by an edge whose weight is the number of baskets holding both.
 
-A basket of n items stands for n * (n - 1) / 2 edges, so the edges are never stored. Scores and labels travel from
+A basket of n items stands for n * (n - 1) / 2 edges, so the edges are never stored. Scores travel from
 items to baskets and back, which takes time in proportion to the basket rows.
 """
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from joblake.operators.baskets import TILE_SIZE, Baskets, co_occurrences
-from joblake.operators.frames import spread
-from joblake.operators.joins import broadcast_if_small, join_dimension, join_large
+from joblake.operators.baskets import Baskets, co_occurrences
+from joblake.operators.frames import look_up, spread
+from joblake.operators.joins import broadcast_if_small
 from joblake.storage.scratch import materialize
 
 _ITERATIONS_PER_WRITE = 4
 _BASKETS_COUNTED_BY_MASK = 8
-# Communities start under this many labels. Its square bounds the one summary that is merged outside Spark.
-MAX_COMMUNITIES = 1024
-# Items go on moving while a move promises this much modularity, before and after labels are merged.
-_GAIN_BEFORE_MERGE = 0.04
-_GAIN_AFTER_MERGE = 0.015
-# Items that all move at once can swap places forever.
-_MAX_MOVES = 8
-
-
-def _links(baskets: Baskets) -> DataFrame:
-    """The basket rows that make edges, each with the `size` of its basket."""
-    return materialize(join_dimension(baskets.members, baskets.sizes.where("size > 1"), "basket"))
-
-
-def _lookup(values: np.ndarray, index: str) -> Column:
-    return F.expr(f"array({', '.join(f'{value}L' for value in values)})[CAST({index} AS INT)]")
 
 
 def neighbour_counts(baskets: Baskets) -> DataFrame:
@@ -54,7 +38,7 @@ def neighbour_counts(baskets: Baskets) -> DataFrame:
         .distinct()
     )
     ends = other_edges.selectExpr("explode(array(one, other)) AS item", "1L AS edges")
-    counted = ends.unionByName(items.select("item", _lookup(within_longest, "mask").alias("edges")))
+    counted = ends.unionByName(items.select("item", look_up(within_longest, "mask").alias("edges")))
     return counted.groupBy("item").agg(F.expr("sum(edges) AS neighbour_count")).where("neighbour_count > 0")
 
 
@@ -64,7 +48,7 @@ def page_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.85) ->
     An item sends `score / strength` along each unit of edge weight, its strength being the weight of all its edges.
     What it receives from a basket is the sum of what the basket's items send, less its own part.
     """
-    links = _links(baskets)
+    links = baskets.shared_members()
     nodes = materialize(links.groupBy("item").agg(F.expr("sum(size - 1) AS strength")))
     node_count = nodes.count()
     even_share = f"(1D / {max(node_count, 1)})"
@@ -82,109 +66,3 @@ def page_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.85) ->
     finally:
         by_basket.unpersist()
     return scores.select("item", "score")
-
-
-def communities(baskets: Baskets) -> DataFrame:
-    """A `label` for every item that has an edge, chosen for high modularity, and the item's `strength`.
-
-    This follows the Louvain method (Blondel and others, 2008). Items start under a label drawn from their longest
-    basket and move, all at once, to the label that gains most. Then whole labels are merged, and items move again.
-    """
-    links = _links(baskets)
-    first_label = f"CAST(pmod(xxhash64(max(struct(size, basket))), {MAX_COMMUNITIES}) AS INT)"
-    labels = materialize(
-        links.groupBy("item").agg(F.expr("sum(size - 1) AS strength"), F.expr(f"{first_label} AS label"))
-    )
-    labels = _settle(links, labels, _GAIN_BEFORE_MERGE)
-    merged = _merge_labels(_weights_between_labels(links, labels))
-    return _settle(links, labels.withColumn("label", _lookup(merged, "label").cast("int")), _GAIN_AFTER_MERGE)
-
-
-def _settle(links: DataFrame, labels: DataFrame, min_gain: float) -> DataFrame:
-    """Move items until a move promises less than `min_gain` in modularity."""
-    volumes, _ = _label_totals(labels.withColumn("gain", F.lit(0.0)))
-    for _ in range(_MAX_MOVES):
-        moved = materialize(_move_items(links, labels, volumes))
-        labels = moved.drop("gain")
-        volumes, gain = _label_totals(moved)
-        if 2 * gain <= min_gain * volumes.sum():
-            break
-    return labels
-
-
-def _label_totals(labels: DataFrame) -> tuple[np.ndarray, float]:
-    """Each label's volume, which is the strength of all its items, and the gain of all items."""
-    totals = labels.groupBy("label").sum("strength", "gain").collect()
-    volumes = np.zeros(MAX_COMMUNITIES, dtype=np.int64)
-    for label, volume, _ in totals:
-        volumes[label] = volume
-    return volumes, sum(gain for *_, gain in totals)
-
-
-def _ties(links: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per basket, the `weight` of each item's edges to each `target` label in it; its own label is always there.
-
-    The items of a long basket are salted over several tasks, each of which gets the basket's label counts.
-    """
-    salts = f"(size DIV {TILE_SIZE} + 1)"
-    labelled = links.join(labels, "item", "left")
-    present = labelled.groupBy("basket", "size", F.col("label").alias("target")).count()
-    ties = join_large(
-        spread(labelled.withColumn("salt", F.expr(f"pmod(xxhash64(item), {salts})")), "basket", "salt"),
-        present.selectExpr("basket", "target", "count", f"explode(sequence(0, {salts} - 1)) AS salt"),
-        ["basket", "salt"],
-    )
-    return ties.withColumn("weight", F.expr("count - if(target = label, 1, 0)"))
-
-
-def _move_items(links: DataFrame, labels: DataFrame, volumes: np.ndarray) -> DataFrame:
-    """Give each item the label to which its edges most exceed chance, with the `gain` over its present label."""
-    others_volume = _lookup(volumes, "target") - F.expr("if(target = label, strength, 0)")
-    by_chance = F.col("strength") * (others_volume / max(int(volumes.sum()), 1))
-    return (
-        _ties(links, labels)
-        .groupBy("item", "strength", "label", "target")
-        .agg((F.sum("weight") - by_chance).alias("excess"))
-        .groupBy("item", "strength")
-        .agg(
-            F.expr("max(struct(excess, target)).target AS label"),
-            F.expr("max(excess) - max(if(target = label, excess, NULL)) AS gain"),
-        )
-    )
-
-
-def _weights_between_labels(links: DataFrame, labels: DataFrame) -> np.ndarray:
-    summary = _ties(links, labels).groupBy("label", "target").sum("weight").toArrow()
-    source, target, weight = (column.to_numpy() for column in summary.columns)
-    weights = np.zeros((MAX_COMMUNITIES, MAX_COMMUNITIES))
-    weights[source, target] = weight
-    return weights
-
-
-def _merge_labels(weights: np.ndarray) -> np.ndarray:
-    """For each label the group that it joins, merging for as long as that raises modularity."""
-    shares = weights / max(weights.sum(), 1)
-    gains = shares - np.outer(shares.sum(axis=1), shares.sum(axis=1))
-    merged = np.arange(len(gains))
-    while True:
-        np.fill_diagonal(gains, 0)
-        groups = _best_groups(gains)
-        if groups.max() + 1 == len(gains):
-            return merged
-        merged = groups[merged]
-        membership = np.eye(groups.max() + 1)[groups]
-        gains = membership.T @ gains @ membership
-
-
-def _best_groups(gains: np.ndarray) -> np.ndarray:
-    """Move one node at a time to the group with which it gains most, until none moves. Groups count from 0."""
-    groups = np.arange(len(gains))
-    moved = True
-    while moved:
-        moved = False
-        for node, node_gains in enumerate(gains):
-            by_group = np.bincount(groups, node_gains)
-            if by_group.max() > by_group[groups[node]] + 1e-12:
-                groups[node] = by_group.argmax()
-                moved = True
-    return np.unique(groups, return_inverse=True)[1]

@@ -11,6 +11,10 @@ from joblake.storage.scratch import materialize
 
 # Sets up to this size are matched through their subsets, of which they have at most 2^12.
 SHORT_SET_SIZE = 12
+# A long set is first compared with at most this many others for each of its rare items.
+CROWD_SIZE = 32
+
+_MEETING_POINT = ["item", "own_class", "partner_class"]
 
 
 def most_similar(baskets: Baskets, limit: int, threshold: float, min_size: int = 1) -> DataFrame:
@@ -20,86 +24,112 @@ def most_similar(baskets: Baskets, limit: int, threshold: float, min_size: int =
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    sets = _rarest_first(baskets, threshold, min_size)
-    candidates = _short_set_candidates(sets, limit, threshold).unionByName(_long_set_candidates(sets, limit, threshold))
-    others = sets.selectExpr("basket AS other", "size AS other_size", "items AS other_items")
-    compared = (
-        candidates.join(others, "other")
-        .join(sets, "basket")
-        .withColumn("shared", F.size(F.array_intersect("items", "other_items")))
-        .selectExpr("basket", "other", "shared", "shared / (size + other_size - shared) AS similarity")
-    )
-    best = top_by_key(compared, ["basket"], ["similarity DESC", "other"], limit)
-    return best.where(F.col("similarity") >= threshold).drop("rank")
-
-
-def _least_shared(threshold: float) -> str:
-    """SQL for the fewest items that a set has in common with any match."""
-    return f"CAST(ceil({threshold}BD * size) AS INT)"
-
-
-def _rarest_first(baskets: Baskets, threshold: float, min_size: int) -> DataFrame:
-    """Each basket's `size` and, rarest first, those of its `items` that some other basket has too."""
-    sets = (
-        join_dimension(baskets.members, baskets.items(), "item")
-        .groupBy("basket")
-        .agg(
+    return _Search(baskets, limit, threshold, min_size).run()
+
+
+class _Search:
+    """The steps of `most_similar`, over one table of sets."""
+
+    def __init__(self, baskets: Baskets, limit: int, threshold: float, min_size: int):
+        self._limit = limit
+        self._threshold = threshold
+        # SQL for the fewest items that a set has in common with any match.
+        self._least_shared = f"CAST(ceil({threshold}BD * size) AS INT)"
+        # A set has its full `size` and, rarest first, those `items` that some other basket has too.
+        listed = join_dimension(baskets.members, baskets.items(), "item").groupBy("basket")
+        sets = listed.agg(
             F.expr("CAST(count(*) AS INT) AS size"),
             F.expr("sort_array(collect_list(if(total > 1, struct(total, item), NULL))).item AS items"),
         )
-    )
-    return materialize(sets.where(f"size >= {min_size} AND size(items) >= {_least_shared(threshold)}"))
-
-
-def _short_set_candidates(sets: DataFrame, limit: int, threshold: float) -> DataFrame:
-    """The best matches among short sets.
+        self._sets = materialize(sets.where(f"size >= {min_size} AND size(items) >= {self._least_shared}"))
+
+    def run(self) -> DataFrame:
+        """Compare each set with a bounded number of others first, and go through crowds only where that could pay."""
+        seekers, offers = self._meeting_points(self._sets), self._offers()
+        smallest = materialize(top_by_key(offers, _MEETING_POINT, ["other_size", "other"], CROWD_SIZE + 1))
+        best = self._best_of(self._short_set_candidates().unionByName(_met(seekers, smallest)))
+        crowds = smallest.where(f"rank > {CROWD_SIZE}")
+        if crowds.isEmpty():
+            return best
+        best = materialize(best)
+        further = _met(self._still_hopeful(seekers, crowds, best), offers)
+        return self._best_of(best.select("basket", "other").unionByName(further).distinct())
+
+    def _best_of(self, candidates: DataFrame) -> DataFrame:
+        others = self._sets.selectExpr("basket AS other", "size AS other_size", "items AS other_items")
+        compared = (
+            candidates.join(others, "other")
+            .join(self._sets, "basket")
+            .withColumn("shared", F.size(F.array_intersect("items", "other_items")))
+            .selectExpr("basket", "other", "shared", "shared / (size + other_size - shared) AS similarity")
+        )
+        best = top_by_key(compared, ["basket"], ["similarity DESC", "other"], self._limit)
+        return best.where(F.col("similarity") >= self._threshold).drop("rank")
+
+    def _short_set_candidates(self) -> DataFrame:
+        """The best matches among short sets.
+
+        Of all sets that contain a given subset of mine, the smallest are the most similar to me. So a subset keeps
+        only its `limit` + 1 smallest holders, and no better match is lost however many sets share it.
+        """
+        chosen = ", ".join(f"if(bit_get(choice, {bit}) = 1, items[{bit}], NULL)" for bit in range(SHORT_SET_SIZE))
+        subsets = (
+            spread(self._sets.where(f"size <= {SHORT_SET_SIZE}"), "basket")
+            .selectExpr("*", "explode(sequence(1, shiftleft(1, size(items)) - 1)) AS choice")
+            .where(f"bit_count(choice) >= {self._least_shared}")
+            .selectExpr("basket", "size", "bit_count(choice) AS shared", f"xxhash64({chosen}) AS subset")
+        )
+        smallest = top_by_key(subsets, ["subset"], ["size", "basket"], self._limit + 1)
+        holders = select_once(smallest, "subset", "basket AS other", "size AS other_size")
+        matches = (
+            join_large(subsets, holders, "subset")
+            .where("basket <> other")
+            .selectExpr("basket", "other", "shared / (size + other_size - shared) AS at_least")
+            .where(F.col("at_least") >= self._threshold)
+            .groupBy("basket", "other")
+            .agg(F.expr("max(at_least) AS at_least"))
+        )
+        return top_by_key(matches, ["basket"], ["at_least DESC", "other"], self._limit).select("basket", "other")
 
-    Of all sets that contain a given subset of mine, the smallest are the most similar to me. So a subset keeps only
-    its `limit` + 1 smallest holders, and no better match is lost however many sets share it.
-    """
-    chosen = ", ".join(f"if(bit_get(choice, {bit}) = 1, items[{bit}], NULL)" for bit in range(SHORT_SET_SIZE))
-    subsets = (
-        spread(sets.where(f"size <= {SHORT_SET_SIZE}"), "basket")
-        .selectExpr("*", "explode(sequence(1, shiftleft(1, size(items)) - 1)) AS choice")
-        .where(f"bit_count(choice) >= {_least_shared(threshold)}")
-        .selectExpr("basket", "size", "bit_count(choice) AS shared", f"xxhash64({chosen}) AS subset")
-    )
-    smallest = top_by_key(subsets, ["subset"], ["size", "basket"], limit + 1)
-    holders = select_once(smallest, "basket AS other", "subset", "size AS other_size")
-    matches = (
-        join_large(subsets, holders, "subset")
-        .where("basket <> other")
-        .selectExpr("basket", "other", "shared / (size + other_size - shared) AS at_least")
-        .where(F.col("at_least") >= threshold)
-        .groupBy("basket", "other")
-        .agg(F.expr("max(at_least) AS at_least"))
-    )
-    return top_by_key(matches, ["basket"], ["at_least DESC", "other"], limit).select("basket", "other")
-
-
-def _long_set_candidates(sets: DataFrame, limit: int, threshold: float) -> DataFrame:
-    """All possible matches in which at least one set is long.
-
-    Two sets that match share one of their rarest few items (Chaudhuri and others, 2006) and are of like size. So
-    sets meet by rare item and size class, the short sets being class 0. Of identical sets, `limit` + 1 stand for all.
-    """
+    def _meeting_points(self, sets: DataFrame) -> DataFrame:
+        """Where to look for the matches in which at least one set is long.
 
-    def size_class(size: str) -> str:
-        return f"CAST(greatest(0, ceil(log2({size} / {SHORT_SET_SIZE}))) AS INT)"
+        Two sets that match share one of their rarest few items (Chaudhuri and others, 2006) and are of like size.
+        So they meet by rare `item` and size class, the short sets being class 0.
+        """
 
-    least_shared = _least_shared(threshold)
-    partner_classes = f"sequence({size_class(least_shared)}, {size_class(f'floor(size / {threshold}BD)')})"
+        def size_class(size: str) -> str:
+            return f"CAST(greatest(0, ceil(log2({size} / {SHORT_SET_SIZE}))) AS INT)"
 
-    def meeting_points(rows: DataFrame) -> DataFrame:
+        largest_partner = f"floor(size / {self._threshold}BD)"
+        partner_classes = f"sequence({size_class(self._least_shared)}, {size_class(largest_partner)})"
+        rarest = f"slice(items, 1, size(items) - {self._least_shared} + 1)"
         return (
-            rows.selectExpr("*", f"{size_class('size')} AS own_class", f"explode({partner_classes}) AS partner_class")
+            sets.selectExpr("*", f"{size_class('size')} AS own_class", f"explode({partner_classes}) AS partner_class")
             .where("own_class + partner_class > 0")
-            .selectExpr("*", f"explode(slice(items, 1, size(items) - {least_shared} + 1)) AS item")
+            .selectExpr("*", f"posexplode({rarest}) AS (position, item)")
+            .selectExpr(*_MEETING_POINT, "basket", "size", "size(items) - position AS items_left")
+        )
+
+    def _offers(self) -> DataFrame:
+        """The sets to be found at each meeting point. Of identical sets, `limit` + 1 stand for all."""
+        large_enough = self._sets.where(f"size > {self._threshold}BD * {SHORT_SET_SIZE}")
+        few_copies = top_by_key(large_enough, ["size", "items"], ["basket"], self._limit + 1)
+        return self._meeting_points(few_copies).selectExpr(
+            "item", "partner_class AS own_class", "own_class AS partner_class", "basket AS other", "size AS other_size"
         )
 
-    involved = sets.where(f"size > {threshold}BD * {SHORT_SET_SIZE}")
-    offered = meeting_points(top_by_key(involved, ["size", "items"], ["basket"], limit + 1)).selectExpr(
-        "item", "partner_class AS own_class", "own_class AS partner_class", "basket AS other"
-    )
-    met = join_large(meeting_points(involved), offered, ["item", "own_class", "partner_class"])
-    return met.where("basket <> other").select("basket", "other").distinct()
+    def _still_hopeful(self, seekers: DataFrame, crowds: DataFrame, best: DataFrame) -> DataFrame:
+        """The seekers for which the unseen part of a crowd could hold a better match than they have.
+
+        A set first met at this item shares at most the items from there on, and is no smaller than those seen. That
+        ends the search for the many postings that add a few skills to one long template.
+        """
+        full_lists = best.groupBy("basket").agg(F.expr(f"if(count(*) = {self._limit}, min(similarity), 0) AS to_beat"))
+        at_most = F.expr("items_left / (size + greatest(other_size, items_left) - items_left)")
+        crowded = seekers.join(crowds, _MEETING_POINT).join(full_lists, "basket", "left")
+        return crowded.where((at_most >= self._threshold) & (at_most > F.zeroifnull("to_beat"))).select(seekers.columns)
+
+
+def _met(seekers: DataFrame, offers: DataFrame) -> DataFrame:
+    return join_large(seekers, offers, _MEETING_POINT).where("basket <> other").select("basket", "other").distinct()

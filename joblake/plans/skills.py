@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from joblake.operators import network
 from joblake.operators.baskets import Baskets, frequent_itemsets, frequent_pairs
+from joblake.operators.communities import communities
 from joblake.operators.dedup import top_by_key
 from joblake.operators.frames import select_once
 from joblake.operators.joins import join_dimension
@@ -16,6 +17,7 @@ from joblake.operators.phrases import count_phrases
 from joblake.operators.similarity import most_similar
 from joblake.plans.marts import postings_count
 from joblake.plans.star import REPORTING_FLOOR, Star
+from joblake.storage.scratch import materialize
 from joblake.tables import Tables
 
 
@@ -34,9 +36,10 @@ def named_skills(silver: Tables) -> DataFrame:
 def skill_sets(silver: Tables) -> SkillSets:
     """Every posting's skills, as numbers, so that the heavy shuffles carry no text."""
     named = named_skills(silver)
-    names = named.groupBy("skill_name").agg(F.expr("min(skill_id) AS item"))
-    linked = join_dimension(silver["job_skills"], join_dimension(named, names, "skill_name", "left"), "skill_id")
-    return SkillSets(Baskets(linked.selectExpr("job_id AS basket", "item").distinct()), names)
+    items = named.groupBy("skill_name").agg(F.expr("min(skill_id) AS item"))
+    catalog = materialize(join_dimension(named, items, "skill_name"))
+    members = silver["job_skills"].join(catalog, "skill_id").selectExpr("job_id AS basket", "item").distinct()
+    return SkillSets(Baskets(members), catalog.where("skill_id = item").select("item", "skill_name"))
 
 
 def skill_id_baskets(silver: Tables) -> Baskets:
@@ -132,7 +135,7 @@ def skill_centrality(sets: SkillSets, iterations: int = 20) -> DataFrame:
 
 def skill_communities(sets: SkillSets) -> DataFrame:
     """Families of skills that are asked for together, each named after the first of its skills."""
-    labelled = network.communities(sets.baskets).join(sets.names, "item")
+    labelled = communities(sets.baskets).join(sets.names, "item")
     families = labelled.groupBy("label").agg(F.expr("min(skill_name) AS community"))
     return join_dimension(labelled, families, "label").selectExpr("skill_name", "strength AS edge_weight", "community")
 

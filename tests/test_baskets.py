@@ -8,6 +8,7 @@ import pytest
 
 from joblake.operators import network
 from joblake.operators.baskets import TILE_SIZE, Baskets, frequent_itemsets, frequent_pairs
+from joblake.operators.communities import communities
 from joblake.operators.frames import small_table
 from joblake.operators.similarity import SHORT_SET_SIZE, most_similar
 from tests.support import assert_same_rows
@@ -72,17 +73,24 @@ def test_planted_communities_are_found(spark):
     chance = random.Random(1)
     sets = [{100 * (number % 5) + item for item in chance.sample(range(20), 4)} for number in range(400)]
     sets += [{chance.randrange(20), 100 + chance.randrange(20)} for _ in range(10)]
-    labels = network.communities(as_baskets(spark, sets)).collect()
+    labels = communities(as_baskets(spark, sets)).collect()
 
     assert len(labels) == 100
     assert len({row.label for row in labels}) == len({(row.label, row.item // 100) for row in labels}) == 5
 
 
+def test_baskets_longer_than_a_tile_keep_their_full_weight(spark):
+    size = 4 * TILE_SIZE
+    sets = [set(range(size)), set(range(size, 2 * size))]
+    found = communities(as_baskets(spark, sets)).groupBy("label", "strength").count()
+    assert found.drop("label").collect() == [(size - 1, size)] * 2
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.7])
 def test_the_most_similar_baskets_are_found_for_short_and_long_sets(spark, ordinary, threshold):
     chance = random.Random(2)
     sets = [*ordinary, *[{1, 2, 3}] * 20, *[set(range(200, 240))] * 9]
-    sets += [set(chance.sample(range(100, 124), SHORT_SET_SIZE + chance.randint(-6, 8))) for _ in range(80)]
+    sets += [set(chance.sample(range(100, 124), SHORT_SET_SIZE + chance.randint(-6, 8))) for _ in range(400)]
     sets += [set(chance.sample(range(200, 270), chance.randint(20, 65))) for _ in range(30)]
 
     def similarity(one, other):
@@ -99,3 +107,9 @@ def test_the_most_similar_baskets_are_found_for_short_and_long_sets(spark, ordin
     for one in used:
         best = sorted((similarity(one, other) for other in used if other != one), reverse=True)[:5]
         assert sorted(found[one].values(), reverse=True) == [value for value in best if value >= threshold]
+
+
+def test_near_copies_of_a_long_template_are_not_all_compared(spark):
+    template = spark.range(20_000).selectExpr("id AS basket", "explode(array_append(sequence(-16L, -1L), id)) AS item")
+    found = most_similar(Baskets(template), 5, 0.5).groupBy("similarity").count().collect()
+    assert found == [(16 / 18, 5 * 20_000)]
