@@ -55,10 +55,10 @@ def clean_html(text: Column | str) -> Column:
     return flatten_lines(strip_tags(decode_entities(text)))
 
 
-def clean_text(text: Column | str) -> Column:
-    """Lower-case words separated by single spaces, without tags or punctuation. Null becomes ''."""
-    words = F.regexp_replace(F.regexp_replace(text, _TAG, " $1"), _NON_WORD, " ")
-    return F.coalesce(F.lower(F.trim(words)), F.lit(""))
+def clean_text(column: str) -> Column:
+    """The named column as lower-case words with single spaces, without tags or punctuation. Null becomes ''."""
+    untagged = f"if(contains({column}, '>'), regexp_replace({column}, r'{_TAG}', ' $1'), {column})"
+    return F.expr(f"coalesce(lower(trim(regexp_replace({untagged}, r'{_NON_WORD}', ' '))), '')")
 
 
 def first_non_empty(preferred: Column | str, fallback: Column | str) -> Column:

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from joblake.concurrency import run_each
 from joblake.operators import network
 from joblake.operators.baskets import Baskets, frequent_itemsets, frequent_pairs
 from joblake.operators.communities import communities
@@ -129,8 +130,12 @@ def skill_bundles(sets: SkillSets, max_size: int = 4, min_postings: int = 5, one
 
 def skill_centrality(sets: SkillSets, iterations: int = 20) -> DataFrame:
     """Each skill's PageRank and number of neighbours in the network of skills asked for together."""
-    ranked = network.page_rank(sets.baskets, iterations).join(network.neighbour_counts(sets.baskets), "item")
-    return ranked.join(sets.names, "item").select("skill_name", "neighbour_count", "score")
+    measures = [
+        lambda: network.page_rank(sets.baskets, iterations),
+        lambda: materialize(network.neighbour_counts(sets.baskets)),
+    ]
+    scores, neighbours = run_each(sets.names.sparkSession, lambda measure: measure(), measures).values()
+    return scores.join(neighbours, "item").join(sets.names, "item").select("skill_name", "neighbour_count", "score")
 
 
 def skill_communities(sets: SkillSets) -> DataFrame:
