@@ -75,13 +75,14 @@ def skill_synonyms(bronze: Tables) -> DataFrame:
 
     past_names = with_valid_ids(bronze["skills"], "skill_id").select("skill_id", "skill_name").distinct()
     spellings = past_names.select("skill_id", once(spelling_key(clean_text("skill_name"))).alias("clue"))
-    trades = _trade_names(usage).join(skills, "skill_name")
+    trades = skills.join(_trade_names(usage), "skill_name")
     clues = spellings.unionByName(trades.selectExpr("skill_id", "'trade ' || job_function_id AS clue"))
     linked = linked_by_shared_values(clues.where("clue <> ''"), "skill_id", "clue")
 
+    used = usage.groupBy("skill_name").agg(F.expr("sum(postings) AS postings"))
     members = (
-        skills.join(linked, "skill_id", "left")
-        .join(usage.groupBy("skill_name").agg(F.expr("sum(postings) AS postings")), "skill_name", "left")
+        join_dimension(skills, used, "skill_name", "left")
+        .join(linked, "skill_id", "left")
         .selectExpr(
             "skill_id",
             "skill_name",

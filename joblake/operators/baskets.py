@@ -40,9 +40,13 @@ class Baskets:
         return self.members.groupBy("item").agg(F.expr("count(*) AS total"), F.expr(f"bit_or({bits}) AS mask"))
 
     def lists(self, items: DataFrame, without: Sequence[int]) -> DataFrame:
-        """Per basket, other than those given, its `entries`: the rows of `items` that it holds, rarest first."""
+        """Per basket, other than those given, its `entries`: the rows of `items` that it holds, rarest first.
+
+        One basket stands for all that have the same entries, and says how many `copies` there are.
+        """
         held = join_dimension(self.members.where(~F.col("basket").isin(list(without))), items, "item")
-        return held.groupBy("basket").agg(_sorted_entries("item"))
+        listed = held.groupBy("basket").agg(_sorted_entries("item"))
+        return listed.groupBy("entries").agg(F.expr("min(basket) AS basket"), F.expr("count(*) AS copies"))
 
 
 def _sorted_entries(item: str) -> Column:
@@ -87,18 +91,19 @@ def _frequent_by_size(baskets: Baskets, min_count: int, max_size: int) -> Iterat
             lists = materialize(lists.where("size(entries) > 1"))
         candidates = co_occurrences(lists).selectExpr(
             "basket",
+            "copies",
             *shared,
             f"first.item AS {first}",
             f"second.item AS {second}",
             "second.total",
             "first.mask & second.mask AS mask",
         )
-        counted = candidates.groupBy(*items, "mask").agg(F.expr("count(*) + bit_count(mask) AS basket_count"))
+        counted = candidates.groupBy(*items, "mask").agg(F.expr("sum(copies) + bit_count(mask) AS basket_count"))
         frequent = counted.where(f"basket_count >= {min_count}")
         if size < max_size:
             frequent = materialize(frequent)
             held = candidates.join(frequent, items, "left_semi")
-            lists = held.groupBy("basket", *shared, first).agg(_sorted_entries(second))
+            lists = held.groupBy("basket", "copies", *shared, first).agg(_sorted_entries(second))
         yield frequent.select(F.array(*items).alias("items"), "basket_count")
 
 

@@ -71,8 +71,8 @@ def demand_trend(star: Star, floor: date = REPORTING_FLOOR) -> DataFrame:
     counts = facts.join(skill_names_for_join(star), "job_id").groupBy("month_key", "skill_name").agg(postings_count())
 
     def month_before(value: str, window: str) -> str:
-        adjacent = f"lag(month_key) OVER ({window}) = month_key - if(month_key % 100 = 1, 89, 1)"
-        return f"if({adjacent}, lag({value}) OVER ({window}), NULL)"
+        previous_key = "if(month_key % 100 = 1, month_key - 100 + 11, month_key - 1)"
+        return f"if(lag(month_key) OVER ({window}) = {previous_key}, lag({value}) OVER ({window}), NULL)"
 
     months = facts.groupBy("month_key").agg(F.expr("count(*) AS total"))
     months = months.selectExpr("*", f"{month_before('total', 'ORDER BY month_key')} AS total_before")

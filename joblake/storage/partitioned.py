@@ -70,7 +70,8 @@ class PartitionedTable(ManifestFolder):
         if self.manifest.folders:
             affected = updates
             if locate_by:
-                affected = updates.unionByName(self.read().join(updates, list(locate_by), "left_semi"))
+                keys = updates.select(*locate_by).distinct()
+                affected = updates.unionByName(self.read().join(keys, list(locate_by), "left_semi"))
             touched = self.partitions_of(affected)
             updates = updates.unionByName(self.read(touched))
         return self.write(combine(updates), touched, **progress)

@@ -39,7 +39,9 @@ class CurrentPostings(StreamJob):
         typed = typed_postings(with_valid_ids(postings, "job_id")).withColumn("lower_title", F.lower("title"))
         levelled = typed.withColumns({"job_level": classify("lower_title"), "last_updated_date": F.col("load_date")})
         rows = levelled.selectExpr("job_id", *self._NEWEST, "array(load_date) AS load_dates")
-        return rows.writeStream.foreachBatch(lambda batch, _: self.table.merge(batch, self._combine, ["job_id"]))
+        return rows.writeStream.foreachBatch(
+            lambda batch, _: self.table.merge(batch, self._combine, locate_by=["job_id"])
+        )
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         merged = (
@@ -78,10 +80,14 @@ class MonthlyPostings(StreamJob):
         existing = materialize(job_ids(self._posting_history))
         dated = typed_dates(with_valid_ids(timelife, "job_id"))
         rows = dated.select("job_id", *HISTORY_ORDER, reported_month().alias("month_key"))
-        return rows.writeStream.foreachBatch(lambda batch, _: self._apply(with_parent(batch, existing, "job_id")))
+        return rows.writeStream.foreachBatch(lambda batch, _: self._apply(batch, existing))
+
+    @staticmethod
+    def _newest(rows: DataFrame) -> DataFrame:
+        return last_by_key(rows, ["job_id"], HISTORY_ORDER)
 
-    def _apply(self, rows: DataFrame) -> None:
-        self.jobs.merge(rows, lambda merged: last_by_key(merged, ["job_id"], HISTORY_ORDER), locate_by=["job_id"])
+    def _apply(self, batch: DataFrame, existing: DataFrame) -> None:
+        self.jobs.merge(with_parent(self._newest(batch), existing, "job_id"), self._newest, locate_by=["job_id"])
         self._counts.save("monthly_postings", self._count())
 
     def _count(self) -> DataFrame:

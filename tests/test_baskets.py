@@ -1,5 +1,6 @@
 """Item sets, the item network and similar baskets against brute force."""
 
+import math
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -46,7 +47,13 @@ def test_a_giant_basket_is_counted_without_listing_its_subsets(spark, ordinary):
 def test_pairs_across_the_tiles_of_long_baskets(spark):
     size = 2 * TILE_SIZE + 7
     pairs = frequent_pairs(as_baskets(spark, [set(range(size))] * 3), 2)
-    assert pairs.groupBy("basket_count").count().collect() == [(3, size * (size - 1) // 2)]
+    assert pairs.groupBy("basket_count").count().collect() == [(3, math.comb(size, 2))]
+
+
+def test_copies_of_one_basket_list_its_subsets_once(spark):
+    copies = spark.range(20_000).selectExpr("id AS basket", "explode(sequence(1L, 30L)) AS item")
+    found = frequent_itemsets(Baskets(copies), 5, 4).groupBy("basket_count").count().collect()
+    assert found == [(20_000, sum(math.comb(30, size) for size in (2, 3, 4)))]
 
 
 def test_page_rank_and_neighbours_equal_those_of_the_edge_list(spark, ordinary):
