@@ -14,6 +14,7 @@ from joblake.session import build_session
 from joblake.sources.inputs import read_bronze
 from joblake.sources.pages import read_page_files, read_taxonomy_files
 from joblake.storage.manifest import ManifestFolder
+from joblake.streaming.catalog import STREAMS
 from joblake.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -23,13 +24,13 @@ Command = Callable[[SparkSession, argparse.Namespace], None]
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """take saved search pages through landing, bronze, silver and gold"""
-    daily.run_daily(spark, args.input, args.warehouse, args.days, args.strict)
+    daily.run_daily(spark, args.input, args.warehouse, args.days, args.strict, args.stable_city_ids)
 
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     """turn search pages saved as JSON files into the landing CSV sets"""
     pages, taxonomy = read_page_files(spark, args.pages), read_taxonomy_files(spark, args.taxonomy)
-    land.land_crawl(pages, taxonomy, Warehouse(spark, args.warehouse).landing, args.days)
+    land.land_crawl(pages, taxonomy, Warehouse(spark, args.warehouse).landing, args.days, args.stable_city_ids)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -73,6 +74,11 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     logger.info("Months rewritten: %s", ", ".join(sorted(months)) or "none")
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """run a streaming job on input tables that are folders of arriving files"""
+    STREAMS[args.job].follow(spark, args.input, args.table, args.interval).awaitTermination()
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """run a SQL statement over the gold models, and show or save its result"""
     gold.register_views(gold.open_gold(Warehouse(spark, args.warehouse)))
@@ -99,6 +105,7 @@ def _deliver(result: DataFrame, folder: str | None) -> None:
 
 _ARGUMENTS = {
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "job": {"choices": list(STREAMS), "metavar": "JOB", "help": "one of: %(choices)s"},
     "statement": {"help": "Spark SQL, such as 'SELECT * FROM mart_kpis_over_time'"},
     "folder": {"help": "a folder with manifests, such as <warehouse>/silver"},
     "--input": {"required": True, "help": "folder of the input tables"},
@@ -110,13 +117,15 @@ _ARGUMENTS = {
     "--target": {"required": True, "help": "folder to export to"},
     "--days": {"nargs": "+", "type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "crawl days to take"},
     "--strict": {"action": "store_true", "help": "stop at a failed check instead of only recording it"},
+    "--stable-city-ids": {"action": "store_true", "help": "derive city ids from names; use from the first load on"},
+    "--interval": {"help": "keep running, with a batch this often ('5 minutes'); by default stop when caught up"},
     "--idle-days": {"type": int, "default": purge.MAX_IDLE_DAYS, "help": "days unseen after which a company goes"},
     "--save": {"metavar": "FOLDER", "help": "write all rows as Parquet to this new folder"},
 }
 
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
-    "daily": (_daily, ["--input", "--warehouse", "--days", "--strict"]),
-    "land": (_land, ["--pages", "--taxonomy", "--warehouse", "--days"]),
+    "daily": (_daily, ["--input", "--warehouse", "--days", "--strict", "--stable-city-ids"]),
+    "land": (_land, ["--pages", "--taxonomy", "--warehouse", "--days", "--stable-city-ids"]),
     "load": (_load, ["--warehouse", "--days"]),
     "silver": (_silver, ["--warehouse", "--history", "--strict"]),
     "gold": (_gold, ["--warehouse", "--strict"]),
@@ -124,6 +133,7 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "purge": (_purge, ["--warehouse", "--idle-days"]),
     "upsert": (_upsert, ["--input", "--table"]),
     "refresh": (_refresh, ["--input", "--table"]),
+    "stream": (_stream, ["job", "--input", "--table", "--interval"]),
     "sql": (_sql, ["statement", "--warehouse", "--save"]),
     "query": (_query, ["name", "--input", "--save"]),
     "unused": (_unused, ["folder"]),

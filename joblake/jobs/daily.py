@@ -26,7 +26,12 @@ def full_history(warehouse: Warehouse, input_dir: str | None) -> Tables:
 
 
 def run_daily(
-    spark: SparkSession, input_dir: str, output_dir: str, days: Collection[date] | None = None, strict: bool = False
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    days: Collection[date] | None = None,
+    strict: bool = False,
+    stable_city_ids: bool = False,
 ) -> Warehouse:
     """Take the given crawl days, or all that have pages, through every layer. The input folder is only read.
 
@@ -38,7 +43,8 @@ def run_daily(
     new_days = set(land.crawl_days(pages) if days is None else days) - bronze.loaded_days(warehouse.bronze)
     if new_days:
         logger.info("Landing and loading %s", ", ".join(map(str, sorted(new_days))))
-        land.land_crawl(pages, read_input(spark, input_dir, "group_taxonomy"), warehouse.landing, new_days)
+        taxonomy = read_input(spark, input_dir, "group_taxonomy")
+        land.land_crawl(pages, taxonomy, warehouse.landing, new_days, stable_city_ids)
         bronze.load_landing_folders(warehouse.bronze, warehouse.landing, new_days)
 
     source = {

@@ -15,6 +15,7 @@ from joblake.sources.csv_files import read_csv, write_csv
 from joblake.sources.pages import as_crawled_items, job_groups, page_entries, page_postings, parse_pages
 from joblake.storage.files import Files
 from joblake.storage.scratch import materialize
+from joblake.tables import Tables
 
 logger = logging.getLogger(__name__)
 
@@ -49,9 +50,8 @@ def read_postings(pages: DataFrame, taxonomy: DataFrame, partition_by: str | Non
     return page_postings(entries)
 
 
-def write_landing(items: DataFrame, root: str, days: Collection[date]) -> None:
+def write_landing(spark: SparkSession, sets: Tables, root: str, days: Collection[date]) -> None:
     """Write or replace all thirteen sets of the given days, even those without rows. Other days stay as they are."""
-    sets = landing_sets(items)
 
     def write(target: tuple[date, str]) -> None:
         day, table = target
@@ -61,16 +61,23 @@ def write_landing(items: DataFrame, root: str, days: Collection[date]) -> None:
         header = [f"{column} AS {name}" for column, name in LANDING_HEADERS[table].items()]
         write_csv(rows.selectExpr(*header), set_path(root, day, table))
 
-    run_each(items.sparkSession, write, [(day, table) for day in days for table in sets])
+    run_each(spark, write, [(day, table) for day in days for table in sets])
 
 
-def land_crawl(pages: DataFrame, taxonomy: DataFrame, root: str, days: Collection[date] | None = None) -> list[date]:
+def land_crawl(
+    pages: DataFrame,
+    taxonomy: DataFrame,
+    root: str,
+    days: Collection[date] | None = None,
+    stable_city_ids: bool = False,
+) -> list[date]:
     """Land the given crawl days, or all. A day without any saved page is left alone. Gives the days landed."""
     if days is not None:
         pages = pages.where(F.col("crawl_date").isin(list(days)))
     landed = crawl_days(pages)
     if landed:
-        write_landing(as_crawled_items(read_postings(pages, taxonomy, partition_by="crawl_date")), root, landed)
+        items = as_crawled_items(read_postings(pages, taxonomy, partition_by="crawl_date"))
+        write_landing(pages.sparkSession, landing_sets(items, stable_city_ids), root, landed)
     return landed
 
 

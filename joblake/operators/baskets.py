@@ -36,8 +36,9 @@ class Baskets:
 
     def items(self, marked: Sequence[int] = ()) -> DataFrame:
         """Each item's `total` of baskets, and a `mask` whose n-th bit says that the n-th marked basket holds it."""
-        bits = " + ".join(["0L", *(f"if(basket = {basket}, {1 << bit}L, 0L)" for bit, basket in enumerate(marked))])
-        return self.members.groupBy("item").agg(F.expr("count(*) AS total"), F.expr(f"bit_or({bits}) AS mask"))
+        place = f"array_position(CAST(array({', '.join(f'{basket}L' for basket in marked)}) AS ARRAY<BIGINT>), basket)"
+        mask = f"shiftrightunsigned(bit_or(shiftleft(1L, CAST({place} AS INT))), 1) AS mask"
+        return self.members.groupBy("item").agg(F.expr("count(*) AS total"), F.expr(mask))
 
     def lists(self, items: DataFrame, without: Sequence[int]) -> DataFrame:
         """Per basket, other than those given, its `entries`: the rows of `items` that it holds, rarest first.

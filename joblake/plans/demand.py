@@ -1,12 +1,14 @@
 """How many vacancies there are: open per day, net of reposts, and for every filter of the dashboard."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from joblake.functions.text import clean_text
 from joblake.operators.dedup import numbered
 from joblake.operators.frames import select_once
-from joblake.plans.star import Star, in_calendar
+from joblake.plans.star import REPORTING_FLOOR, Star, in_calendar
 
 MAX_REPOST_GAP_DAYS = 60
 # Postings of one day are counted in blocks of 2^16 consecutive job ids.
@@ -42,6 +44,7 @@ def repost_chains(star: Star, max_gap_days: int = MAX_REPOST_GAP_DAYS) -> DataFr
     postings = select_once(
         titled,
         "job_id",
+        "posted_date",
         f"if({comparable}, company_id, job_id) AS owner",
         f"if({comparable}, title, '') AS series",
         "coalesce(unix_date(posted_date), 0) AS day",
@@ -59,12 +62,24 @@ def repost_chains(star: Star, max_gap_days: int = MAX_REPOST_GAP_DAYS) -> DataFr
     placed = numbered(postings, block, ["job_id"], "place").join(blocks, block)
     return placed.selectExpr(
         "job_id",
+        "posted_date",
         "vacancy_id",
         "CAST(earlier_in_chain + place - 1 AS INT) AS repost_no",
         "CASE WHEN place > 1 THEN 0 WHEN earlier_in_chain > 0 THEN gap END AS days_since_previous",
     )
 
 
+def vacancies_over_time(star: Star, floor: date = REPORTING_FLOOR) -> DataFrame:
+    """Per month the postings, the vacancies that they advertise, and those of them advertised for the first time."""
+    chains = repost_chains(star).where(in_calendar("posted_date", floor))
+    month = [F.year("posted_date").alias("calendar_year"), F.month("posted_date").alias("month_number")]
+    return chains.groupBy(*month).agg(
+        F.expr("count(*) AS job_postings_count"),
+        F.expr("count(DISTINCT vacancy_id) AS vacancy_count"),
+        F.expr("count_if(repost_no = 0) AS new_vacancy_count"),
+    )
+
+
 def dashboard_totals(star: Star) -> DataFrame:
     """Distinct postings with a city link for every subset of month, city and level; a flag marks what is left out.
 

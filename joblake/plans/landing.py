@@ -5,6 +5,7 @@ which sighting counts: the last for a posting itself, the first for everything e
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -79,7 +80,9 @@ def _locations(items: DataFrame) -> DataFrame:
     return usable.withColumn("city_name", once(trim_white_space("city_name")))
 
 
-def _number_cities(locations: DataFrame) -> DataFrame:
+def _number_cities(locations: DataFrame, stable_ids: bool) -> DataFrame:
+    if stable_ids:
+        return locations.select("crawl_date", "city_name").distinct().withColumn("city_id", F.xxhash64("city_name"))
     # The numbering sees one row per distinct city name, not the postings.
     names = _first_of_day(locations, ["city_name"], _ELEMENT_ORDER)
     return numbered(names, ["crawl_date"], _ELEMENT_ORDER, "city_id").selectExpr(
@@ -87,24 +90,27 @@ def _number_cities(locations: DataFrame) -> DataFrame:
     )
 
 
-def cities(items: DataFrame) -> DataFrame:
-    """A day's city names, numbered from 1 by first appearance. The job board's own ids name addresses, not cities."""
-    return _number_cities(_locations(items))
+def cities(items: DataFrame, stable_ids: bool = False) -> DataFrame:
+    """A day's city names, numbered from 1 by first appearance. The job board's own ids name addresses, not cities.
 
+    With `stable_ids` the id is a hash of the name instead, and so means the same city on every day.
+    """
+    return _number_cities(_locations(items), stable_ids)
 
-def city_mapping(items: DataFrame) -> DataFrame:
+
+def city_mapping(items: DataFrame, stable_ids: bool = False) -> DataFrame:
     """The city id for each of the job board's location ids."""
     locations = _locations(items)
     first = _first_of_day(locations, ["working_location_id"], _ELEMENT_ORDER)
-    mapped = join_dimension(first, _number_cities(locations), ["crawl_date", "city_name"])
+    mapped = join_dimension(first, _number_cities(locations, stable_ids), ["crawl_date", "city_name"])
     return mapped.selectExpr("crawl_date", "working_location_id AS api_city_id", "city_id")
 
 
-def job_cities(items: DataFrame) -> DataFrame:
+def job_cities(items: DataFrame, stable_ids: bool = False) -> DataFrame:
     """The distinct cities of each job, over all its items of the day."""
     locations = _locations(items)
     named = locations.select("crawl_date", "job_id", "city_name").distinct()
-    linked = join_dimension(named, _number_cities(locations), ["crawl_date", "city_name"])
+    linked = join_dimension(named, _number_cities(locations, stable_ids), ["crawl_date", "city_name"])
     return linked.select("crawl_date", "job_id", "city_id")
 
 
@@ -162,9 +168,6 @@ _SETS = {
     "job_postings": job_postings,
     "job_timelife": job_timelife,
     "companies": companies,
-    "cities": cities,
-    "api_city_mapping": city_mapping,
-    "job_cities": job_cities,
     "skills": skills,
     "job_skills": job_skills,
     "benefits": benefits,
@@ -173,11 +176,13 @@ _SETS = {
     "job_functions": lambda items: _category(items, JOB_FUNCTIONS),
     "group_job_functions": lambda items: _category(items, JOB_GROUPS),
 }
+_CITY_SETS = {"cities": cities, "api_city_mapping": city_mapping, "job_cities": job_cities}
 
 
-def landing_sets(items: DataFrame) -> Tables:
+def landing_sets(items: DataFrame, stable_city_ids: bool = False) -> Tables:
     """All thirteen sets by name, each with `crawl_date`."""
-    return LazyTables(_SETS, lambda name: _SETS[name](items))
+    plans = _SETS | {name: partial(plan, stable_ids=stable_city_ids) for name, plan in _CITY_SETS.items()}
+    return LazyTables(plans, lambda name: plans[name](items))
 
 
 def job_industries(items: DataFrame) -> DataFrame:

@@ -14,7 +14,12 @@ def open_postings_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reposted_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every posting with the vacancy that it advertises, reposts chained to the first posting."""
-    return demand.repost_chains(read_star(spark, data_dir))
+    return demand.repost_chains(read_star(spark, data_dir)).drop("posted_date")
+
+
+def vacancies_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly demand net of reposts."""
+    return demand.vacancies_over_time(read_star(spark, data_dir))
 
 
 def dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,15 +54,6 @@ class Layer(ManifestFolder):
         """Publish the staged rows as additions to the tables of the same name."""
         self._add(self.manifest, staged, progress, keep_rows=True)
 
-    def append_batch(self, tables: Tables, batch_id: int) -> None:
-        """Append the output of a streaming batch exactly once, by publishing it together with the batch's number.
-
-        A batch that is delivered again is still computed, since that is what saves a stateful query's state.
-        """
-        staged = self.stage(tables)
-        if batch_id > self.progress.get("batch_id", -1):
-            self.append(staged, batch_id=batch_id)
-
     def save(self, name: str, table: DataFrame) -> DataFrame:
         """Write and publish a single table, and give it back as stored."""
         self.replace(self.stage({name: table}))

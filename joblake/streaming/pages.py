@@ -29,9 +29,11 @@ class PageIngest(StreamJob):
         return parse_pages(pages).withColumn("response_text", if_unreadable).writeStream.foreachBatch(self._append)
 
     def _append(self, parsed_pages: DataFrame, batch_id: int) -> None:
+        if batch_id <= self._layer.progress.get("batch_id", -1):
+            return
         parsed_pages.persist()
         try:
-            self._layer.append_batch(self._split(parsed_pages), batch_id)
+            self._layer.append(self._layer.stage(self._split(parsed_pages)), batch_id=batch_id)
         finally:
             parsed_pages.unpersist()
 

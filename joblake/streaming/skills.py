@@ -1,14 +1,12 @@
 """Tables about skills, kept current from the stream of links between jobs and skills."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from joblake.functions.dates import week_start
 from joblake.operators.frames import small_table
+from joblake.operators.joins import join_large
 from joblake.plans.silver import entries, with_valid_ids
 from joblake.schemas import SKILLS
 from joblake.storage.layer import Layer
@@ -18,30 +16,16 @@ from joblake.streaming.job import StreamJob
 
 WINDOW_WEEKS = 4
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have queries started in here keep their state in RocksDB, not on the heap, unless the session names a store."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
-
 
 class NewSkillLinks(StreamJob):
     """Appends each pair of job and skill when it first arrives, and never again.
 
-    Nothing is ever revised here, so Spark's own de-duplication does the work. A batch looks up only its own pairs;
-    the state has one small key per pair and lies on disk.
+    The stored table is itself the memory of what was seen, so a batch that is delivered again finds nothing new.
+    Only its two id columns are read for that, and nothing is ever rewritten.
     """
 
+    _PAIR = ["job_id", "skill_id"]
+
     def __init__(self, spark: SparkSession, root: str, skill_history: DataFrame):
         super().__init__(spark, root)
         self._skill_history = skill_history
@@ -49,18 +33,13 @@ class NewSkillLinks(StreamJob):
 
     def writer(self, links: DataFrame) -> DataStreamWriter:
         names = materialize(entries(self._skill_history, SKILLS))
+        pairs = with_valid_ids(links, *self._PAIR).select(self._PAIR)
+        return pairs.writeStream.foreachBatch(lambda batch, _: self._append(batch, names))
 
-        def append(pairs: DataFrame, batch_id: int) -> None:
-            # A join runs in the session of its left side, and a stateful stream's own would not split a hot skill.
-            named = names.join(pairs, "skill_id", "right").select("job_id", "skill_id", "skill_name")
-            self._layer.append_batch({"links": named}, batch_id)
-
-        valid = with_valid_ids(links, "job_id", "skill_id")
-        return valid.select("job_id", "skill_id").dropDuplicates().writeStream.foreachBatch(append)
-
-    def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
-        with _state_on_disk(self.spark):
-            return super().start(*streams, interval=interval)
+    def _append(self, pairs: DataFrame, names: DataFrame) -> None:
+        unseen = join_large(pairs.distinct(), self.read(), self._PAIR, "left_anti")
+        named = unseen.join(names, "skill_id", "left").select(*self._PAIR, "skill_name")
+        self._layer.append(self._layer.stage({"links": named}))
 
     def read(self) -> DataFrame:
         if stored := self._layer.tables():

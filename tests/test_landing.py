@@ -9,6 +9,7 @@ import pytest
 from joblake.errors import MissingLandingFiles
 from joblake.jobs import bronze, land
 from joblake.operators.frames import row_counts
+from joblake.plans.landing import landing_sets
 from joblake.plans.silver import silver_tables
 from joblake.queries import crawl
 from joblake.schemas import LANDING_HEADERS, LAYER_TABLES
@@ -127,3 +128,16 @@ def test_appended_rows_beat_older_history_of_the_same_load(spark):
     history = bronze_tables(spark, companies=[{"row_id": 2**63 - 1, "company_id": "1", "company_name": "Old"}])
     appended = bronze_tables(spark, companies=[{"row_id": 0, "company_id": "1", "company_name": "New"}])
     assert silver_tables(bronze.on_top_of(history, appended))["companies"].first().company_name == "New"
+
+
+def test_stable_city_ids_mean_one_city_on_all_days_and_give_the_same_links(spark, odd_dir):
+    items = read_input(spark, odd_dir, "crawled_postings")
+    numbered, stable = landing_sets(items), landing_sets(items, stable_city_ids=True)
+    pairs = stable["cities"].select("city_id", "city_name").distinct().collect()
+    assert len(pairs) == len(dict(pairs)) == len({name for _, name in pairs})
+
+    def by_name(sets, table):
+        return sets[table].join(sets["cities"], ["crawl_date", "city_id"]).drop("city_id").collect()
+
+    for table in ("job_cities", "api_city_mapping"):
+        assert_same_rows(by_name(stable, table), by_name(numbered, table))

@@ -2,32 +2,21 @@
 
 import random
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 
 import pytest
 
-from joblake.sources.inputs import read_input
+from joblake.cli import main
 from joblake.streaming.arrivals import read_arrivals, replay
-from joblake.streaming.pages import PageIngest
-from joblake.streaming.postings import CurrentPostings, ListingSpells, MonthlyPostings, PostingSnapshots
-from joblake.streaming.skills import NewSkillLinks, SkillDemandWindows
+from joblake.streaming.catalog import STREAMS
 from tests.expected import plain_text, with_landed_pages
 from tests.odd_tables import odd_tables
-from tests.support import assert_same_rows, duck, sql_rows, write_rows
+from tests.support import LOAD, assert_same_rows, duck, sql_rows, write_rows
 
-# Per query: the job, its static inputs and its streamed inputs.
-JOBS = {
-    "stream_current_postings": (CurrentPostings, [], ["bronze_job_postings"]),
-    "stream_monthly_postings": (MonthlyPostings, ["bronze_job_postings"], ["bronze_job_timelife"]),
-    "stream_postings_with_dates": (PostingSnapshots, [], ["bronze_job_postings", "bronze_job_timelife"]),
-    "stream_listing_spells": (ListingSpells, [], ["bronze_job_postings"]),
-    "stream_new_skill_links": (NewSkillLinks, ["bronze_skills"], ["bronze_job_skills"]),
-    "stream_skill_demand_windows": (SkillDemandWindows, [], ["bronze_job_skills"]),
-}
 
-
-def run_with_restart(spark, data_dir, folder, job_class, static, streamed):
+def run_with_restart(spark, data_dir, folder, stream):
     """Deliver shuffled rows in three files, and stop once between a batch's output and its commit."""
-    tables = odd_tables()
+    tables, streamed = odd_tables(), stream.streamed
     for name in streamed:
         random.Random(1).shuffle(tables[name])
         (folder / name).mkdir()
@@ -38,7 +27,7 @@ def run_with_restart(spark, data_dir, folder, job_class, static, streamed):
             write_rows(folder / name / f"{part}.parquet", name, tables[name][part::3] + repeated)
 
     def catch_up():
-        job = job_class(spark, str(folder / "job"), *(read_input(spark, data_dir, name) for name in static))
+        job = stream.open(spark, data_dir, str(folder / "job"))
         job.catch_up(*(read_arrivals(spark, str(folder / name), name, files_per_batch=1) for name in streamed))
         return job
 
@@ -53,20 +42,20 @@ def run_with_restart(spark, data_dir, folder, job_class, static, streamed):
 
 @pytest.fixture(scope="module")
 def restarted(spark, odd_dir, tmp_path_factory):
-    with ThreadPoolExecutor(len(JOBS)) as pool:
+    with ThreadPoolExecutor(len(STREAMS)) as pool:
         yield {
-            name: pool.submit(run_with_restart, spark, odd_dir, tmp_path_factory.mktemp(name), *job)
-            for name, job in JOBS.items()
+            name: pool.submit(run_with_restart, spark, odd_dir, tmp_path_factory.mktemp(name), stream)
+            for name, stream in STREAMS.items()
         }
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", [name for name in STREAMS if name != "pages_to_bronze"])
 def test_the_stored_result_equals_the_batch_result(restarted, odd_dir, name):
-    assert_same_rows(restarted[name].result().read(), sql_rows(duck(odd_dir), name))
+    assert_same_rows(restarted[name].result().read(), sql_rows(duck(odd_dir), f"stream_{name}"))
 
 
-def test_every_posting_and_every_unreadable_page_is_stored_once(spark, odd_dir, tmp_path):
-    job = run_with_restart(spark, odd_dir, tmp_path, PageIngest, ["group_taxonomy"], ["search_pages"])
+def test_every_posting_and_every_unreadable_page_is_stored_once(restarted, odd_dir):
+    job = restarted["pages_to_bronze"].result()
     connection = with_landed_pages(odd_dir)
     columns = ", ".join(job.read().columns).replace("load_date, job_id", "crawl_date, job_id::VARCHAR")
     postings = sql_rows(connection, "crawled_jobs", columns)
@@ -82,3 +71,17 @@ def test_a_replay_has_several_batches_and_all_rows(spark, odd_dir, tmp_path):
     writer = stream.writeStream.foreachBatch(lambda rows, _: sizes.append(rows.count()))
     writer.option("checkpointLocation", str(tmp_path)).trigger(availableNow=True).start().awaitTermination()
     assert sizes == [800, 800, 800]
+
+
+def test_a_late_sighting_joins_two_spells_in_a_later_run_of_the_command(spark, tmp_path):
+    arrivals, root = tmp_path / "bronze_job_postings.parquet", str(tmp_path / "spells")
+    arrivals.mkdir()
+
+    def spells_after(*days):
+        rows = [{"job_id": "1", "load_date": LOAD + timedelta(day)} for day in days]
+        write_rows(arrivals / f"{days[0]}.parquet", "bronze_job_postings", rows)
+        assert main(["stream", "listing_spells", "--input", str(tmp_path), "--table", root]) == 0
+        return STREAMS["listing_spells"].open(spark, str(tmp_path), root).read().select("load_count", "days_listed")
+
+    assert_same_rows(spells_after(20, 48), [(1, 1), (1, 1)])
+    assert_same_rows(spells_after(34), [(3, 29)])
