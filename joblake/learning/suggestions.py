@@ -44,6 +44,7 @@ def suggest(postings: DataFrame, model: Layer) -> DataFrame:
     # Where the rules are small enough to broadcast, the many scored rows then need no shuffle.
     postings = spread(postings, "job_id")
     links = postings.selectExpr("job_id", "explode(skill_ids) AS skill_id")
+    # Scores are summed as whole numbers, so that ties fall the same way in whatever order rows arrive.
     scores = (
         join_dimension(links, tables["rules"], "skill_id", "left")
         .groupBy("job_id", "suggestion")

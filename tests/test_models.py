@@ -1,6 +1,10 @@
-"""The learned and estimated results, measured against exact answers, held-out rows and simple baselines."""
+"""The learned and estimated results, measured against exact answers, held-out rows and simple baselines.
+
+What must be exact is checked on the odd tables too. Those are random, so a model cannot beat its baseline there.
+"""
 
 import math
+import re
 import statistics
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
@@ -9,6 +13,7 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pytest
 
+from joblake.functions.levels import LEVEL_KEYWORDS
 from joblake.learning import classify, forecast, salary, synonyms, topics
 from joblake.operators.frames import small_table
 from joblake.plans.star import Star
@@ -20,20 +25,31 @@ MEASURED = [
     *("predict_job_group", "predict_job_level", "predict_salary", "suggest_skills", "posting_segments"),
     *("forecast_weekly_demand", "skill_communities", "skill_centrality", "similar_postings"),
     *("approx_skill_reach", "approx_salary_quantiles", "skill_synonyms", "kpis_by_merged_skill"),
+    "level_keyword_audit",
 ]
 
 
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def is_learnable(data_dir, sample_dir):
+    return data_dir == sample_dir
+
+
 @pytest.fixture(scope="module")
-def result(spark, sample_dir):
-    """A function that gives a query's rows on the sample tables."""
+def result(spark, data_dir):
+    """A function that gives a query's rows."""
     with ThreadPoolExecutor(6) as pool:
-        runs = {name: pool.submit(lambda n: all_queries()[n](spark, sample_dir).collect(), name) for name in MEASURED}
+        runs = {name: pool.submit(lambda n: all_queries()[n](spark, data_dir).collect(), name) for name in MEASURED}
         yield lambda name: runs[name].result()
 
 
 @pytest.fixture(scope="module")
-def sample(sample_dir):
-    return duck(sample_dir)
+def tables(data_dir):
+    return duck(data_dir)
 
 
 def grouped(pairs):
@@ -44,19 +60,19 @@ def grouped(pairs):
 
 
 @pytest.fixture(scope="module")
-def skill_names(sample):
-    return grouped(sql_rows(sample, "posting_skills"))
+def skill_names(tables):
+    return grouped(sql_rows(tables, "posting_skills"))
 
 
 @pytest.fixture(scope="module")
-def skill_ids(sample):
-    links = sql_rows(sample, "silver_bridges")
+def skill_ids(tables):
+    links = sql_rows(tables, "silver_bridges")
     return grouped((job, skill) for kind, job, skill in links if kind == "skill" and skill is not None)
 
 
 @pytest.fixture(scope="module")
-def job_groups(sample):
-    return dict(sql_rows(sample, "silver_job_postings", "job_id, coalesce(group_job_function_id, -1)"))
+def job_groups(tables):
+    return dict(sql_rows(tables, "silver_job_postings", "job_id, coalesce(group_job_function_id, -1)"))
 
 
 def accuracy_and_baseline(rows):
@@ -65,17 +81,22 @@ def accuracy_and_baseline(rows):
     return np.mean([row[2] == row[3] for row in tested]), np.mean([row[2] == commonest for row in tested])
 
 
-def test_job_groups_are_predicted_with_under_half_the_baseline_error(result, sample):
+def test_job_groups_are_predicted_with_under_half_the_baseline_error(result, tables, is_learnable):
     rows = result("predict_job_group")
     accuracy, baseline = accuracy_and_baseline(rows)
-    assert 1 - accuracy <= (1 - baseline) / 2
-    labelled = sql_rows(sample, "ml_training_dataset", "job_id, job_id % 5 = 0, group_job_function_name")
+    assert {row.predicted_group for row in rows} <= {row.actual_group for row in rows if not row.held_out}
+    if is_learnable:
+        assert 1 - accuracy <= (1 - baseline) / 2
+    labelled = sql_rows(tables, "ml_training_dataset", "job_id, job_id % 5 = 0, group_job_function_name")
     assert_same_rows([row[:3] for row in rows], labelled)
 
 
-def test_levels_are_predicted_well_above_the_baseline(result):
-    accuracy, baseline = accuracy_and_baseline(result("predict_job_level"))
-    assert accuracy >= baseline + 0.2
+def test_levels_are_predicted_well_above_the_baseline(result, is_learnable):
+    rows = result("predict_job_level")
+    accuracy, baseline = accuracy_and_baseline(rows)
+    assert {row.predicted_level for row in rows} <= {row.actual_level for row in rows if not row.held_out}
+    if is_learnable:
+        assert accuracy >= baseline + 0.2
 
 
 def test_held_out_rows_teach_the_classifier_nothing(spark, tmp_path):
@@ -87,13 +108,14 @@ def test_held_out_rows_teach_the_classifier_nothing(spark, tmp_path):
     assert [predicted[job] for job in (1, 2, 5)] == ["a", "b", "b"] and predicted[10] in ("a", "b")
 
 
-def test_salaries_are_estimated_better_than_by_the_median(result, job_groups):
+def test_salaries_are_estimated_better_than_by_the_median(result, job_groups, is_learnable):
     rows = result("predict_salary")
     median = statistics.median(row.actual_salary for row in rows if row.row_role == "train")
     tested = [row for row in rows if row.row_role == "test"]
     error = sum(abs(math.log(row.predicted_salary / row.actual_salary)) for row in tested)
 
-    assert error <= 0.75 * sum(abs(math.log(median / row.actual_salary)) for row in tested)
+    if is_learnable:
+        assert error <= 0.75 * sum(abs(math.log(median / row.actual_salary)) for row in tested)
     assert len(rows) == len(job_groups) and all(0 < row.predicted_salary < math.inf for row in rows)
 
 
@@ -106,7 +128,7 @@ def test_one_known_salary_is_enough_and_held_out_ones_do_not_count(spark, tmp_pa
     )
 
 
-def test_hidden_skills_are_found_twice_as_often_as_by_popularity(result, skill_ids):
+def test_hidden_skills_are_found_twice_as_often_as_by_popularity(result, skill_ids, is_learnable):
     hidden = {
         job: sorted(ids)[abs(job) // 5 % len(ids)] for job, ids in skill_ids.items() if job % 5 == 0 and len(ids) >= 3
     }
@@ -119,7 +141,8 @@ def test_hidden_skills_are_found_twice_as_often_as_by_popularity(result, skill_i
         assert len(suggested) == len(set(suggested) & set(popular) - visible[job]) <= 10
     by_popularity = {job: [skill for skill in popular if skill not in visible[job]][:10] for job in hidden}
     baseline = sum(skill in by_popularity[job] for job, skill in hidden.items())
-    assert sum(skill in suggested for _, skill, suggested in rows) >= 2 * baseline
+    if is_learnable:
+        assert sum(skill in suggested for _, skill, suggested in rows) >= 2 * baseline
 
 
 def test_segments_are_as_tight_as_job_groups_and_distances_exact(result, skill_names, job_groups):
@@ -182,17 +205,17 @@ def test_similar_postings_add_up_to_the_exact_answer(result, skill_ids):
     assert sum(row.similarity for row in result("similar_postings")) == pytest.approx(best)
 
 
-def test_reach_estimates_are_close_to_the_true_counts(result, sample):
-    links = sql_rows(sample, "skill_link_rows")
+def test_reach_estimates_are_close_to_the_true_counts(result, tables):
+    links = sql_rows(tables, "skill_link_rows")
     jobs = grouped(((skill, month), job) for job, skill, day in links for month in (0, day.year * 100 + day.month))
     estimates = {(skill, month): estimate for skill, month, estimate in result("approx_skill_reach")}
     assert estimates.keys() == jobs.keys()
     assert all(abs(estimates[period] - len(ids)) <= max(2, 0.05 * len(ids)) for period, ids in jobs.items())
 
 
-def test_salary_estimates_are_within_a_hundredth_of_their_rank(result, sample):
+def test_salary_estimates_are_within_a_hundredth_of_their_rank(result, tables):
     salaries = defaultdict(list)
-    for month, industry, amount in sql_rows(sample, "monthly_facts", "month_key, industry_id, salary_max"):
+    for month, industry, amount in sql_rows(tables, "monthly_facts", "month_key, industry_id, salary_max"):
         if amount and month and month >= 202509:
             salaries[month, industry].append(amount)
     rows = result("approx_salary_quantiles")
@@ -204,9 +227,9 @@ def test_salary_estimates_are_within_a_hundredth_of_their_rank(result, sample):
             assert amounts[lowest - 1] <= estimate <= amounts[highest - 1]
 
 
-def test_forecasts_are_about_as_good_as_the_mean_of_eight_weeks(result, sample):
+def test_forecasts_are_about_as_good_as_the_mean_of_eight_weeks(result, tables):
     counts = Counter()
-    for group, key in sql_rows(sample, "fct_job_postings", "group_job_function_id, posted_date_key"):
+    for group, key in sql_rows(tables, "fct_job_postings", "group_job_function_id, posted_date_key"):
         if key:
             day = datetime.strptime(str(key), "%Y%m%d").date()
             counts[group, day - timedelta(day.weekday())] += 1
@@ -266,11 +289,11 @@ def test_synonyms_by_spelling_rename_and_translation(spark):
     assert canonical == [*["kế toán"] * 3, *["powerbi"] * 2, *["sheets"] * 2, *["recruiting"] * 2, "excel"]
 
 
-def test_merged_skills_count_a_posting_once(result, sample, skill_ids):
+def test_merged_skills_count_a_posting_once(result, tables, skill_ids):
     canonical = {row.skill_id: row.canonical_name for row in result("skill_synonyms")}
     counts = Counter(
         (month // 100, month % 100, name, level)
-        for job, month, level in sql_rows(sample, "monthly_facts", "job_id, month_key, job_level")
+        for job, month, level in sql_rows(tables, "monthly_facts", "job_id, month_key, job_level")
         if month and month >= 202509
         for name in {canonical[skill] for skill in skill_ids.get(job, ()) if skill in canonical}
     )
@@ -283,3 +306,17 @@ def test_the_keyword_audit_shows_matches_inside_words(spark):
         keyword_audit(small_table(spark, [(title,) for title in titles], "title string")),
         [("C-Level", "cto", 4, 3, "factory hand"), ("Lead", "lead", 1, 0, None)],
     )
+
+
+def test_the_keyword_audit_agrees_with_a_search_through_each_title(result, tables):
+    keywords = [keyword for listed in LEVEL_KEYWORDS.values() for keyword in listed]
+    decided = defaultdict(list)
+    for title, level in sql_rows(tables, "dim_job", "title, job_level"):
+        if level != "Staff":
+            decided[level, next(keyword for keyword in keywords if keyword in title)].append(title)
+
+    expected = []
+    for (level, keyword), titles in decided.items():
+        misread = [title for title in titles if not re.search(rf"(?<![^\W_]){keyword}(?![^\W_])", title)]
+        expected.append((level, keyword, len(titles), len(misread), min(statistics.multimode(misread), default=None)))
+    assert_same_rows(result("level_keyword_audit"), expected)
