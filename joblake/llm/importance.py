@@ -23,14 +23,14 @@ _TOKEN_BYTES = WORD_BYTES * np.array([1 if value > 127 or chr(value).isalnum() e
 # Logarithms are whole multiples of 1 / _SCALE, so a sum is the same in any batch and after any retry.
 _SCALE = 2**24
 _SELECTION_BINS = 4096
-_NO_PRIORITY = 2**63 - 1
+_TOP_PRIORITY = 2**63 - 1
 
 
 @dataclass(frozen=True)
 class Resampling:
     """The settings of a selection."""
 
-    keep_share: float | None = None  # By default, the share of good documents among the labelled ones.
+    keep_share: float | None = None  # k as a share of all rows. By default k is calibrated on the labels.
     buckets: int = 10_000
     max_labels: int = 500_000  # The labels are broadcast; beyond this many, a sample by hash of the id is used.
     seed: int = 42
@@ -84,8 +84,9 @@ def kth_largest(values: DataFrame, k: int) -> int:
 
 def _draw(docs: DataFrame, labels: DataFrame, settings: Resampling) -> _Draw:
     share_code(docs.sparkSession)
-    labelled = docs.select("doc_id", whole_text().alias("text")).join(_label_sample(labels, settings), "doc_id", "left")
-    log_ratios = _log_ratios(labelled, settings.buckets)
+    labels = _label_sample(labels, settings)
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    log_ratios = _log_ratios(texts.join(labels, "doc_id", "left"), settings.buckets)
 
     @F.arrow_udf("long")
     def log_weight(texts: pa.Array) -> pa.Array:
@@ -94,11 +95,18 @@ def _draw(docs: DataFrame, labels: DataFrame, settings: Resampling) -> _Draw:
     weight, noise = log_weight(whole_text()), _gumbel(settings.seed)
     weighed = store(docs.select("doc_id", weight.alias("weight"), noise.alias("noise")))
     scores = weighed.selectExpr("doc_id", "weight", "weight + noise AS priority")
-    share = settings.keep_share
-    if share is None:
-        share = labelled.selectExpr("coalesce(avg(CAST(is_target AS INT)), 1)").first()[0]
-    k = round(share * scores.count())
-    return _Draw(scores, weight + noise, kth_largest(scores.select("priority"), k) if k else _NO_PRIORITY)
+    if settings.keep_share is None:
+        cut = _calibrated_cut(scores.join(labels, "doc_id"))
+    else:
+        k = round(settings.keep_share * scores.count())
+        cut = kth_largest(scores.select("priority"), k) if k else _TOP_PRIORITY
+    return _Draw(scores, weight + noise, cut)
+
+
+def _calibrated_cut(labelled: DataFrame) -> int:
+    """Draw for as long as no more labelled documents are drawn than are labelled good."""
+    total, good = labelled.selectExpr("count(*)", "count_if(is_target)").first()
+    return kth_largest(labelled.select("priority"), good + 1) + 1 if good < total else -_TOP_PRIORITY
 
 
 def _label_sample(labels: DataFrame, settings: Resampling) -> DataFrame:
