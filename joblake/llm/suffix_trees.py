@@ -20,15 +20,24 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from joblake.llm.arrays import binary_array, byte_view, chain, in_slices, ranges, runs, sliding, word_symbols
+from joblake.llm.arrays import (
+    binary_array,
+    byte_view,
+    chain,
+    in_slices,
+    offsets_of,
+    ranges,
+    runs,
+    sliding,
+    word_symbols,
+)
 from joblake.llm.corpus import DOC_KEY, shuffle_partitions, store, unwrap
-from joblake.llm.stretches import PLACE, cut_out, find_stretches, split_copies
+from joblake.llm.stretches import PLACE, RUN_SCHEMA, cut_out, find_stretches
 
 _PLACE_SCHEMA = "doc_order long, doc_variant long, start long"
 _CHECK_LETTERS = 8
 # Groups are made smaller than memory allows if that is needed to use all partitions, but not below this.
 _MIN_GROUP_SUFFIXES = 20_000
-_NO_GROUP = -1
 
 
 class Subtree(NamedTuple):
@@ -73,7 +82,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 20, group_suffixe
 
 
 def _later_leaves(stretches: DataFrame, window: int, group_suffixes: int) -> DataFrame:
-    """The windows that are not the earliest under their deep node, as runs of one."""
+    """The runs of windows that are not the earliest under their deep node."""
     total = stretches.selectExpr("coalesce(sum(windows), 0)").first()[0]
     limit = min(group_suffixes, max(total // shuffle_partitions(stretches.sparkSession), _MIN_GROUP_SUFFIXES))
     crowded = _crowded_prefixes(stretches, window, limit) if total > limit else []
@@ -87,56 +96,69 @@ def _later_leaves(stretches: DataFrame, window: int, group_suffixes: int) -> Dat
 
     deal = partial(_dealt_suffixes, window=window, crowded=crowded, groups=groups)
     suffixes = stretches.mapInArrow(deal, f"{_PLACE_SCHEMA}, content binary, group int")
-    later = suffixes.where(F.col("group") != _NO_GROUP).groupBy("group").applyInArrow(search, _PLACE_SCHEMA)
-    later = later.withColumn("windows", F.lit(1).cast("long"))
+    later = suffixes.groupBy("group").applyInArrow(search, _PLACE_SCHEMA).selectExpr("*", "1L AS windows")
     if len(crowded) < len(_prefix_lengths(window)):
         return later
-    # No prefix splits a node that has too many equal leaves. Its earliest is found by an aggregation instead.
-    crowds = suffixes.where(F.col("group") == _NO_GROUP).selectExpr(*PLACE, "1L AS windows", "content")
-    return later.unionByName(split_copies(store(crowds)).copies)
+    return later.unionByName(stretches.mapInArrow(partial(_later_in_crowds, window=window, crowded=crowded), RUN_SCHEMA))
 
 
-def _crowded_prefixes(stretches: DataFrame, window: int, limit: int) -> list[np.ndarray]:
-    """For each prefix length in turn, the codes of the prefixes with over `limit` suffixes.
+def _crowded_prefixes(stretches: DataFrame, window: int, limit: int) -> list[pa.Table]:
+    """For each prefix length in turn, the code and the earliest place of every prefix with over `limit` suffixes.
 
     There are fewer of one length than there are groups, so the lists stay small beside the job itself.
     """
-    crowded: list[np.ndarray] = []
+    crowded: list[pa.Table] = []
     for _ in _prefix_lengths(window):
         count = partial(_count_prefixes, window=window, crowded=list(crowded))
-        sizes = stretches.mapInArrow(count, "prefix long, size long").groupBy("prefix").agg(F.sum("size").alias("size"))
-        found = sizes.where(F.col("size") > limit).toArrow()["prefix"].to_numpy()
+        counts = stretches.mapInArrow(count, f"{_PLACE_SCHEMA}, code long, size long").groupBy("code")
+        totals = counts.agg(F.sum("size").alias("size"), F.min(F.struct(*PLACE)).alias("earliest"))
+        found = totals.where(F.col("size") > limit).select("code", "earliest.*").toArrow()
         if not len(found):
             break
-        crowded.append(found.view(np.uint64))
+        crowded.append(found.sort_by("code"))
     return crowded
 
 
-def _count_prefixes(
-    batches: Iterator[pa.RecordBatch], window: int, crowded: list[np.ndarray]
-) -> Iterator[pa.RecordBatch]:
+def _count_prefixes(batches: Iterator[pa.RecordBatch], window: int, crowded: list[pa.Table]) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches, "content"):
-        codes, lengthened = _prefix_codes(_spell(batch, window), window, crowded)
-        prefixes, sizes = np.unique(codes[lengthened], return_counts=True)
-        yield pa.record_batch({"prefix": prefixes.view(np.int64), "size": sizes})
+        in_order = batch.sort_by([(name, "ascending") for name in PLACE])
+        codes, lengthened = _prefix_codes(_spell(in_order, window), window, crowded)
+        prefixes, earliest, sizes = np.unique(codes[lengthened], return_index=True, return_counts=True)
+        places = {name: values[lengthened[earliest]] for name, values in _places(in_order).items()}
+        yield pa.record_batch(places | {"code": prefixes, "size": sizes})
 
 
 def _dealt_suffixes(
-    batches: Iterator[pa.RecordBatch], window: int, crowded: list[np.ndarray], groups: int
+    batches: Iterator[pa.RecordBatch], window: int, crowded: list[pa.Table], groups: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches, "content"):
         letters = _spell(batch, window)
         codes, lengthened = _prefix_codes(letters, window, crowded)
-        group = ((codes >> np.uint64(32)) % np.uint64(groups)).astype(np.int32)
-        if len(crowded) == len(_prefix_lengths(window)):
-            group[lengthened] = _NO_GROUP
-        counts = batch["windows"].to_numpy()
-        columns = {name: np.repeat(batch[name].to_numpy(), counts) for name in DOC_KEY} | {
-            "start": ranges(batch["start"].to_numpy(), counts),
-            "content": binary_array(letters.ravel(), np.arange(len(letters) + 1) * letters.shape[1]),
-            "group": group,
-        }
-        yield pa.record_batch(columns)
+        content = binary_array(letters.ravel(), np.arange(len(letters) + 1) * letters.shape[1])
+        suffixes = pa.record_batch(_places(batch) | {"content": content, "group": np.int32((codes >> 32) % groups)})
+        has_crowds = len(crowded) == len(_prefix_lengths(window))
+        yield suffixes.take(np.delete(np.arange(len(codes)), lengthened)) if has_crowds else suffixes
+
+
+def _later_in_crowds(
+    batches: Iterator[pa.RecordBatch], window: int, crowded: list[pa.Table]
+) -> Iterator[pa.RecordBatch]:
+    """A prefix still crowded at full length is itself a deep node, whose earliest leaf is known. Nothing need move."""
+    nodes = crowded[-1]
+    for batch in in_slices(batches, "content"):
+        codes, leaves = _prefix_codes(_spell(batch, window), window, crowded)
+        places, node = _places(batch), np.searchsorted(nodes["code"], codes[leaves])
+        is_later = np.zeros(len(codes), bool)
+        is_later[leaves] = np.any([places[name][leaves] != nodes[name].to_numpy()[node] for name in PLACE], axis=0)
+        start, end = runs(is_later, offsets_of(batch["windows"].to_numpy()))
+        yield pa.record_batch({name: values[start] for name, values in places.items()} | {"windows": end - start})
+
+
+def _places(stretches: pa.RecordBatch) -> dict[str, np.ndarray]:
+    """Where every suffix starts."""
+    counts = stretches["windows"].to_numpy()
+    documents = {name: np.repeat(stretches[name].to_numpy(), counts) for name in DOC_KEY}
+    return documents | {"start": ranges(stretches["start"].to_numpy(), counts)}
 
 
 def _spell(stretches: pa.RecordBatch, window: int) -> np.ndarray:
@@ -147,7 +169,7 @@ def _spell(stretches: pa.RecordBatch, window: int) -> np.ndarray:
     return np.hstack([sliding_window_view(words.values.astype(np.uint8), window)[starts], check])
 
 
-def _prefix_codes(letters: np.ndarray, window: int, crowded: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def _prefix_codes(letters: np.ndarray, window: int, crowded: list[pa.Table]) -> tuple[np.ndarray, np.ndarray]:
     """A hash of each suffix's shortest prefix that is not crowded, and the suffixes under the longest crowded ones."""
     codes, lengthened, done = np.zeros(len(letters), np.uint64), np.arange(len(letters)), 0
     for level, length in enumerate(_prefix_lengths(window)):
@@ -155,8 +177,8 @@ def _prefix_codes(letters: np.ndarray, window: int, crowded: list[np.ndarray]) -
             codes[lengthened] = chain(codes[lengthened], letter)
         if level == len(crowded):
             break
-        lengthened, done = lengthened[np.isin(codes[lengthened], crowded[level])], length
-    return codes, lengthened
+        lengthened, done = lengthened[np.isin(codes[lengthened].view(np.int64), crowded[level]["code"])], length
+    return codes.view(np.int64), lengthened
 
 
 def _prefix_lengths(window: int) -> list[int]:
