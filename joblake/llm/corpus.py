@@ -66,8 +66,10 @@ def store(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "corpus")
     rows.write.parquet(path, compression="zstd")
+    stored = spark.read.schema(rows.schema).parquet(path)
+    stored.isEmpty()  # Spark's listeners hold on to the last query, and so to its shuffles, until another has run.
     spark._jvm.System.gc()
-    return spark.read.schema(rows.schema).parquet(path)
+    return stored
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
