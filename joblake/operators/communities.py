@@ -1,130 +1,129 @@
 """Communities of high modularity in the network of items that share baskets.
 
-This follows the Louvain method (Blondel and others, 2008). Items start under a label drawn from their longest basket
-and move, all at once, to the label that gains most. Then whole labels are merged, and items move again.
+This is the Louvain method (Blondel and others, 2008). Every item starts under its own label and all move at once
+to the label that gains most. Each label then becomes one node of a coarser network, until no two gain by merging.
+
+Edges are never listed. The weight between a node and a label follows from how many items of each a basket holds.
 """
 
-import numpy as np
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from joblake.operators.baskets import TILE_SIZE, Baskets
-from joblake.operators.frames import look_up, spread
-from joblake.operators.joins import broadcast_if_small
+from joblake.operators.dedup import top_by_key
+from joblake.operators.frames import union_all
+from joblake.operators.joins import broadcast_if_small, join_dimension
 from joblake.storage.scratch import materialize
 
-# Communities start under this many labels. Its square bounds the one summary that is merged outside Spark.
-MAX_COMMUNITIES = 1024
-# Items go on moving while a move promises this much modularity, before and after labels are merged.
-_GAIN_BEFORE_MERGE = 0.04
-_GAIN_AFTER_MERGE = 0.015
-# Items that all move at once can swap places forever.
-_MAX_MOVES = 8
+# Once a round of moves adds less modularity than this, the search goes on in the coarser network, where it is faster.
+_WORTH_ANOTHER_ROUND = 0.01
+# How many of its labels a long basket puts forward.
+_NOMINATIONS = 16
+
+
+class _Survey(NamedTuple):
+    """A labelling with what each node would do next."""
+
+    nodes: DataFrame  # node, strength, label, its best `target`, and whether that label `is_larger`.
+    modularity: float  # Less that of the nodes on their own.
+    movers: int
 
 
 def communities(baskets: Baskets) -> DataFrame:
     """A `label` for every `item` that has an edge, and its `strength`, the weight of all its edges."""
-    tiles = _tiles(baskets).persist()
-    try:
-        first_label = f"CAST(pmod(xxhash64(max(struct(size, basket))), {MAX_COMMUNITIES}) AS INT) AS label"
-        labels = materialize(tiles.groupBy("item").agg(F.expr("sum(size - 1) AS strength"), F.expr(first_label)))
-        item_count = labels.count()
-        labels = _settle(tiles, labels, item_count, _GAIN_BEFORE_MERGE)
-        merged = _merge_labels(_weights_between_labels(_ties(tiles, labels, item_count)))
-        labels = labels.withColumn("label", look_up(merged, "label").cast("int"))
-        return _settle(tiles, labels, item_count, _GAIN_AFTER_MERGE)
-    finally:
-        tiles.unpersist()
-
-
-def _tiles(baskets: Baskets) -> DataFrame:
-    """The basket rows, with each long basket split at random into tiles so that no task has to weigh it whole.
-
-    An item's ties within its tile stand for those within the basket; their `weight` keeps the item's strength.
-    """
-    tile = F.expr(f"pmod(xxhash64(basket, item), size DIV {TILE_SIZE} + 1)")
-    tiled = spread(baskets.shared_members().withColumn("tile", tile), "basket", "tile")
-    return tiled.withColumn("weight", F.expr("(size - 1) / greatest(1, count(*) OVER (PARTITION BY basket, tile) - 1)"))
-
-
-def _ties(tiles: DataFrame, labels: DataFrame, item_count: int) -> DataFrame:
-    """The `weight` that ties each item to each `target` label in its tiles, its own included, to be summed."""
-    return (
-        tiles.join(broadcast_if_small(labels, item_count), "item")
-        .withColumn("present", F.expr("collect_list(struct(item, label)) OVER (PARTITION BY basket, tile)"))
-        .selectExpr("item", "strength", "label", "weight", "inline(present) AS (other, target)")
-        .withColumn("weight", F.expr("if(other = item, 0, weight)"))
-    )
-
-
-def _settle(tiles: DataFrame, labels: DataFrame, item_count: int, min_gain: float) -> DataFrame:
-    """Move items until a move promises less than `min_gain` in modularity."""
-    volumes, _ = _label_totals(labels.withColumn("gain", F.lit(0.0)))
-    for _ in range(_MAX_MOVES):
-        moved = materialize(_move_items(_ties(tiles, labels, item_count), volumes))
-        labels = moved.drop("gain")
-        volumes, gain = _label_totals(moved)
-        if 2 * gain <= min_gain * volumes.sum():
-            break
-    return labels
-
-
-def _label_totals(labels: DataFrame) -> tuple[np.ndarray, float]:
-    """Each label's volume, which is the strength of all its items, and the gain of all items."""
-    totals = labels.groupBy("label").sum("strength", "gain").collect()
-    volumes = np.zeros(MAX_COMMUNITIES, dtype=np.int64)
-    for label, volume, _ in totals:
-        volumes[label] = volume
-    return volumes, sum(gain for *_, gain in totals)
-
-
-def _move_items(ties: DataFrame, volumes: np.ndarray) -> DataFrame:
-    """Give each item the label to which its ties most exceed chance, with the `gain` over its present label."""
-    others_volume = look_up(volumes, "target") - F.expr("if(target = label, strength, 0)")
-    by_chance = F.col("strength") * (others_volume / max(int(volumes.sum()), 1))
-    return (
-        ties.groupBy("item", "strength", "label", "target")
-        .agg((F.sum("weight") - by_chance).alias("excess"))
-        .groupBy("item", "strength")
-        .agg(
-            F.expr("max(struct(excess, target)).target AS label"),
-            F.expr("max(excess) - max(if(target = label, excess, NULL)) AS gain"),
+    members = materialize(baskets.shared_members().selectExpr("basket", "size", "item AS node", "1L AS items"))
+    items = materialize(members.groupBy("node").agg(F.expr("sum(size - 1) AS strength")))
+    labels = items.selectExpr("*", "node AS label")
+    finest = network = _Network(members, items)
+    while (merged := network.merge_nodes()) is not None:
+        renamed = network.small(merged.selectExpr("node AS label", "label AS merged"))
+        labels = materialize(join_dimension(labels, renamed, "label").selectExpr("node", "strength", "merged AS label"))
+        network = network.coarsened(merged)
+    return finest.settle(finest.survey(labels)).selectExpr("node AS item", "strength", "label")
+
+
+class _Network:
+    """Nodes with their `strength`, and as `members` how many `items` of each node every basket holds."""
+
+    def __init__(self, members: DataFrame, nodes: DataFrame):
+        self._members, self._nodes = members, nodes
+        self._node_count, self._total = nodes.selectExpr("count(*)", "coalesce(sum(strength), 1)").first()
+        self._has_long_baskets = self._node_count > TILE_SIZE and not members.where(f"size > {TILE_SIZE}").isEmpty()
+
+    def small(self, per_node: DataFrame) -> DataFrame:
+        return broadcast_if_small(per_node, self._node_count)
+
+    def merge_nodes(self) -> DataFrame | None:
+        """Labels that raise modularity, or None if no two nodes gain by sharing one."""
+        alone = self.survey(self._nodes.selectExpr("*", "node AS label"))
+        if not alone.movers:
+            return None
+        # Two single nodes would just swap labels, so at first only the smaller one moves.
+        first = self.survey(_moved(alone.nodes, "is_larger"))
+        if first.modularity > alone.modularity:
+            return self.settle(first)
+        # The moves got in each other's way. Nodes that choose each other are certain to gain, and there are such.
+        partners = self.small(alone.nodes.selectExpr("node AS target", "target AS chosen"))
+        return materialize(_moved(join_dimension(alone.nodes, partners, "target"), "is_larger AND chosen = node"))
+
+    def settle(self, best: _Survey) -> DataFrame:
+        """Go on moving nodes while that pays, and give the best labels seen."""
+        while best.movers:
+            previous, tried = best, self.survey(_moved(best.nodes, "true"))
+            best = max(previous, tried, key=lambda survey: survey.modularity)
+            if best.modularity - previous.modularity < _WORTH_ANOTHER_ROUND:
+                break
+        return best.nodes.select("node", "strength", "label")
+
+    def coarsened(self, labels: DataFrame) -> "_Network":
+        members = self._labelled(labels).groupBy("basket", "size", F.col("label").alias("node"))
+        nodes = labels.groupBy(F.col("label").alias("node")).agg(F.expr("sum(strength) AS strength"))
+        return _Network(materialize(members.agg(F.expr("sum(items) AS items"))), materialize(nodes))
+
+    def survey(self, labels: DataFrame) -> _Survey:
+        """Find for each node the label to which its ties most exceed chance. On a draw it stays."""
+        volumes = labels.groupBy(F.col("label").alias("target")).agg(F.expr("sum(strength) AS volume"))
+        ties = self._ties(labels).groupBy("node", "strength", "label", "target").agg(F.expr("sum(weight) AS weight"))
+        by_chance = f"CAST(strength AS DOUBLE) * (volume - if(target = label, strength, 0)) / {self._total}"
+        nodes = materialize(
+            ties.join(self.small(volumes), "target")
+            .selectExpr("*", f"weight - {by_chance} AS excess", "(volume, target) > (strength, label) AS is_larger")
+            .groupBy("node", "strength", "label")
+            .agg(
+                F.expr("max(struct(excess, target = label, target, is_larger)) AS best"),
+                F.expr("max(if(target = label, excess, NULL)) AS excess"),
+            )
+            .select("node", "strength", "label", "excess", "best.target", "best.is_larger")
         )
-    )
-
-
-def _weights_between_labels(ties: DataFrame) -> np.ndarray:
-    summary = ties.groupBy("label", "target").sum("weight").toArrow()
-    source, target, weight = (column.to_numpy() for column in summary.columns)
-    weights = np.zeros((MAX_COMMUNITIES, MAX_COMMUNITIES))
-    weights[source, target] = weight
-    return weights
-
-
-def _merge_labels(weights: np.ndarray) -> np.ndarray:
-    """For each label the group that it joins, merging for as long as that raises modularity."""
-    shares = weights / max(weights.sum(), 1)
-    gains = shares - np.outer(shares.sum(axis=1), shares.sum(axis=1))
-    merged = np.arange(len(gains))
-    while True:
-        np.fill_diagonal(gains, 0)
-        groups = _best_groups(gains)
-        if groups.max() + 1 == len(gains):
-            return merged
-        merged = groups[merged]
-        membership = np.eye(groups.max() + 1)[groups]
-        gains = membership.T @ gains @ membership
-
-
-def _best_groups(gains: np.ndarray) -> np.ndarray:
-    """Move one node at a time to the group with which it gains most, until none moves. Groups count from 0."""
-    groups = np.arange(len(gains))
-    moved = True
-    while moved:
-        moved = False
-        for node, node_gains in enumerate(gains):
-            by_group = np.bincount(groups, node_gains)
-            if by_group.max() > by_group[groups[node]] + 1e-12:
-                groups[node] = by_group.argmax()
-                moved = True
-    return np.unique(groups, return_inverse=True)[1]
+        excess, movers = nodes.selectExpr("coalesce(sum(excess), 0D)", "count_if(target <> label)").first()
+        return _Survey(nodes, excess / self._total, movers)
+
+    def _labelled(self, labels: DataFrame) -> DataFrame:
+        return self._members.join(self.small(labels.select("node", "strength", "label")), "node")
+
+    def _ties(self, labels: DataFrame) -> DataFrame:
+        """Per basket, the `weight` between each of its nodes and each `target` label that the node considers.
+
+        A node considers its own label, all in its ordinary baskets and the largest in its long ones, so that a long
+        basket costs its length and not the square of it. Each of these is weighed over all edges of all baskets.
+        """
+        held = self._labelled(labels)
+        present = held.groupBy("basket", "size", F.col("label").alias("target")).agg(F.expr("sum(items) AS present"))
+        if not self._has_long_baskets:
+            ties = join_dimension(held, present, ["basket", "size"])
+        else:
+            is_long = F.col("size") > TILE_SIZE
+            ties = join_dimension(held.where(~is_long), present, ["basket", "size"])
+            held, present = held.where(is_long), present.where(is_long)
+            largest = top_by_key(present, ["basket"], ["present DESC", "target DESC"], _NOMINATIONS)
+            options = [ties, held.withColumn("target", F.col("label")), join_dimension(held, largest, "basket")]
+            considered = union_all(rows.select("node", "target") for rows in options).distinct()
+            weighed = join_dimension(join_dimension(held, considered, "node"), present, ["basket", "size", "target"])
+            ties = ties.unionByName(weighed)
+        return ties.withColumn("weight", F.expr("items * (present - if(target = label, items, 0))"))
+
+
+def _moved(nodes: DataFrame, condition: str) -> DataFrame:
+    return nodes.selectExpr("node", "strength", f"if({condition}, target, label) AS label")

@@ -1,5 +1,7 @@
 """Each basket's most similar baskets by Jaccard similarity, exactly, without comparing all that share an item."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +13,13 @@ from joblake.storage.scratch import materialize
 
 # Sets up to this size are matched through their subsets, of which they have at most 2^12.
 SHORT_SET_SIZE = 12
-# A long set is first compared with at most this many others for each of its rare items.
+# Longer sets meet on up to this many rare items at once; very long ones on fewer, to bound their combinations.
+MAX_SIGNATURE_ITEMS = 4
+# A long set is first compared with at most this many others at each meeting point.
 CROWD_SIZE = 32
 
-_MEETING_POINT = ["item", "own_class", "partner_class"]
+_MAX_SIGNATURES = 3000
+_MEETING_POINT = ["signature", "own_class", "partner_class"]
 
 
 def most_similar(baskets: Baskets, limit: int, threshold: float, min_size: int = 1) -> DataFrame:
@@ -41,18 +46,29 @@ class _Search:
             F.expr("CAST(count(*) AS INT) AS size"),
             F.expr("sort_array(collect_list(if(total > 1, struct(total, item), NULL))).item AS items"),
         )
-        self._sets = materialize(sets.where(f"size >= {min_size} AND size(items) >= {self._least_shared}"))
+        self._all_sets = materialize(sets.where(f"size >= {min_size} AND size(items) >= {self._least_shared}"))
+        # Of sets that look alike to all others, `limit` + 1 stand for the rest.
+        self._sets = materialize(top_by_key(self._all_sets, ["size", "items"], ["basket"], limit + 1, "copy"))
 
     def run(self) -> DataFrame:
+        """Search among the stand-ins. The other copies of a set get the matches of its last stand-in."""
+        best = materialize(self._search())
+        last = self._sets.where(f"copy > {self._limit}").selectExpr("size", "items", "basket AS stand_in")
+        copies = join_dimension(self._all_sets, last, ["size", "items"]).where("basket > stand_in")
+        inherited = join_dimension(copies, best.withColumnRenamed("basket", "stand_in"), "stand_in")
+        return best.unionByName(inherited.select(best.columns))
+
+    def _search(self) -> DataFrame:
         """Compare each set with a bounded number of others first, and go through crowds only where that could pay."""
-        seekers, offers = self._meeting_points(self._sets), self._offers()
+        seekers = self._meeting_points()
+        offers = seekers.toDF("signature", "partner_class", "own_class", "other", "other_size", "other_items_left")
         smallest = materialize(top_by_key(offers, _MEETING_POINT, ["other_size", "other"], CROWD_SIZE + 1))
-        best = self._best_of(self._short_set_candidates().unionByName(_met(seekers, smallest)))
+        best = self._best_of(self._short_set_candidates().unionByName(self._met(seekers, smallest)))
         crowds = smallest.where(f"rank > {CROWD_SIZE}")
         if crowds.isEmpty():
             return best
         best = materialize(best)
-        further = _met(self._still_hopeful(seekers, crowds, best), offers)
+        further = self._met(self._still_hopeful(seekers, crowds, best), offers)
         return self._best_of(best.select("basket", "other").unionByName(further).distinct())
 
     def _best_of(self, candidates: DataFrame) -> DataFrame:
@@ -91,11 +107,12 @@ class _Search:
         )
         return top_by_key(matches, ["basket"], ["at_least DESC", "other"], self._limit).select("basket", "other")
 
-    def _meeting_points(self, sets: DataFrame) -> DataFrame:
+    def _meeting_points(self) -> DataFrame:
         """Where to look for the matches in which at least one set is long.
 
-        Two sets that match share one of their rarest few items (Chaudhuri and others, 2006) and are of like size.
-        So they meet by rare `item` and size class, the short sets being class 0.
+        Two sets that match are of like size, and their n rarest shared items lie among the first few of each (Wang
+        and others, 2012). So they meet by size class, the short sets being class 0, and by a `signature` of n such
+        items. Unrelated sets hardly ever share several rare items at once.
         """
 
         def size_class(size: str) -> str:
@@ -103,33 +120,41 @@ class _Search:
 
         largest_partner = f"floor(size / {self._threshold}BD)"
         partner_classes = f"sequence({size_class(self._least_shared)}, {size_class(largest_partner)})"
-        rarest = f"slice(items, 1, size(items) - {self._least_shared} + 1)"
-        return (
-            sets.selectExpr("*", f"{size_class('size')} AS own_class", f"explode({partner_classes}) AS partner_class")
+        widths = f"array({', '.join(str(self._signature_width(number)) for number in range(1, 32))})"
+        points = (
+            spread(self._sets, "basket")
+            .selectExpr("*", f"{size_class('size')} AS own_class", f"explode({partner_classes}) AS partner_class")
             .where("own_class + partner_class > 0")
-            .selectExpr("*", f"posexplode({rarest}) AS (position, item)")
-            .selectExpr(*_MEETING_POINT, "basket", "size", "size(items) - position AS items_left")
-        )
-
-    def _offers(self) -> DataFrame:
-        """The sets to be found at each meeting point. Of identical sets, `limit` + 1 stand for all."""
-        large_enough = self._sets.where(f"size > {self._threshold}BD * {SHORT_SET_SIZE}")
-        few_copies = top_by_key(large_enough, ["size", "items"], ["basket"], self._limit + 1)
-        return self._meeting_points(few_copies).selectExpr(
-            "item", "partner_class AS own_class", "own_class AS partner_class", "basket AS other", "size AS other_size"
+            .selectExpr("*", f"{widths}[greatest(own_class, partner_class) - 1] AS width")
+            .selectExpr("*", f"size(items) - {self._least_shared} AS spare", "-1 AS at", "0L AS signature")
         )
+        for picked in range(MAX_SIGNATURE_ITEMS):
+            choices = f"if({picked} < width, sequence(at + 1, spare + {picked}), array(at))"
+            points = points.withColumn("at", F.explode(F.expr(choices)))
+            points = points.withColumn("signature", F.expr("xxhash64(signature, items[at])"))
+        return points.selectExpr(*_MEETING_POINT, "basket", "size", "width + size(items) - 1 - at AS items_left")
+
+    def _signature_width(self, size_class: int) -> int:
+        """The most items that every match in a class shares, and of which its sets have few enough combinations."""
+        largest = SHORT_SET_SIZE << size_class
+        spare = largest - math.ceil(self._threshold * largest)
+        possible = range(1, min(MAX_SIGNATURE_ITEMS, math.floor(self._threshold * (largest // 2 + 1))) + 1)
+        return max((width for width in possible if math.comb(spare + width, width) <= _MAX_SIGNATURES), default=1)
 
     def _still_hopeful(self, seekers: DataFrame, crowds: DataFrame, best: DataFrame) -> DataFrame:
         """The seekers for which the unseen part of a crowd could hold a better match than they have.
 
-        A set first met at this item shares at most the items from there on, and is no smaller than those seen. That
-        ends the search for the many postings that add a few skills to one long template.
+        A set first met here shares at most the signature and the items after it, and is no smaller than those seen.
+        That ends the search for the many postings that add a few skills to one long template.
         """
         full_lists = best.groupBy("basket").agg(F.expr(f"if(count(*) = {self._limit}, min(similarity), 0) AS to_beat"))
         at_most = F.expr("items_left / (size + greatest(other_size, items_left) - items_left)")
         crowded = seekers.join(crowds, _MEETING_POINT).join(full_lists, "basket", "left")
         return crowded.where((at_most >= self._threshold) & (at_most > F.zeroifnull("to_beat"))).select(seekers.columns)
 
-
-def _met(seekers: DataFrame, offers: DataFrame) -> DataFrame:
-    return join_large(seekers, offers, _MEETING_POINT).where("basket <> other").select("basket", "other").distinct()
+    def _met(self, seekers: DataFrame, offers: DataFrame) -> DataFrame:
+        """The pairs that meet while both have enough items left to match."""
+        shared = F.least("items_left", "other_items_left")
+        could_match = shared / (F.col("size") + F.col("other_size") - shared) >= self._threshold
+        met = join_large(seekers, offers, _MEETING_POINT).where("basket <> other").where(could_match)
+        return met.select("basket", "other").distinct()

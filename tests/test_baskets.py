@@ -6,12 +6,13 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from joblake.operators import network
 from joblake.operators.baskets import TILE_SIZE, Baskets, frequent_itemsets, frequent_pairs
-from joblake.operators.communities import communities
+from joblake.operators.communities import _Network, communities
 from joblake.operators.frames import small_table
-from joblake.operators.similarity import SHORT_SET_SIZE, most_similar
+from joblake.operators.similarity import SHORT_SET_SIZE, _Search, most_similar
 from tests.support import assert_same_rows
 
 
@@ -93,6 +94,30 @@ def test_baskets_longer_than_a_tile_keep_their_full_weight(spark):
     assert found.drop("label").collect() == [(size - 1, size)] * 2
 
 
+def test_unconnected_items_never_share_a_community(spark):
+    triangles = Baskets(spark.range(9000).selectExpr("id DIV 3 AS basket", "id AS item"))
+    assert communities(triangles).select("label").distinct().count() == 3000
+
+
+def test_large_sparse_groups_become_one_community_each(spark):
+    item = "id % 10 * 3000 + pmod(xxhash64(id, draw), 3000) AS item"
+    draws = spark.range(60_000).selectExpr("id", "explode(sequence(1, 5)) AS draw")
+    found = communities(Baskets(draws.selectExpr("id AS basket", item).distinct()))
+    assert found.selectExpr("count(DISTINCT label)", "count(DISTINCT label, item DIV 3000)").first() == (10, 10)
+
+
+def test_every_edge_of_a_long_basket_is_weighed(spark):
+    sets = [set(range(2 * TILE_SIZE)), set(range(400, 900)), {0, 899, 1000}]
+    members = as_baskets(spark, sets).shared_members().selectExpr("basket", "size", "item AS node", "1L AS items")
+    nodes = members.groupBy("node").agg(F.expr("sum(size - 1) AS strength"))
+    ties = _Network(members, nodes)._ties(nodes.selectExpr("*", "node % 50 AS label"))
+
+    weights = Counter((one, other % 50) for basket in sets for one in basket for other in basket if one != other)
+    found = {(node, target): weight for node, target, weight in ties.groupBy("node", "target").sum("weight").collect()}
+    assert all(weight == weights[tie] for tie, weight in found.items())
+    assert all((node, node % 50) in found for node, _ in weights)
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.7])
 def test_the_most_similar_baskets_are_found_for_short_and_long_sets(spark, ordinary, threshold):
     chance = random.Random(2)
@@ -120,3 +145,10 @@ def test_near_copies_of_a_long_template_are_not_all_compared(spark):
     template = spark.range(20_000).selectExpr("id AS basket", "explode(array_append(sequence(-16L, -1L), id)) AS item")
     found = most_similar(Baskets(template), 5, 0.5).groupBy("similarity").count().collect()
     assert found == [(16 / 18, 5 * 20_000)]
+
+
+def test_unrelated_long_sets_are_hardly_ever_compared(spark, monkeypatch):
+    compared, best_of, chance = [], _Search._best_of, random.Random(3)
+    monkeypatch.setattr(_Search, "_best_of", lambda *args: compared.append(args[1].count()) or best_of(*args))
+    assert most_similar(as_baskets(spark, [chance.sample(range(300), 14) for _ in range(2000)]), 5, 0.5).isEmpty()
+    assert sum(compared) < 2000
