@@ -6,6 +6,7 @@ text with many of them would be searched to its end once for each.
 
 import html
 import re
+import unicodedata
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -37,7 +38,10 @@ def strip_tags(text: Column | str) -> Column:
 
 
 def decode_entities(text: Column | str) -> Column:
-    """Decode HTML character entities once. Spark has no function for this, so Arrow batches go through Python."""
+    """Decode HTML character entities once. Numbers of control characters and noncharacters give nothing.
+
+    Spark has no function for this, so the texts that hold an ampersand go through Python, in Arrow batches.
+    """
 
     # Defined in here so that it travels by value and executors need no copy of this package.
     @F.arrow_udf("string")
@@ -47,7 +51,18 @@ def decode_entities(text: Column | str) -> Column:
         decoded = [value and html.unescape(long_number.sub(r"&#\1", value)) for value in texts.to_pylist()]
         return pa.array(decoded, texts.type)
 
-    return decode(text)
+    text = F.col(text) if isinstance(text, str) else text
+    return F.coalesce(decode(F.when(text.contains("&"), text)), text)
+
+
+def compose_accents(text: Column | str) -> Column:
+    """Join letters and the accents written after them into single characters (NFC), which Spark cannot do either."""
+
+    @F.arrow_udf("string")
+    def compose(texts: pa.Array) -> pa.Array:
+        return pa.array([value and unicodedata.normalize("NFC", value) for value in texts.to_pylist()], texts.type)
+
+    return compose(text)
 
 
 def clean_html(text: Column | str) -> Column:

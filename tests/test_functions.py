@@ -115,6 +115,11 @@ def test_html_cleaning_agrees_with_a_character_walk(spark):
     check(spark, text.clean_html, {markup: by_hand(markup) for markup in scrambled(pieces)})
 
 
+def test_numbers_of_control_characters_give_nothing_but_written_ones_stay(spark):
+    numbered = dict.fromkeys(["a&#1;b", "a&#11;b", "a&#x1f;b", "a&#x7f;b", "a&#xFDD0;b", "a&#xFFFF;b"], "ab")
+    check(spark, text.clean_html, numbered | {"a\x01&#9;\x7fb": "a\x01\t\x7fb", "a\x01b": "a\x01b", "&#x80;": "€"})
+
+
 def test_free_text_becomes_lower_case_words(spark):
     decomposed = unicodedata.normalize("NFD", "Kế Toán")
     cases = {None: "", "<b>Kế Toán</b>++": "kế toán", decomposed: "ke toa n", "a<i\n>b <> c_1²": "a b c_1²", "🔥": ""}
