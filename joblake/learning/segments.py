@@ -1,47 +1,58 @@
 """Cluster postings into market segments by their skills, with k-means.
 
-A posting is a vector of length one with equal weight on each of its skills.
+A posting is a vector of length one with equal weight on each of its skills. Such vectors are nearly all at right
+angles, so k-means from random centres gets stuck early. It starts from the families of skills instead.
 """
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from joblake.operators.baskets import Baskets
+from joblake.operators.clustering import settle
+from joblake.operators.communities import communities
+from joblake.operators.dedup import first_by_key
+from joblake.operators.frames import small_table
 from joblake.operators.joins import join_dimension
 from joblake.storage.scratch import materialize
 
 SEGMENT_COUNT = 20
-# Centres are dense, so skills are hashed into a fixed number of coordinates while they are learned.
-FEATURE_COUNT = 2**15
 
 
 def posting_segments(baskets: Baskets, segment_count: int = SEGMENT_COUNT) -> DataFrame:
     """Each posting's `segment` and its exact `squared_distance` to the mean of that segment."""
-    postings = materialize(baskets.members.groupBy("basket").agg(F.expr("collect_list(item) AS items")))
-    if postings.isEmpty():
-        return _with_distances(postings.selectExpr("*", "0 AS segment"))
-    counts = HashingTF(inputCol="items", outputCol="counts", numFeatures=FEATURE_COUNT).transform(postings)
-    vectors = Normalizer(inputCol="counts", outputCol="features").transform(counts)
-    model = KMeans(k=segment_count, predictionCol="segment", maxIter=20, tol=0.01, seed=1).fit(vectors)
-    return _with_distances(materialize(model.transform(vectors).select("basket", "items", "segment")))
-
-
-def _with_distances(postings: DataFrame) -> DataFrame:
-    """Distances over the real skills, with the means kept as a table: |x - m|^2 = 1 - 2 x.m + |m|^2."""
-    coordinates = postings.selectExpr("basket", "segment", "size(items) AS skill_count", "explode(items) AS item")
-    sums = coordinates.groupBy("segment", "item").agg(F.expr("sum(1 / sqrt(skill_count)) AS total"))
-    segments = sums.groupBy("segment").agg(F.expr("sum(total * total) AS squares"))
-    segments = segments.join(postings.groupBy("segment").count(), "segment")
-    overlaps = (
-        join_dimension(coordinates, sums, ["segment", "item"])
-        .groupBy("basket", "skill_count", "segment")
-        .agg(F.expr("sum(total) / sqrt(skill_count) AS overlap"))
-    )
-    return join_dimension(overlaps, segments, "segment").selectExpr(
-        "basket AS job_id",
-        "skill_count",
-        "segment",
-        "greatest(0D, 1 - 2 * overlap / count + squares / count / count) AS squared_distance",
-    )
+    sized = join_dimension(baskets.members, baskets.sizes, "basket")
+    vectors = materialize(sized.selectExpr("basket", "item", "1 / sqrt(size) AS value"))
+    start = _by_family(baskets, segment_count)
+    while (finer := _split(baskets, start, segment_count)) is not None:
+        start = finer
+    return settle(vectors, start).toDF("job_id", "skill_count", "segment", "squared_distance")
+
+
+def _by_family(baskets: Baskets, segment_count: int) -> DataFrame:
+    """Each posting under the family, among the largest, that most of its skills belong to; the last if none."""
+    families = communities(baskets)
+    volumes = families.groupBy("label").agg(F.expr("sum(strength) AS volume"))
+    largest = [row.label for row in volumes.orderBy(F.desc("volume"), "label").take(segment_count)]
+    numbers = small_table(families.sparkSession, enumerate(largest), "cluster int, label bigint")
+    placed = baskets.members.join(families.join(numbers, "label"), "item", "left")
+    votes = placed.groupBy("basket", "cluster").agg(F.expr("count(cluster) AS votes"))
+    chosen = first_by_key(votes, ["basket"], ["votes DESC", "cluster DESC"])
+    return materialize(chosen.selectExpr("basket", f"coalesce(cluster, {max(len(largest) - 1, 0)}) AS cluster"))
+
+
+def _split(baskets: Baskets, members: DataFrame, segment_count: int) -> DataFrame | None:
+    """Use spare segment numbers: part the largest segments by the skill that halves each best. None if none can be."""
+    sizes = members.groupBy("cluster").agg(F.expr("count(*) AS postings"))
+    spare = sorted(set(range(segment_count)) - {row.cluster for row in sizes.collect()})
+    if not spare:
+        return None
+    held = baskets.members.join(members, "basket")
+    options = join_dimension(held.groupBy("cluster", "item").count(), sizes, "cluster")
+    options = options.selectExpr("cluster", "item", "least(count, postings - count) AS parted").where("parted > 0")
+    best = first_by_key(options, ["cluster"], ["parted DESC", "item"]).orderBy(F.desc("parted"), "cluster")
+    splits = [(row.cluster, row.item, number) for row, number in zip(best.take(len(spare)), spare)]
+    if not splits:
+        return None
+    partings = small_table(held.sparkSession, splits, "cluster int, item bigint, new int")
+    moved = members.join(held.join(partings, ["cluster", "item"]).select("basket", "new"), "basket", "left")
+    return materialize(moved.selectExpr("basket", "coalesce(new, cluster) AS cluster"))

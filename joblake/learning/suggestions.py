@@ -1,6 +1,7 @@
 """Suggest further skills for a posting, from which skills other postings ask for together.
 
-The model is a table of rules, "postings with this skill often have that one", and is applied by a join.
+The model is a table of rules, "postings with this skill often have that one". A suggestion scores the sum of all
+rules that lead to it from the posting's skills.
 """
 
 from pyspark.sql import DataFrame
@@ -8,65 +9,77 @@ from pyspark.sql import functions as F
 
 from joblake.learning.holdout import HOLD_OUT_ONE_IN, is_held_out
 from joblake.operators.baskets import Baskets, frequent_pairs
-from joblake.operators.dedup import top_by_key
-from joblake.operators.frames import spread
+from joblake.operators.dedup import numbered, top_by_key
 from joblake.operators.joins import join_dimension, join_large
 from joblake.storage.layer import Layer
 from joblake.storage.scratch import materialize
 
 SUGGESTION_COUNT = 10
-# Enough to fill a list even if a posting already has many of the best.
-RULES_PER_SKILL = 2 * SUGGESTION_COUNT
 # Added to a skill's number of postings, so that the rules of a rare skill don't look certain.
 _PRIOR_POSTINGS = 5
 
 
 def train_suggestions(baskets: Baskets, model: Layer) -> None:
-    """Store each skill's strongest `rules`, and the most `popular` skills, which fill up short lists."""
+    """Store the `rules` of all pairs seen twice, and the most `popular` skills, which fill up short lists.
+
+    A rule's `score` is its confidence in billionths. Whole numbers add up alike in any order, so ties are stable.
+    """
     items = baskets.items()
     both_ways = frequent_pairs(baskets, min_count=2).selectExpr(
         "stack(2, item_a, item_b, item_b, item_a) AS (item, suggestion)", "basket_count"
     )
-    strongest = top_by_key(both_ways, ["item"], ["basket_count DESC", "suggestion"], RULES_PER_SKILL)
-    rules = strongest.join(items, "item").selectExpr(
-        "item AS skill_id", "suggestion", f"basket_count / (total + {_PRIOR_POSTINGS}) AS confidence"
+    rules = join_dimension(both_ways, items, "item").selectExpr(
+        "item", "suggestion", f"CAST(1e9 * basket_count / (total + {_PRIOR_POSTINGS}) AS BIGINT) AS score"
     )
-    popular = items.orderBy(F.desc("total"), "item").limit(RULES_PER_SKILL).selectExpr("item AS skill_id", "total")
-    model.replace_all(model.stage({"rules": rules, "popular": popular}))
+    ranked = numbered(rules, ["item"], ["score DESC", "suggestion"], "place")
+    popular = items.orderBy(F.desc("total"), "item").limit(2 * SUGGESTION_COUNT).select("item", "total")
+    model.replace_all(model.stage({"rules": ranked, "popular": popular}))
 
 
-def suggest(postings: DataFrame, model: Layer) -> DataFrame:
-    """Add `suggested_skill_ids`, best first, to rows of `job_id` and `skill_ids`."""
+def suggest(baskets: Baskets, model: Layer) -> DataFrame:
+    """Per `basket` the `suggested_skill_ids`, best first."""
     tables = model.tables()
-    popular = sorted(tables["popular"].collect(), key=lambda row: (-row.total, row.skill_id))
-    fillers = f"CAST(array({', '.join(f'{row.skill_id}L' for row in popular)}) AS ARRAY<BIGINT>)"
-
-    # Where the rules are small enough to broadcast, the many scored rows then need no shuffle.
-    postings = spread(postings, "job_id")
-    links = postings.selectExpr("job_id", "explode(skill_ids) AS skill_id")
-    # Scores are summed as whole numbers, so that ties fall the same way in whatever order rows arrive.
-    scores = (
-        join_dimension(links, tables["rules"], "skill_id", "left")
-        .groupBy("job_id", "suggestion")
-        .agg(F.expr("sum(CAST(confidence * 1e9 AS BIGINT)) AS score"))
-    )
-    ranked = scores.groupBy("job_id").agg(
-        F.expr("array_compact(sort_array(collect_list(struct(-score, suggestion))).suggestion) AS ranked")
-    )
-    unlisted = f"array_except(concat(coalesce(ranked, array()), {fillers}), skill_ids)"
-    return join_large(postings, ranked, "job_id", "left").selectExpr(
-        *postings.columns, f"slice({unlisted}, 1, {SUGGESTION_COUNT}) AS suggested_skill_ids"
-    )
+    popular = [row.item for row in sorted(tables["popular"].collect(), key=lambda row: (-row.total, row.item))]
+    owned = baskets.members.withColumnRenamed("item", "suggestion")
+    fresh = _scores(baskets, tables["rules"]).join(owned, ["basket", "suggestion"], "left_anti")
+    best = top_by_key(fresh, ["basket"], ["score DESC", "suggestion"], SUGGESTION_COUNT)
+    ranked = best.groupBy("basket").agg(F.expr("sort_array(collect_list(struct(rank, suggestion))).suggestion AS best"))
+
+    own_popular = F.collect_set(F.when(F.col("item").isin(popular), F.col("item")))
+    fillers = F.array_except(F.lit(popular).cast("array<bigint>"), own_popular).alias("fillers")
+    filled = f"slice(array_union(coalesce(best, array()), fillers), 1, {SUGGESTION_COUNT}) AS suggested_skill_ids"
+    return baskets.members.groupBy("basket").agg(fillers).join(ranked, "basket", "left").selectExpr("basket", filled)
+
+
+def _scores(baskets: Baskets, rules: DataFrame) -> DataFrame:
+    """The full score of every suggestion that can be among a basket's best.
+
+    A popular skill has a rule for nearly every other. So a basket's `hub`, its skill with the most rules, adds to
+    what its other skills propose, but itself proposes only so many that the list is sure to fill. Whatever comes
+    after those, and from no other skill, cannot beat them.
+    """
+    rule_counts = rules.groupBy("item").count()
+    hubs = join_dimension(baskets.members, rule_counts, "item").groupBy("basket")
+    hubs = hubs.agg(F.expr("max(struct(count, item)).item AS hub"), F.expr("count(*) AS size"))
+    links = materialize(join_dimension(baskets.members, hubs, "basket"))
+
+    from_others = join_large(links.where("item <> hub"), rules, "item")
+    places = links.where("item = hub").selectExpr("*", f"explode(sequence(1, size + {SUGGESTION_COUNT})) AS place")
+    from_hub = join_large(places, rules, ["item", "place"]).withColumn("score", F.lit(0))
+    proposals = from_others.unionByName(from_hub)
+    proposed = proposals.groupBy("basket", "hub", "suggestion").agg(F.expr("sum(score) AS rest"))
+    scored = join_dimension(proposed, rules.withColumnRenamed("item", "hub"), ["hub", "suggestion"], "left")
+    return scored.selectExpr("basket", "suggestion", "rest + coalesce(score, 0) AS score")
 
 
 def train_and_evaluate(job_skills: DataFrame, model: Layer) -> DataFrame:
     """Suggest skills for every posting. Held-out postings with three or more have one hidden, to be found again."""
-    listed = job_skills.where("skill_id IS NOT NULL").groupBy("job_id")
-    hidden = F.expr(f"skill_ids[CAST(abs(job_id DIV {HOLD_OUT_ONE_IN}) % size(skill_ids) AS INT)]")
-    postings = materialize(
-        listed.agg(F.expr("sort_array(collect_list(skill_id)) AS skill_ids"))
-        .withColumn("hidden_skill_id", F.when(is_held_out() & (F.size("skill_ids") >= 3), hidden))
-        .withColumn("skill_ids", F.expr("array_except(skill_ids, array(hidden_skill_id))"))
-    )
-    train_suggestions(Baskets(postings.selectExpr("job_id AS basket", "explode(skill_ids) AS item")), model)
-    return suggest(postings, model).drop("skill_ids")
+    links = materialize(job_skills.where("skill_id IS NOT NULL"))
+    listed = links.where(is_held_out()).groupBy("job_id").agg(F.expr("sort_array(collect_list(skill_id)) AS ids"))
+    chosen = f"ids[CAST(abs(job_id DIV {HOLD_OUT_ONE_IN}) % size(ids) AS INT)] AS skill_id"
+    hidden = materialize(listed.where("size(ids) >= 3").selectExpr("job_id", chosen))
+
+    visible = Baskets(links.join(hidden, ["job_id", "skill_id"], "left_anti").toDF("basket", "item"))
+    train_suggestions(visible, model)
+    suggested = suggest(visible, model).withColumnRenamed("basket", "job_id").join(hidden, "job_id", "left")
+    return suggested.selectExpr("job_id", "skill_id AS hidden_skill_id", "suggested_skill_ids")

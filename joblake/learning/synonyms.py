@@ -1,26 +1,37 @@
-"""Find skill names that mean the same, from three kinds of evidence: spelling, renames and translation."""
+"""Find skill names that mean the same, from three kinds of evidence: spelling, renames and translation.
+
+Vietnamese accents carry meaning: "bơi" is swimming and "bói" fortune-telling. So names with different accents are
+never one spelling, and a name typed without accents joins an accented one only if there is just one to choose.
+"""
 
 import unicodedata
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from joblake.functions.text import clean_text
-from joblake.operators.components import linked_by_shared_values
-from joblake.operators.dedup import first_by_key
-from joblake.operators.frames import once
-from joblake.operators.joins import join_dimension
-from joblake.plans.silver import with_valid_ids
+from joblake.functions.text import clean_text, compose_accents
+from joblake.operators.components import connected_components, linked_by_shared_values
+from joblake.operators.dedup import top_by_key
+from joblake.operators.frames import once, union_all
+from joblake.operators.joins import join_dimension, join_large
+from joblake.plans.silver import newest_rows, with_valid_ids
 from joblake.plans.skills import named_skills
 from joblake.plans.star import Star
 from joblake.storage.scratch import materialize
 from joblake.tables import Tables
 
-# Wording around a skill that adds no meaning ("use of", "skill in", "proficient in"), without accents or spaces.
-FILLER_PREFIXES = ("sudung", "kynang", "thanhthao", "using", "knowledgeof", "proficientin")
+# Wording around a skill that adds no meaning ("use of", "skill in", "proficient in"), without spaces.
+FILLER_PREFIXES = "sửdụng kỹnăng thànhthạo sudung kynang thanhthao using knowledgeof proficientin".split()
 FILLER_SUFFIXES = ("skills", "skill")
-# How many postings must repeat a skill's words in their title before it is taken to name their trade.
-MIN_TITLE_ECHOES = 3
+
+# A translation needs this many postings on each side, contexts that overlap this much, and this lead on the next best.
+MIN_POSTINGS = 3
+MIN_OVERLAP = 0.65
+MIN_LEAD = 0.03
+# Employers seldom list a skill in two languages at once. Skills that share more of their postings are companions.
+MAX_SHARED_POSTINGS = 0.25
+# A skill is taken to name a trade if at least this share of its postings repeat a word of it in their title.
+TRADE_ECHO_SHARE = 0.2
 
 # Accented Latin letters, Vietnamese included, each with its plain letter.
 _PLAIN_LETTERS = {"đ": "d"} | {
@@ -30,63 +41,31 @@ _PLAIN_LETTERS = {"đ": "d"} | {
 }
 
 
-def spelling_key(name: Column | str) -> Column:
-    """A cleaned name without accents, spaces and filler. Cleaning turns decomposed accents into spaces, so those go."""
-    plain = F.translate(name, "".join(_PLAIN_LETTERS) + " _", "".join(_PLAIN_LETTERS.values()))
+def spelling(name: Column | str) -> Column:
+    """A cleaned name without spaces and filler."""
     filler = rf"\A(?:{'|'.join(FILLER_PREFIXES)})(?=...)|(?<=...)(?:{'|'.join(FILLER_SUFFIXES)})\z"
-    return F.regexp_replace(plain, filler, "")
-
-
-def _usage(star: Star, skills: DataFrame) -> DataFrame:
-    """Per skill name and job function the `postings`, and as `echoes` those with a word of the name in their title."""
-    title_words = once(F.split(clean_text("title"), " ")).alias("title_words")
-    postings = star.silver["job_postings"].select("job_id", "job_function_id", title_words)
-    listed = star.links_for_join("job_skills").join(skills, "skill_id").select("job_id", "skill_name").distinct()
-    return (
-        postings.join(listed, "job_id")
-        .groupBy("skill_name", "job_function_id")
-        .agg(
-            F.expr("count(*) AS postings"),
-            F.expr("count_if(arrays_overlap(split(skill_name, ' '), title_words)) AS echoes"),
-        )
-    )
-
-
-def _trade_names(usage: DataFrame) -> DataFrame:
-    """Per job function the one Vietnamese and the one English skill that name the trade itself.
-
-    A function's titles come in both languages ("Chuyên viên tuyển dụng", "Recruiting executive"). A skill that is
-    mostly asked for in one function, and whose words recur in those titles, is that function's own name.
-    """
-    shares = usage.selectExpr("*", "postings / sum(postings) OVER (PARTITION BY skill_name) AS share")
-    telling = shares.where(f"job_function_id IS NOT NULL AND share > 0.5 AND echoes >= {MIN_TITLE_ECHOES}")
-    by_language = telling.selectExpr("*", "length(skill_name) = octet_length(skill_name) AS is_english")
-    return first_by_key(by_language, ["job_function_id", "is_english"], ["echoes DESC", "skill_name"])
+    return F.regexp_replace(F.translate(name, " _", ""), filler, "")
 
 
 def skill_synonyms(bronze: Tables) -> DataFrame:
     """Per named skill id the `canonical_name` to count it under, which is the most used name of its synonyms.
 
-    Ids are joined if any names that they ever had share a spelling key, or if they name one trade in two languages.
+    Ids are one concept if any names that they ever had are spelled alike. A Vietnamese and an English concept are
+    joined if each is clearly the other's best match by the company that it keeps.
     """
     star = Star.from_bronze(bronze)
-    skills = materialize(named_skills(star.silver))
-    usage = materialize(_usage(star, skills))
+    skills = materialize(named_skills(star.silver).join(_concepts(bronze["skills"]), "skill_id"))
+    listed = materialize(star.silver["job_skills"].join(skills, "skill_id").drop("skill_id").distinct())
+    translated = connected_components(_translations(star, listed)).withColumnRenamed("node", "concept")
 
-    past_names = with_valid_ids(bronze["skills"], "skill_id").select("skill_id", "skill_name").distinct()
-    spellings = past_names.select("skill_id", once(spelling_key(clean_text("skill_name"))).alias("clue"))
-    trades = skills.join(_trade_names(usage), "skill_name")
-    clues = spellings.unionByName(trades.selectExpr("skill_id", "'trade ' || job_function_id AS clue"))
-    linked = linked_by_shared_values(clues.where("clue <> ''"), "skill_id", "clue")
-
-    used = usage.groupBy("skill_name").agg(F.expr("sum(postings) AS postings"))
+    used = listed.groupBy("skill_name").agg(F.expr("count(DISTINCT job_id) AS postings"))
     members = (
         join_dimension(skills, used, "skill_name", "left")
-        .join(linked, "skill_id", "left")
+        .join(translated, "concept", "left")
         .selectExpr(
             "skill_id",
             "skill_name",
-            "coalesce(component, skill_id) AS synonym_group_id",
+            "coalesce(component, concept) AS synonym_group_id",
             "coalesce(postings, 0) AS job_postings_count",
         )
     )
@@ -96,3 +75,92 @@ def skill_synonyms(bronze: Tables) -> DataFrame:
     return join_dimension(members, groups, "synonym_group_id").select(
         "skill_id", "skill_name", "synonym_group_id", "canonical_name", "job_postings_count"
     )
+
+
+def _concepts(history: DataFrame) -> DataFrame:
+    """Per skill id the smallest id that spellings link it to, and whether its present name `is_accented`."""
+    past = with_valid_ids(history, "skill_id").selectExpr("skill_id", "skill_name", "false AS is_current").distinct()
+    current = newest_rows(history, "skill_id").selectExpr("skill_id", "skill_name", "true AS is_current")
+    names = materialize(
+        past.unionByName(current)
+        .withColumn("skill_name", compose_accents("skill_name"))
+        .select("skill_id", "is_current", once(spelling(clean_text("skill_name"))).alias("spelling"))
+        .withColumn("plain", F.translate("spelling", "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values())))
+    )
+    accented = names.where("spelling <> plain").groupBy("plain")
+    readings = accented.agg(F.expr("min(spelling) AS reading"), F.expr("min(spelling) < max(spelling) AS is_ambiguous"))
+    # An ambiguous old name links nothing, lest it tie two differently accented ones together.
+    clue = """CASE WHEN spelling <> plain OR reading IS NULL THEN spelling
+                   WHEN NOT is_ambiguous THEN reading
+                   WHEN is_current THEN spelling END AS clue"""
+    clues = join_dimension(names, readings, "plain", "left").selectExpr("skill_id", clue).where("clue <> ''")
+    linked = names.where("is_current").join(linked_by_shared_values(clues, "skill_id", "clue"), "skill_id", "left")
+    return linked.selectExpr("skill_id", "coalesce(component, skill_id) AS concept", "spelling <> plain AS is_accented")
+
+
+def _translations(star: Star, listed: DataFrame) -> DataFrame:
+    """The `vietnamese` and `english` concepts that are each other's best match."""
+    title_words = once(F.split(clean_text("title"), " ")).alias("title_words")
+    postings = star.silver["job_postings"].select("job_id", "job_function_id", title_words)
+    echo = F.expr("any(arrays_overlap(split(skill_name, ' '), title_words)) AS echo")
+    uses = materialize(
+        postings.join(listed, "job_id")
+        .groupBy("job_id", "job_function_id", "concept")
+        .agg(F.expr("any(is_accented) AS is_accented"), echo)
+    )
+    concepts = uses.groupBy("concept").agg(
+        F.expr("count(*) AS postings"),
+        F.expr("any(is_accented) AS is_vietnamese"),
+        F.expr(f"count_if(echo) >= {TRADE_ECHO_SHARE} * count(*) AS is_trade"),
+    )
+    pairs = materialize(_similar_pairs(_contexts(uses, concepts.where(f"postings >= {MIN_POSTINGS}"))))
+
+    def clear_choices(side: str) -> DataFrame:
+        best_two = top_by_key(pairs, [side], ["overlap DESC", "vietnamese", "english"], 2)
+        lead = f"overlap - lead(overlap, 1, 0D) OVER (PARTITION BY {side} ORDER BY rank) AS lead"
+        clear = best_two.selectExpr("*", lead).where(f"rank = 1 AND overlap >= {MIN_OVERLAP} AND lead >= {MIN_LEAD}")
+        return clear.select("vietnamese", "english")
+
+    return clear_choices("vietnamese").intersect(clear_choices("english"))
+
+
+def _contexts(uses: DataFrame, concepts: DataFrame) -> DataFrame:
+    """Per concept the `share` of each `feature` in its company: the job functions and other skills of its postings.
+
+    Only the given concepts count as company, since a rarer skill cannot show that two others are alike.
+    """
+    uses = join_dimension(uses, concepts.select("concept"), "concept")
+    functions = uses.selectExpr("job_id", "'function ' || job_function_id AS feature").dropna()
+    features = union_all([uses.selectExpr("job_id", "CAST(concept AS STRING) AS feature"), functions.distinct()])
+    company = join_large(uses, features, "job_id").where("feature <> CAST(concept AS STRING)")
+    counts = materialize(company.groupBy("concept", "feature").count())
+    totals = counts.groupBy("concept").agg(F.expr("sum(count) AS total")).join(concepts, "concept")
+    return materialize(join_dimension(counts, totals, "concept").withColumn("share", F.expr("count / total")))
+
+
+def _similar_pairs(contexts: DataFrame) -> DataFrame:
+    """The pairs, both trades or neither, whose `overlap` (the sum of sqrt(p q) over features) could matter.
+
+    Features that hold less than t^2 of a concept's company cannot give an overlap of t. So each concept leaves out
+    its commonest ones when it looks for partners, which spares the largest joins and loses no pair.
+    """
+    vietnamese = contexts.where("is_vietnamese").withColumnRenamed("concept", "vietnamese")
+    english = contexts.where("NOT is_vietnamese").selectExpr(
+        "concept AS english", "is_trade", "feature", "share AS other_share", "postings AS other_postings"
+    )
+    spread = english.groupBy("feature").agg(F.expr("count(*) AS holders"))
+    so_far = "sum(share) OVER (PARTITION BY vietnamese ORDER BY holders DESC, feature) AS so_far"
+    probes = join_dimension(vietnamese, spread, "feature").selectExpr("*", so_far)
+    probes = probes.where(F.col("so_far") >= (MIN_OVERLAP - MIN_LEAD) ** 2)
+    candidates = join_large(probes, english, ["feature", "is_trade"]).select("vietnamese", "english").distinct()
+    return (
+        candidates.join(vietnamese, "vietnamese")
+        .join(english, ["english", "feature", "is_trade"], "left")
+        .groupBy("vietnamese", "english", "is_trade")
+        .agg(
+            F.expr("round(sum(sqrt(share * other_share)), 9) AS overlap"),
+            F.expr("sum(if(feature = CAST(english AS STRING), count, 0)) AS together"),
+            F.expr("min(least(postings, other_postings)) AS postings"),
+        )
+        .where(f"is_trade OR together <= {MAX_SHARED_POSTINGS} * postings")
+    )

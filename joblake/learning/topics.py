@@ -1,68 +1,114 @@
-"""Recurring themes in the requirement texts, by latent Dirichlet allocation."""
+"""Recurring themes in the requirement texts, by spherical k-means on their TF-IDF vectors.
+
+Every text and every term that recurs enters the fit. Common terms weigh less, and none is removed.
+"""
 
 from itertools import permutations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from joblake.operators.frames import on_all_cores
+from joblake.operators.clustering import settle
+from joblake.operators.dedup import top_by_key
+from joblake.operators.frames import on_all_cores, small_table
+from joblake.operators.joins import join_dimension
 from joblake.plans.star import Star
 from joblake.storage.scratch import materialize
 
-TOPIC_COUNT = 10
+TOPIC_COUNT = 40
 TERMS_PER_TOPIC = 10
-VOCABULARY_SIZE = 2000
-# A term in more than this share of the texts is boilerplate.
-MAX_TEXT_SHARE = 0.05
-
-_BATCHES = 10
-_MIN_BATCH_TEXTS = 2000
+# Two groups of texts whose means have at least this cosine are one theme.
+SAME_THEME = 0.5
 
-
-def _terms(star: Star) -> DataFrame:
-    """Each dated requirement as pairs of adjacent words; a Vietnamese word is mostly two syllables written apart."""
-    pairs = r"regexp_extract_all(job_requirement, r'(?<![^ ])(?=(\p{L}++ \p{L}++)(?![^ ]))')"
-    return star.reported_facts().selectExpr("job_id", "month_key", f"{pairs} AS terms")
+# The first means are those of groups among this many texts.
+_STARTING_TEXTS = 400
 
 
 def monthly_topics(star: Star, topic_count: int = TOPIC_COUNT) -> DataFrame:
     """Per month and topic its top terms, the postings that have it as their main topic, and their share.
 
-    Postings without any term of the vocabulary count under a null topic, so a month's shares add up to one.
+    There are at most `topic_count` topics. Postings that share no term with another count under a null topic, so a
+    month's shares add up to one.
+    """
+    texts = materialize(star.reported_facts().selectExpr("job_id AS basket", "month_key", "job_requirement"))
+    vectors = _vectors(texts)
+    clusters = settle(vectors, _starting_groups(vectors, topic_count), by_angle=True)
+    topics = clusters.selectExpr("basket", "cluster AS topic")
+    return _shares(texts.join(topics, "basket", "left"), _names(vectors.join(topics, "basket"), topic_count))
+
+
+def _vectors(texts: DataFrame) -> DataFrame:
+    """Terms are words and pairs of adjacent words; a Vietnamese word is mostly two syllables written apart."""
+    words = r"regexp_extract_all(job_requirement, r'(?<![^ ])(\p{L}++)(?![^ ])')"
+    pairs = r"regexp_extract_all(job_requirement, r'(?<![^ ])(?=(\p{L}++ \p{L}++)(?![^ ]))')"
+    terms = on_all_cores(texts, "basket").selectExpr("basket", f"explode(array_union({words}, {pairs})) AS item")
+    terms = materialize(terms)
+    rarity = F.expr(f"ln({texts.count() + 1} / count(*)) AS rarity")
+    recurring = terms.groupBy("item").agg(rarity, F.expr("count(*) > 1 AS recurs")).where("recurs")
+    weighted = join_dimension(terms, recurring, "item")
+    lengths = weighted.groupBy("basket").agg(F.expr("sqrt(sum(rarity * rarity)) AS length"))
+    scaled = join_dimension(weighted, lengths, "basket").selectExpr("basket", "item", "rarity / length AS value")
+    return materialize(scaled)
+
+
+def _starting_groups(vectors: DataFrame, topic_count: int) -> DataFrame:
+    chosen = vectors.select("basket").distinct().orderBy(F.xxhash64("basket"), "basket").take(_STARTING_TEXTS)
+    baskets = sorted(row.basket for row in chosen)
+    numbers = small_table(vectors.sparkSession, enumerate(baskets), "text int, basket bigint")
+    one = materialize(vectors.join(numbers, "basket"))
+    other = one.selectExpr("item", "text AS other", "value AS other_value")
+    products = one.join(other, "item").groupBy("text", "other").agg(F.expr("round(sum(value * other_value), 9)"))
+    text, other_text, product = (column.to_numpy() for column in products.toArrow().columns)
+    gram = np.zeros((len(baskets), len(baskets)))
+    gram[text, other_text] = product
+    groups = zip(baskets, _ward_groups(gram, topic_count).tolist(), strict=True)
+    return small_table(vectors.sparkSession, groups, "basket bigint, cluster int")
+
+
+def _ward_groups(gram: np.ndarray, most: int) -> np.ndarray:
+    """Group vectors by their inner products, always merging the two groups that add least to the squared distances.
+
+    Once there are no more than `most`, only groups of the same theme are merged.
     """
-    texts = on_all_cores(materialize(_terms(star)), "job_id")
-    text_count = texts.count()
-    most_texts = max(2, MAX_TEXT_SHARE * text_count)
-    counter = CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=2, maxDF=most_texts
-    ).fit(texts)
-    vocabulary = counter.vocabulary
-    if not vocabulary:
-        return _shares(texts.selectExpr("month_key", "CAST(NULL AS INT) AS topic"), [])
-
-    # The mini-batches add up to one pass over a large corpus, and to several over a small one.
-    batch_share = min(1.0, max(1 / _BATCHES, _MIN_BATCH_TEXTS / text_count))
-    counts = counter.transform(texts)
-    model = LDA(k=topic_count, maxIter=_BATCHES, subsamplingRate=batch_share, learningOffset=1, seed=1).fit(counts)
-    described = sorted(model.describeTopics(TERMS_PER_TOPIC).collect())
-    names = [_as_phrases([vocabulary[index] for index in row.termIndices]) for row in described]
-
-    mixtures = model.transform(counts).select("month_key", vector_to_array("topicDistribution").alias("mixture"))
-    main_topic = "CAST(array_position(mixture, nullif(array_max(mixture), 0)) - 1 AS INT)"
-    return _shares(mixtures.selectExpr("month_key", f"{main_topic} AS topic"), names)
+    groups, sizes = np.arange(len(gram)), np.ones(len(gram))
+    while len(sizes) > 1:
+        products = gram / np.outer(sizes, sizes)
+        squares = products.diagonal()
+        costs = (squares[:, None] + squares - 2 * products) / (1 / sizes[:, None] + 1 / sizes)
+        allowed = (len(sizes) > most) | (products >= SAME_THEME * np.sqrt(np.outer(squares, squares)))
+        costs[~np.triu(allowed, 1)] = np.inf
+        kept, gone = np.unravel_index(costs.argmin(), costs.shape)
+        if costs[kept, gone] == np.inf:
+            break
+        gram[kept] += gram[gone]
+        gram[:, kept] += gram[:, gone]
+        sizes[kept] += sizes[gone]
+        gram, sizes = np.delete(np.delete(gram, gone, 0), gone, 1), np.delete(sizes, gone)
+        groups = np.where(groups == gone, kept, groups - (groups > gone))
+    return groups
+
+
+def _names(terms: DataFrame, topic_count: int) -> list[str]:
+    """Per topic the terms, word pairs first, that weigh much in it and little in the others."""
+    weights = terms.groupBy("item", "topic").agg(F.expr("sum(value) AS weight"))
+    telling = weights.selectExpr("*", "round(weight * weight / sum(weight) OVER (PARTITION BY item), 6) AS score")
+    top = top_by_key(telling, ["topic"], ["contains(item, ' ') DESC", "score DESC", "item"], TERMS_PER_TOPIC)
+    ranked = sorted(top.select("rank", "topic", "item").collect())
+    return [_as_phrases([row.item for row in ranked if row.topic == topic]) for topic in range(topic_count)]
 
 
 def _as_phrases(pairs: list[str]) -> str:
-    """Word pairs as readable text: "work assigned" and "assigned shifts" are joined where they overlap."""
+    """Word pairs as readable text: "work assigned" and "assigned shifts" are joined where they overlap.
+
+    A pair that joins nothing is mostly the seam of two sentences, and is shown only if there is no longer phrase.
+    """
     phrases = [pair.split() for pair in pairs]
     while chain := next(((a, b) for a, b in permutations(phrases, 2) if a[-1] == b[0]), None):
         start, end = chain
         phrases.remove(end)
         start.extend(end[1:])
-    return ", ".join(map(" ".join, phrases))
+    return ", ".join(map(" ".join, [phrase for phrase in phrases if len(phrase) > 2] or phrases))
 
 
 def _shares(postings: DataFrame, names: list[str]) -> DataFrame:

@@ -4,28 +4,31 @@ What must be exact is checked on the odd tables too. Those are random, so a mode
 """
 
 import math
+import random
 import re
 import statistics
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
+from itertools import combinations, permutations
 
 import numpy as np
 import pytest
 
 from joblake.functions.levels import LEVEL_KEYWORDS
-from joblake.learning import classify, forecast, salary, synonyms, topics
+from joblake.learning import classify, forecast, salary, segments, synonyms, topics
+from joblake.operators.baskets import Baskets
 from joblake.operators.frames import small_table
 from joblake.plans.star import Star
 from joblake.plans.titles import keyword_audit
 from joblake.queries.catalog import all_queries
-from tests.support import LOAD, assert_same_rows, bronze_tables, duck, sql_rows
+from tests.support import LOAD, assert_same_rows, bronze_tables, duck, sql_rows, write_inputs
 
 MEASURED = [
     *("predict_job_group", "predict_job_level", "predict_salary", "suggest_skills", "posting_segments"),
     *("forecast_weekly_demand", "skill_communities", "skill_centrality", "similar_postings"),
     *("approx_skill_reach", "approx_salary_quantiles", "skill_synonyms", "kpis_by_merged_skill"),
-    "level_keyword_audit",
+    *("level_keyword_audit", "requirement_topics"),
 ]
 
 
@@ -145,6 +148,28 @@ def test_hidden_skills_are_found_twice_as_often_as_by_popularity(result, skill_i
         assert sum(skill in suggested for _, skill, suggested in rows) >= 2 * baseline
 
 
+def test_suggestions_are_the_best_by_the_sum_of_all_rules(result, skill_ids):
+    rows = result("suggest_skills")
+    visible = {job: skill_ids[job] - {hidden} for job, hidden, _ in rows}
+    totals = Counter(skill for ids in visible.values() for skill in ids)
+    rules = defaultdict(Counter)
+    for (skill, other), count in Counter(pair for ids in visible.values() for pair in permutations(ids, 2)).items():
+        if count > 1:
+            rules[skill][other] = int(1e9 * count / (totals[skill] + 5))
+    for job, _, suggested in rows:
+        scores = sum((rules[skill] for skill in visible[job]), Counter())
+        best = sorted(scores.keys() - visible[job], key=lambda skill: (-scores[skill], skill))[:10]
+        assert suggested[: len(best)] == best
+
+
+@pytest.mark.parametrize("skill_count", [10, 30])
+def test_twenty_groups_with_skills_of_their_own_become_the_twenty_segments(spark, skill_count):
+    chance = random.Random(1)
+    links = [(job, job % 20 * 100 + skill) for job in range(2000) for skill in chance.sample(range(skill_count), 5)]
+    found = segments.posting_segments(Baskets(small_table(spark, links, "basket bigint, item bigint")))
+    assert found.selectExpr("count(DISTINCT segment)", "count(DISTINCT segment, job_id % 20)").first() == (20, 20)
+
+
 def test_segments_are_as_tight_as_job_groups_and_distances_exact(result, skill_names, job_groups):
     rows = result("posting_segments")
     names = sorted(set.union(*skill_names.values()))
@@ -273,6 +298,70 @@ def test_topics_keep_unrelated_requirements_apart(spark):
     assert len({row.top_terms for row in rows if row.topic is not None}) > 1
 
 
+def test_five_themes_of_a_fifth_each_come_back_as_five_topics(spark):
+    themes = ["ledger tax audit invoice", "truck route depot cargo", "lập trình dữ liệu", "ward nurse dose chart"]
+    themes, chance = [*themes, "menu chef oven sauce"], random.Random(1)
+    texts = ["years of work with " + " ".join(chance.choices(themes[job % 5].split(), k=8)) for job in range(300)]
+    history = bronze_tables(
+        spark,
+        job_postings=[{"job_id": str(job), "job_requirement": text} for job, text in enumerate(texts)],
+        job_timelife=[{"job_id": str(job), "created_on_date_key": f"20260{job % 5 + 1}01"} for job in range(300)],
+    )
+    rows = sorted(topics.monthly_topics(Star.from_bronze(history)).collect())
+
+    assert [row.share for row in rows] == [1.0] * 5 and len({row.topic for row in rows}) == 5
+    assert all(set(theme.split()) & set(re.findall(r"\w+", row.top_terms)) for theme, row in zip(themes, rows))
+
+
+def test_every_reported_posting_has_a_topic_and_none_swallows_the_rest(result, tables, is_learnable):
+    rows, by_month, by_topic = result("requirement_topics"), Counter(), Counter()
+    for row in rows:
+        by_month[row.month_key] += row.job_postings_count
+        by_topic[row.top_terms] += row.job_postings_count
+    assert by_month == {100 * year + month: count for year, month, count in sql_rows(tables, "mart_kpis_over_time")}
+    if is_learnable:
+        assert len(by_topic) >= 6 and max(by_topic.values()) < 0.4 * by_topic.total()
+        assert by_topic[None] < 0.1 * by_topic.total()
+
+
+def test_labelled_synonyms_are_found_without_a_false_merge_and_counted_together(spark, tmp_path):
+    # Each meaning, its names, and the skills that its postings also ask for. Postings span four job functions.
+    labelled = [
+        (["giao tiếp", "Giao Tiep", "Kỹ năng giao tiếp", "communication"], "crm phone"),
+        (["đàm phán", "negotiation"], "tender incoterms"),
+        (["làm việc nhóm", "teamwork", "Teamwork skills"], "scrum jira"),
+        (["cắt may", "tailoring"], "denim overlock"),
+        (["cắt máy"], "cnc laser"),
+        (["bơi", "swimming"], "lifeguard cpr"),
+        (["bói"], "tarot"),
+        (["cat may"], "misc"),
+        (["bán hàng", "ban hang"], "pos"),
+        (["bàn hàng"], "joinery"),
+        (["hàn", "welding"], "steel argon"),
+        (["grinding"], "steel argon"),
+    ]
+    jobs = [[name, *company.split()] for names, company in labelled for name in names for _ in range(4)]
+    ids = {name: str(key) for key, name in enumerate(dict.fromkeys(name for names in jobs for name in names))}
+    rows = {
+        "bronze_skills": [{"skill_id": key, "skill_name": name} for name, key in ids.items()],
+        "bronze_job_postings": [{"job_id": str(job), "job_function_id": str(job % 4)} for job in range(len(jobs))],
+        "bronze_job_timelife": [{"job_id": str(job), "created_on_date_key": "20251001"} for job in range(len(jobs))],
+        "bronze_job_skills": [{"job_id": str(n), "skill_id": ids[name]} for n, own in enumerate(jobs) for name in own],
+    }
+    dated = {table: [row | {"row_id": 1, "load_date": LOAD} for row in listed] for table, listed in rows.items()}
+    folder = write_inputs(tmp_path, dated)
+
+    merged = all_queries()["skill_synonyms"](spark, folder).collect()
+    groups = grouped((row.canonical_name, str(row.skill_id)) for row in merged)
+    found = {pair for members in groups.values() for pair in combinations(sorted(members), 2)}
+    true = {pair for names, _ in labelled for pair in combinations(sorted(map(ids.get, names)), 2)}
+    assert found <= true and len(found) >= 0.85 * len(true)
+
+    counted = all_queries()["kpis_by_merged_skill"](spark, folder).select("canonical_name", "job_postings_count")
+    postings = {name: sum(bool(members & {*map(ids.get, own)}) for own in jobs) for name, members in groups.items()}
+    assert dict(counted.collect()) == postings and postings["cắt máy"] == postings["bói"] == 4
+
+
 def test_synonyms_by_spelling_rename_and_translation(spark):
     names = ["Kế toán", "ke toan", "Ke\u0302\u0301 toa\u0301n", "PowerBI", "Sử dụng Power BI", "Sheets Pro", "Sheets"]
     names += ["Tuyển dụng", "Recruiting", "Excel", "???"]
