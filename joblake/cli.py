@@ -8,10 +8,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from joblake.errors import JobFailed
-from joblake.jobs import bronze, daily, export, gold, land, purge, refresh, silver, upsert
+from joblake.jobs import bronze, catalog, daily, export, gold, land, merge, purge, refresh, silver, upsert
 from joblake.queries.catalog import all_queries
 from joblake.session import build_session
-from joblake.sources.inputs import read_bronze
 from joblake.sources.pages import read_page_files, read_taxonomy_files
 from joblake.storage.manifest import ManifestFolder
 from joblake.streaming.catalog import STREAMS
@@ -53,6 +52,18 @@ def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
     gold.gold_report(warehouse, gold.build_gold(warehouse, args.strict)).show(truncate=False)
 
 
+def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
+    """copy the bronze history of an input folder into the warehouse"""
+    daily.adopt_history(Warehouse(spark, args.warehouse), args.input)
+
+
+def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """merge newly loaded days into silver and update the marts, without a full rebuild"""
+    warehouse = Warehouse(spark, args.warehouse)
+    merge.merge_loaded_days(warehouse, args.history)
+    merge.merge_report(warehouse).orderBy("load_date", ascending=False).show(truncate=False)
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """write the stored marts as CSV, one folder per dashboard tab"""
     export.export_marts(Warehouse(spark, args.warehouse), args.target)
@@ -65,12 +76,13 @@ def _purge(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
     """merge new rows of the posting history into a stored table of current postings"""
-    upsert.PostingsTable(spark, args.table).catch_up(read_bronze(spark, args.input)["job_postings"])
+    upsert.PostingsTable(spark, args.table).follow(Warehouse(spark, args.warehouse), args.history)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """bring a stored industries mart up to date, rewriting only the affected months"""
-    months = refresh.IndustriesMart(spark, args.table).refresh(read_bronze(spark, args.input))
+    history = daily.full_history(Warehouse(spark, args.warehouse), args.history)
+    months = refresh.IndustriesMart(spark, args.table).refresh(history)
     logger.info("Months rewritten: %s", ", ".join(sorted(months)) or "none")
 
 
@@ -80,8 +92,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """run a SQL statement over the gold models, and show or save its result"""
-    gold.register_views(gold.open_gold(Warehouse(spark, args.warehouse)))
+    """run a SQL statement over bronze.*, silver.* and gold.*, and show or save its result"""
+    warehouse = Warehouse(spark, args.warehouse)
+    catalog.attach(warehouse)
+    gold.register_views(gold.open_gold(warehouse))
     _deliver(spark.sql(args.statement), args.save)
 
 
@@ -91,8 +105,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
-    """list the superseded data folders of a layer or stored table; nothing is deleted"""
-    for folder in ManifestFolder(spark, args.folder).unused_folders():
+    """list the superseded folders of a layer or stored table, or a warehouse's loaded landing days; deletes nothing"""
+    warehouse = Warehouse(spark, args.folder)
+    loaded = bronze.loaded_folders(warehouse.bronze, warehouse.landing)
+    for folder in [*ManifestFolder(spark, args.folder).unused_folders(), *loaded]:
         print(folder)
 
 
@@ -106,8 +122,8 @@ def _deliver(result: DataFrame, folder: str | None) -> None:
 _ARGUMENTS = {
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "job": {"choices": list(STREAMS), "metavar": "JOB", "help": "one of: %(choices)s"},
-    "statement": {"help": "Spark SQL, such as 'SELECT * FROM mart_kpis_over_time'"},
-    "folder": {"help": "a folder with manifests, such as <warehouse>/silver"},
+    "statement": {"help": "Spark SQL, such as 'SELECT * FROM gold.mart_kpis_over_time'"},
+    "folder": {"help": "a warehouse, or a folder with manifests such as <warehouse>/silver"},
     "--input": {"required": True, "help": "folder of the input tables"},
     "--warehouse": {"required": True, "help": "folder that holds the layers"},
     "--history": {"help": "input folder with an older bronze history to build on"},
@@ -129,10 +145,12 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "load": (_load, ["--warehouse", "--days"]),
     "silver": (_silver, ["--warehouse", "--history", "--strict"]),
     "gold": (_gold, ["--warehouse", "--strict"]),
+    "adopt": (_adopt, ["--input", "--warehouse"]),
+    "merge": (_merge, ["--warehouse", "--history"]),
     "export": (_export, ["--warehouse", "--target"]),
     "purge": (_purge, ["--warehouse", "--idle-days"]),
-    "upsert": (_upsert, ["--input", "--table"]),
-    "refresh": (_refresh, ["--input", "--table"]),
+    "upsert": (_upsert, ["--warehouse", "--history", "--table"]),
+    "refresh": (_refresh, ["--warehouse", "--history", "--table"]),
     "stream": (_stream, ["job", "--input", "--table", "--interval"]),
     "sql": (_sql, ["statement", "--warehouse", "--save"]),
     "query": (_query, ["name", "--input", "--save"]),

@@ -1,23 +1,26 @@
 """Load landing files into the bronze layer: an append-only history in which every cell is text.
 
 A day is loaded whole or not at all, and only once. Its rows in all twelve tables, its rejected records and the note
-that it is loaded are published in one step.
+that it is loaded are published in one step. Each day has its own folders, and `row_id` rises from load to load.
 """
 
 import logging
 from collections.abc import Callable, Collection, Mapping
 from datetime import date
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from joblake.concurrency import run_each
 from joblake.errors import MissingLandingFiles
-from joblake.jobs.land import day_of_path, is_landed, set_path
-from joblake.operators.frames import small_table, union_all
-from joblake.schemas import LANDING_HEADERS, LAYER_TABLES, LINKS
+from joblake.jobs.land import day_folder, day_of_path, is_landed, set_path
+from joblake.operators.frames import small_table
+from joblake.schemas import LANDING_HEADERS, LAYER_TABLES, LINKS, bronze_schema
 from joblake.sources.csv_files import parse_landing_records, read_landing_set
 from joblake.storage.files import Files
-from joblake.storage.layer import Layer
+from joblake.storage.layer import Layer, StagedTable
 from joblake.tables import LazyTables, Tables
 
 logger = logging.getLogger(__name__)
@@ -25,11 +28,19 @@ logger = logging.getLogger(__name__)
 # The quarantine: records with more cells than their header.
 REJECTED_TABLE = "rejected_records"
 
+# Where a bronze row comes from. Row ids rise within each origin; APPEND_ORDER orders the rows of both.
+OLDER_HISTORY, LOADED_HERE = range(2)
+APPEND_ORDER = "struct<origin: int, row_id: bigint>"
+
+_REJECTS = "rejected"
+_REJECTED_SCHEMA = "table_name string, row_id bigint, csv_text string, load_date date"
+# Record ids that are spread wider than this would use up the row ids, so such records are numbered afresh.
+_MAX_ID_SPAN = 2**44
 _REPORT_SCHEMA = (
     "crawl_date date, file_name string, status string, rows_appended bigint, rows_rejected bigint, null_cells bigint"
 )
 
-# Gives the records of one set on some days: row_id, the text cells, load_date and rejected_record.
+# Gives the records of one set on some days: row_id from 0, the text cells, load_date and rejected_record.
 RecordReader = Callable[[str, list[date]], DataFrame]
 
 
@@ -38,6 +49,12 @@ def loaded_days(layer: Layer) -> set[date]:
     return set(map(date.fromisoformat, layer.progress.get("loads", {})))
 
 
+def loaded_folders(layer: Layer, root: str) -> list[str]:
+    """The folders of a landing area whose days the layer holds, and which are therefore no longer needed."""
+    names = set(Files(layer.spark, root).names(root))
+    return [f"{root}/{day_folder(day)}" for day in sorted(loaded_days(layer)) if day_folder(day) in names]
+
+
 def load_landing_records(layer: Layer, records: DataFrame) -> DataFrame:
     """Load the complete days of a table of CSV records, and report on every day and required file.
 
@@ -45,17 +62,22 @@ def load_landing_records(layer: Layer, records: DataFrame) -> DataFrame:
     """
     tables = {f"{table}.csv": table for table in LAYER_TABLES}
     required = F.when(F.col("file_name").isin(list(tables)), F.col("file_name"))
-    listing = records.groupBy("crawl_date").agg(F.collect_set(required)).collect()
-    present = {day: {tables[name] for name in file_names} for day, file_names in listing}
+    id_range = F.min("record_id"), F.max("record_id")
+    listing = records.groupBy("crawl_date").agg(F.collect_set(required), *id_range).collect()
+    present = {day: {tables[name] for name in file_names} for day, file_names, *_ in listing}
 
     def read(table: str, days: list[date]) -> DataFrame:
+        ids = [record_id for day, _, *bounds in listing if day in days for record_id in bounds]
         parsed = parse_landing_records(records.where(F.col("crawl_date").isin(days)), table)
-        return parsed.withColumnsRenamed({"record_id": "row_id", "crawl_date": "load_date"})
+        row_id = F.col("record_id") - min(ids)
+        if max(ids) - min(ids) > _MAX_ID_SPAN:
+            parsed, row_id = parsed.orderBy("record_id"), F.monotonically_increasing_id()
+        return parsed.withColumns({"row_id": row_id, "load_date": F.col("crawl_date")})
 
     return _load(layer, present, read)
 
 
-def load_landing_folders(layer: Layer, root: str, days: Collection[date]) -> DataFrame:
+def load_landing_folders(layer: Layer, root: str, days: Collection[date], **progress: Any) -> DataFrame:
     """Load days from the landing area. If some lack a file, the others are loaded and MissingLandingFiles is raised."""
     files = Files(layer.spark, root)
     present = {day: {table for table in LAYER_TABLES if is_landed(files, set_path(root, day, table))} for day in days}
@@ -64,13 +86,13 @@ def load_landing_folders(layer: Layer, root: str, days: Collection[date]) -> Dat
         records = read_landing_set(layer.spark, [set_path(root, day, table) for day in new_days], table)
         return records.withColumns({"row_id": F.monotonically_increasing_id(), "load_date": day_of_path("file_path")})
 
-    report = _load(layer, present, read)
+    report = _load(layer, present, read, **progress)
     if refused := sorted(set(days) - loaded_days(layer)):
         raise MissingLandingFiles(f"Required files are missing for {', '.join(map(str, refused))}")
     return report
 
 
-def _load(layer: Layer, present: Mapping[date, set[str]], read: RecordReader) -> DataFrame:
+def _load(layer: Layer, present: Mapping[date, set[str]], read: RecordReader, **progress: Any) -> DataFrame:
     new_days = []
     for day in sorted(set(present) - loaded_days(layer)):
         if missing := [table for table in LAYER_TABLES if table not in present[day]]:
@@ -78,7 +100,7 @@ def _load(layer: Layer, present: Mapping[date, set[str]], read: RecordReader) ->
         else:
             new_days.append(day)
     if new_days:
-        _append(layer, LazyTables(LAYER_TABLES, lambda table: read(table, new_days)), new_days)
+        _append(layer, LazyTables(LAYER_TABLES, lambda table: read(table, new_days)), new_days, **progress)
     return _report(layer, present)
 
 
@@ -94,54 +116,61 @@ def _report(layer: Layer, present: Mapping[date, set[str]]) -> DataFrame:
     return small_table(layer.spark, report, _REPORT_SCHEMA)
 
 
-def _append(layer: Layer, records: Tables, days: list[date]) -> None:
-    def rejected(table: str) -> DataFrame:
-        # Spark's CSV reader notices surplus cells only while it parses every column, so the cells are kept too.
-        cells = f"array({', '.join(LANDING_HEADERS[table])}) AS cells"
-        rows = records[table].where("rejected_record IS NOT NULL")
-        return rows.selectExpr(f"'{table}' AS table_name", "row_id", "rejected_record AS csv_text", cells, "load_date")
-
-    def plan(table: str) -> DataFrame:
-        if table == REJECTED_TABLE:
-            return union_all(map(rejected, LAYER_TABLES))
-        order = [] if table in LINKS else ["row_id"]
-        return records[table].where("rejected_record IS NULL").selectExpr(*order, *LANDING_HEADERS[table], "load_date")
-
-    staged = layer.stage(LazyTables((*LAYER_TABLES, REJECTED_TABLE), plan))
-    loads = {str(day): {} for day in days}
-    for day, table, *counts in _count_stored(layer.staged_tables(staged)).collect():
-        loads[str(day)][table] = counts
-    layer.append(staged, loads=layer.progress.get("loads", {}) | loads)
+def _append(layer: Layer, records: Tables, days: list[date], **progress: Any) -> None:
+    """Parse each record once. One write per table sorts them into a folder per day and one of rejects, and counts."""
+    first_row_id = layer.progress.get("next_row_id", 0)
+
+    def write(table: str) -> tuple[dict[str, str], dict[str, Any]]:
+        rows = records[table].selectExpr(
+            f"row_id + {first_row_id}L AS row_id",
+            *LANDING_HEADERS[table],
+            "load_date",
+            f"'{table}' AS table_name",
+            "rejected_record AS csv_text",
+        )
+        counts = Observation()
+        rows = rows.observe(counts, F.expr("max(row_id) AS last_row_id"), *(_day_counts(table, day) for day in days))
+        part = F.expr(f"if(csv_text IS NULL, CAST(load_date AS STRING), '{_REJECTS}')")
+        return layer.stage_parts(table, rows, part), counts.get
+
+    written = run_each(layer.spark, write, LAYER_TABLES)
+    rejects = [folders.pop(_REJECTS) for folders, _ in written.values() if _REJECTS in folders]
+    staged = {table: StagedTable([*folders.values()], bronze_schema(table)) for table, (folders, _) in written.items()}
+    loads = {str(day): {table: counts[str(day)] for table, (_, counts) in written.items()} for day in days}
+    layer.append(
+        staged | {REJECTED_TABLE: StagedTable(rejects, _REJECTED_SCHEMA)},
+        loads=layer.progress.get("loads", {}) | loads,
+        next_row_id=1 + max(counts["last_row_id"] or first_row_id for _, counts in written.values()),
+        **progress,
+    )
 
 
-def _count_stored(stored: Tables) -> DataFrame:
-    """Per day and table: the rows stored, the records rejected and the null cells stored."""
+def _day_counts(table: str, day: date) -> Column:
+    """The rows stored, the records rejected and the null cells stored."""
+    nulls = " + ".join(f"if({column} IS NULL, 1, 0)" for column in LANDING_HEADERS[table])
+    stored, rejected = (f"load_date = DATE '{day}' AND csv_text IS {test}" for test in ("NULL", "NOT NULL"))
+    counts = f"array(count_if({stored}), count_if({rejected}), coalesce(sum(if({stored}, {nulls}, 0)), 0))"
+    return F.expr(counts).alias(str(day))
 
-    def accepted(table: str) -> DataFrame:
-        nulls = " + ".join(f"if({column} IS NULL, 1, 0)" for column in LANDING_HEADERS[table])
-        return stored[table].selectExpr("load_date", f"'{table}' AS table_name", f"{nulls} AS nulls")
 
-    rejected = stored[REJECTED_TABLE].selectExpr("load_date", "table_name", "NULL AS nulls")
-    rows = union_all([*map(accepted, LAYER_TABLES), rejected])
-    return rows.groupBy("load_date", "table_name").agg(
-        F.expr("count(nulls)"), F.expr("count_if(nulls IS NULL)"), F.expr("coalesce(sum(nulls), 0)")
-    )
+def from_origin(rows: DataFrame, origin: int) -> DataFrame:
+    """Make `row_id` an APPEND_ORDER, unless it is one, so that rows of both origins can be compared."""
+    if isinstance(rows.schema["row_id"].dataType, StructType):
+        return rows
+    return rows.withColumn("row_id", F.expr(f"struct({origin} AS origin, row_id)"))
 
 
 def on_top_of(history: Tables, appended: Tables) -> Tables:
     """One history out of an older one and the rows loaded since, without copying either.
 
-    `row_id` becomes a pair of origin and row id, so that within a load date the appended rows are the newer ones.
+    Within a load date the appended rows are the newer ones.
     """
 
-    def from_origin(rows: DataFrame, origin: int) -> DataFrame:
-        return rows.withColumn("row_id", F.expr(f"struct({origin} AS origin, row_id)"))
-
     def plan(table: str) -> DataFrame:
         if table not in appended:
             return history[table]
         if table in LINKS:
             return history[table].unionByName(appended[table])
-        return from_origin(history[table], 0).unionByName(from_origin(appended[table], 1))
+        return from_origin(history[table], OLDER_HISTORY).unionByName(from_origin(appended[table], LOADED_HERE))
 
     return LazyTables(LAYER_TABLES, plan)

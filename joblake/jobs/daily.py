@@ -8,21 +8,33 @@ from pyspark.sql import SparkSession
 
 from joblake.errors import JobFailed
 from joblake.jobs import bronze, gold, land, silver
-from joblake.sources.inputs import history_bytes, read_bronze, read_input, read_input_for_parsing
+from joblake.sources.inputs import history_stamp, read_bronze, read_input, read_input_for_parsing
 from joblake.tables import Tables
 from joblake.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 
-def full_history(warehouse: Warehouse, input_dir: str | None) -> Tables:
-    """The days loaded into the warehouse, on top of the bronze history in the input folder if there is one."""
-    loaded = warehouse.bronze.tables()
-    if input_dir and history_bytes(warehouse.spark, input_dir) > 0:
-        return bronze.on_top_of(read_bronze(warehouse.spark, input_dir), loaded)
-    if not loaded:
+def adopt_history(warehouse: Warehouse, input_dir: str) -> None:
+    """Copy the bronze history of an input folder into the warehouse, which then no longer needs that folder."""
+    stamp = history_stamp(warehouse.spark, input_dir)
+    if stamp and warehouse.history.progress.get("stamp") != stamp:
+        warehouse.history.replace_all(warehouse.history.stage(read_bronze(warehouse.spark, input_dir)), stamp=stamp)
+
+
+def older_history(warehouse: Warehouse, input_dir: str | None) -> Tables:
+    """The bronze history in the input folder, or else the one that the warehouse adopted; no tables if neither."""
+    if input_dir and history_stamp(warehouse.spark, input_dir):
+        return read_bronze(warehouse.spark, input_dir)
+    return warehouse.history.tables()
+
+
+def full_history(warehouse: Warehouse, input_dir: str | None = None) -> Tables:
+    """The days loaded into the warehouse, on top of the older history if there is one."""
+    older, loaded = older_history(warehouse, input_dir), warehouse.bronze.tables()
+    if not older and not loaded:
         raise JobFailed("There is no bronze history to build on; load a day first")
-    return loaded
+    return bronze.on_top_of(older, loaded) if older else loaded
 
 
 def run_daily(
@@ -40,16 +52,21 @@ def run_daily(
     """
     warehouse = Warehouse(spark, output_dir)
     pages = read_input_for_parsing(spark, input_dir, "search_pages")
-    new_days = set(land.crawl_days(pages) if days is None else days) - bronze.loaded_days(warehouse.bronze)
+    saved, taken = dict(pages.groupBy("crawl_date").count().collect()), warehouse.bronze.progress.get("pages", {})
+    for day in sorted(saved):
+        if (late := saved[day] - taken.get(str(day), saved[day])) > 0:
+            logger.warning("%d page(s) of %s came after that day was loaded and are left out", late, day)
+    new_days = set(saved if days is None else days) - bronze.loaded_days(warehouse.bronze)
     if new_days:
         logger.info("Landing and loading %s", ", ".join(map(str, sorted(new_days))))
         taxonomy = read_input(spark, input_dir, "group_taxonomy")
         land.land_crawl(pages, taxonomy, warehouse.landing, new_days, stable_city_ids)
-        bronze.load_landing_folders(warehouse.bronze, warehouse.landing, new_days)
+        taken = taken | {str(day): saved[day] for day in new_days & saved.keys()}
+        bronze.load_landing_folders(warehouse.bronze, warehouse.landing, new_days, pages=taken)
 
     source = {
         "input_dir": input_dir,
-        "history_bytes": history_bytes(spark, input_dir),
+        "history_stamp": history_stamp(spark, input_dir),
         "bronze_version": warehouse.bronze.manifest.version,
     }
     built = warehouse.silver.progress

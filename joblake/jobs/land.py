@@ -20,9 +20,13 @@ from joblake.tables import Tables
 logger = logging.getLogger(__name__)
 
 
+def day_folder(day: date) -> str:
+    return f"{day:%d-%m-}{day.year:04d}"
+
+
 def set_path(root: str, day: date, table: str) -> str:
     """Where a day's CSV set lies: `<root>/<dd-MM-yyyy>/<table>.csv`, a folder of part files or a single file."""
-    return f"{root}/{day:%d-%m-}{day.year:04d}/{table}.csv"
+    return f"{root}/{day_folder(day)}/{table}.csv"
 
 
 def day_of_path(column: str) -> Column:

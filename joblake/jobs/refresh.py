@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joblake.functions.dates import split_month_key
+from joblake.jobs.bronze import APPEND_ORDER, OLDER_HISTORY, from_origin
 from joblake.operators.frames import union_all
 from joblake.plans import silver
 from joblake.plans.marts import kpis_by_dimension
@@ -18,10 +19,10 @@ from joblake.tables import Tables
 SOURCES = ("job_postings", "job_timelife", INDUSTRIES.table)
 
 # Both structs start with the load date and row id, so the greater one is the newer.
-_JOB_SCHEMA = """
+_JOB_SCHEMA = f"""
     job_id bigint,
-    posting struct<load_date: date, row_id: bigint, industry_id: bigint, job_level: string, salary_max: double>,
-    dates struct<load_date: date, row_id: bigint, month_key: int, job_lifespan_days: int>"""
+    posting struct<load_date: date, row_id: {APPEND_ORDER}, industry_id: bigint, job_level: string, salary_max: double>,
+    dates struct<load_date: date, row_id: {APPEND_ORDER}, month_key: int, job_lifespan_days: int>"""
 _MART_SCHEMA = """
     calendar_year int, month_number int, industry_name string, job_level string,
     job_postings_count bigint, avg_salary_max double, avg_lifespan_days double"""
@@ -37,7 +38,7 @@ class IndustriesMart:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.jobs = PartitionedTable(spark, f"{root}/jobs", _JOB_SCHEMA, F.col("dates.month_key"))
+        self.jobs = PartitionedTable(spark, f"{root}/jobs", _JOB_SCHEMA, F.col("dates.month_key"), "job_id")
         self.mart = PartitionedTable(spark, f"{root}/mart", _MART_SCHEMA, F.expr("calendar_year * 100 + month_number"))
 
     def read(self) -> DataFrame:
@@ -52,10 +53,10 @@ class IndustriesMart:
 
         def new_rows(table: str) -> DataFrame:
             grown = [date.fromisoformat(day) for day, _ in loads[table].items() - taken[table].items()]
-            return bronze[table].where(F.col("load_date").isin(sorted(grown)))
+            return from_origin(bronze[table], OLDER_HISTORY).where(F.col("load_date").isin(sorted(grown)))
 
         updates = _contributions(new_rows("job_postings"), new_rows("job_timelife"))
-        self.jobs.merge(updates, _newest, locate_by=["job_id"])
+        self.jobs.merge(updates, _newest)
 
         industries = silver.entries(bronze[INDUSTRIES.table], INDUSTRIES)
         # The job board's industries are a short list that doesn't grow with the postings.
@@ -74,10 +75,9 @@ class IndustriesMart:
         return changed | self.mart.write(rows, changed, **progress)
 
     def _months_to_recompute(self, industry_names: dict[str, str | None]) -> set[str]:
-        now, before = self.jobs.manifest.folders, self.mart.progress.get("job_folders", {})
-        months = {month for month in now | before if now.get(month) != before.get(month)}
+        months = self.jobs.rewritten_since(self.mart.progress.get("job_folders", {}))
         renamed = [int(key) for key, _ in industry_names.items() - self.mart.progress.get("industries", {}).items()]
-        if renamed and (others := set(now) - months):
+        if renamed and (others := set(self.jobs.manifest.folders) - months):
             months |= self.jobs.partitions_of(self.jobs.read(others).where(F.col("posting.industry_id").isin(renamed)))
         return months - {PartitionedTable.NO_PERIOD}
 

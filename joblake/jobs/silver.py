@@ -7,11 +7,13 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from joblake.errors import ChecksFailed
+from joblake.jobs.bronze import loaded_days
 from joblake.operators.constraints import run_checks
 from joblake.operators.frames import row_counts, small_table
 from joblake.plans import audits
-from joblake.plans.silver import KEY_CHECKS, silver_tables
+from joblake.plans.silver import KEY_CHECKS, job_ids, silver_tables
 from joblake.schemas import LAYER_TABLES
+from joblake.storage.scratch import materialize
 from joblake.tables import Tables
 from joblake.warehouse import Warehouse
 
@@ -26,7 +28,7 @@ def rebuild_silver(warehouse: Warehouse, bronze: Tables, strict: bool = False, *
 
     In strict mode a failed check raises ChecksFailed and the previous layer stays published.
     """
-    staged = warehouse.silver.stage(silver_tables(bronze))
+    staged = warehouse.silver.stage(silver_tables(bronze, materialize(job_ids(bronze["job_postings"]))))
     checks = run_checks(warehouse.spark, warehouse.silver.staged_tables(staged), KEY_CHECKS)
     failed = warehouse.quality.save(KEY_CHECKS_TABLE, checks).where("NOT passed").collect()
     if failed:
@@ -34,7 +36,9 @@ def rebuild_silver(warehouse: Warehouse, bronze: Tables, strict: bool = False, *
         if strict:
             raise ChecksFailed(f"Silver was not published. Rows that break a key: {summary}")
         logger.warning("Publishing silver with rows that break a key: %s", summary)
-    warehouse.silver.replace_all(staged, failed_checks=dict(Counter(row.table_name for row in failed)), **progress)
+    failed_checks = dict(Counter(row.table_name for row in failed))
+    days = sorted(map(str, loaded_days(warehouse.bronze)))
+    warehouse.silver.replace_all(staged, failed_checks=failed_checks, days=days, **progress)
 
 
 def silver_report(warehouse: Warehouse, bronze: Tables) -> DataFrame:

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joblake.functions.dates import month_key
+from joblake.jobs.bronze import APPEND_ORDER, LOADED_HERE, OLDER_HISTORY, from_origin
+from joblake.jobs.daily import older_history
 from joblake.operators.dedup import last_by_key
 from joblake.plans import silver
 from joblake.storage.partitioned import PartitionedTable
+from joblake.warehouse import Warehouse
 
 
 class PostingsTable:
@@ -19,41 +22,46 @@ class PostingsTable:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = PartitionedTable(
-            spark, root, f"{silver.POSTING_SCHEMA}, row_id bigint", month_key("last_updated_date")
-        )
+        schema = f"{silver.POSTING_SCHEMA}, row_id {APPEND_ORDER}"
+        self.table = PartitionedTable(spark, root, schema, month_key("last_updated_date"), "job_id")
 
-    @property
-    def last_row_id(self) -> int | None:
-        """The bronze row up to which everything is merged in."""
-        return self.table.progress.get("last_row_id")
+    def last_row_id(self, origin: int = OLDER_HISTORY) -> int | None:
+        """The bronze row of an origin up to which everything is merged in."""
+        return self.table.progress.get("last_row_ids", {}).get(str(origin))
 
     def read(self) -> DataFrame:
         return self.table.read().drop("row_id")
 
-    def apply(self, history: DataFrame, up_to_row_id: int) -> None:
+    def follow(self, warehouse: Warehouse, input_dir: str | None = None) -> None:
+        """Merge in what is new in the older history and in the days that the warehouse has loaded."""
+        sources = {OLDER_HISTORY: older_history(warehouse, input_dir), LOADED_HERE: warehouse.bronze.tables()}
+        for origin, tables in sources.items():
+            if tables:
+                self.catch_up(tables["job_postings"], origin=origin)
+
+    def apply(self, history: DataFrame, up_to_row_id: int, origin: int = OLDER_HISTORY) -> None:
         """Merge in the bronze rows after `last_row_id` and up to the given one. A batch applied before is skipped.
 
         A row replaces a stored posting only if it is newer, so a late row of an old load overwrites nothing.
         """
-        if self.last_row_id is not None and up_to_row_id <= self.last_row_id:
+        if (last := self.last_row_id(origin)) is not None and up_to_row_id <= last:
             return
-        batch = self._unapplied(history).where(F.col("row_id") <= up_to_row_id)
+        batch = self._unapplied(history, origin).where(F.col("row_id") <= up_to_row_id)
         self.table.merge(
-            silver.job_postings(batch, keep=["row_id"]),
+            silver.job_postings(from_origin(batch, origin), keep=["row_id"]),
             lambda rows: last_by_key(rows, ["job_id"], ["last_updated_date", "row_id"]),
-            locate_by=["job_id"],
-            last_row_id=up_to_row_id,
+            last_row_ids=self.table.progress.get("last_row_ids", {}) | {str(origin): up_to_row_id},
         )
 
-    def catch_up(self, history: DataFrame, batches: int = 1) -> None:
+    def catch_up(self, history: DataFrame, batches: int = 1, origin: int = OLDER_HISTORY) -> None:
         """Merge in all unapplied rows. With more batches, a stop during a long backfill loses less work."""
-        first, last = self._unapplied(history).agg(F.min("row_id"), F.max("row_id")).first()
+        first, last = self._unapplied(history, origin).agg(F.min("row_id"), F.max("row_id")).first()
         if first is None:
             return
         batch_size = math.ceil((last - first + 1) / batches)
         for start in range(first, last + 1, batch_size):
-            self.apply(history, min(start + batch_size - 1, last))
+            self.apply(history, min(start + batch_size - 1, last), origin)
 
-    def _unapplied(self, history: DataFrame) -> DataFrame:
-        return history if self.last_row_id is None else history.where(F.col("row_id") > self.last_row_id)
+    def _unapplied(self, history: DataFrame, origin: int) -> DataFrame:
+        last = self.last_row_id(origin)
+        return history if last is None else history.where(F.col("row_id") > last)

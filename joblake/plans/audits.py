@@ -148,3 +148,15 @@ def salary_repairs(posting_history: DataFrame) -> DataFrame:
     return repaired.groupBy("raw_currency", "rescaled", F.expr(outcome).alias("outcome")).agg(
         F.expr("count(*) AS job_postings_count"), F.expr("min(salary) AS lowest"), F.expr("max(salary) AS highest")
     )
+
+
+def arrival_delays(arrivals: DataFrame) -> DataFrame:
+    """Per bronze table and days between load and arrival: the rows, and what a look back of that many days covers.
+
+    Rows without an arrival time have a null delay and count in neither `rows_missed` nor `covered_share`.
+    """
+    delays = arrivals.groupBy("table_name", F.expr("datediff(CAST(arrived_at AS DATE), load_date) AS delay_days"))
+    counts = delays.agg(F.expr("count(*) AS row_count"), F.expr("count(DISTINCT load_date) AS load_count"))
+    timed = "sum(if(delay_days IS NULL, NULL, row_count)) OVER (PARTITION BY table_name{})"
+    covered, total = timed.format(" ORDER BY delay_days NULLS FIRST"), timed.format("")
+    return counts.selectExpr("*", f"{total} - {covered} AS rows_missed", f"{covered} / {total} AS covered_share")

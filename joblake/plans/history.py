@@ -135,9 +135,13 @@ def locations_by_true_city(bronze: Tables) -> DataFrame:
 
 
 def city_id_drift(bronze: Tables) -> DataFrame:
-    """Per load, how many of its named city links the newest numbering of cities places in another city."""
-    named = _true_city_links(bronze).where("city_name IS NOT NULL")
-    counts = named.groupBy("load_date", "city_id", "city_name").count()
+    """Per load, how many of its named city links the newest numbering of cities places in another city.
+
+    As in the locations mart, a link counts once, and only if its job has a posting.
+    """
+    named = _true_city_links(bronze).where("city_name IS NOT NULL").distinct()
+    links = with_parent(named, job_ids(bronze["job_postings"]), "job_id")
+    counts = links.groupBy("load_date", "city_id", "city_name").count()
     newest = newest_rows(bronze["cities"], "city_id").selectExpr("city_id", "city_name AS newest_name")
     misplaced = "sum(if(city_name <=> newest_name, 0, count))"
     return (

@@ -17,6 +17,7 @@ from joblake.operators.dedup import first_by_key, last_by_key, numbered
 from joblake.operators.frames import once, with_required
 from joblake.operators.joins import join_dimension
 from joblake.schemas import INDUSTRIES, JOB_FUNCTIONS, JOB_GROUPS, LANDING_HEADERS, Dimension
+from joblake.storage.scratch import materialize
 from joblake.tables import LazyTables, Tables
 
 # Where an item holds its one entry of each category. Only the first, main industry counts.
@@ -80,7 +81,12 @@ def _locations(items: DataFrame) -> DataFrame:
     return usable.withColumn("city_name", once(trim_white_space("city_name")))
 
 
-def _number_cities(locations: DataFrame, stable_ids: bool) -> DataFrame:
+def cities(items: DataFrame, stable_ids: bool = False) -> DataFrame:
+    """A day's city names, numbered from 1 by first appearance. The job board's own ids name addresses, not cities.
+
+    With `stable_ids` the id is a hash of the name instead, and so means the same city on every day.
+    """
+    locations = _locations(items)
     if stable_ids:
         return locations.select("crawl_date", "city_name").distinct().withColumn("city_id", F.xxhash64("city_name"))
     # The numbering sees one row per distinct city name, not the postings.
@@ -90,27 +96,19 @@ def _number_cities(locations: DataFrame, stable_ids: bool) -> DataFrame:
     )
 
 
-def cities(items: DataFrame, stable_ids: bool = False) -> DataFrame:
-    """A day's city names, numbered from 1 by first appearance. The job board's own ids name addresses, not cities.
-
-    With `stable_ids` the id is a hash of the name instead, and so means the same city on every day.
-    """
-    return _number_cities(_locations(items), stable_ids)
-
-
-def city_mapping(items: DataFrame, stable_ids: bool = False) -> DataFrame:
-    """The city id for each of the job board's location ids."""
+def city_mapping(items: DataFrame, city_ids: DataFrame) -> DataFrame:
+    """The id, out of `cities`, for each of the job board's location ids."""
     locations = _locations(items)
     first = _first_of_day(locations, ["working_location_id"], _ELEMENT_ORDER)
-    mapped = join_dimension(first, _number_cities(locations, stable_ids), ["crawl_date", "city_name"])
+    mapped = join_dimension(first, city_ids, ["crawl_date", "city_name"])
     return mapped.selectExpr("crawl_date", "working_location_id AS api_city_id", "city_id")
 
 
-def job_cities(items: DataFrame, stable_ids: bool = False) -> DataFrame:
+def job_cities(items: DataFrame, city_ids: DataFrame) -> DataFrame:
     """The distinct cities of each job, over all its items of the day."""
     locations = _locations(items)
     named = locations.select("crawl_date", "job_id", "city_name").distinct()
-    linked = join_dimension(named, _number_cities(locations, stable_ids), ["crawl_date", "city_name"])
+    linked = join_dimension(named, city_ids, ["crawl_date", "city_name"])
     return linked.select("crawl_date", "job_id", "city_id")
 
 
@@ -176,12 +174,13 @@ _SETS = {
     "job_functions": lambda items: _category(items, JOB_FUNCTIONS),
     "group_job_functions": lambda items: _category(items, JOB_GROUPS),
 }
-_CITY_SETS = {"cities": cities, "api_city_mapping": city_mapping, "job_cities": job_cities}
+_CITY_SETS = {"cities": lambda _, city_ids: city_ids, "api_city_mapping": city_mapping, "job_cities": job_cities}
 
 
 def landing_sets(items: DataFrame, stable_city_ids: bool = False) -> Tables:
-    """All thirteen sets by name, each with `crawl_date`."""
-    plans = _SETS | {name: partial(plan, stable_ids=stable_city_ids) for name, plan in _CITY_SETS.items()}
+    """All thirteen sets by name, each with `crawl_date`. The cities are numbered now, once for three of them."""
+    city_ids = materialize(cities(items, stable_city_ids))
+    plans = _SETS | {name: partial(plan, city_ids=city_ids) for name, plan in _CITY_SETS.items()}
     return LazyTables(plans, lambda name: plans[name](items))
 
 

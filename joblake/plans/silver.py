@@ -132,13 +132,13 @@ def current_tables(bronze: Tables) -> Tables:
     return LazyTables(LAYER_TABLES, plan)
 
 
-def silver_tables(bronze: Tables) -> Tables:
-    """The twelve silver tables."""
+def silver_tables(bronze: Tables, jobs: DataFrame | None = None) -> Tables:
+    """The twelve silver tables. Four of them need the `job_ids`, which a job that builds all can pass in as `jobs`."""
     current = current_tables(bronze)
 
     def plan(table: str) -> DataFrame:
         if table in CHILD_TABLES:
-            return with_parent(current[table], job_ids(bronze["job_postings"]), "job_id")
+            return with_parent(current[table], job_ids(bronze["job_postings"]) if jobs is None else jobs, "job_id")
         return current[table]
 
     return LazyTables(LAYER_TABLES, plan)

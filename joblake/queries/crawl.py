@@ -62,12 +62,14 @@ def landing_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_city_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city of each of the job board's location ids, per crawl day."""
-    return landing.city_mapping(_items(spark, data_dir))
+    items = _items(spark, data_dir)
+    return landing.city_mapping(items, landing.cities(items))
 
 
 def landing_job_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities of each job, per crawl day."""
-    return landing.job_cities(_items(spark, data_dir))
+    items = _items(spark, data_dir)
+    return landing.job_cities(items, landing.cities(items))
 
 
 def landing_skills(spark: SparkSession, data_dir: str) -> DataFrame:

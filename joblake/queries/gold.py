@@ -1,12 +1,16 @@
 """The star schema, the marts and the training table, straight from the bronze history."""
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame, SparkSession
 
-from joblake.plans import gold, marts
+from joblake.plans import coverage, gold, marts
+from joblake.plans.silver import silver_tables
 from joblake.plans.star import Star, calendar_with_postings
 from joblake.plans.training import training_dataset
 from joblake.schemas import COMPANIES, SKILLS
 from joblake.sources.inputs import read_bronze
+from joblake.storage.scratch import materialize
 
 
 def read_star(spark: SparkSession, data_dir: str) -> Star:
@@ -31,7 +35,12 @@ def fct_job_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_schema_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of each uniqueness, not-null and relationship test of the star."""
-    return gold.run_schema_tests(spark, gold.gold_models(read_star(spark, data_dir)))
+    history = read_bronze(spark, data_dir)
+    facts = materialize(Star.from_bronze(history).fct_job_postings())
+    # The fact has a row per posting, so its ids serve every test that needs the jobs.
+    jobs = facts.select("job_id")
+    others = gold.gold_models(Star(silver_tables(history, jobs)), gold.STAR_MODELS)
+    return gold.run_schema_tests(spark, ChainMap({"fct_job_postings": facts, "dim_job": jobs}, others))
 
 
 def mart_kpis_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,3 +86,8 @@ def kpis_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
 def ml_training_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide table of complete postings that models are trained on."""
     return training_dataset(read_star(spark, data_dir))
+
+
+def mart_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many postings each mart and the training table leave out, and for what reason."""
+    return coverage.mart_coverage(read_star(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from joblake.plans import history
+from joblake.plans import audits, history
 from joblake.sources.inputs import read_bronze, read_input
 
 
@@ -34,3 +34,8 @@ def city_id_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def withdrawn_skill_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The skills that employers have taken off their postings, and when."""
     return history.withdrawn_skill_links(read_bronze(spark, data_dir))
+
+
+def late_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after their load the rows of each bronze table arrived, and so how far back a job has to look."""
+    return audits.arrival_delays(read_input(spark, data_dir, "bronze_arrivals"))

@@ -1,9 +1,11 @@
 """The batch jobs, each run from nothing in a scratch folder, with what it stored or its report as the result."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joblake.jobs import bronze, daily, export, gold, land, purge, refresh, silver, upsert
+from joblake.jobs import bronze, catalog, daily, export, gold, land, merge, purge, refresh, retention, silver, upsert
 from joblake.plans.gold import MARTS, gold_models
 from joblake.plans.silver import silver_tables
 from joblake.queries.gold import read_star
@@ -90,3 +92,29 @@ def purge_stale_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     before = layer.tables()
     purge.purge_stale_companies(layer)
     return purge.purge_report(before, layer.tables())
+
+
+def merge_loads_into_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history with its silver tables and marts, merge in each landed day, and report what each changed."""
+    warehouse = _new_warehouse(spark)
+    daily.adopt_history(warehouse, data_dir)
+    return merge.load_and_merge(warehouse, read_input(spark, data_dir, "landing_records"))
+
+
+def publish_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and name all three layers, and count each table through its name, knowing only where the warehouse is."""
+    warehouse = _new_warehouse(spark)
+    daily.adopt_history(warehouse, data_dir)
+    silver.rebuild_silver(warehouse, daily.full_history(warehouse))
+    gold.build_gold(warehouse)
+    catalog.publish(warehouse)
+    # The prefix keeps this scratch warehouse from taking the names of a real one in the same session.
+    return catalog.catalog_report(Warehouse(spark, warehouse.root), prefix=f"scratch_{uuid.uuid4().hex}_")
+
+
+def landing_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay out the landed records as files, load them, delete the loaded days, and account for every record."""
+    area, layer = retention.LandingArea(read_input(spark, data_dir, "landing_records")), _new_warehouse(spark).bronze
+    area.load_into(layer)
+    area.clean_up(layer)
+    return area.report(layer)

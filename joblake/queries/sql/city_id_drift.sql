@@ -3,7 +3,8 @@ WITH names AS (
     FROM bronze_lookups WHERE lookup_kind = 'city'
     QUALIFY row_number() OVER (PARTITION BY load_date, $id(bronze_lookups.entry_id) ORDER BY row_id DESC) = 1
 ), links AS (
-    SELECT load_date, $id(city_id) AS entry_id FROM bronze_job_cities WHERE $id(job_id) IS NOT NULL
+    SELECT DISTINCT load_date, $id(job_id) AS job, $id(city_id) AS entry_id FROM bronze_job_cities
+    WHERE $id(job_id) IN (SELECT job_id FROM silver_job_postings)
 )
 SELECT load_date, count(*) AS link_rows, count(*) FILTER (own_name IS DISTINCT FROM entry_name) AS misplaced_rows,
        misplaced_rows / link_rows AS misplaced_share

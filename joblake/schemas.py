@@ -84,6 +84,11 @@ def text_schema(table: str) -> str:
     return ", ".join(f"{column} string" for column in LANDING_HEADERS[table])
 
 
+def bronze_schema(table: str) -> str:
+    """The columns of a bronze table. Links are sets and need no order of appending."""
+    return f"{'' if table in LINKS else 'row_id bigint, '}{text_schema(table)}, load_date date"
+
+
 # The Parquet tables of an input folder, each stored as <name>.parquet.
 INPUT_SCHEMAS = {
     "group_taxonomy": "file_id bigint, json_text string",
@@ -103,14 +108,18 @@ INPUT_SCHEMAS = {
         group_job_function struct<group_job_function_id: string, group_job_function_name: string>
     """,
     "landing_records": "record_id bigint, crawl_date date, file_name string, record_no bigint, csv_text string",
-    "bronze_job_postings": f"row_id bigint, {text_schema('job_postings')}, load_date date",
-    "bronze_job_timelife": f"row_id bigint, {text_schema('job_timelife')}, load_date date",
-    "bronze_companies": f"row_id bigint, {text_schema('companies')}, load_date date",
-    "bronze_skills": f"row_id bigint, {text_schema('skills')}, load_date date",
+    "bronze_job_postings": bronze_schema("job_postings"),
+    "bronze_job_timelife": bronze_schema("job_timelife"),
+    "bronze_companies": bronze_schema("companies"),
+    "bronze_skills": bronze_schema("skills"),
     "bronze_lookups": (
         "row_id bigint, lookup_kind string, entry_id string, entry_name string, benefit_value string, load_date date"
     ),
-    "bronze_job_skills": f"{text_schema('job_skills')}, load_date date",
-    "bronze_job_benefits": f"{text_schema('job_benefits')}, load_date date",
-    "bronze_job_cities": f"{text_schema('job_cities')}, load_date date",
+    "bronze_job_skills": bronze_schema("job_skills"),
+    "bronze_job_benefits": bronze_schema("job_benefits"),
+    "bronze_job_cities": bronze_schema("job_cities"),
+    "bronze_arrivals": "arrival_id bigint, table_name string, row_id bigint, arrived_at timestamp_ntz, load_date date",
 }
+
+# The input tables that make up the bronze history. The loader's log of arrivals lies beside it.
+HISTORY_INPUTS = tuple(name for name in INPUT_SCHEMAS if name.startswith("bronze_") and name != "bronze_arrivals")

@@ -1,4 +1,8 @@
-"""A Spark session for the command line and for local work. The library itself runs in any session."""
+"""A Spark session for the command line and for local work.
+
+The library gives the same results in any session. On large, skewed tables it needs adaptive execution, which is on
+by default, and `spark.sql.adaptive.forceOptimizeSkewedJoin`, which is not.
+"""
 
 from pyspark.sql import SparkSession
 

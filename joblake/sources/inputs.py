@@ -1,9 +1,11 @@
 """The Parquet tables of an input folder."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from joblake.operators.frames import on_all_cores
-from joblake.schemas import BENEFITS, INPUT_SCHEMAS, LAYER_TABLES, LOOKUPS
+from joblake.schemas import BENEFITS, HISTORY_INPUTS, INPUT_SCHEMAS, LAYER_TABLES, LOOKUPS
 from joblake.storage.files import Files
 from joblake.tables import LazyTables, Tables
 
@@ -29,11 +31,11 @@ def read_input_for_parsing(spark: SparkSession, data_dir: str, name: str) -> Dat
     return on_all_cores(rows, rows.columns[0]) if is_small else rows
 
 
-def history_bytes(spark: SparkSession, data_dir: str) -> int:
-    """The size of an input folder's bronze history, which changes whenever rows are appended; 0 if it has none."""
+def history_stamp(spark: SparkSession, data_dir: str) -> str | None:
+    """A digest of the names, sizes and times of the files of an input folder's bronze history; None if it has none."""
     files = Files(spark, data_dir)
-    paths = [input_path(data_dir, name) for name in INPUT_SCHEMAS if name.startswith("bronze_")]
-    return sum(files.size(path) for path in paths if files.exists(path))
+    listings = [files.listing(input_path(data_dir, name)) for name in HISTORY_INPUTS]
+    return hashlib.sha256(repr(listings).encode()).hexdigest() if any(listings) else None
 
 
 def read_bronze(spark: SparkSession, data_dir: str) -> Tables:

@@ -28,6 +28,11 @@ class Files:
         """The bytes of a file, or of all files under a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
+    def listing(self, path: str) -> list[tuple[str, int, int]]:
+        """Name, size and modification time of a file, or of all that lies directly in a folder."""
+        statuses = self._system.listStatus(self._path(path)) if self.exists(path) else []
+        return sorted((entry.getPath().getName(), entry.getLen(), entry.getModificationTime()) for entry in statuses)
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
@@ -53,3 +58,16 @@ class Files:
         self._system.mkdirs(path)
         self._system.deleteOnExit(path)
         return folder
+
+
+class OwnFolder(Files):
+    """A new, temporary folder. It is the only place where this library deletes anything before it ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, parent)
+        self.root = self.create_temporary_folder(parent, prefix)
+
+    def remove(self, name: str) -> None:
+        """Delete an entry of this folder with all under it. One that is not there is passed over."""
+        if name in self.names(self.root) and not self._system.delete(self._path(f"{self.root}/{name}"), True):
+            raise OSError(f"Could not delete {self.root}/{name}")

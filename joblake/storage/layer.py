@@ -1,8 +1,9 @@
 """A layer of the warehouse: named tables that are staged, can then be checked, and are published together."""
 
+from collections.abc import Collection
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from joblake.concurrency import run_each
 from joblake.storage.manifest import Manifest, ManifestFolder
@@ -12,7 +13,7 @@ from joblake.tables import LazyTables, Tables
 class StagedTable(NamedTuple):
     """A table that is written but that readers of the layer do not see yet."""
 
-    folder: str
+    folders: list[str]
     schema: str
 
 
@@ -34,13 +35,23 @@ class Layer(ManifestFolder):
         def write(name: str) -> StagedTable:
             table = tables[name]
             table.write.parquet(f"{self.root}/{folder}/{name}")
-            return StagedTable(f"{folder}/{name}", table.schema.toDDL())
+            return StagedTable([f"{folder}/{name}"], table.schema.toDDL())
 
         return run_each(self.spark, write, tables)
 
+    def stage_parts(self, name: str, rows: DataFrame, part: Column, rebalance: bool = False) -> dict[str, str]:
+        """Write rows of a table in a folder per value of `part`, such as a day, for a StagedTable to name."""
+        return self._write_parts(rows, part, f"{self._new_folder()}/{name}", rebalance)
+
     def staged_tables(self, staged: Staged) -> Tables:
         """Read staged tables back."""
-        return LazyTables(staged, lambda name: self._read([staged[name].folder], staged[name].schema))
+        return LazyTables(staged, lambda name: self._read(staged[name].folders, staged[name].schema))
+
+    def split(self, name: str, parts: Collection[str]) -> tuple[DataFrame, StagedTable]:
+        """A published table as the rows of the folders that may hold the given parts, and its other folders."""
+        folders, schema = self.manifest.folders[name], self.manifest.schemas[name]
+        others = [folder for folder in folders if "/part=" in folder and folder.rpartition("=")[2] not in parts]
+        return self._read([folder for folder in folders if folder not in others], schema), StagedTable(others, schema)
 
     def replace_all(self, staged: Staged, **progress: Any) -> None:
         """Publish the staged tables as the whole layer."""
@@ -61,7 +72,7 @@ class Layer(ManifestFolder):
 
     def _add(self, base: Manifest, staged: Staged, progress: dict[str, Any], keep_rows: bool) -> None:
         kept = base.folders if keep_rows else {}
-        folders = {name: [*kept.get(name, []), table.folder] for name, table in staged.items()}
+        folders = {name: [*kept.get(name, []), *table.folders] for name, table in staged.items()}
         schemas = {name: table.schema for name, table in staged.items()}
         self._publish(
             Manifest(base.version + 1, base.folders | folders, base.schemas | schemas, base.progress | progress)

@@ -9,7 +9,7 @@ import uuid
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from joblake.operators.frames import small_table
 from joblake.storage.files import Files
@@ -23,6 +23,7 @@ class Manifest:
     folders: dict[str, list[str]] = field(default_factory=dict)
     schemas: dict[str, str] = field(default_factory=dict)
     progress: dict[str, Any] = field(default_factory=dict)
+    key_ranges: dict[str, list[int]] = field(default_factory=dict)
 
 
 class ManifestFolder:
@@ -50,7 +51,7 @@ class ManifestFolder:
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier or unfinished runs, for a retention policy to remove once no job or reader needs them."""
-        used = {folder for folders in self.manifest.folders.values() for folder in folders}
+        used = {"/".join(folder.split("/")[:3]) for folders in self.manifest.folders.values() for folder in folders}
         written = [
             f"data/{write}/{name}"
             for write in self._files.names(f"{self.root}/data")
@@ -65,6 +66,17 @@ class ManifestFolder:
     def _new_folder(self) -> str:
         return f"data/{uuid.uuid4().hex}"
 
+    def _write_parts(self, rows: DataFrame, part: Column, folder: str, rebalance: bool) -> dict[str, str]:
+        """Write rows into a subfolder per value of `part`, and give those folders.
+
+        `rebalance` costs a shuffle, and keeps every task from writing a small file to every folder.
+        """
+        parted = rows.withColumn("part", part.cast("string"))
+        parted = parted.hint("rebalance", "part") if rebalance else parted
+        parted.write.partitionBy("part").parquet(f"{self.root}/{folder}")
+        names = self._files.names(f"{self.root}/{folder}")
+        return {name.removeprefix("part="): f"{folder}/{name}" for name in names if name.startswith("part=")}
+
     def _read(self, folders: list[str], schema: str) -> DataFrame:
         if not folders:
             return small_table(self.spark, [], schema)

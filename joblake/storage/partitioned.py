@@ -1,14 +1,17 @@
 """A table for incremental jobs, in which a batch rewrites only the partitions that it touches."""
 
-from collections.abc import Callable, Collection, Sequence
+import json
+from collections.abc import Callable, Collection
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joblake.storage.manifest import Manifest, ManifestFolder
+from joblake.storage.scratch import materialize
 
-_PREFIX = "part="
+_ALL_KEYS = [-(2**63), 2**63 - 1]
 
 
 class PartitionedTable(ManifestFolder):
@@ -16,13 +19,17 @@ class PartitionedTable(ManifestFolder):
 
     `period` computes a row's period from its columns, as a date or a number. Partitions go by that value as text,
     NO_PERIOD for null. The calendar bounds their number, whatever the size of the table.
+
+    If an update can move a row to another period, name the whole number that identifies it as `key`. The range of
+    keys in each folder is then recorded. Ids rise with time, so a batch seldom has to look into old folders.
     """
 
     NO_PERIOD = "none"
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, period: Column):
+    def __init__(self, spark: SparkSession, root: str, schema: str, period: Column, key: str | None = None):
         super().__init__(spark, root)
         self.schema = schema
+        self._key = key
         self._partition = F.coalesce(period.cast("string"), F.lit(self.NO_PERIOD))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
@@ -39,39 +46,52 @@ class PartitionedTable(ManifestFolder):
         """Those of the rows that belong in the given partitions."""
         return rows.where(self._partition.isin(sorted(partitions)))
 
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that may share a key with the given ones. Folders of other key ranges stay shut."""
+        manifest, key = self.manifest, F.col(self._key)
+        lowest, highest = rows.agg(F.min(key), F.max(key)).fillna(0).first()
+        ranges = {folder: manifest.key_ranges.get(folder, _ALL_KEYS) for folder in chain(*manifest.folders.values())}
+        folders = [folder for folder, (low, high) in ranges.items() if low <= highest and lowest <= high]
+        if len(folders) > 1:
+            bounds = F.from_json(F.lit(json.dumps([ranges[folder] for folder in folders])), "array<array<bigint>>")
+            holding = F.transform(bounds, lambda bound, number: F.when(key.between(bound[0], bound[1]), number))
+            folders = [folders[number] for (number,) in rows.select(F.explode(holding)).dropna().distinct().collect()]
+        # The filter lets Parquet skip row groups within those folders.
+        return self._read(folders, self.schema).where(key.between(lowest, highest))
+
     def write(self, rows: DataFrame, replacing: Collection[str] = (), **progress: Any) -> set[str]:
         """Add rows and, in the same step, drop what the `replacing` partitions held. Gives the partitions written."""
         base = self.manifest
-        folder = self._new_folder()
-        rows.withColumn("part", self._partition).write.partitionBy("part").parquet(f"{self.root}/{folder}")
-        names = self._files.names(f"{self.root}/{folder}")
-        written = {name.removeprefix(_PREFIX) for name in names if name.startswith(_PREFIX)}
-
+        written = self._write_parts(rows, self._partition, self._new_folder(), rebalance=True)
         folders = {name: kept for name, kept in base.folders.items() if name not in replacing}
-        for name in sorted(written):
-            folders[name] = [*folders.get(name, []), f"{folder}/{_PREFIX}{name}"]
-        self._publish(Manifest(base.version + 1, folders, progress=base.progress | progress))
-        return written
-
-    def merge(
-        self,
-        updates: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        locate_by: Sequence[str] = (),
-        **progress: Any,
-    ) -> set[str]:
+        staying = {folder for kept in folders.values() for folder in kept}
+        ranges = {folder: bounds for folder, bounds in base.key_ranges.items() if folder in staying}
+        for name, folder in written.items():
+            folders[name] = [*folders.get(name, []), folder]
+        if self._key and written:
+            by_partition = self._read(list(written.values()), self.schema).groupBy(self._partition)
+            found = by_partition.agg(F.min(self._key), F.max(self._key)).collect()
+            ranges |= {written[name]: bounds for name, *bounds in found}
+        self._publish(Manifest(base.version + 1, folders, progress=base.progress | progress, key_ranges=ranges))
+        return set(written)
+
+    def merge(self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame], **progress: Any) -> set[str]:
         """Upsert, and give the partitions written.
 
-        `combine` gets stored rows and updates in one DataFrame and reduces them to the rows to store.
-        Only the partitions that the updates belong in are read and rewritten. If an update can move a row to
-        another period, give the key as `locate_by`: a scan of those columns then finds the partitions it leaves.
+        `combine` gets stored rows and updates in one DataFrame and reduces them to the rows to store. Only the
+        partitions that the updates belong in are rewritten and, if the table has a key, those that their keys leave.
         """
         touched: set[str] = set()
         if self.manifest.folders:
-            affected = updates
-            if locate_by:
-                keys = updates.select(*locate_by).distinct()
-                affected = updates.unionByName(self.read().join(keys, list(locate_by), "left_semi"))
+            affected = updates = materialize(updates)
+            if self._key:
+                keys = updates.select(self._key).distinct()
+                affected = updates.unionByName(self.read_near(updates).join(keys, self._key, "left_semi"))
             touched = self.partitions_of(affected)
             updates = updates.unionByName(self.read(touched))
         return self.write(combine(updates), touched, **progress)
+
+    def rewritten_since(self, folders: dict[str, list[str]]) -> set[str]:
+        """The partitions that have changed since `manifest.folders` was as given."""
+        now = self.manifest.folders
+        return {name for name in now | folders if now.get(name) != folders.get(name)}

@@ -15,7 +15,6 @@ from joblake.operators.joins import with_parent
 from joblake.plans.marts import MONTH, postings_count
 from joblake.plans.silver import HISTORY_ORDER, job_ids, typed_dates, typed_postings, with_valid_ids
 from joblake.plans.star import lifespan_days, plausible_salary, reported_month
-from joblake.storage.layer import Layer
 from joblake.storage.partitioned import PartitionedTable
 from joblake.storage.scratch import materialize
 from joblake.streaming.job import StreamJob
@@ -33,15 +32,13 @@ class CurrentPostings(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.table = PartitionedTable(spark, f"{root}/postings", self._SCHEMA, month_key("last_updated_date"))
+        self.table = PartitionedTable(spark, f"{root}/postings", self._SCHEMA, month_key("last_updated_date"), "job_id")
 
     def writer(self, postings: DataFrame) -> DataStreamWriter:
         typed = typed_postings(with_valid_ids(postings, "job_id")).withColumn("lower_title", F.lower("title"))
         levelled = typed.withColumns({"job_level": classify("lower_title"), "last_updated_date": F.col("load_date")})
         rows = levelled.selectExpr("job_id", *self._NEWEST, "array(load_date) AS load_dates")
-        return rows.writeStream.foreachBatch(
-            lambda batch, _: self.table.merge(batch, self._combine, locate_by=["job_id"])
-        )
+        return rows.writeStream.foreachBatch(lambda batch, _: self.table.merge(batch, self._combine))
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         merged = (
@@ -66,15 +63,19 @@ class CurrentPostings(StreamJob):
 
 
 class MonthlyPostings(StreamJob):
-    """Postings per month from a stream of timelife rows. A newer row moves its job to another month, or out."""
+    """Postings per month from a stream of timelife rows. A newer row moves its job to another month, or out.
+
+    Counts are kept per partition of the job table, so a batch recounts only those that it rewrote.
+    """
 
     _SCHEMA = "job_id bigint, load_date date, row_id bigint, month_key int"
+    _COUNTS = "load_month int, month_key int, job_postings_count bigint"
 
     def __init__(self, spark: SparkSession, root: str, posting_history: DataFrame):
         super().__init__(spark, root)
         self._posting_history = posting_history
-        self.jobs = PartitionedTable(spark, f"{root}/jobs", self._SCHEMA, month_key("load_date"))
-        self._counts = Layer(spark, f"{root}/counts")
+        self.jobs = PartitionedTable(spark, f"{root}/jobs", self._SCHEMA, month_key("load_date"), "job_id")
+        self.counts = PartitionedTable(spark, f"{root}/counts", self._COUNTS, F.col("load_month"))
 
     def writer(self, timelife: DataFrame) -> DataStreamWriter:
         existing = materialize(job_ids(self._posting_history))
@@ -87,16 +88,15 @@ class MonthlyPostings(StreamJob):
         return last_by_key(rows, ["job_id"], HISTORY_ORDER)
 
     def _apply(self, batch: DataFrame, existing: DataFrame) -> None:
-        self.jobs.merge(with_parent(self._newest(batch), existing, "job_id"), self._newest, locate_by=["job_id"])
-        self._counts.save("monthly_postings", self._count())
-
-    def _count(self) -> DataFrame:
-        counted = self.jobs.read().where("month_key IS NOT NULL").withColumns(split_month_key("month_key"))
-        return counted.groupBy(*MONTH).agg(postings_count())
+        self.jobs.merge(with_parent(self._newest(batch), existing, "job_id"), self._newest)
+        stale = self.jobs.rewritten_since(self.counts.progress.get("job_folders", {}))
+        counted = self.jobs.read(stale).where("month_key IS NOT NULL")
+        counts = counted.groupBy(month_key("load_date").alias("load_month"), "month_key").agg(postings_count())
+        self.counts.write(counts, stale, job_folders=self.jobs.manifest.folders)
 
     def read(self) -> DataFrame:
-        stored = self._counts.tables()
-        return stored["monthly_postings"] if stored else self._count()
+        months = self.counts.read().withColumns(split_month_key("month_key")).groupBy(*MONTH)
+        return months.agg(F.expr("sum(job_postings_count) AS job_postings_count"))
 
 
 class PostingSnapshots(StreamJob):
@@ -152,15 +152,13 @@ class ListingSpells(StreamJob):
     def __init__(self, spark: SparkSession, root: str, max_gap_days: int = MAX_SPELL_GAP_DAYS):
         super().__init__(spark, root)
         self._max_gap_days = max_gap_days
-        self.table = PartitionedTable(spark, f"{root}/spells", self._SCHEMA, month_key("last_seen"))
+        self.table = PartitionedTable(spark, f"{root}/spells", self._SCHEMA, month_key("last_seen"), "job_id")
 
     def writer(self, postings: DataFrame) -> DataStreamWriter:
         sightings = with_valid_ids(postings, "job_id").selectExpr(
             "job_id", "load_date AS last_seen", "array(load_date) AS load_dates"
         )
-        return sightings.writeStream.foreachBatch(
-            lambda batch, _: self.table.merge(batch, self._combine, locate_by=["job_id"])
-        )
+        return sightings.writeStream.foreachBatch(lambda batch, _: self.table.merge(batch, self._combine))
 
     def _combine(self, spells: DataFrame) -> DataFrame:
         in_order = "OVER (PARTITION BY job_id ORDER BY day)"

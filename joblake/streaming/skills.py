@@ -5,11 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from joblake.functions.dates import week_start
-from joblake.operators.frames import small_table
 from joblake.operators.joins import join_large
 from joblake.plans.silver import entries, with_valid_ids
 from joblake.schemas import SKILLS
-from joblake.storage.layer import Layer
 from joblake.storage.partitioned import PartitionedTable
 from joblake.storage.scratch import materialize
 from joblake.streaming.job import StreamJob
@@ -21,15 +19,16 @@ class NewSkillLinks(StreamJob):
     """Appends each pair of job and skill when it first arrives, and never again.
 
     The stored table is itself the memory of what was seen, so a batch that is delivered again finds nothing new.
-    Only its two id columns are read for that, and nothing is ever rewritten.
+    Only the earlier batches whose range of job ids it falls in are read for that, and nothing is ever rewritten.
     """
 
     _PAIR = ["job_id", "skill_id"]
+    _SCHEMA = "job_id bigint, skill_id bigint, skill_name string"
 
     def __init__(self, spark: SparkSession, root: str, skill_history: DataFrame):
         super().__init__(spark, root)
         self._skill_history = skill_history
-        self._layer = Layer(spark, f"{root}/tables")
+        self.table = PartitionedTable(spark, f"{root}/links", self._SCHEMA, F.lit(None), "job_id")
 
     def writer(self, links: DataFrame) -> DataStreamWriter:
         names = materialize(entries(self._skill_history, SKILLS))
@@ -37,14 +36,12 @@ class NewSkillLinks(StreamJob):
         return pairs.writeStream.foreachBatch(lambda batch, _: self._append(batch, names))
 
     def _append(self, pairs: DataFrame, names: DataFrame) -> None:
-        unseen = join_large(pairs.distinct(), self.read(), self._PAIR, "left_anti")
-        named = unseen.join(names, "skill_id", "left").select(*self._PAIR, "skill_name")
-        self._layer.append(self._layer.stage({"links": named}))
+        pairs = materialize(pairs.distinct())
+        unseen = join_large(pairs, self.table.read_near(pairs), self._PAIR, "left_anti")
+        self.table.write(unseen.join(names, "skill_id", "left").select(*self._PAIR, "skill_name"))
 
     def read(self) -> DataFrame:
-        if stored := self._layer.tables():
-            return stored["links"]
-        return small_table(self.spark, [], "job_id bigint, skill_id bigint, skill_name string")
+        return self.table.read()
 
 
 class SkillDemandWindows(StreamJob):

@@ -10,9 +10,13 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
+        self.root = root
         self.landing = f"{root}/landing"
+        # A copy of an older bronze history that the warehouse has taken over; `bronze` has the days loaded since.
+        self.history = Layer(spark, f"{root}/history")
         self.bronze = Layer(spark, f"{root}/bronze")
         self.silver = Layer(spark, f"{root}/silver")
         self.gold = Layer(spark, f"{root}/gold")
+        self.catalog = Layer(spark, f"{root}/catalog")
         # Results of checks, and rows set aside. They are kept apart so that a refused build still leaves them.
         self.quality = Layer(spark, f"{root}/quality")

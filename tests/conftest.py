@@ -23,7 +23,9 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    """Generated tables with about 1,400 postings."""
+    """Generated tables with about 1,400 postings and 1,000 documents."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the generated tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

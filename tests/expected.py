@@ -52,6 +52,21 @@ def with_landed_pages(data_dir):
     return connection
 
 
+def append_landed_day(connection, day):
+    """Append a day of `landing_records` to the bronze history in DuckDB."""
+    lookups = {dimension.table: dimension for dimension in LOOKUPS}
+    for table in LAYER_TABLES:
+        target, names, extra = f"bronze_{table}", {}, [] if table in LINKS else ["1e15::BIGINT + record_id AS row_id"]
+        if dimension := lookups.get(table):
+            target, names = "bronze_lookups", {dimension.key: "entry_id", dimension.name: "entry_name"}
+            extra.append(f"'{dimension.kind}' AS lookup_kind")
+        cells = [f"cells[{at}] AS {names.get(column, column)}" for at, column in enumerate(LANDING_HEADERS[table], 1)]
+        connection.execute(f"""
+            INSERT INTO {target} BY NAME SELECT {", ".join(["crawl_date AS load_date", *cells, *extra])}
+            FROM ({sql_for("landing_cells")})
+            WHERE crawl_date = '{day}' AND file_name = '{table}.csv' AND len(cells) <= {len(cells)}""")
+
+
 def with_loaded_pages(data_dir):
     """A DuckDB connection whose bronze history ends with what the search pages give."""
     connection = with_landed_pages(data_dir)

@@ -5,7 +5,7 @@ import io
 import json
 import random
 import unicodedata
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from joblake.schemas import LANDING_HEADERS
 
@@ -180,6 +180,13 @@ def odd_tables(seed=1):
         entry = named("entry", range(5), NAMES)()
         return entry | {"lookup_kind": maker.choice(kinds), "benefit_value": maker.choice(TEXTS)}
 
+    def arrival(number):
+        day = maker.choice(LOADS)
+        moment = datetime(day.year, day.month, day.day) + timedelta(maker.choice([0, 0, 1, 90]), maker.choice([-1, 0]))
+        name = maker.choice(["bronze_skills", "Bronze_Skills", "never timed"])
+        timed = name != "never timed" and number % 7
+        return {"arrival_id": number, "table_name": name, "arrived_at": moment if timed else None, "load_date": day}
+
     return {
         "group_taxonomy": [
             {"file_id": 2, "json_text": json.dumps({"data": [{"attributes": {"groupJobFunctionId": 1}}]})},
@@ -197,4 +204,5 @@ def odd_tables(seed=1):
         "bronze_job_skills": maker.history(2400, link("skill", [1, 1, 1, *range(26)])),
         "bronze_job_benefits": maker.history(300, link("benefit", range(6))),
         "bronze_job_cities": maker.history(400, link("city", range(6))),
+        "bronze_arrivals": [arrival(number) for number in range(200)],
     }

@@ -8,6 +8,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from joblake.jobs.land import set_path
 from joblake.operators.frames import small_table
 from joblake.queries.duckdb_sql import sql_for
 from joblake.schemas import INPUT_SCHEMAS, LANDING_HEADERS, LAYER_TABLES, LINKS, text_schema
@@ -18,6 +19,7 @@ LOAD = date(2025, 10, 1)
 def _arrow_schema(ddl):
     """A declared Spark schema as an Arrow schema, by way of DuckDB's spelling."""
     columns = ddl.replace("array<struct<", "struct(").replace(">>", ")[]").replace("struct<", "struct(")
+    columns = columns.replace("timestamp_ntz", "timestamp")
     connection = duckdb.connect()
     connection.execute(f"CREATE TABLE declared ({columns.replace('>', ')').replace(':', '')})")
     return connection.sql("FROM declared").to_arrow_table().schema
@@ -35,6 +37,14 @@ def write_rows(path, name, rows):
     pq.write_table(pa.Table.from_pylist(rows, _arrow_schema(INPUT_SCHEMAS[name])), path)
 
 
+def write_landing_day(root, day, **records):
+    """Write the twelve required files of a day from lists of CSV records; those not given have only a header."""
+    for table in LAYER_TABLES:
+        path = Path(set_path(root, day, table))
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("\n".join([",".join(LANDING_HEADERS[table].values()), *records.get(table, [])]))
+
+
 def duck(data_dir):
     """A DuckDB connection that holds the tables of an input folder."""
     connection = duckdb.connect()

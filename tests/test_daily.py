@@ -14,7 +14,7 @@ from joblake.schemas import LAYER_TABLES
 from joblake.warehouse import Warehouse
 from tests.expected import with_loaded_pages
 from tests.odd_tables import CRAWLS
-from tests.support import Stop, assert_same_rows, files_under, sql_rows, stop
+from tests.support import Stop, assert_same_rows, files_under, sql_rows, stop, write_inputs
 
 
 def test_a_run_that_is_stopped_before_each_stage_ends_with_the_right_marts(spark, odd_dir, tmp_path, monkeypatch):
@@ -45,6 +45,19 @@ def test_a_run_that_is_stopped_before_each_stage_ends_with_the_right_marts(spark
         run_daily(spark, odd_dir, output, strict=True)
 
 
+def test_a_corrected_file_of_the_same_size_is_noticed_and_late_pages_are_reported(spark, tmp_path, caplog):
+    def run(name, page_count):
+        pages = [{"page_id": n, "crawl_date": CRAWLS[0], "group_id": "1", "page_no": n} for n in range(page_count)]
+        company = {"row_id": 1, "company_id": "1", "company_name": name, "load_date": CRAWLS[0]}
+        given = write_inputs(tmp_path / "in", {"search_pages": pages, "bronze_companies": [company]})
+        companies = run_daily(spark, given, f"{tmp_path}/out").silver.tables()["companies"]
+        return companies.first().company_name, (tmp_path / "in/bronze_companies.parquet").stat().st_size
+
+    (first, size), (second, same_size) = run("Acme", 1), run("Acne", 3)
+    assert (first, second, size) == ("Acme", "Acne", same_size)
+    assert f"2 page(s) of {CRAWLS[0]} came after" in caplog.text
+
+
 def test_the_commands_take_json_files_to_exported_tabs(spark, tmp_path, capsys):
     posting = {"jobId": 1, "createdOn": "2026-03-01T08:00:00+07:00", "skills": [{"skillId": 4, "skillName": "SQL"}]}
     page = tmp_path / "pages/crawl_date=2026-03-09/group_id=7/1-0.json"

@@ -4,13 +4,38 @@ from datetime import timedelta
 
 import pytest
 
+from joblake.cli import main
+from joblake.jobs import bronze, daily
 from joblake.jobs.refresh import IndustriesMart
 from joblake.jobs.upsert import PostingsTable
 from joblake.plans.marts import industries_analysis
+from joblake.plans.silver import job_postings
 from joblake.plans.star import Star
 from joblake.sources.inputs import read_input
 from joblake.storage.files import Files
-from tests.support import LOAD, Stop, assert_same_rows, bronze_tables, duck, files_under, sql_rows, stop
+from joblake.storage.manifest import ManifestFolder
+from joblake.streaming.arrivals import read_arrivals
+from joblake.streaming.catalog import STREAMS
+from joblake.warehouse import Warehouse
+from tests.support import (
+    LOAD,
+    Stop,
+    assert_same_rows,
+    bronze_tables,
+    duck,
+    files_under,
+    sql_rows,
+    stop,
+    write_inputs,
+    write_landing_day,
+    write_rows,
+)
+
+# An old job and a recent one, and then a batch with only the recent one.
+OLD, RECENT, AGAIN = (
+    {"row_id": n, "job_id": job, "skill_id": str(n), "created_on_date_key": posted, "load_date": LOAD + timedelta(day)}
+    for n, (job, posted, day) in enumerate([("1", "20250905", 0), ("900", "20260105", 100), ("900", "20260106", 101)])
+)
 
 
 def test_upserts_resume_after_a_stop_and_skip_replayed_batches(spark, odd_dir, tmp_path, monkeypatch):
@@ -21,7 +46,7 @@ def test_upserts_resume_after_a_stop_and_skip_replayed_batches(spark, odd_dir, t
         PostingsTable(spark, str(tmp_path)).apply(history, up_to_row_id=2000)
 
     table = PostingsTable(spark, str(tmp_path))
-    assert table.last_row_id == 1900
+    assert table.last_row_id() == 1900
     table.catch_up(history)
     files = files_under(tmp_path)
     table.apply(history, up_to_row_id=1900)
@@ -61,3 +86,69 @@ def test_a_refresh_rewrites_just_the_affected_months(spark, tmp_path, monkeypatc
 
     files = files_under(tmp_path)
     assert refresh_with(0) == set() and files_under(tmp_path) == files
+
+
+def test_the_commands_follow_the_days_that_a_warehouse_loads_one_by_one(spark, tmp_path):
+    older = {"row_id": 2**62, "job_id": "1", "title": "Given", "load_date": LOAD}
+    given, warehouse = write_inputs(tmp_path / "in", {"bronze_job_postings": [older]}), Warehouse(spark, str(tmp_path))
+    options = ["--warehouse", warehouse.root, "--history", given, "--table"]
+
+    for number, jobs in enumerate([(1, 2, 3, 4), (2, 5), (3,)]):
+        day = LOAD + timedelta(40 * number)
+        postings = [f"{job},Lead {number},,,{900 + number},,,,,,,7" for job in jobs]
+        dates = [f"{job},{day:%Y%m%d}" for job in jobs]
+        write_landing_day(warehouse.landing, day, job_postings=postings, job_timelife=dates, industries=["7,Mining"])
+        bronze.load_landing_folders(warehouse.bronze, warehouse.landing, [day])
+        assert main(["upsert", *options, f"{tmp_path}/postings"]) == 0
+        assert main(["refresh", *options, f"{tmp_path}/mart"]) == 0
+
+        history = daily.full_history(warehouse, given)
+        rebuilt = industries_analysis(Star.from_bronze(history)).collect()
+        assert_same_rows(IndustriesMart(spark, f"{tmp_path}/mart").read(), rebuilt)
+        current = job_postings(history["job_postings"]).collect()
+        assert_same_rows(PostingsTable(spark, f"{tmp_path}/postings").read(), current)
+
+    loaded = warehouse.bronze.tables()["job_postings"].orderBy("row_id")
+    assert [row.job_id for row in loaded.collect()] == list("1234253")
+    assert len(warehouse.bronze.manifest.folders["job_postings"]) == 3
+
+
+@pytest.fixture
+def jobs_read(monkeypatch):
+    """A function that runs an action and gives the job ids in all stored folders that it opened."""
+
+    def watch(action):
+        opened, read = [], ManifestFolder._read
+        with monkeypatch.context() as patch:
+            patch.setattr(ManifestFolder, "_read", lambda *args: opened.append(read(*args)) or opened[-1])
+            action()
+        return {row.job_id for rows in opened if "job_id" in rows.columns for row in rows.collect()}
+
+    return watch
+
+
+@pytest.mark.parametrize("name", ["current_postings", "monthly_postings", "listing_spells", "new_skill_links"])
+def test_a_streamed_batch_of_one_job_opens_no_unrelated_folder(spark, tmp_path, jobs_read, name):
+    (streamed,), arrivals = STREAMS[name].streamed, tmp_path / "arrivals"
+    job = STREAMS[name].open(spark, write_inputs(tmp_path, {"bronze_job_postings": [OLD, RECENT]}), f"{tmp_path}/job")
+    arrivals.mkdir()
+
+    def deliver(row):
+        write_rows(arrivals / f"{row['row_id']}.parquet", streamed, [row])
+        job.start(read_arrivals(spark, str(arrivals), streamed)).awaitTermination()
+
+    deliver(OLD)
+    deliver(RECENT)
+    assert jobs_read(lambda: deliver(AGAIN)) == {900}
+
+
+def test_an_incremental_batch_of_one_job_opens_no_unrelated_folder(spark, tmp_path, jobs_read):
+    table, mart = PostingsTable(spark, f"{tmp_path}/postings"), IndustriesMart(spark, f"{tmp_path}/mart")
+
+    def take_in(*rows):
+        history = bronze_tables(spark, job_postings=rows, job_timelife=rows)
+        table.catch_up(history["job_postings"])
+        mart.refresh(history)
+
+    take_in(OLD, RECENT)
+    assert jobs_read(lambda: take_in(OLD, RECENT, AGAIN)) == {900}

@@ -1,5 +1,6 @@
 """Every query against its SQL statement, on typical rows and on odd ones, and on no rows at all."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
@@ -16,8 +17,9 @@ connection_to = cache(duck)
 
 
 @pytest.fixture(scope="module")
-def folders(sample_dir, odd_dir, empty_dir):
-    return {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
+def folders(request, odd_dir, empty_dir):
+    sample = {"sample": request.getfixturevalue("sample_dir")} if "TEST_DATA_DIR" in os.environ else {}
+    return {"odd": odd_dir, "empty": empty_dir} | sample
 
 
 @pytest.fixture(scope="module")
@@ -36,9 +38,10 @@ def results(request, spark, folders):
 
 @pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_equals_its_sql(results, folders, name, tables):
+def test_query_equals_its_sql(request, results, name, tables):
+    folder = request.getfixturevalue(f"{tables}_dir")
     result, rows = results[name, tables].result()
-    expected = connection_to(folders[tables]).execute(sql_for(name))
+    expected = connection_to(folder).execute(sql_for(name))
 
     assert result.columns == [column[0] for column in expected.description]
     assert_same_rows(rows, expected.fetchall())

@@ -41,11 +41,11 @@ def test_a_file_is_never_replaced(spark, tmp_path):
 
 def test_a_merge_rewrites_the_partitions_entered_and_left_and_no_other(spark, tmp_path):
     schema = "key int, version int, month int"
-    table = PartitionedTable(spark, str(tmp_path), schema, F.col("month"))
+    table = PartitionedTable(spark, str(tmp_path), schema, F.col("month"), "key")
 
     def merge(*rows):
         updates = small_table(spark, rows, schema)
-        table.merge(updates, lambda merged: last_by_key(merged, ["key"], ["version"]), locate_by=["key"])
+        table.merge(updates, lambda merged: last_by_key(merged, ["key"], ["version"]))
         return table.manifest.folders
 
     before = merge((1, 1, 1), (2, 1, 2), (3, 1, 3), (4, 1, None))
