@@ -2,7 +2,8 @@
 
 import base64
 import heapq
-from functools import lru_cache, partial
+from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from joblake.llm.arrays import binary_array, byte_view, list_array, map_slices, offsets_of
+from joblake.llm.arrays import binary_array, byte_view, in_slices, list_array, offsets_of
 from joblake.llm.corpus import share_code, unwrap, whole_text, wrap
 from joblake.llm.pretokenize import piece_offsets
 from joblake.llm.token_cache import Encoder, worker_cache
@@ -29,8 +30,9 @@ def encode(docs: DataFrame, ranks_file: str, round_trip: bool = False) -> DataFr
     fields = {"ids": "array<int>", "offsets": "array<int>"} | ({"decoded": "binary"} if round_trip else {})
 
     @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in fields.items()))
-    def tokens(texts: pa.Array) -> pa.Array:
-        return map_slices(partial(_encode, ranks=ranks, round_trip=round_trip), texts)
+    def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in in_slices((pa.record_batch({"text": texts}) for texts in batches), "text"):
+            yield _encode(batch["text"], ranks, round_trip)
 
     encoded = wrap(docs, tokens(whole_text()).alias("tokens"))
     return unwrap(encoded, {name: F.col("tokens")[name] for name in fields})
