@@ -39,6 +39,7 @@ class _Tally:
     link_chars: int = 0
     links: int = 0
     has_headline: bool = False
+    blocks: int = 0
 
 
 class ScoredPage:
@@ -52,7 +53,7 @@ class ScoredPage:
         for block in self._blocks:
             chars = len(block.text)
             prose = max(chars - block.link_chars, 0)
-            self._add(block.container, _Tally(prose, chars, block.link_chars, block.links, block.is_headline), 1)
+            self._add(block.container, _Tally(prose, chars, block.link_chars, block.links, block.is_headline, 1), 1)
         for container in reversed(self._containers[1:]):
             tally = self._tallies[container]
             is_menu = tally.links >= _MENU_LINKS and tally.link_chars > _MENU_LINK_SHARE * tally.chars
@@ -87,8 +88,8 @@ class ScoredPage:
         """The `text` under the first winning path that the page has, or else under its own best, and that `path`."""
         present = {container.path for container in self._containers}
         chosen = [path for path in winners if path in present] or [self.best_path()]
-        roots = self._at(chosen[0])
-        inside = {root for root in roots if root not in self._set_aside} or set(roots)
+        roots = self._article_parts(self._at(chosen[0]))
+        inside = set(roots)
         for container in self._containers:
             if container.parent in inside and container not in self._set_aside:
                 inside.add(container)
@@ -97,6 +98,20 @@ class ScoredPage:
             "path": "/".join(reversed([outer.label for outer in _upwards(roots[0])])) if roots else None,
         }
 
+    def _article_parts(self, alike: list[Container]) -> list[Container]:
+        """Of the containers at one path, those of the article.
+
+        Sections and elements of one class belong together. Bare ones may as well be the columns of the layout, and
+        are taken for that if they stand at its top level or if one has the headline and most of the prose.
+        """
+        alike = [container for container in alike if container not in self._set_aside] or alike
+        if len(alike) < 2:
+            return alike
+        lead = max(alike, key=lambda container: self._tallies[container].score)
+        tally, total = self._tallies[lead], sum(self._tallies[container].score for container in alike)
+        stands_alone = lead.parent.tag in ("body", "tr") or tally.has_headline and 2 * tally.score > total
+        return [lead] if lead.label == lead.tag != "section" and tally.blocks > 1 and stands_alone else alike
+
     def _at(self, path: int | None) -> list[Container]:
         return [container for container in self._containers if container.path == path]
 
@@ -107,6 +122,7 @@ class ScoredPage:
         tally.link_chars += part.link_chars
         tally.links += part.links
         tally.has_headline |= part.has_headline
+        tally.blocks += part.blocks
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

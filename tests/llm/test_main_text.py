@@ -27,21 +27,24 @@ MENU = "<ul>" + "<li><a href='/x'>Elsewhere</a>" * 4 + "</ul>"
         f"<article><h1>Title</h1><section><p>{FIRST}</section><section><p>{SECOND}</section></article><p>Imprint",
         f"<TITLE>T</TITLE><H1>Title</H1>{BODY}<script>a='</p>'</script><!-- <p>x --><div hidden>{NOISE}</div><p",
         f"<article><h1>Title</h1>{BODY}<section class=comments><article><p>{NOISE}</article></section></article>",
+        f"<div>{MENU}</div><div><h1>Title</h1>{BODY}</div><div><p>{prose(4, 30)}</div><div>Imprint</div>",
+        f"<div id=page><div>Welcome</div><div><h1>Title</h1>{BODY}</div><div><h3>More</h3><p>{prose(4, 30)}</div>",
+        f"<div class=text><h1>Title</h1><div>{FIRST}</div><div>{SECOND}</div></div><div>Imprint</div>",
     ],
-    ids=range(9),
+    ids=range(12),
 )
 def test_furniture_is_left_out(page):
     assert ScoredPage(page).extract([])["text"] == f"Title\n\n{FIRST}\n\n{SECOND}"
 
 
 def test_blocks_are_decoded_and_tidied():
-    page = "<article><p title='a>b'> a<b>b</b>\n c<br>d &amp;lt; &#233;&nbsp;1 < 2<p><p><ul><li>x<li>y</ul>end &#" + "9" * 5000
-    assert ScoredPage(page).extract([])["text"] == "ab c d &lt; é 1 < 2\n\nx\n\ny\n\nend �"
+    page = "<article><p title='a>b'> a<b>b</b>\n c<br>d &amp;lt; &#233;&nbsp;1 < 2<p><p><ul><li>x<li>y</ul>end &#"
+    assert ScoredPage(page + "9" * 5000).extract([])["text"] == "ab c d &lt; é 1 < 2\n\nx\n\ny\n\nend �"
 
 
 def test_the_host_outvotes_a_misleading_page_and_odd_rows_pass(spark):
     def page(number, replies):
-        return f"<div class='a a-{number}'><p>{prose(number, 40)}</div><div class='b'><p>{prose(-number, replies)}</div>"
+        return f"<div class='a a-{number}'><p>{prose(number, 40)}</div><div class='b'><p>{prose(-number, replies)}"
 
     cases = [(f"https://www.one.example/{number}", page(number, 5), prose(number, 40)) for number in range(1, 5)]
     cases += [("http://ONE.example:80/5", page(5, 300), prose(5, 40)), cases[0]]
@@ -49,7 +52,8 @@ def test_the_host_outvotes_a_misleading_page_and_odd_rows_pass(spark):
     cases += [(url, page(6, 300), prose(-6, 300)) for url in ("https://two.example/", None, "no url")]
     cases += [("https://one.example/", empty, "") for empty in (None, "", f"<nav>{MENU}</nav><div class=ad>Buy</div>")]
     cases += [("https://three.example/", "<div><b>" * 20_000 + "<p>deep" * 20_000, "\n\n".join(["deep"] * 20_000))]
-    pages = small_table(spark, [(url, source, "replaced") for url, source, _ in cases], "url string, html string, text string")
+    rows = [(url, source, "replaced") for url, source, _ in cases]
+    pages = small_table(spark, rows, "url string, html string, text string")
     result = extract_main_text(with_clashing_columns(pages)).collect()
 
     assert unordered(row[:3] for row in result) == unordered(cases) and kept_clashing_columns(result)
