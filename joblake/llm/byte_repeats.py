@@ -89,7 +89,8 @@ def _search(block: pa.RecordBatch, window: int, next_anchor: int) -> pa.Table:
     repeated |= {"start": block["start"].to_numpy()[text] + start - symbols.first[text], "windows": end - start}
 
     is_split = block["parts"].is_valid().to_numpy(zero_copy_only=False)
-    undecided = _recut(block.filter(is_split), is_repeat[np.repeat(is_split, np.diff(symbols.first))], window, next_anchor)
+    their_bytes = np.repeat(is_split, np.diff(symbols.first))
+    undecided = _recut(block.filter(is_split), is_repeat[their_bytes], window, next_anchor)
     return pa.concat_tables([pa.table(repeated), pa.table(undecided)], promote_options="default")
 
 

@@ -19,7 +19,7 @@ from joblake.llm.arrays import WORD_BYTES, chain, in_slices, map_slices, offsets
 from joblake.llm.corpus import share_code, store, whole_text
 
 # Tokens are runs of letters and digits (kind 1, with all non-ASCII bytes) or runs of punctuation (kind 2).
-_TOKEN_BYTES = WORD_BYTES * np.array([1 if value > 127 or chr(value).isalnum() else 2 for value in range(256)], np.uint8)
+_TOKEN_BYTES = WORD_BYTES * np.uint8([1 if value > 127 or chr(value).isalnum() else 2 for value in range(256)])
 # Logarithms are whole multiples of 1 / _SCALE, so a sum is the same in any batch and after any retry.
 _SCALE = 2**24
 _SELECTION_BINS = 4096

@@ -27,7 +27,9 @@ _TEXTS_PER_CALL = 2000
 
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, window: int, end_id: int, by_word: bool = False) -> DataFrame:
-    """The tokens of every row, then `end_id`, cut after each `window`: `doc_id`, `start`, `length`, `doc_tokens`, `ids`.
+    """The tokens of every row, then `end_id`, in pieces of up to `window`.
+
+    A piece has its `doc_id`, `start`, `length` and `ids`, and the `doc_tokens` of its whole document.
 
     `tokenizer_file` is a JSON file of the tokenizers library. No special tokens are added, and their spelling in a
     text is ordinary text. Set `by_word` if the tokenizer drops white space and never looks across it; each distinct

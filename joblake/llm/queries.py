@@ -114,7 +114,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
 
     def listed(secrets: Column | str) -> Column:
-        return F.concat_ws(",", F.transform(secrets, lambda found: F.concat_ws(":", found.kind, found.start, found.end)))
+        return F.concat_ws(",", F.transform(secrets, lambda span: F.concat_ws(":", span.kind, span.start, span.end)))
 
     base_kinds = [rule.kind for rule in BASE_RULES]
     return find_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(

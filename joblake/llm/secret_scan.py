@@ -27,7 +27,12 @@ class Rule(NamedTuple):
 
 # Values assigned to a telling name, cloud access key ids, and long hexadecimal strings.
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_chars=6,
+    ),
     Rule("access", "AKIA[A-Z0-9]{16,}"),
     Rule("hex", "[0-9a-f]{24,}"),
 )
@@ -97,11 +102,14 @@ def _scanned(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None) ->
     ]
     kinds = F.lit([rule.kind for rule in rules])
     ordered = F.sort_array(F.flatten(F.transform("matches", _spans)))
-    secrets = F.transform(ordered, lambda span: F.struct(kinds[span.rule].alias("kind"), *_fields(span, "start", "end")))
+
+    def secret(span: Column) -> Column:
+        return F.struct(kinds[span.rule].alias("kind"), span.start.alias("start"), span.end.alias("end"))
+
     return (
         rows.withColumn("text", once(whole_text("row_text")))
         .withColumn("matches", once(F.array_compact(F.array(*verified))))
-        .withColumn("secrets", once(secrets))
+        .withColumn("secrets", once(F.transform(ordered, secret)))
     )
 
 
@@ -141,7 +149,3 @@ def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Co
         return F.when(reach < F.size(scanned), F.transform(scanned, widened)).otherwise(scanned)
 
     return F.aggregate(F.lit([2**power for power in range(31)]), numbers.cast("array<int>"), widen)
-
-
-def _fields(struct: Column, *names: str) -> list[Column]:
-    return [struct[name].alias(name) for name in names]

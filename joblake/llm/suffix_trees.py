@@ -99,7 +99,8 @@ def _later_leaves(stretches: DataFrame, window: int, group_suffixes: int) -> Dat
     later = suffixes.groupBy("group").applyInArrow(search, _PLACE_SCHEMA).selectExpr("*", "1L AS windows")
     if len(crowded) < len(_prefix_lengths(window)):
         return later
-    return later.unionByName(stretches.mapInArrow(partial(_later_in_crowds, window=window, crowded=crowded), RUN_SCHEMA))
+    in_crowds = stretches.mapInArrow(partial(_later_in_crowds, window=window, crowded=crowded), RUN_SCHEMA)
+    return later.unionByName(in_crowds)
 
 
 def _crowded_prefixes(stretches: DataFrame, window: int, limit: int) -> list[pa.Table]:
@@ -119,7 +120,9 @@ def _crowded_prefixes(stretches: DataFrame, window: int, limit: int) -> list[pa.
     return crowded
 
 
-def _count_prefixes(batches: Iterator[pa.RecordBatch], window: int, crowded: list[pa.Table]) -> Iterator[pa.RecordBatch]:
+def _count_prefixes(
+    batches: Iterator[pa.RecordBatch], window: int, crowded: list[pa.Table]
+) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches, "content"):
         in_order = batch.sort_by([(name, "ascending") for name in PLACE])
         codes, lengthened = _prefix_codes(_spell(in_order, window), window, crowded)

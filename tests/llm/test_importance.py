@@ -39,7 +39,8 @@ def test_odd_rows_and_odd_labels_are_scored_alike_in_any_layout(spark, corpus):
     assert len(scores) == len(rows)
     assert [row.log_weight for row in scores if row.doc_id in (400, 401)] == [0, 0]
     assert len({row for row in scores if row.doc_id == 2}) == 1
-    assert unordered(score_documents(documents(spark, rows[::-1]).repartition(2), labels).collect()) == unordered(scores)
+    reshuffled = documents(spark, rows[::-1]).repartition(2)
+    assert unordered(score_documents(reshuffled, labels).collect()) == unordered(scores)
 
 
 def test_equal_weights_are_drawn_evenly_and_by_seed(spark):

@@ -21,7 +21,7 @@ def test_counts_match_their_definitions_on_odd_rows(spark):
 
 
 def test_failing_lines_go_and_prose_stays(spark):
-    good = [prose(1, 200), "", 'She said: "Enough!"', prose(2, 14).rstrip("."), prose(3, 60) + " See the privacy policy."]
+    good = [prose(1, 200), "", 'She said: "Enough!"', prose(2, 14).rstrip("."), prose(3, 60) + " Privacy policy."]
     navigation = ["Home | News | Contact us.", "Shop > Shoes > Boots", "Sign in", "12 comments"]
     boilerplate = ["All rights reserved.", "This site uses cookies."]
     punctuation = ["A heading", "BUY!! IT!! NOW!!", "so### very$$$ cheap***."]

@@ -44,7 +44,7 @@ def test_only_rules_without_a_mandatory_trigram_scan_everything():
 
 
 def test_the_index_narrows_the_scan_and_a_full_one_gives_the_same(spark):
-    docs = documents(spark, [(1, "TOKEN=abcdefg"), (2, "a token of thanks"), (3, "taken to Kent"), (4, "AKIA" + "B" * 16)])
+    docs = documents(spark, enumerate(["TOKEN=abcdefg", "a token of thanks", "taken to Kent", "AKIA" + "B" * 16], 1))
     found = candidates(postings(docs), {rule.kind: trigram_query(rule.pattern) for rule in BASE_RULES[:2]})
     assert dict(found.select("doc_order", "names").collect()) == {1: ["assign"], 2: ["assign"], 4: ["access"]}
     assert unordered(find_secrets(docs, index=postings(docs)).collect()) == unordered(find_secrets(docs).collect())

@@ -52,7 +52,7 @@ def test_neither_tiles_nor_more_tables_lose_a_link(spark, monkeypatch, tile, typ
     values = clustered_fingerprints("links", 500)
     links = simhash.hamming_links(small_table(spark, [(value,) for value in values], "fingerprint long"), 4, tile)
     smallest = {value: min(group) for value, group in brute_force.hamming_components(values, 4).items()}
-    assert dict(connected_components(links).collect()) == {node: root for node, root in smallest.items() if node != root}
+    assert dict(connected_components(links).collect()) == {node: top for node, top in smallest.items() if node != top}
 
 
 def test_groups_and_survivors_among_odd_rows(spark):

@@ -41,7 +41,8 @@ def test_ties_and_odd_rows_match_brute_force_in_any_blocks(spark, block_values):
     rows += [(305, [3, 3, 3, 3])] * 7 + [(305, [0, 0, 4, 0])]
     asked = rows[::10] + rows[200:]
     unusable = [(None, [9, 9, 9, 9]), (400, None), (401, [9, None, 9, 9]), (402, [2**40, 0, 0, 0])]
-    found = top_inner_products(table_of(spark, rows + unusable), table_of(spark, asked + unusable), 5, True, block_values)
+    tables = table_of(spark, rows + unusable), table_of(spark, asked + unusable)
+    found = top_inner_products(*tables, k=5, block_values=block_values)
     distinct = {(vec_id, tuple(vector)) for vec_id, vector in asked}
     assert unordered(found.collect()) == unordered(brute_force.top_inner_products(rows, distinct, 5))
 
