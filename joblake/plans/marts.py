@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from joblake.operators.frames import select_once
 from joblake.operators.joins import join_dimension
 from joblake.plans.star import REPORTING_FLOOR, Star
-from joblake.schemas import BENEFITS, INDUSTRIES, JOB_FUNCTIONS, JOB_GROUPS, LINKS, Dimension
+from joblake.schemas import BENEFITS, INDUSTRIES, JOB_FUNCTIONS, JOB_GROUPS, LINKS, SKILLS, Dimension
 
 MONTH = ("calendar_year", "month_number")
 
@@ -93,7 +93,9 @@ def skills_deep_dive(star: Star, floor: date = REPORTING_FLOOR) -> DataFrame:
     """Postings per month, job group, job function, skill and level."""
     traits = [*MONTH, JOB_GROUPS.key, JOB_FUNCTIONS.key, "job_level"]
     facts = select_once(star.reported_facts(floor), *traits, keep=["job_id"])
-    with_skills = facts.join(star.linked_names("job_skills"), "job_id")
+    # Dealing the names out by job lets the distinct and the join share one shuffle.
+    skills = star.with_name(star.links_for_join("job_skills"), SKILLS).select("job_id", SKILLS.name)
+    with_skills = facts.join(skills.repartition("job_id").distinct(), "job_id")
     named = star.with_name(star.with_name(with_skills, JOB_GROUPS), JOB_FUNCTIONS)
     return named.groupBy(*MONTH, JOB_GROUPS.name, JOB_FUNCTIONS.name, "skill_name", "job_level").agg(postings_count())
 
