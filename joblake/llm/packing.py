@@ -6,7 +6,6 @@ travel as bytes, four to an id, little-endian, which is how training shards stor
 
 from collections import Counter
 from collections.abc import Iterator
-from math import ceil
 from pathlib import Path
 
 import numpy as np

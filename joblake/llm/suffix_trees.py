@@ -31,7 +31,7 @@ from joblake.llm.arrays import (
     sliding,
     word_symbols,
 )
-from joblake.llm.corpus import DOC_KEY, shuffle_partitions, store, unwrap
+from joblake.llm.corpus import DOC_KEY, shuffle_partitions, unwrap
 from joblake.llm.stretches import PLACE, RUN_SCHEMA, cut_out, find_stretches
 
 _PLACE_SCHEMA = "doc_order long, doc_variant long, start long"
