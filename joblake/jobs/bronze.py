@@ -49,6 +49,14 @@ def loaded_days(layer: Layer) -> set[date]:
     return set(map(date.fromisoformat, layer.progress.get("loads", {})))
 
 
+def loaded_rows(layer: Layer, days: Collection[date] | None = None) -> Tables:
+    """The tables of the layer, with the rows of all days or of the given ones."""
+    tables = layer.tables()
+    if days is None:
+        return tables
+    return LazyTables(tables, lambda table: tables[table].where(F.col("load_date").isin(list(days))))
+
+
 def loaded_folders(layer: Layer, root: str) -> list[str]:
     """The folders of a landing area whose days the layer holds, and which are therefore no longer needed."""
     names = set(Files(layer.spark, root).names(root))

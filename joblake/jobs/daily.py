@@ -29,9 +29,9 @@ def older_history(warehouse: Warehouse, input_dir: str | None) -> Tables:
     return warehouse.history.tables()
 
 
-def full_history(warehouse: Warehouse, input_dir: str | None = None) -> Tables:
-    """The days loaded into the warehouse, on top of the older history if there is one."""
-    older, loaded = older_history(warehouse, input_dir), warehouse.bronze.tables()
+def full_history(warehouse: Warehouse, input_dir: str | None = None, days: Collection[date] | None = None) -> Tables:
+    """The days loaded into the warehouse, or the given ones of them, on top of the older history if there is one."""
+    older, loaded = older_history(warehouse, input_dir), bronze.loaded_rows(warehouse.bronze, days)
     if not older and not loaded:
         raise JobFailed("There is no bronze history to build on; load a day first")
     return bronze.on_top_of(older, loaded) if older else loaded

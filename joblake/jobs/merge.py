@@ -26,7 +26,6 @@ from joblake.plans.silver import CHILD_TABLES, current_tables
 from joblake.schemas import LAYER_TABLES, LINKS
 from joblake.storage.layer import Layer, Staged, StagedTable
 from joblake.storage.scratch import materialize
-from joblake.tables import LazyTables
 from joblake.warehouse import Warehouse
 
 _REPORT_SCHEMA = """
@@ -56,7 +55,7 @@ def merge_loaded_days(warehouse: Warehouse, input_dir: str | None = None) -> Non
     `input_dir` names the older history, unless the warehouse has adopted it. Key checks, schema tests and the
     training table are left to the full builds.
     """
-    if not warehouse.silver.tables():
+    if "days" not in warehouse.silver.progress:
         if not older_history(warehouse, input_dir) and not warehouse.bronze.tables():
             return
         silver.rebuild_silver(warehouse, full_history(warehouse, input_dir))
@@ -84,13 +83,13 @@ def _set_orphans_aside(warehouse: Warehouse, input_dir: str | None) -> None:
     layer = warehouse.silver
     if _waiting(CHILD_TABLES[0]) in layer.tables():
         return
-    current, jobs = current_tables(full_history(warehouse, input_dir)), layer.tables()["job_postings"]
+    days = [date.fromisoformat(day) for day in layer.progress["days"]]
+    current, jobs = current_tables(full_history(warehouse, input_dir, days)), layer.tables()["job_postings"]
     layer.replace(layer.stage({_waiting(table): orphans(current[table], jobs, ["job_id"]) for table in CHILD_TABLES}))
 
 
 def _merge_day(warehouse: Warehouse, day: date) -> None:
-    layer, loaded = warehouse.silver, warehouse.bronze.tables()
-    updates = current_tables(LazyTables(LAYER_TABLES, lambda table: loaded[table].where(F.col("load_date") == day)))
+    layer, updates = warehouse.silver, current_tables(bronze.loaded_rows(warehouse.bronze, [day]))
     known = union_all(tables["job_postings"].select("job_id") for tables in (layer.tables(), updates))
     jobs = materialize(known.distinct().selectExpr("job_id", "true AS has_posting"))
 

@@ -18,7 +18,7 @@ from joblake.errors import MissingLandingFiles
 from joblake.jobs import bronze
 from joblake.jobs.land import day_folder
 from joblake.operators.frames import row_counts, small_table
-from joblake.schemas import LANDING_HEADERS
+from joblake.schemas import LANDING_HEADERS, LAYER_TABLES
 from joblake.sources.csv_files import read_csv
 from joblake.storage.files import OwnFolder
 from joblake.storage.layer import Layer
@@ -50,8 +50,16 @@ class LandingArea:
             bronze.load_landing_folders(layer, self.folder.root, self._days)
 
     def clean_up(self, layer: Layer) -> None:
-        """Delete the folders of the days that bronze holds. One that cannot be deleted only causes a warning."""
+        """Delete the folders of the days that bronze holds. One that cannot be deleted only causes a warning.
+
+        A day also stays if bronze and the quarantine do not account for every record of its required files.
+        """
+        required = [file for file in self._landed if _TABLES.get(file[1]) in LAYER_TABLES]
+        unaccounted = {file[0] for file in required if sum(_stored(layer, *file)) != self._landed[file]}
         for day in sorted(bronze.loaded_days(layer).intersection(self._days)):
+            if day in unaccounted:
+                logger.warning("The landing files of %s stay, as bronze holds other records for that day", day)
+                continue
             try:
                 self.folder.remove(day_folder(day))
             except (OSError, Py4JJavaError) as error:
@@ -61,12 +69,10 @@ class LandingArea:
         """Per day and file, how many records were landed and where they are now."""
         remaining = {self._path(*file) for file in self._landed if self.folder.exists(self._path(*file))}
         left = row_counts({path: read_csv(self._spark, path, "cell string") for path in sorted(remaining)})
-        loads = layer.progress.get("loads", {})
         rows = []
         for (day, name), landed in sorted(self._landed.items()):
-            stored, rejected, _ = loads.get(str(day), {}).get(_TABLES.get(name), (0, 0, 0))
             path = self._path(day, name)
-            rows.append((day, name, landed, path not in remaining, left.get(path, 0), stored, rejected))
+            rows.append((day, name, landed, path not in remaining, left.get(path, 0), *_stored(layer, day, name)))
         return small_table(self._spark, rows, _REPORT_SCHEMA)
 
     def _path(self, day: date, file_name: str) -> str:
@@ -80,3 +86,8 @@ class LandingArea:
         # The low 33 bits of this id count the rows of a task, and so of a part file, each of which needs the header.
         starts_file = F.monotonically_increasing_id() % 2**33 == 0
         own.select(F.concat_ws("\n", F.when(starts_file, header), "csv_text")).write.text(self._path(day, file_name))
+
+
+def _stored(layer: Layer, day: date, file_name: str) -> list[int]:
+    """How many records of a file bronze holds, and how many the quarantine."""
+    return layer.progress.get("loads", {}).get(str(day), {}).get(_TABLES.get(file_name), [0, 0])[:2]

@@ -1,7 +1,7 @@
 """k-means on sparse vectors of any dimension.
 
 A vector is the `basket`, `item` and `value` rows of a table, and has length one. The means are a table too, so no
-task and no driver holds a whole vector or a whole mean.
+machine has to hold a whole vector or a whole mean.
 """
 
 from pyspark.sql import DataFrame

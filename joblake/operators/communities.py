@@ -23,7 +23,7 @@ _WORTH_ANOTHER_ROUND = 0.01
 _NOMINATIONS = 16
 
 
-class _Survey(NamedTuple):
+class _Appraisal(NamedTuple):
     """A labelling with what each node would do next."""
 
     nodes: DataFrame  # node, strength, label, its best `target`, and whether that label `is_larger`.
@@ -41,7 +41,7 @@ def communities(baskets: Baskets) -> DataFrame:
         renamed = network.small(merged.selectExpr("node AS label", "label AS merged"))
         labels = materialize(join_dimension(labels, renamed, "label").selectExpr("node", "strength", "merged AS label"))
         network = network.coarsened(merged)
-    return finest.settle(finest.survey(labels)).selectExpr("node AS item", "strength", "label")
+    return finest.settle(finest.appraise(labels)).selectExpr("node AS item", "strength", "label")
 
 
 class _Network:
@@ -57,22 +57,22 @@ class _Network:
 
     def merge_nodes(self) -> DataFrame | None:
         """Labels that raise modularity, or None if no two nodes gain by sharing one."""
-        alone = self.survey(self._nodes.selectExpr("*", "node AS label"))
+        alone = self.appraise(self._nodes.selectExpr("*", "node AS label"))
         if not alone.movers:
             return None
         # Two single nodes would just swap labels, so at first only the smaller one moves.
-        first = self.survey(_moved(alone.nodes, "is_larger"))
+        first = self.appraise(_moved(alone.nodes, "is_larger"))
         if first.modularity > alone.modularity:
             return self.settle(first)
         # The moves got in each other's way. Nodes that choose each other are certain to gain, and there are such.
         partners = self.small(alone.nodes.selectExpr("node AS target", "target AS chosen"))
         return materialize(_moved(join_dimension(alone.nodes, partners, "target"), "is_larger AND chosen = node"))
 
-    def settle(self, best: _Survey) -> DataFrame:
+    def settle(self, best: _Appraisal) -> DataFrame:
         """Go on moving nodes while that pays, and give the best labels seen."""
         while best.movers:
-            previous, tried = best, self.survey(_moved(best.nodes, "true"))
-            best = max(previous, tried, key=lambda survey: survey.modularity)
+            previous, tried = best, self.appraise(_moved(best.nodes, "true"))
+            best = max(previous, tried, key=lambda appraisal: appraisal.modularity)
             if best.modularity - previous.modularity < _WORTH_ANOTHER_ROUND:
                 break
         return best.nodes.select("node", "strength", "label")
@@ -82,7 +82,7 @@ class _Network:
         nodes = labels.groupBy(F.col("label").alias("node")).agg(F.expr("sum(strength) AS strength"))
         return _Network(materialize(members.agg(F.expr("sum(items) AS items"))), materialize(nodes))
 
-    def survey(self, labels: DataFrame) -> _Survey:
+    def appraise(self, labels: DataFrame) -> _Appraisal:
         """Find for each node the label to which its ties most exceed chance. On a draw it stays."""
         volumes = labels.groupBy(F.col("label").alias("target")).agg(F.expr("sum(strength) AS volume"))
         ties = self._ties(labels).groupBy("node", "strength", "label", "target").agg(F.expr("sum(weight) AS weight"))
@@ -98,7 +98,7 @@ class _Network:
             .select("node", "strength", "label", "excess", "best.target", "best.is_larger")
         )
         excess, movers = nodes.selectExpr("coalesce(sum(excess), 0D)", "count_if(target <> label)").first()
-        return _Survey(nodes, excess / self._total, movers)
+        return _Appraisal(nodes, excess / self._total, movers)
 
     def _labelled(self, labels: DataFrame) -> DataFrame:
         return self._members.join(self.small(labels.select("node", "strength", "label")), "node")
