@@ -109,18 +109,21 @@ class _Network:
         A node considers its own label, all in its ordinary baskets and the largest in its long ones, so that a long
         basket costs its length and not the square of it. Each of these is weighed over all edges of all baskets.
         """
-        held = self._labelled(labels)
-        present = held.groupBy("basket", "size", F.col("label").alias("target")).agg(F.expr("sum(items) AS present"))
-        if not self._has_long_baskets:
-            ties = join_dimension(held, present, ["basket", "size"])
-        else:
-            is_long = F.col("size") > TILE_SIZE
-            ties = join_dimension(held.where(~is_long), present, ["basket", "size"])
-            held, present = held.where(is_long), present.where(is_long)
+        held, is_long = self._labelled(labels), F.col("size") > TILE_SIZE
+        ties = (
+            held.where(~is_long)
+            .repartition("basket")
+            .withColumn("tally", F.expr("struct(label, sum(items) OVER (PARTITION BY basket, label))"))
+            .withColumn("tally", F.expr("collect_set(tally) OVER (PARTITION BY basket)"))
+            .selectExpr(*held.columns, "inline(tally) AS (target, present)")
+        )
+        if self._has_long_baskets:
+            held = held.where(is_long)
+            present = held.groupBy("basket", F.col("label").alias("target")).agg(F.expr("sum(items) AS present"))
             largest = top_by_key(present, ["basket"], ["present DESC", "target DESC"], _NOMINATIONS)
             options = [ties, held.withColumn("target", F.col("label")), join_dimension(held, largest, "basket")]
             considered = union_all(rows.select("node", "target") for rows in options).distinct()
-            weighed = join_dimension(join_dimension(held, considered, "node"), present, ["basket", "size", "target"])
+            weighed = join_dimension(join_dimension(held, considered, "node"), present, ["basket", "target"])
             ties = ties.unionByName(weighed)
         return ties.withColumn("weight", F.expr("items * (present - if(target = label, items, 0))"))
 
