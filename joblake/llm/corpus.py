@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from joblake.storage.scratch import scratch_path
 
-WORD = r"[^\x20\x09-\x0D]+"
-BLANKS = r"[\x20\x09-\x0D]+"
+# In Java patterns white space is ASCII only: the space and the characters from tab to carriage return.
+WORD = r"\S+"
+BLANKS = r"\s+"
 
 DOC_KEY = ["doc_order", "doc_variant"]
 

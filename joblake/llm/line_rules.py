@@ -4,6 +4,8 @@ Everything is a Spark SQL expression on one row, so there is no shuffle and no P
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,17 +80,23 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
 
 
 def _judged(line: Column, rules: LineRules) -> Column:
-    """A line with its `fault`, which is null for prose and for blank lines."""
-    n_words, separators = _count(line, WORD), _count(line, MENU_SEPARATORS)
-    is_menu = (separators >= 2) & (100 * separators > rules.max_separator_percent * n_words)
+    """A line with its `fault`, which is null for prose and for blank lines.
+
+    Each rule starts with a cheap test that most prose fails, so that its costlier patterns seldom run.
+    """
+    separators = _count(line, MENU_SEPARATORS)
+    is_crowded = (separators >= 2) & (100 * separators > rules.max_separator_percent * _count(line, WORD))
+    is_menu = _holds_any(line, "|›•·>/") & is_crowded
     is_notice = (F.length(line) <= rules.max_notice_chars) & line.rlike(BOILERPLATE)
-    is_fragment = ~line.rlike(SENTENCE_END) & (n_words < rules.min_unpunctuated_words)
+    is_short = ~line.rlike(rf"^(?:\s*+\S++){{{rules.min_unpunctuated_words}}}")
     litter = _chars(line) - _chars(F.regexp_replace(line, f"{SYMBOLS}+|[!?]{{2,}}", ""))
+    is_marked = _holds_any(line, "!?") | line.rlike(SYMBOLS)
+    is_littered = is_marked & (100 * litter > rules.max_symbol_percent * _chars(line))
     fault = (
         F.when(~line.rlike(WORD), None)
         .when(is_menu | line.rlike(MENU_LINES), "navigation")
         .when(is_notice, "boilerplate")
-        .when(is_fragment | (100 * litter > rules.max_symbol_percent * _chars(line)), "punctuation")
+        .when(is_short & ~line.rlike(SENTENCE_END) | is_littered, "punctuation")
     )
     return F.struct(line.alias("text"), fault.alias("fault"))
 
@@ -127,6 +135,10 @@ def _lines_with(fault: str) -> Column:
     return F.size(F.filter("lines.fault", lambda found: found == fault))
 
 
+def _holds_any(text: Column, characters: str) -> Column:
+    return reduce(or_, map(text.contains, characters))
+
+
 def _count(text: Column, pattern: str) -> Column:
     return F.regexp_count(text, F.lit(pattern)).cast("long")
 
