@@ -85,10 +85,8 @@ class ScoredPage:
         return path
 
     def extract(self, winners: Sequence[int]) -> dict[str, str | None]:
-        """The `text` under the first winning path that the page has, or else under its own best, and that `path`."""
-        present = {container.path for container in self._containers}
-        chosen = [path for path in winners if path in present] or [self.best_path()]
-        roots = self._article_parts(self._at(chosen[0]))
+        """The `text` under a winning path that the page has, or else under its own best, and that `path`."""
+        roots = self._article_parts(self._at(self._chosen_path(winners)))
         inside = set(roots)
         for container in self._containers:
             if container.parent in inside and container not in self._set_aside:
@@ -98,6 +96,19 @@ class ScoredPage:
             "path": "/".join(reversed([outer.label for outer in _upwards(roots[0])])) if roots else None,
         }
 
+    def _chosen_path(self, winners: Sequence[int]) -> int | None:
+        """The most voted winner on this page, unless the page voted for another one and has its headline there.
+
+        That is how a page of a host's second template looks when it shows a teaser in the markup of the first.
+        """
+        present = {container.path for container in self._containers}
+        offered = [path for path in winners if path in present]
+        if len(offered) == 1:
+            return offered[0]
+        own = self.best_path()
+        is_confirmed = own in offered and any(self._tallies[container].has_headline for container in self._at(own))
+        return own if is_confirmed or not offered else offered[0]
+
     def _article_parts(self, alike: list[Container]) -> list[Container]:
         """Of the containers at one path, those of the article.
 

@@ -46,6 +46,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*+>?|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
+_HIDING_STYLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE)
 _LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
@@ -115,7 +116,12 @@ class Page:
 
         outer = self._open[-1]
         label, role, is_link = _describe(tag, attributes, outer.in_article)
-        is_dropped = outer.is_dropped or role == FURNITURE or role == SUSPECT and tag not in _CONTAINERS
+        # In highlighted source code, a class such as "comment" names the syntax.
+        in_code = self._open_tags["pre"] + self._open_tags["code"] > 0
+        is_suspect_text = role == SUSPECT and tag not in _CONTAINERS and not in_code
+        is_dropped = outer.is_dropped or role == FURNITURE or is_suspect_text
+        if not (is_block or is_dropped or tag in ("a", "code")):
+            return  # Mere formatting is not tracked, so its misplaced end tag cannot cut an article short.
         container = outer.container
         if tag in _CONTAINERS and not is_dropped:
             path = xxhash.xxh64_intdigest(label.encode(), container.path) >> 1
@@ -161,7 +167,7 @@ def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, int, bo
         return *_by_names(tag, "", "", in_article), False
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     label, role = _by_names(tag, values.get("class", ""), values.get("id", ""), in_article)
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "").lower()
+    is_hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
     if is_hidden or values.get("role", "").lower() in _FURNITURE_ROLES:
         role = FURNITURE
     return label, role, tag == "a" and "href" in values

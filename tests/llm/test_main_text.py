@@ -30,8 +30,11 @@ MENU = "<ul>" + "<li><a href='/x'>Elsewhere</a>" * 4 + "</ul>"
         f"<div>{MENU}</div><div><h1>Title</h1>{BODY}</div><div><p>{prose(4, 30)}</div><div>Imprint</div>",
         f"<div id=page><div>Welcome</div><div><h1>Title</h1>{BODY}</div><div><h3>More</h3><p>{prose(4, 30)}</div>",
         f"<div class=text><h1>Title</h1><div>{FIRST}</div><div>{SECOND}</div></div><div>Imprint</div>",
+        f"<font>Welcome<article><h1>Title</h1><p>{FIRST}</font></p><p>{SECOND}</p></article>",
+        f"<article><h1>Title</h1><p>{FIRST} <span class=ad><span>Buy</span> now</span><p>{SECOND}</article>",
+        f"<article><h1>Title</h1>{BODY}<div style='visibility: hidden'>{NOISE}</div></article>",
     ],
-    ids=range(12),
+    ids=range(15),
 )
 def test_furniture_is_left_out(page):
     assert ScoredPage(page).extract([])["text"] == f"Title\n\n{FIRST}\n\n{SECOND}"
@@ -42,6 +45,27 @@ def test_blocks_are_decoded_and_tidied():
     assert ScoredPage(page + "9" * 5000).extract([])["text"] == "ab c d &lt; é 1 < 2\n\nx\n\ny\n\nend �"
 
 
+def test_highlighted_code_keeps_its_comments():
+    page = "<article><pre>x = 1 <span class=comment># one</span></pre><p>Or <code>y <i class='token comment'>#2</i>"
+    assert ScoredPage(page).extract([])["text"] == "x = 1 # one\n\nOr y #2"
+
+
+def test_each_template_of_a_host_is_read_along_its_own_path(spark):
+    def story(number, name, rest=""):
+        text = prose(number, 80)
+        return f"<div class={name}><h1>Title</h1><p>{text}</div>{rest}", f"Title\n\n{text}"
+
+    teaser = f"<div class=news><p>{prose('teaser', 15)}</div>"
+    cases = [story(number, "news") for number in range(6)] + [story(number, "essay", teaser) for number in range(6, 9)]
+    pages = small_table(spark, [("https://one.example/", source) for source, _ in cases], "url string, html string")
+    assert unordered(extract_main_text(pages).select("html", "text").collect()) == unordered(cases)
+
+
+def test_a_page_whose_article_is_empty_does_not_fall_back_on_its_surroundings():
+    winner = ScoredPage(f"<div class=a>{BODY}</div>").best_path()
+    assert ScoredPage(f"<div class=a></div><div class=b><p>{NOISE}</div>").extract([winner])["text"] == ""
+
+
 def test_the_host_outvotes_a_misleading_page_and_odd_rows_pass(spark):
     def page(number, replies):
         return f"<div class='a a-{number}'><p>{prose(number, 40)}</div><div class='b'><p>{prose(-number, replies)}"
