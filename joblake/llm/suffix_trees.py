@@ -11,6 +11,7 @@ one letter, a byte of its hash. Eight more letters, a hash of all the words, par
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import count
 from math import ceil
 from typing import NamedTuple
 
@@ -35,6 +36,7 @@ from joblake.llm.corpus import DOC_KEY, shuffle_partitions, unwrap
 from joblake.llm.stretches import PLACE, RUN_SCHEMA, cut_out, find_stretches
 
 _PLACE_SCHEMA = "doc_order long, doc_variant long, start long"
+_ALPHABET = 256
 _CHECK_LETTERS = 8
 # Groups are made smaller than memory allows if that is needed to use all partitions, but not below this.
 _MIN_GROUP_SUFFIXES = 20_000
@@ -59,6 +61,39 @@ class Subtree(NamedTuple):
         return runs(self.branch_depths >= depth, np.zeros(0, int))
 
 
+class Prefixes(NamedTuple):
+    """A partition of the suffixes: each goes under its shortest prefix of these `lengths` that is not crowded."""
+
+    window: int
+    lengths: list[int]
+    crowded: tuple[np.ndarray, ...] = ()  # The codes of the crowded prefixes of each length in turn.
+
+    @classmethod
+    def uncounted(cls, window: int, suffixes: int, limit: int) -> "Prefixes":
+        """Start at the length at which an average prefix has at most `limit` suffixes; shorter ones need no count.
+
+        What is still crowded a few letters later is a stock phrase, so the last steps are long ones.
+        """
+        first = next(length for length in count(1) if suffixes <= limit * _ALPHABET**length)
+        full = window + _CHECK_LETTERS
+        return cls(window, [first + more for more in (0, 1, 2, 3, 7) if first + more < full] + [full])
+
+    def codes(self, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A hash of each suffix's prefix, and the suffixes under the longest prefixes known to be crowded."""
+        codes, lengthened, done = np.zeros(len(letters), np.uint64), np.arange(len(letters)), 0
+        for level, length in enumerate(self.lengths):
+            for letter in letters[lengthened, done:length].T:
+                codes[lengthened] = chain(codes[lengthened], letter)
+            if level == len(self.crowded):
+                break
+            lengthened, done = lengthened[np.isin(codes[lengthened].view(np.int64), self.crowded[level])], length
+        return codes.view(np.int64), lengthened
+
+    @property
+    def is_crowded_at_full_length(self) -> bool:
+        return len(self.crowded) == len(self.lengths)
+
+
 def remove_repeated_passages(docs: DataFrame, min_words: int = 20, group_suffixes: int = 250_000) -> DataFrame:
     """Every row with its `text` less the words of each `min_words` consecutive ones that also start earlier.
 
@@ -85,7 +120,9 @@ def _later_leaves(stretches: DataFrame, window: int, group_suffixes: int) -> Dat
     """The runs of windows that are not the earliest under their deep node."""
     total = stretches.selectExpr("coalesce(sum(windows), 0)").first()[0]
     limit = min(group_suffixes, max(total // shuffle_partitions(stretches.sparkSession), _MIN_GROUP_SUFFIXES))
-    crowded = _crowded_prefixes(stretches, window, limit) if total > limit else []
+    prefixes, nodes = Prefixes.uncounted(window, total, limit), None
+    if total > limit:
+        prefixes, nodes = _lengthen(stretches, prefixes, limit)
     # Most prefixes are far below the limit, so several share a group.
     groups = max(1, ceil(8 * total / limit))
 
@@ -94,62 +131,60 @@ def _later_leaves(stretches: DataFrame, window: int, group_suffixes: int) -> Dat
         first, last = tree.deep_nodes(window + _CHECK_LETTERS)
         return tree.leaves.select(PLACE).take(ranges(first + 1, last - first))
 
-    deal = partial(_dealt_suffixes, window=window, crowded=crowded, groups=groups)
+    deal = partial(_dealt_suffixes, prefixes=prefixes, groups=groups)
     suffixes = stretches.mapInArrow(deal, f"{_PLACE_SCHEMA}, content binary, group int")
     later = suffixes.groupBy("group").applyInArrow(search, _PLACE_SCHEMA).selectExpr("*", "1L AS windows")
-    if len(crowded) < len(_prefix_lengths(window)):
+    if nodes is None:
         return later
-    in_crowds = stretches.mapInArrow(partial(_later_in_crowds, window=window, crowded=crowded), RUN_SCHEMA)
+    in_crowds = stretches.mapInArrow(partial(_later_in_crowds, prefixes=prefixes, nodes=nodes), RUN_SCHEMA)
     return later.unionByName(in_crowds)
 
 
-def _crowded_prefixes(stretches: DataFrame, window: int, limit: int) -> list[pa.Table]:
-    """For each prefix length in turn, the code and the earliest place of every prefix with over `limit` suffixes.
+def _lengthen(stretches: DataFrame, prefixes: Prefixes, limit: int) -> tuple[Prefixes, pa.Table | None]:
+    """Find the prefixes with over `limit` suffixes, and the code and earliest place of any that are so at full length.
 
     There are fewer of one length than there are groups, so the lists stay small beside the job itself.
     """
-    crowded: list[pa.Table] = []
-    for _ in _prefix_lengths(window):
-        count = partial(_count_prefixes, window=window, crowded=list(crowded))
-        counts = stretches.mapInArrow(count, f"{_PLACE_SCHEMA}, code long, size long").groupBy("code")
+    while True:
+        counter = partial(_count_prefixes, prefixes=prefixes)
+        counts = stretches.mapInArrow(counter, f"{_PLACE_SCHEMA}, code long, size long").groupBy("code")
         totals = counts.agg(F.sum("size").alias("size"), F.min(F.struct(*PLACE)).alias("earliest"))
-        found = totals.where(F.col("size") > limit).select("code", "earliest.*").toArrow()
+        is_full_length = len(prefixes.crowded) + 1 == len(prefixes.lengths)
+        columns = ["code", "earliest.*"] if is_full_length else ["code"]
+        found = totals.where(F.col("size") > limit).select(columns).toArrow().sort_by("code")
         if not len(found):
-            break
-        crowded.append(found.sort_by("code"))
-    return crowded
+            return prefixes, None
+        prefixes = prefixes._replace(crowded=(*prefixes.crowded, found["code"].to_numpy()))
+        if is_full_length:
+            return prefixes, found
 
 
-def _count_prefixes(
-    batches: Iterator[pa.RecordBatch], window: int, crowded: list[pa.Table]
-) -> Iterator[pa.RecordBatch]:
+def _count_prefixes(batches: Iterator[pa.RecordBatch], prefixes: Prefixes) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches, "content"):
         in_order = batch.sort_by([(name, "ascending") for name in PLACE])
-        codes, lengthened = _prefix_codes(_spell(in_order, window), window, crowded)
-        prefixes, earliest, sizes = np.unique(codes[lengthened], return_index=True, return_counts=True)
+        codes, lengthened = prefixes.codes(_spell(in_order, prefixes.window))
+        distinct, earliest, sizes = np.unique(codes[lengthened], return_index=True, return_counts=True)
         places = {name: values[lengthened[earliest]] for name, values in _places(in_order).items()}
-        yield pa.record_batch(places | {"code": prefixes, "size": sizes})
+        yield pa.record_batch(places | {"code": distinct, "size": sizes})
 
 
-def _dealt_suffixes(
-    batches: Iterator[pa.RecordBatch], window: int, crowded: list[pa.Table], groups: int
-) -> Iterator[pa.RecordBatch]:
+def _dealt_suffixes(batches: Iterator[pa.RecordBatch], prefixes: Prefixes, groups: int) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches, "content"):
-        letters = _spell(batch, window)
-        codes, lengthened = _prefix_codes(letters, window, crowded)
+        letters = _spell(batch, prefixes.window)
+        codes, lengthened = prefixes.codes(letters)
         content = binary_array(letters.ravel(), np.arange(len(letters) + 1) * letters.shape[1])
         suffixes = pa.record_batch(_places(batch) | {"content": content, "group": np.int32((codes >> 32) % groups)})
-        has_crowds = len(crowded) == len(_prefix_lengths(window))
-        yield suffixes.take(np.delete(np.arange(len(codes)), lengthened)) if has_crowds else suffixes
+        if prefixes.is_crowded_at_full_length:
+            suffixes = suffixes.take(np.delete(np.arange(len(codes)), lengthened))
+        yield suffixes
 
 
 def _later_in_crowds(
-    batches: Iterator[pa.RecordBatch], window: int, crowded: list[pa.Table]
+    batches: Iterator[pa.RecordBatch], prefixes: Prefixes, nodes: pa.Table
 ) -> Iterator[pa.RecordBatch]:
     """A prefix still crowded at full length is itself a deep node, whose earliest leaf is known. Nothing need move."""
-    nodes = crowded[-1]
     for batch in in_slices(batches, "content"):
-        codes, leaves = _prefix_codes(_spell(batch, window), window, crowded)
+        codes, leaves = prefixes.codes(_spell(batch, prefixes.window))
         places, node = _places(batch), np.searchsorted(nodes["code"], codes[leaves])
         is_later = np.zeros(len(codes), bool)
         is_later[leaves] = np.any([places[name][leaves] != nodes[name].to_numpy()[node] for name in PLACE], axis=0)
@@ -170,20 +205,3 @@ def _spell(stretches: pa.RecordBatch, window: int) -> np.ndarray:
     starts = ranges(words.first[:-1], stretches["windows"].to_numpy())
     check = sliding(words.values, window, chain)[starts].view(np.uint8).reshape(-1, _CHECK_LETTERS)
     return np.hstack([sliding_window_view(words.values.astype(np.uint8), window)[starts], check])
-
-
-def _prefix_codes(letters: np.ndarray, window: int, crowded: list[pa.Table]) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each suffix's shortest prefix that is not crowded, and the suffixes under the longest crowded ones."""
-    codes, lengthened, done = np.zeros(len(letters), np.uint64), np.arange(len(letters)), 0
-    for level, length in enumerate(_prefix_lengths(window)):
-        for letter in letters[lengthened, done:length].T:
-            codes[lengthened] = chain(codes[lengthened], letter)
-        if level == len(crowded):
-            break
-        lengthened, done = lengthened[np.isin(codes[lengthened].view(np.int64), crowded[level]["code"])], length
-    return codes.view(np.int64), lengthened
-
-
-def _prefix_lengths(window: int) -> list[int]:
-    """What is still crowded after a few letters is a stock phrase, so the last steps are long ones."""
-    return [1, 2, 3, 4, 8, window + _CHECK_LETTERS]

@@ -13,7 +13,7 @@ from joblake.llm.arrays import byte_symbols, byte_view
 from joblake.llm.byte_repeats import remove_repeated_bytes
 from joblake.llm.run_index import RunIndex
 from joblake.llm.stretches import anchored_runs
-from joblake.llm.suffix_trees import remove_repeated_passages
+from joblake.llm.suffix_trees import Prefixes, remove_repeated_passages
 from tests.llm.brute_force import removed_symbols, spans_of, words_of
 from tests.llm.support import (
     documents,
@@ -76,7 +76,14 @@ def test_copies_add_next_to_no_runs():
     assert len(many.heads) <= len(one.heads) + 50
 
 
-@pytest.mark.parametrize(("window", "group_suffixes"), [(20, 250_000), (20, 25), (1, 2000)])
+def test_prefixes_start_as_long_as_the_size_of_the_corpus_demands():
+    assert Prefixes.uncounted(20, 0, 1000).lengths == [1, 2, 3, 4, 8, 28]
+    assert [Prefixes.uncounted(20, suffixes, 1000).lengths[0] for suffixes in (256_000, 256_001)] == [1, 2]
+    assert Prefixes.uncounted(20, 10**13, 250_000).lengths == [4, 5, 6, 7, 11, 28]
+    assert Prefixes.uncounted(1, 10**13, 250_000).lengths == [4, 5, 6, 7, 9]
+
+
+@pytest.mark.parametrize(("window", "group_suffixes"), [(20, 250_000), (20, 25), (3, 5), (1, 2000)])
 def test_passages_match_brute_force_however_far_prefixes_must_grow(spark, window, group_suffixes):
     rows = repetitive_corpus()
     result = remove_repeated_passages(with_clashing_columns(documents(spark, rows)), window, group_suffixes).collect()
