@@ -5,7 +5,7 @@ travel as bytes, four to an id, little-endian, which is how training shards stor
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -60,18 +60,21 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, window: int, end_id: int, b
     return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
-def pack_pieces(pieces: DataFrame, window: int, depth: int = 3, sizes: int = 512) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, window: int, depth: int = 3, sizes: int = 512, key: Sequence[str] = ("*",)
+) -> DataFrame:
     """Every row with a `sequence_id`, from 0, and its `offset` there, so that sequences are gapless and fit `window`.
 
     A piece needs only a `length`, from 1 to `window`; anything else is a ValueError. Lengths are rounded up to one of
     `sizes` steps, and only their histogram is planned on, by `plan_sequences`. The pieces of a size are then
-    numbered and take the slots of that size in turn, ordered by a hash of the row, so the result does not depend on
-    the order of the input. Repeated rows get a slot each. Other columns are kept unless a result has their name.
+    numbered and take the slots of that size in turn, ordered by a hash of their `key` columns, by default all, so
+    the result does not depend on the order of the input. Repeated rows get a slot each, and an empty table stays
+    empty. Other columns are kept unless a result has their name.
     """
     spark = pieces.sparkSession
     sizes = min(sizes, window)
     size = F.expr(f"if(length BETWEEN 1 AND {window}, (length * {sizes}L - 1) DIV {window} + 1, 0)")
-    sized = store(wrap(pieces, size.alias("size"), F.xxhash64(F.to_json(F.struct("*"))).alias("lot")))
+    sized = store(wrap(pieces, size.alias("size"), F.xxhash64(F.to_json(F.struct(*key))).alias("lot")))
 
     histogram = np.zeros(sizes + 1, np.int64)
     for row in sized.groupBy("size").count().collect():

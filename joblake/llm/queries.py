@@ -15,7 +15,7 @@ from joblake.llm.corpus import whole_text, words_of
 from joblake.llm.importance import score_documents
 from joblake.llm.line_rules import clean_lines
 from joblake.llm.main_text import extract_main_text
-from joblake.llm.packing import cut_pieces, pack_pieces
+from joblake.llm.packing import build_sequences, cut_pieces, pack_pieces
 from joblake.llm.secret_scan import BASE_RULES, find_secrets
 from joblake.llm.simhash import near_duplicate_groups
 from joblake.llm.suffix_trees import remove_repeated_passages
@@ -28,6 +28,8 @@ WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
 
+_PIECE_KEY = ("doc_id", "start", "length", "ids_crc32", "doc_tokens")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """`documents`, `pages` or `embeddings`, ready for costly work on every row."""
@@ -76,9 +78,12 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """What `sequence_packing` gives, for any documents. The ids are checksummed where they are made, not shuffled."""
-    pieces = cut_pieces(docs, _vocabulary(WORD_TOKENIZER_FILE), SEQUENCE_TOKENS, END_OF_DOCUMENT, by_word=True)
-    checked = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return pack_pieces(checked, SEQUENCE_TOKENS)
+    return pack_pieces(_checked_pieces(docs).select(*_PIECE_KEY), SEQUENCE_TOKENS)
+
+
+def packed_sequences(docs: DataFrame, pad_id: int = END_OF_DOCUMENT) -> DataFrame:
+    """The very sequences that `packing_manifest` describes, with their ids, as `build_sequences` gives them."""
+    return build_sequences(pack_pieces(_checked_pieces(docs), SEQUENCE_TOKENS, key=_PIECE_KEY), SEQUENCE_TOKENS, pad_id)
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,5 +130,10 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _checked_pieces(docs: DataFrame) -> DataFrame:
+    pieces = cut_pieces(docs, _vocabulary(WORD_TOKENIZER_FILE), SEQUENCE_TOKENS, END_OF_DOCUMENT, by_word=True)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
 def _vocabulary(file_name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], file_name)
