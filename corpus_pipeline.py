@@ -4,17 +4,24 @@ Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the in
 the documents that they keep, with the columns that they got; where a text changes, `n_chars` follows. Nulls, long
 texts, ties, repeated rows and extra columns are treated as each stage's operator says, and no documents in give no
 rows out.
+
+`run` gives the layout of the sequences. To write them with their token ids:
+
+    spark-submit corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joblake.llm.corpus import store
 from joblake.llm.importance import select_documents
-from joblake.llm.queries import packing_manifest, read_labels, read_table
+from joblake.llm.queries import packed_sequences, packing_manifest, read_labels, read_table
 from joblake.llm.secret_scan import redact_secrets
 from joblake.llm.simhash import drop_near_duplicates
 from joblake.llm.suffix_trees import remove_repeated_passages
+from joblake.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +68,33 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def write_training_set(spark: SparkSession, sf_dir: str, output_dir: str) -> None:
+    """Write what each stage gives to a folder of its name, and the sequences with their token ids to `sequences`.
+
+    The last stage's folder says where in `sequences` each document lies. Nothing is overwritten: a folder that is
+    already there is an error.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        cleaned, result, path = docs, stage(spark, docs, sf_dir), f"{output_dir}/{name}"
+        result.write.parquet(path, compression="zstd")
+        docs = spark.read.schema(result.schema).parquet(path)
+    packed_sequences(cleaned).write.parquet(f"{output_dir}/sequences", compression="zstd")
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean and deduplicate documents, and pack them into sequences.")
+    parser.add_argument("input", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the result of each stage and the sequences")
+    arguments = parser.parse_args()
+    write_training_set(build_session(), arguments.input, arguments.output)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+if __name__ == "__main__":
+    main()
