@@ -1,6 +1,9 @@
 """The stages on a made-up corpus with planted cases, and every report on tables without rows."""
 
+import zlib
+
 import pytest
+from pyspark.errors import AnalysisException
 
 import corpus_pipeline
 from joblake.llm import queries
@@ -72,3 +75,17 @@ def test_the_whole_run_keeps_most_documents_and_fills_its_sequences(spark, sampl
     totals = "count(DISTINCT doc_id)", "sum(length) / count(DISTINCT sequence_id) / 4096"
     documents, filled = corpus_pipeline.run(spark, sample_dir).selectExpr(*totals).first()
     assert 700 < documents < 860 and 0.98 < filled <= 1
+
+
+def test_the_written_sequences_hold_each_piece_where_the_last_stage_says(spark, sample_dir, tmp_path):
+    corpus_pipeline.write_training_set(spark, sample_dir, str(tmp_path))
+    pieces = spark.read.parquet(f"{tmp_path}/sequence_packing").collect()
+    sequences = {row.sequence_id: row for row in spark.read.parquet(f"{tmp_path}/sequences").collect()}
+
+    assert pieces and {len(sequence.ids) for sequence in sequences.values()} == {4 * 4096}
+    assert sum(len(sequence.lengths) for sequence in sequences.values()) == len(pieces)
+    for piece in pieces:
+        ids = sequences[piece.sequence_id].ids[4 * piece.offset : 4 * (piece.offset + piece.length)]
+        assert zlib.crc32(ids) == piece.ids_crc32
+    with pytest.raises(AnalysisException, match="already exists"):
+        corpus_pipeline.write_training_set(spark, sample_dir, str(tmp_path))
