@@ -39,6 +39,20 @@ def look_up(numbers: Iterable[int], position: str) -> Column:
     return F.expr(f"array({', '.join(f'{number}L' for number in numbers)})[CAST({position} AS INT)]")
 
 
+def range_number(rows: DataFrame, key: str, bits: int) -> Column:
+    """In which of 2^`bits` consecutive ranges a whole-number key lies, from 0; a larger key is never in a lower one.
+
+    The ranges end at approximate quantiles of the keys in `rows`, so they hold about equally many of them however
+    unevenly those are spread. Finding the quantiles takes a pass over that column now.
+    """
+    shares = [number / 2**bits for number in range(1, 2**bits)]
+    quantiles = f"approx_percentile({key}, array({', '.join(f'{share}D' for share in shares)}))"
+    bounds = rows.selectExpr(quantiles).first()[0] or [0] * len(shares)
+    steps = ", ".join(str(2**bit) for bit in reversed(range(bits)))
+    bound = f"array({', '.join(f'{value}L' for value in bounds)})[passed + step - 1]"
+    return F.expr(f"aggregate(array({steps}), 0, (passed, step) -> if({key} > {bound}, passed + step, passed))")
+
+
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """All rows of all frames, columns matched by name. `fill_missing` gives null for a column that a frame lacks."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=fill_missing), frames)

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from joblake.functions.text import clean_text
 from joblake.operators.dedup import numbered
-from joblake.operators.frames import select_once
+from joblake.operators.frames import range_number, select_once
 from joblake.plans.star import REPORTING_FLOOR, Star, in_calendar
 
 MAX_REPOST_GAP_DAYS = 60
-# Postings of one day are counted in blocks of 2^16 consecutive job ids.
-_BLOCK_BITS = 16
+# The job ids are cut into 2^10 consecutive blocks with about equally many postings.
+_BLOCK_BITS = 10
 
 
 def open_postings_per_day(star: Star) -> DataFrame:
@@ -36,19 +36,20 @@ def repost_chains(star: Star, max_gap_days: int = MAX_REPOST_GAP_DAYS) -> DataFr
     """Give each posting its vacancy: the first of a chain of postings with one company and title and short gaps.
 
     One employer may post one title a great many times. So chains are traced over a summary with a row per day and
-    block of job ids, and the postings themselves are only numbered within their block.
+    block of job ids, and the postings themselves are only numbered within their block. The number of blocks is
+    fixed, so that summary stays small however far apart the ids are.
     """
     titled = star.facts.select("job_id", "company_id", "posted_date", clean_text("title").alias("title"))
     # A posting that cannot be compared gets a series of its own: its job id, with an empty title.
     comparable = "company_id IS NOT NULL AND posted_date IS NOT NULL AND title <> ''"
     postings = select_once(
-        titled,
+        titled.withColumn("block", range_number(star.facts, "job_id", _BLOCK_BITS)),
         "job_id",
         "posted_date",
         f"if({comparable}, company_id, job_id) AS owner",
         f"if({comparable}, title, '') AS series",
         "coalesce(unix_date(posted_date), 0) AS day",
-        f"shiftright(job_id, {_BLOCK_BITS}) AS block",
+        "block",
     )
     block = ["owner", "series", "day", "block"]
     in_order = "OVER (PARTITION BY owner, series ORDER BY day, block)"

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 
 import pytest
 
+from joblake.operators.frames import range_number
 from joblake.queries.catalog import all_queries
 from tests.support import LOAD, assert_same_rows, write_inputs
 
@@ -46,6 +47,23 @@ def test_a_gap_of_sixty_days_is_a_repost_and_one_of_sixty_one_a_new_vacancy(answ
     assert_same_rows(answer("vacancies_over_time", **tables), months)
 
 
+def test_reposts_of_one_day_are_numbered_by_job_id_however_far_apart_the_ids_are(answer):
+    jobs = [*range(1, 1500), *(number * 10**12 for number in range(1, 1500))]
+    tables = {
+        "job_postings": [{"job_id": job, "company_id": 7, "title": "Data Clerk"} for job in reversed(jobs)],
+        "job_timelife": [posted(job, date(2025, 9, 1)) for job in jobs],
+    }
+    expected = [(job, 1, number, 0 if number else None) for number, job in enumerate(jobs)]
+    assert_same_rows(answer("reposted_jobs", **tables), expected)
+
+
+@pytest.mark.parametrize("key", ["id", "id * id * id * id", "if(id < 9000, id - 500, 9223372036854775807 - id * 5000)"])
+def test_key_ranges_are_in_order_and_about_equally_full(spark, key):
+    rows = spark.range(16_000).selectExpr(f"{key} AS key")
+    numbers = [row[0] for row in rows.orderBy("key").select(range_number(rows, "key", 4)).collect()]
+    assert numbers == sorted(numbers) and all(990 <= numbers.count(number) <= 1010 for number in range(16))
+
+
 def test_a_salary_off_by_exactly_three_times_is_no_outlier(answer):
     salaries = [399, 400, *[1200] * 6, 3600, 3601]
     postings = [{"job_id": job, "salary_max": amount} for job, amount in enumerate(salaries)]
