@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from joblake.llm.corpus import share_code, store, unwrap, whole_text, wrap
 from joblake.llm.markup import CONTENT, Container, Page
-from joblake.operators.joins import broadcast_if_small
+from joblake.operators.dedup import first_by_key
+from joblake.operators.joins import broadcast_if_small, join_dimension
 
-# A host may have several templates. A path wins with at least this many votes and this share of the host's votes,
-# which also bounds the winners of a host.
+# A host may have any number of templates. A path wins with at least this many votes and this share of the votes of
+# the host's pages that have the path, so a rare template does not compete with the pages of the others.
 MIN_VOTES = 2
 MIN_VOTE_SHARE = 0.2
 
@@ -84,9 +85,17 @@ class ScoredPage:
                 break
         return path
 
+    def ballot(self) -> dict[str, int | list[int] | None]:
+        """The page's `own` best path, all the `paths` that it has, and those that are `headed` by its headline."""
+        return {
+            "own": self.best_path(),
+            "paths": sorted({container.path for container in self._containers}),
+            "headed": sorted({container.path for container, tally in self._tallies.items() if tally.has_headline}),
+        }
+
     def extract(self, winners: Sequence[int]) -> dict[str, str | None]:
-        """The `text` under a winning path that the page has, or else under its own best, and that `path`."""
-        roots = self._article_parts(self._at(self._chosen_path(winners)))
+        """The `text` under the first winning path that the page has, or else under its own best, and that `path`."""
+        roots = self._article_parts(next(filter(None, map(self._at, winners)), None) or self._at(self.best_path()))
         inside = set(roots)
         for container in self._containers:
             if container.parent in inside and container not in self._set_aside:
@@ -96,19 +105,6 @@ class ScoredPage:
             "path": "/".join(reversed([outer.label for outer in _upwards(roots[0])])) if roots else None,
         }
 
-    def _chosen_path(self, winners: Sequence[int]) -> int | None:
-        """The most voted winner on this page, unless the page voted for another one and has its headline there.
-
-        That is how a page of a host's second template looks when it shows a teaser in the markup of the first.
-        """
-        present = {container.path for container in self._containers}
-        offered = [path for path in winners if path in present]
-        if len(offered) == 1:
-            return offered[0]
-        own = self.best_path()
-        is_confirmed = own in offered and any(self._tallies[container].has_headline for container in self._at(own))
-        return own if is_confirmed or not offered else offered[0]
-
     def _article_parts(self, alike: list[Container]) -> list[Container]:
         """Of the containers at one path, those of the article.
 
@@ -143,37 +139,63 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Character references are decoded, white space in a block becomes one space, and a blank line joins the blocks.
 
     Null or empty HTML, and a page without prose, give an empty text; a long or broken page is read whole. A page
-    whose URL is null or names no host, or whose host has no winning path, goes by its own scores. Equal scores go to
+    whose URL is null or names no host, or that has no winning path, goes by its own scores. Equal scores go to
     the container that opens first, and equal votes to the smaller path hash. Repeated rows vote and are extracted
     each. An empty table stays empty. Other columns are kept unless a result has their name.
     """
     share_code(pages.sparkSession)
-    winners = store(winning_paths(pages))
+    outvoted = store(_outvoted(_ballots(pages)))
 
     @F.arrow_udf("text string, path string")
-    def article(html: pa.Array, paths: pa.Array) -> pa.Array:
-        found = [ScoredPage(page.as_py()).extract(won.as_py() or ()) for page, won in zip(html, paths, strict=True)]
+    def article(html: pa.Array, winner: pa.Array) -> pa.Array:
+        winners = ([] if path is None else [path] for path in winner.to_pylist())
+        found = [ScoredPage(page.as_py()).extract(won) for page, won in zip(html, winners, strict=True)]
         return pa.array(found, pa.struct([("text", pa.string()), ("path", pa.string())]))
 
-    guided = wrap(pages, _host()).join(broadcast_if_small(winners, winners.count()), "host", "left")
-    extracted = guided.withColumn("article", article(whole_text("row_html"), "paths"))
+    guided = wrap(pages, _page()).join(broadcast_if_small(outvoted, outvoted.count()), "page", "left")
+    extracted = guided.withColumn("article", article(whole_text("row_html"), "winner"))
     text = F.col("article.text")
     return unwrap(extracted, {"text": text, "n_chars": F.length(text).cast("long"), "path": F.col("article.path")})
 
 
-def winning_paths(pages: DataFrame) -> DataFrame:
-    """The hash of each `host`, and the hashes of its winning `paths`, the most voted first."""
+def _ballots(pages: DataFrame) -> DataFrame:
+    """The ballot of every `page` that has a `host` and some prose."""
+
+    @F.arrow_udf("own long, paths array<long>, headed array<long>")
+    def ballot(html: pa.Array) -> pa.Array:
+        fields = [("own", pa.int64()), ("paths", pa.list_(pa.int64())), ("headed", pa.list_(pa.int64()))]
+        return pa.array([ScoredPage(page.as_py()).ballot() for page in html], pa.struct(fields))
+
+    cast = pages.select(_host(), _page(), ballot(whole_text("html")).alias("ballot"))
+    return store(cast.select("host", "page", "ballot.*")).dropna()
 
-    @F.arrow_udf("long")
-    def vote(html: pa.Array) -> pa.Array:
-        return pa.array([ScoredPage(page.as_py()).best_path() for page in html], pa.int64())
 
-    ballots = pages.select(_host(), vote(whole_text("html")).alias("path"))
-    votes = store(ballots.groupBy("host", "path").agg(F.count("*").alias("votes"))).dropna()
-    turnout = votes.groupBy("host").agg(F.sum("votes").alias("turnout"))
-    contenders = votes.where(F.col("votes") >= MIN_VOTES).join(turnout, "host")
-    won = contenders.where(F.col("votes") >= MIN_VOTE_SHARE * F.col("turnout")).groupBy("host")
-    return won.agg(F.sort_array(F.collect_list(F.struct(-F.col("votes"), "path")))["path"].alias("paths"))
+def _outvoted(ballots: DataFrame) -> DataFrame:
+    """Each `page` that is to be read along another path than its own, once, with that `winner`.
+
+    A page keeps a path that holds its headline and has `MIN_VOTES`, even if it shows a teaser in the markup of a more
+    common template. Otherwise it takes the most voted winner that it has; if its own path lost, one that holds its
+    headline comes first.
+    """
+    held = ballots.selectExpr("host", "own", "explode(paths) AS path").groupBy("host", "path")
+    counted = held.agg(F.expr("count_if(path = own) AS votes"), F.expr("count(*) AS turnout"))
+    has_won = F.col("votes") >= MIN_VOTE_SHARE * F.col("turnout")
+    backed = store(counted.where(F.col("votes") >= MIN_VOTES).select("host", "path", "votes", has_won.alias("has_won")))
+
+    own_results = backed.selectExpr("host", "path AS own", "has_won AS own_has_won")
+    doubtful = join_dimension(ballots, own_results, ["host", "own"], "left")
+    doubtful = doubtful.where("own_has_won IS NULL OR NOT array_contains(headed, own)")
+    places = "concat(transform(headed, path -> (path, true AS is_headed)), "
+    places += "transform(array_except(paths, headed), path -> (path, false AS is_headed)))"
+    options = doubtful.selectExpr("host", "page", "own", "own_has_won", f"inline({places}) AS (path, is_headed)")
+    offered = join_dimension(options, backed.where("has_won"), ["host", "path"])
+    chosen = first_by_key(offered, ["page"], ["(is_headed AND own_has_won IS NOT TRUE) DESC", "votes DESC", "path"])
+    return chosen.where("path <> own").selectExpr("page", "path AS winner")
+
+
+def _page() -> Column:
+    """A hash of the host and the HTML, which together decide how a page is read."""
+    return F.xxhash64(_host(), F.col("html").cast("string")).alias("page")
 
 
 def _host() -> Column:

@@ -61,6 +61,21 @@ def test_each_template_of_a_host_is_read_along_its_own_path(spark):
     assert unordered(extract_main_text(pages).select("html", "text").collect()) == unordered(cases)
 
 
+def test_rare_templates_of_a_host_keep_their_articles(spark):
+    def story(number, name, rest=""):
+        text = prose(number, 80)
+        return f"<div class={name}><h1>Title</h1><p>{text}</div>{rest}", f"Title\n\n{text}"
+
+    teaser, replies = f"<div class=news><p>{prose('teaser', 15)}</div>", f"<div class=talk><p>{NOISE}</div>"
+    cases = [story(number, "news", "<div class=talk></div>") for number in range(40)]
+    cases += [story(number, "news", replies) for number in range(40, 42)]
+    cases += [story(number, "essay", teaser) for number in range(42, 45)] + [story(45, "essay", teaser + replies)]
+    cases += [story(number, "recipe", "<div class=news></div>") for number in range(46, 48)]
+    cases += [story(48, "letter", "<div class=talk></div>")]
+    pages = small_table(spark, [("https://one.example/", source) for source, _ in cases], "url string, html string")
+    assert unordered(extract_main_text(pages).select("html", "text").collect()) == unordered(cases)
+
+
 def test_a_page_whose_article_is_empty_does_not_fall_back_on_its_surroundings():
     winner = ScoredPage(f"<div class=a>{BODY}</div>").best_path()
     assert ScoredPage(f"<div class=a></div><div class=b><p>{NOISE}</div>").extract([winner])["text"] == ""
