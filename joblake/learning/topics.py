@@ -1,8 +1,10 @@
 """Recurring themes in the requirement texts, by spherical k-means on their TF-IDF vectors.
 
-Every text and every term that recurs enters the fit. Common terms weigh less, and none is removed.
+Every text and every term that recurs enters the fit. Common terms weigh less, and none is removed. A few texts give
+the first topics; the themes that they miss are then sought in all texts.
 """
 
+from collections.abc import Iterable
 from itertools import permutations
 
 import numpy as np
@@ -10,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from joblake.operators.clustering import settle
-from joblake.operators.dedup import top_by_key
+from joblake.operators.dedup import first_by_key, top_by_key
 from joblake.operators.frames import on_all_cores, small_table
 from joblake.operators.joins import join_dimension
 from joblake.plans.star import Star
@@ -33,7 +35,8 @@ def monthly_topics(star: Star, topic_count: int = TOPIC_COUNT) -> DataFrame:
     """
     texts = materialize(star.reported_facts().selectExpr("job_id AS basket", "month_key", "job_requirement"))
     vectors = _vectors(texts)
-    clusters = settle(vectors, _starting_groups(vectors, topic_count), by_angle=True)
+    themes = _themes(vectors, topic_count).select("basket", "cluster")
+    clusters = settle(vectors, themes, by_angle=True, each_cluster=True)
     topics = clusters.selectExpr("basket", "cluster AS topic")
     return _shares(texts.join(topics, "basket", "left"), _names(vectors.join(topics, "basket"), topic_count))
 
@@ -52,26 +55,100 @@ def _vectors(texts: DataFrame) -> DataFrame:
     return materialize(scaled)
 
 
+def _themes(vectors: DataFrame, topic_count: int) -> DataFrame:
+    """Each text's `cluster`, once no part of a cluster earns a topic of its own and no two clusters are one theme.
+
+    The parts that stand apart are grouped anew with the rest of each cluster. So a missed theme takes a spare number,
+    or else that of a topic which is cheaper to merge. The search cannot go in circles: a term opens a topic only once,
+    and with all numbers in use, topics are traded only while that lowers the squared distances.
+    """
+    members, spent, cost_when_full = _starting_groups(vectors, topic_count), set(), np.inf
+    while True:
+        clusters = settle(vectors, members, by_angle=True)
+        count, cost = clusters.selectExpr("count(DISTINCT cluster)", "round(sum(squared_distance), 6)").first()
+        if count == topic_count:
+            if cost >= cost_when_full:
+                return clusters
+            cost_when_full = cost
+        parts = _parts(vectors, clusters, spent, topic_count)
+        counted = sorted(parts.groupBy("cluster", "mark").count().collect())
+        keys, sizes = [row[:2] for row in counted], np.array([row["count"] for row in counted], dtype=float)
+        gram = _gram(vectors, _numbered(parts, keys, range(len(keys))), len(keys))
+        groups = _ward_groups(gram, sizes, topic_count).tolist()
+
+        heirs = {}
+        for (cluster, _), group in zip(keys, groups, strict=True):
+            heirs.setdefault(cluster, group)
+        opened = {mark for (_, mark), group in zip(keys, groups, strict=True) if group not in heirs.values()}
+        if not opened and len(set(heirs.values())) == len(heirs):
+            return clusters
+        members, spent = _numbered(parts, keys, groups), spent | opened
+
+
 def _starting_groups(vectors: DataFrame, topic_count: int) -> DataFrame:
     chosen = vectors.select("basket").distinct().orderBy(F.xxhash64("basket"), "basket").take(_STARTING_TEXTS)
     baskets = sorted(row.basket for row in chosen)
-    numbers = small_table(vectors.sparkSession, enumerate(baskets), "text int, basket bigint")
-    one = materialize(vectors.join(numbers, "basket"))
-    other = one.selectExpr("item", "text AS other", "value AS other_value")
-    products = one.join(other, "item").groupBy("text", "other").agg(F.expr("round(sum(value * other_value), 9)"))
-    text, other_text, product = (column.to_numpy() for column in products.toArrow().columns)
-    gram = np.zeros((len(baskets), len(baskets)))
-    gram[text, other_text] = product
-    groups = zip(baskets, _ward_groups(gram, topic_count).tolist(), strict=True)
-    return small_table(vectors.sparkSession, groups, "basket bigint, cluster int")
+    alone = small_table(vectors.sparkSession, enumerate(baskets), "cluster int, basket bigint")
+    groups = _ward_groups(_gram(vectors, alone, len(baskets)), np.ones(len(baskets)), topic_count)
+    return small_table(vectors.sparkSession, zip(baskets, groups.tolist(), strict=True), "basket bigint, cluster int")
+
+
+def _parts(vectors: DataFrame, clusters: DataFrame, spent: set[str], most: int) -> DataFrame:
+    """Each text's `cluster` and the `mark` of its part, which is empty unless that part is of another theme.
+
+    Every text is marked by the term that most draws it away from its mean, and every part of several texts is measured
+    against the rest of its cluster. The `most` that gain most by leaving are given; the others come up in a later call.
+    """
+    usual = clusters.groupBy("cluster").agg(F.expr("avg(squared_distance) AS usual"))
+    terms = vectors.join(clusters.join(F.broadcast(usual), "cluster"), "basket")
+    pull = F.expr("sum(value * (squared_distance - usual)) AS pull")
+    totals = materialize(terms.groupBy("item", "cluster").agg(F.expr("sum(value) AS total"), pull))
+    pulled = join_dimension(terms, totals, ["item", "cluster"])
+    marked = first_by_key(pulled, ["basket"], ["rint(1e6 * value * pull) DESC", "value DESC", "item"])
+    marked, part = materialize(marked.selectExpr("basket", "cluster", "item AS mark")), ["cluster", "mark"]
+
+    sums = vectors.join(marked, "basket").groupBy("item", *part).agg(F.expr("sum(value) AS inside"))
+    products = join_dimension(sums, totals, ["item", "cluster"]).groupBy(part)
+    products = products.agg(F.expr("sum(inside * inside) AS own"), F.expr("sum(inside * (total - inside)) AS shared"))
+    wholes = totals.groupBy("cluster").agg(F.expr("sum(total * total) AS whole"))
+    apart = (
+        products.join(marked.groupBy(part).count().where("count > 1"), part)
+        .join(F.broadcast(wholes), "cluster")
+        .withColumn("rest", F.expr("greatest(0D, whole - own - 2 * shared)"))
+        .withColumn("gain", F.expr("round(sqrt(own) + sqrt(rest) - sqrt(whole), 6)"))
+        # A rest of even one text has a squared length of one.
+        .where(f"rint(rest) > 0 AND shared < {SAME_THEME} * sqrt(own * rest)")
+        .where(~F.col("mark").isin(sorted(spent)))
+    )
+    best = [(row.cluster, row.mark, True) for row in apart.orderBy(F.desc("gain"), *part).take(most)]
+    leaving = small_table(vectors.sparkSession, best, "cluster int, mark string, leaves boolean")
+    return marked.join(leaving, part, "left").selectExpr("basket", "cluster", "if(leaves, mark, '') AS mark")
+
+
+def _numbered(parts: DataFrame, keys: list[tuple[int, str]], numbers: Iterable[int]) -> DataFrame:
+    """Each text with the number of its part as its `cluster`."""
+    rows = [(*key, number) for key, number in zip(keys, numbers, strict=True)]
+    table = small_table(parts.sparkSession, rows, "cluster int, mark string, number int")
+    return parts.join(table, ["cluster", "mark"]).selectExpr("basket", "number AS cluster")
+
+
+def _gram(vectors: DataFrame, members: DataFrame, count: int) -> np.ndarray:
+    """The inner products of the sums of `count` clusters, which are numbered from 0."""
+    one = materialize(vectors.join(members, "basket").groupBy("item", "cluster").agg(F.expr("sum(value) AS value")))
+    other = one.selectExpr("item", "cluster AS other", "value AS other_value")
+    products = one.join(other, "item").groupBy("cluster", "other").agg(F.expr("round(sum(value * other_value), 9)"))
+    cluster, other_cluster, product = (column.to_numpy() for column in products.toArrow().columns)
+    gram = np.zeros((count, count))
+    gram[cluster, other_cluster] = product
+    return gram
 
 
-def _ward_groups(gram: np.ndarray, most: int) -> np.ndarray:
-    """Group vectors by their inner products, always merging the two groups that add least to the squared distances.
+def _ward_groups(gram: np.ndarray, sizes: np.ndarray, most: int) -> np.ndarray:
+    """Group sums of `sizes` vectors by their inner products, always merging the two that add least squared distance.
 
     Once there are no more than `most`, only groups of the same theme are merged.
     """
-    groups, sizes = np.arange(len(gram)), np.ones(len(gram))
+    groups = np.arange(len(gram))
     while len(sizes) > 1:
         products = gram / np.outer(sizes, sizes)
         squares = products.diagonal()

@@ -14,12 +14,13 @@ from joblake.storage.scratch import materialize
 UNSETTLED_SHARE = 0.005
 
 
-def settle(vectors: DataFrame, start: DataFrame, by_angle: bool = False) -> DataFrame:
+def settle(vectors: DataFrame, start: DataFrame, by_angle: bool = False, each_cluster: bool = False) -> DataFrame:
     """Each basket's `size`, `cluster` and exact `squared_distance` to the mean of that cluster.
 
     `start` gives some baskets a first `cluster`, a small number, and must name at least one if there are any.
     With `by_angle` a basket joins the mean that points most nearly its way. That takes away the pull of a short
-    mean, which a mixed cluster has.
+    mean, which a mixed cluster has. With `each_cluster` the unsettled share also holds among the baskets nearest
+    to each mean, so that a cluster smaller than that share of all still gathers its own.
     """
     members = start
     while True:
@@ -27,11 +28,17 @@ def settle(vectors: DataFrame, start: DataFrame, by_angle: bool = False) -> Data
         total, unsettled, unplaced = measured.selectExpr(
             "count(*)", "count_if(cluster <> nearest)", "count_if(cluster IS NULL)"
         ).first()
-        if not unplaced and unsettled <= UNSETTLED_SHARE * total:
+        if not unplaced and unsettled <= UNSETTLED_SHARE * total and not (each_cluster and _is_gathering(measured)):
             return measured.drop("nearest")
         members = measured.selectExpr("basket", "nearest AS cluster")
 
 
+def _is_gathering(measured: DataFrame) -> bool:
+    """Whether too many of the baskets that are nearest to some mean are still in other clusters."""
+    shares = measured.groupBy("nearest").agg(F.expr("count_if(cluster <> nearest) / count(*) AS unsettled"))
+    return not shares.where(F.col("unsettled") > UNSETTLED_SHARE).isEmpty()
+
+
 def _measured(vectors: DataFrame, members: DataFrame, by_angle: bool) -> DataFrame:
     """Every basket with its present `cluster`, if any, and the `nearest`: |x - m|^2 = 1 - 2 x.m + |m|^2."""
     sizes = dict(sorted(members.groupBy("cluster").count().collect())) or {0: 1}

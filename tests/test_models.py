@@ -313,6 +313,25 @@ def test_five_themes_of_a_fifth_each_come_back_as_five_topics(spark):
     assert all(set(theme.split()) & set(re.findall(r"\w+", row.top_terms)) for theme, row in zip(themes, rows))
 
 
+@pytest.mark.parametrize("topic_count", [topics.TOPIC_COUNT, 7])
+def test_rare_themes_outside_the_starting_texts_get_their_own_topics(spark, topic_count):
+    themes = ["ledger tax audit invoice", "truck route depot cargo", "lập trình dữ liệu", "ward nurse dose chart"]
+    themes += ["menu chef oven sauce", "reef diver tank buoy", "violin tempo score bow"]
+    # The starting texts are those of the smallest hashes, so the rare themes get the largest.
+    jobs, chance = [row.id for row in spark.sql("FROM range(5000) ORDER BY xxhash64(id)").collect()], random.Random(1)
+    planted = dict(zip(jobs, [place % 5 for place in range(4980)] + [5] * 12 + [6] * 8, strict=True))
+    texts = {job: " ".join(chance.choices(themes[theme].split(), k=8)) for job, theme in planted.items()}
+    history = bronze_tables(
+        spark,
+        job_postings=[{"job_id": str(job), "job_requirement": f"years of work with {texts[job]}"} for job in jobs],
+        job_timelife=[{"job_id": str(job), "created_on_date_key": f"20260{planted[job] + 1}01"} for job in jobs],
+    )
+    rows = sorted(topics.monthly_topics(Star.from_bronze(history), topic_count).collect())
+
+    assert [row.job_postings_count for row in rows] == [996] * 5 + [12, 8] and len({row.topic for row in rows}) == 7
+    assert all(set(theme.split()) & set(re.findall(r"\w+", row.top_terms)) for theme, row in zip(themes, rows))
+
+
 def test_every_reported_posting_has_a_topic_and_none_swallows_the_rest(result, tables, is_learnable):
     rows, by_month, by_topic = result("requirement_topics"), Counter(), Counter()
     for row in rows:
