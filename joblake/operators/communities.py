@@ -3,7 +3,8 @@
 This is the Louvain method (Blondel and others, 2008). Every item starts under its own label and all move at once
 to the label that gains most. Each label then becomes one node of a coarser network, until no two gain by merging.
 
-Edges are never listed. The weight between a node and a label follows from how many items of each a basket holds.
+The weight between a node and a label follows from how many items of each a basket holds. Edges are listed only for
+the long baskets of a network in which nothing else gains, to make sure that no merge is missed.
 """
 
 from typing import NamedTuple
@@ -11,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from joblake.operators.baskets import TILE_SIZE, Baskets
+from joblake.operators.baskets import TILE_SIZE, Baskets, co_occurrences
 from joblake.operators.dedup import top_by_key
 from joblake.operators.frames import union_all
 from joblake.operators.joins import broadcast_if_small, join_dimension
@@ -19,7 +20,7 @@ from joblake.storage.scratch import materialize
 
 # Once a round of moves adds less modularity than this, the search goes on in the coarser network, where it is faster.
 _WORTH_ANOTHER_ROUND = 0.01
-# How many of its labels a long basket puts forward.
+# How many of its labels a long basket puts forward, for as long as that finds merges.
 _NOMINATIONS = 16
 
 
@@ -35,13 +36,19 @@ def communities(baskets: Baskets) -> DataFrame:
     """A `label` for every `item` that has an edge, and its `strength`, the weight of all its edges."""
     members = materialize(baskets.shared_members().selectExpr("basket", "size", "item AS node", "1L AS items"))
     items = materialize(members.groupBy("node").agg(F.expr("sum(size - 1) AS strength")))
-    labels = items.selectExpr("*", "node AS label")
-    finest = network = _Network(members, items)
+    finest = _Network(members, items)
+    labels = finest.settle(finest.appraise(_fully_merged(finest, items.selectExpr("*", "node AS label"))))
+    # Moving single items may have made another merge pay.
+    return _fully_merged(finest.coarsened(labels), labels).selectExpr("node AS item", "strength", "label")
+
+
+def _fully_merged(network: "_Network", labels: DataFrame) -> DataFrame:
+    """The items' `labels`, which are the nodes of `network`, merged until no two gain by it."""
     while (merged := network.merge_nodes()) is not None:
         renamed = network.small(merged.selectExpr("node AS label", "label AS merged"))
         labels = materialize(join_dimension(labels, renamed, "label").selectExpr("node", "strength", "merged AS label"))
         network = network.coarsened(merged)
-    return finest.settle(finest.appraise(labels)).selectExpr("node AS item", "strength", "label")
+    return labels
 
 
 class _Network:
@@ -57,16 +64,24 @@ class _Network:
 
     def merge_nodes(self) -> DataFrame | None:
         """Labels that raise modularity, or None if no two nodes gain by sharing one."""
-        alone = self.appraise(self._nodes.selectExpr("*", "node AS label"))
+        singles = self._nodes.selectExpr("*", "node AS label")
+        merged = self._merged(self.appraise(singles))
+        if merged is None and self._has_long_baskets:
+            return self._merged(self._appraised(singles, self._all_ties(singles)))
+        return merged
+
+    def _merged(self, alone: _Appraisal) -> DataFrame | None:
         if not alone.movers:
             return None
         # Two single nodes would just swap labels, so at first only the smaller one moves.
         first = self.appraise(_moved(alone.nodes, "is_larger"))
         if first.modularity > alone.modularity:
             return self.settle(first)
-        # The moves got in each other's way. Nodes that choose each other are certain to gain, and there are such.
+        # The moves got in each other's way. Nodes that choose each other are certain to gain, and there are such
+        # if all ties were weighed.
         partners = self.small(alone.nodes.selectExpr("node AS target", "target AS chosen"))
-        return materialize(_moved(join_dimension(alone.nodes, partners, "target"), "is_larger AND chosen = node"))
+        paired, is_mutual = join_dimension(alone.nodes, partners, "target"), "is_larger AND chosen = node"
+        return None if paired.where(is_mutual).isEmpty() else materialize(_moved(paired, is_mutual))
 
     def settle(self, best: _Appraisal) -> DataFrame:
         """Go on moving nodes while that pays, and give the best labels seen."""
@@ -84,8 +99,11 @@ class _Network:
 
     def appraise(self, labels: DataFrame) -> _Appraisal:
         """Find for each node the label to which its ties most exceed chance. On a draw it stays."""
+        return self._appraised(labels, self._ties(labels))
+
+    def _appraised(self, labels: DataFrame, ties: DataFrame) -> _Appraisal:
         volumes = labels.groupBy(F.col("label").alias("target")).agg(F.expr("sum(strength) AS volume"))
-        ties = self._ties(labels).groupBy("node", "strength", "label", "target").agg(F.expr("sum(weight) AS weight"))
+        ties = ties.groupBy("node", "strength", "label", "target").agg(F.expr("sum(weight) AS weight"))
         by_chance = f"CAST(strength AS DOUBLE) * (volume - if(target = label, strength, 0)) / {self._total}"
         nodes = materialize(
             ties.join(self.small(volumes), "target")
@@ -109,23 +127,46 @@ class _Network:
         A node considers its own label, all in its ordinary baskets and the largest in its long ones, so that a long
         basket costs its length and not the square of it. Each of these is weighed over all edges of all baskets.
         """
-        held, is_long = self._labelled(labels), F.col("size") > TILE_SIZE
-        ties = (
-            held.where(~is_long)
-            .repartition("basket")
-            .withColumn("tally", F.expr("struct(label, sum(items) OVER (PARTITION BY basket, label))"))
-            .withColumn("tally", F.expr("collect_set(tally) OVER (PARTITION BY basket)"))
-            .selectExpr(*held.columns, "inline(tally) AS (target, present)")
-        )
-        if self._has_long_baskets:
-            held = held.where(is_long)
-            present = held.groupBy("basket", F.col("label").alias("target")).agg(F.expr("sum(items) AS present"))
-            largest = top_by_key(present, ["basket"], ["present DESC", "target DESC"], _NOMINATIONS)
-            options = [ties, held.withColumn("target", F.col("label")), join_dimension(held, largest, "basket")]
-            considered = union_all(rows.select("node", "target") for rows in options).distinct()
-            weighed = join_dimension(join_dimension(held, considered, "node"), present, ["basket", "target"])
-            ties = ties.unionByName(weighed)
-        return ties.withColumn("weight", F.expr("items * (present - if(target = label, items, 0))"))
+        held = self._labelled(labels)
+        if not self._has_long_baskets:
+            return _ties_to_every_label(held)
+        ties, held = _ties_to_every_label(held.where(f"size <= {TILE_SIZE}")), held.where(f"size > {TILE_SIZE}")
+        present = held.groupBy("basket", F.col("label").alias("target")).agg(F.expr("sum(items) AS present"))
+        largest = top_by_key(present, ["basket"], ["present DESC", "target DESC"], _NOMINATIONS)
+        options = [ties, held.withColumn("target", F.col("label")), join_dimension(held, largest, "basket")]
+        considered = union_all(rows.select("node", "target") for rows in options).distinct()
+        weighed = join_dimension(join_dimension(held, considered, "node"), present, ["basket", "target"])
+        return ties.unionByName(_with_weight(weighed))
+
+    def _all_ties(self, singles: DataFrame) -> DataFrame:
+        """The ties of nodes that are each their own label, to themselves and to every node they share a basket with."""
+        held = self._labelled(singles)
+        entries = F.expr("sort_array(collect_list(struct(node, strength, items))) AS entries")
+        lists = held.where(f"size > {TILE_SIZE}").groupBy("basket").agg(entries)
+        lists = lists.groupBy("entries").agg(F.expr("min(basket) AS basket"), F.expr("count(*) AS copies"))
+        weight = F.expr("sum(copies * first.items * second.items) AS weight")
+        edges = co_occurrences(lists).groupBy("first", "second").agg(weight)
+        both_ways = "inline(array((first AS one, second AS other), (second AS one, first AS other)))"
+        ties = [
+            _ties_to_every_label(held.where(f"size <= {TILE_SIZE}")),
+            edges.selectExpr("weight", both_ways).selectExpr("one.*", "other.node AS target", "weight"),
+            singles.selectExpr("*", "node AS target", "0L AS weight"),
+        ]
+        return union_all(rows.selectExpr("node", "strength", "node AS label", "target", "weight") for rows in ties)
+
+
+def _ties_to_every_label(held: DataFrame) -> DataFrame:
+    """For baskets of few nodes. In a network of few nodes that is every basket, however many items it holds."""
+    return _with_weight(
+        held.repartition("basket")
+        .withColumn("tally", F.expr("struct(label, sum(items) OVER (PARTITION BY basket, label))"))
+        .withColumn("tally", F.expr("collect_set(tally) OVER (PARTITION BY basket)"))
+        .selectExpr(*held.columns, "inline(tally) AS (target, present)")
+    )
+
+
+def _with_weight(ties: DataFrame) -> DataFrame:
+    return ties.withColumn("weight", F.expr("items * (present - if(target = label, items, 0))"))
 
 
 def _moved(nodes: DataFrame, condition: str) -> DataFrame:

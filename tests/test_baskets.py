@@ -118,6 +118,19 @@ def test_every_edge_of_a_long_basket_is_weighed(spark):
     assert all((node, node % 50) in found for node, _ in weights)
 
 
+@pytest.mark.parametrize("bystanders", [0, TILE_SIZE])
+def test_small_communities_that_meet_only_in_a_long_basket_are_merged(spark, bystanders):
+    large = [set(range(100 * group, 100 * group + 15)) for group in range(20)]
+    small = [{-1, -2}, {-3, -4}]
+    sets = [*large * 200, *small * 5, set().union(*large, *small)]
+    sets += [{10_000 + number, 20_000 + number} for number in range(bystanders)]
+    found = defaultdict(set)
+    for row in communities(as_baskets(spark, sets)).collect():
+        found[row.label].add(row.item)
+
+    assert all(group in found.values() for group in [*large, {-1, -2, -3, -4}]) and len(found) == 21 + bystanders
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.7])
 def test_the_most_similar_baskets_are_found_for_short_and_long_sets(spark, ordinary, threshold):
     chance = random.Random(2)
