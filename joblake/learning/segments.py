@@ -13,6 +13,7 @@ from joblake.operators.communities import communities
 from joblake.operators.dedup import first_by_key
 from joblake.operators.frames import small_table
 from joblake.operators.joins import join_dimension
+from joblake.operators.vectors import Vectors
 from joblake.storage.scratch import materialize
 
 SEGMENT_COUNT = 20
@@ -20,8 +21,8 @@ SEGMENT_COUNT = 20
 
 def posting_segments(baskets: Baskets, segment_count: int = SEGMENT_COUNT) -> DataFrame:
     """Each posting's `segment` and its exact `squared_distance` to the mean of that segment."""
-    sized = join_dimension(baskets.members, baskets.sizes, "basket")
-    vectors = materialize(sized.selectExpr("basket", "item", "1 / sqrt(size) AS value"))
+    lists = materialize(baskets.members.groupBy("basket").agg(F.expr("collect_list(item) AS items")))
+    vectors = Vectors(lists, baskets.items().selectExpr("item", "1D AS weight"))
     start = _by_family(baskets, segment_count)
     while (finer := _split(baskets, start, segment_count)) is not None:
         start = finer

@@ -6,17 +6,21 @@ the first topics; the themes that they miss are then sought in all texts.
 
 from collections.abc import Iterable
 from itertools import permutations
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from joblake.operators.clustering import settle
-from joblake.operators.dedup import first_by_key, top_by_key
+from joblake.operators.dedup import top_by_key
 from joblake.operators.frames import on_all_cores, small_table
-from joblake.operators.joins import join_dimension
+from joblake.operators.joins import join_large
+from joblake.operators.vectors import Vectors
 from joblake.plans.star import Star
-from joblake.storage.scratch import materialize
+from joblake.storage.scratch import materialize, temporary
 
 TOPIC_COUNT = 40
 TERMS_PER_TOPIC = 10
@@ -25,6 +29,7 @@ SAME_THEME = 0.5
 
 # The first means are those of groups among this many texts.
 _STARTING_TEXTS = 400
+_PART = ["cluster", "mark"]
 
 
 def monthly_topics(star: Star, topic_count: int = TOPIC_COUNT) -> DataFrame:
@@ -38,24 +43,20 @@ def monthly_topics(star: Star, topic_count: int = TOPIC_COUNT) -> DataFrame:
     themes = _themes(vectors, topic_count).select("basket", "cluster")
     clusters = settle(vectors, themes, by_angle=True, each_cluster=True)
     topics = clusters.selectExpr("basket", "cluster AS topic")
-    return _shares(texts.join(topics, "basket", "left"), _names(vectors.join(topics, "basket"), topic_count))
+    return _shares(join_large(texts, topics, "basket", "left"), _names(vectors, topics, topic_count))
 
 
-def _vectors(texts: DataFrame) -> DataFrame:
+def _vectors(texts: DataFrame) -> Vectors:
     """Terms are words and pairs of adjacent words; a Vietnamese word is mostly two syllables written apart."""
     words = r"regexp_extract_all(job_requirement, r'(?<![^ ])(\p{L}++)(?![^ ])')"
     pairs = r"regexp_extract_all(job_requirement, r'(?<![^ ])(?=(\p{L}++ \p{L}++)(?![^ ]))')"
-    terms = on_all_cores(texts, "basket").selectExpr("basket", f"explode(array_union({words}, {pairs})) AS item")
-    terms = materialize(terms)
-    rarity = F.expr(f"ln({texts.count() + 1} / count(*)) AS rarity")
-    recurring = terms.groupBy("item").agg(rarity, F.expr("count(*) > 1 AS recurs")).where("recurs")
-    weighted = join_dimension(terms, recurring, "item")
-    lengths = weighted.groupBy("basket").agg(F.expr("sqrt(sum(rarity * rarity)) AS length"))
-    scaled = join_dimension(weighted, lengths, "basket").selectExpr("basket", "item", "rarity / length AS value")
-    return materialize(scaled)
+    lists = materialize(on_all_cores(texts, "basket").selectExpr("basket", f"array_union({words}, {pairs}) AS items"))
+    rarity = F.expr(f"ln({texts.count() + 1} / count(*)) AS weight")
+    terms = lists.selectExpr("explode(items) AS item").groupBy("item").agg(rarity, F.expr("count(*) > 1 AS recurs"))
+    return Vectors(lists, terms.where("recurs"))
 
 
-def _themes(vectors: DataFrame, topic_count: int) -> DataFrame:
+def _themes(vectors: Vectors, topic_count: int) -> DataFrame:
     """Each text's `cluster`, once no part of a cluster earns a topic of its own and no two clusters are one theme.
 
     The parts that stand apart are grouped anew with the rest of each cluster. So a missed theme takes a spare number,
@@ -85,59 +86,76 @@ def _themes(vectors: DataFrame, topic_count: int) -> DataFrame:
         members, spent = _numbered(parts, keys, groups), spent | opened
 
 
-def _starting_groups(vectors: DataFrame, topic_count: int) -> DataFrame:
-    chosen = vectors.select("basket").distinct().orderBy(F.xxhash64("basket"), "basket").take(_STARTING_TEXTS)
+def _starting_groups(vectors: Vectors, topic_count: int) -> DataFrame:
+    chosen = vectors.baskets().orderBy(F.xxhash64("basket"), "basket").take(_STARTING_TEXTS)
     baskets = sorted(row.basket for row in chosen)
-    alone = small_table(vectors.sparkSession, enumerate(baskets), "cluster int, basket bigint")
+    alone = small_table(vectors.spark, enumerate(baskets), "cluster int, basket bigint")
     groups = _ward_groups(_gram(vectors, alone, len(baskets)), np.ones(len(baskets)), topic_count)
-    return small_table(vectors.sparkSession, zip(baskets, groups.tolist(), strict=True), "basket bigint, cluster int")
+    return small_table(vectors.spark, zip(baskets, groups.tolist(), strict=True), "basket bigint, cluster int")
 
 
-def _parts(vectors: DataFrame, clusters: DataFrame, spent: set[str], most: int) -> DataFrame:
+def _parts(vectors: Vectors, clusters: DataFrame, spent: set[str], most: int) -> DataFrame:
     """Each text's `cluster` and the `mark` of its part, which is empty unless that part is of another theme.
 
     Every text is marked by the term that most draws it away from its mean, and every part of several texts is measured
     against the rest of its cluster. The `most` that gain most by leaving are given; the others come up in a later call.
     """
     usual = clusters.groupBy("cluster").agg(F.expr("avg(squared_distance) AS usual"))
-    terms = vectors.join(clusters.join(F.broadcast(usual), "cluster"), "basket")
-    pull = F.expr("sum(value * (squared_distance - usual)) AS pull")
-    totals = materialize(terms.groupBy("item", "cluster").agg(F.expr("sum(value) AS total"), pull))
-    pulled = join_dimension(terms, totals, ["item", "cluster"])
-    marked = first_by_key(pulled, ["basket"], ["rint(1e6 * value * pull) DESC", "value DESC", "item"])
-    marked, part = materialize(marked.selectExpr("basket", "cluster", "item AS mark")), ["cluster", "mark"]
-
-    sums = vectors.join(marked, "basket").groupBy("item", *part).agg(F.expr("sum(value) AS inside"))
-    products = join_dimension(sums, totals, ["item", "cluster"]).groupBy(part)
+    excess = clusters.join(F.broadcast(usual), "cluster").withColumn("pull", F.expr("squared_distance - usual"))
+    with temporary(vectors.sums(excess, ["cluster"], ["pull"])) as totals:
+        marked = materialize(_marked(vectors, clusters, totals))
+        best = _apart(vectors, marked, totals, spent).orderBy(F.desc("gain"), *_PART).take(most)
+    rows = [(row.cluster, row.mark, True) for row in best]
+    leaving = small_table(vectors.spark, rows, "cluster int, mark string, leaves boolean")
+    parted = marked.join(F.broadcast(leaving), _PART, "left")
+    return parted.selectExpr("basket", "cluster", "if(leaves, mark, '') AS mark")
+
+
+def _marked(vectors: Vectors, clusters: DataFrame, totals: DataFrame) -> DataFrame:
+    """Each text's `cluster` and `mark`: its term with the most pull there, then the heaviest, then the first."""
+
+    def choose(block: SimpleNamespace, own: pa.Table, pulls: pa.Table) -> pa.Table:
+        known = pulls["cluster"].to_numpy().astype(np.int64) * len(block.items) + pulls["place"].to_numpy()
+        wanted = own["cluster"].to_numpy().astype(np.int64)[block.owner] * len(block.items) + block.place
+        pull = pulls["pull"].take(pc.index_in(pa.array(wanted), pa.array(known))).to_numpy()
+        order = np.lexsort((block.place, -block.value, -np.rint(1e6 * block.value * pull), block.owner))
+        chosen = block.place[order[np.cumsum(block.sizes) - block.sizes]]
+        return own.append_column("mark", block.items.take(chosen))
+
+    schema = "basket bigint, cluster int, mark string"
+    return vectors.map_blocks(choose, schema, clusters.select("basket", "cluster"), totals.drop("total"))
+
+
+def _apart(vectors: Vectors, marked: DataFrame, totals: DataFrame, spent: set[str]) -> DataFrame:
+    """The parts of several texts that are of another theme than the rest of their cluster, each with its `gain`."""
+    several = marked.groupBy(_PART).count().where("count > 1")
+    sums = vectors.sums(join_large(marked, several, _PART), _PART).withColumnRenamed("total", "inside")
+    products = join_large(sums, totals, ["item", "cluster"]).groupBy(_PART)
     products = products.agg(F.expr("sum(inside * inside) AS own"), F.expr("sum(inside * (total - inside)) AS shared"))
     wholes = totals.groupBy("cluster").agg(F.expr("sum(total * total) AS whole"))
-    apart = (
-        products.join(marked.groupBy(part).count().where("count > 1"), part)
-        .join(F.broadcast(wholes), "cluster")
+    return (
+        products.join(F.broadcast(wholes), "cluster")
         .withColumn("rest", F.expr("greatest(0D, whole - own - 2 * shared)"))
         .withColumn("gain", F.expr("round(sqrt(own) + sqrt(rest) - sqrt(whole), 6)"))
         # A rest of even one text has a squared length of one.
         .where(f"rint(rest) > 0 AND shared < {SAME_THEME} * sqrt(own * rest)")
         .where(~F.col("mark").isin(sorted(spent)))
     )
-    best = [(row.cluster, row.mark, True) for row in apart.orderBy(F.desc("gain"), *part).take(most)]
-    leaving = small_table(vectors.sparkSession, best, "cluster int, mark string, leaves boolean")
-    return marked.join(leaving, part, "left").selectExpr("basket", "cluster", "if(leaves, mark, '') AS mark")
 
 
 def _numbered(parts: DataFrame, keys: list[tuple[int, str]], numbers: Iterable[int]) -> DataFrame:
     """Each text with the number of its part as its `cluster`."""
     rows = [(*key, number) for key, number in zip(keys, numbers, strict=True)]
     table = small_table(parts.sparkSession, rows, "cluster int, mark string, number int")
-    return parts.join(table, ["cluster", "mark"]).selectExpr("basket", "number AS cluster")
+    return parts.join(F.broadcast(table), _PART).selectExpr("basket", "number AS cluster")
 
 
-def _gram(vectors: DataFrame, members: DataFrame, count: int) -> np.ndarray:
+def _gram(vectors: Vectors, members: DataFrame, count: int) -> np.ndarray:
     """The inner products of the sums of `count` clusters, which are numbered from 0."""
-    one = materialize(vectors.join(members, "basket").groupBy("item", "cluster").agg(F.expr("sum(value) AS value")))
-    other = one.selectExpr("item", "cluster AS other", "value AS other_value")
-    products = one.join(other, "item").groupBy("cluster", "other").agg(F.expr("round(sum(value * other_value), 9)"))
-    cluster, other_cluster, product = (column.to_numpy() for column in products.toArrow().columns)
+    with temporary(vectors.sums(members, ["cluster"])) as one:
+        pairs = join_large(one, one.selectExpr("item", "cluster AS other", "total AS other_total"), "item")
+        products = pairs.groupBy("cluster", "other").agg(F.expr("round(sum(total * other_total), 9)"))
+        cluster, other_cluster, product = (column.to_numpy() for column in products.toArrow().columns)
     gram = np.zeros((count, count))
     gram[cluster, other_cluster] = product
     return gram
@@ -166,9 +184,9 @@ def _ward_groups(gram: np.ndarray, sizes: np.ndarray, most: int) -> np.ndarray:
     return groups
 
 
-def _names(terms: DataFrame, topic_count: int) -> list[str]:
+def _names(vectors: Vectors, topics: DataFrame, topic_count: int) -> list[str]:
     """Per topic the terms, word pairs first, that weigh much in it and little in the others."""
-    weights = terms.groupBy("item", "topic").agg(F.expr("sum(value) AS weight"))
+    weights = vectors.sums(topics, ["topic"]).withColumnRenamed("total", "weight")
     telling = weights.selectExpr("*", "round(weight * weight / sum(weight) OVER (PARTITION BY item), 6) AS score")
     top = top_by_key(telling, ["topic"], ["contains(item, ' ') DESC", "score DESC", "item"], TERMS_PER_TOPIC)
     ranked = sorted(top.select("rank", "topic", "item").collect())

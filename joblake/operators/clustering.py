@@ -1,20 +1,23 @@
 """k-means on sparse vectors of any dimension.
 
-A vector is the `basket`, `item` and `value` rows of a table, and has length one. The means are a table too, so no
-machine has to hold a whole vector or a whole mean.
+The means are a table, of which a block of vectors gets only its own items, so no machine has to hold a whole mean.
 """
 
+from types import SimpleNamespace
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from joblake.operators.joins import join_dimension
-from joblake.storage.scratch import materialize
+from joblake.operators.vectors import Vectors
+from joblake.storage.scratch import materialize, temporary
 
 # Lloyd's rounds go on until all but this share of the vectors are nearest to the mean of their own cluster.
 UNSETTLED_SHARE = 0.005
 
 
-def settle(vectors: DataFrame, start: DataFrame, by_angle: bool = False, each_cluster: bool = False) -> DataFrame:
+def settle(vectors: Vectors, start: DataFrame, by_angle: bool = False, each_cluster: bool = False) -> DataFrame:
     """Each basket's `size`, `cluster` and exact `squared_distance` to the mean of that cluster.
 
     `start` gives some baskets a first `cluster`, a small number, and must name at least one if there are any.
@@ -22,44 +25,45 @@ def settle(vectors: DataFrame, start: DataFrame, by_angle: bool = False, each_cl
     mean, which a mixed cluster has. With `each_cluster` the unsettled share also holds among the baskets nearest
     to each mean, so that a cluster smaller than that share of all still gathers its own.
     """
-    members = start
+    members, sizes = start.select("basket", "cluster"), dict(start.groupBy("cluster").count().collect())
+    counts = "count(*) AS size", "count(cluster) AS placed", "count_if(cluster <> nearest) AS moved"
     while True:
-        measured = materialize(_measured(vectors, members, by_angle))
-        total, unsettled, unplaced = measured.selectExpr(
-            "count(*)", "count_if(cluster <> nearest)", "count_if(cluster IS NULL)"
-        ).first()
-        if not unplaced and unsettled <= UNSETTLED_SHARE * total and not (each_cluster and _is_gathering(measured)):
+        with temporary(vectors.sums(members, ["cluster"])) as sums:
+            measured = materialize(_measured(vectors, members, sums, sizes, by_angle))
+        groups = measured.groupBy("nearest").agg(*map(F.expr, counts)).collect()
+        sizes = {group.nearest: group.size for group in groups}
+        is_placed = all(group.placed == group.size for group in groups)
+        is_settled = sum(group.moved for group in groups) <= UNSETTLED_SHARE * sum(sizes.values())
+        is_gathering = each_cluster and any(group.moved / group.size > UNSETTLED_SHARE for group in groups)
+        if is_placed and is_settled and not is_gathering:
             return measured.drop("nearest")
         members = measured.selectExpr("basket", "nearest AS cluster")
 
 
-def _is_gathering(measured: DataFrame) -> bool:
-    """Whether too many of the baskets that are nearest to some mean are still in other clusters."""
-    shares = measured.groupBy("nearest").agg(F.expr("count_if(cluster <> nearest) / count(*) AS unsettled"))
-    return not shares.where(F.col("unsettled") > UNSETTLED_SHARE).isEmpty()
-
-
-def _measured(vectors: DataFrame, members: DataFrame, by_angle: bool) -> DataFrame:
+def _measured(
+    vectors: Vectors, members: DataFrame, sums: DataFrame, sizes: dict[int, int], by_angle: bool
+) -> DataFrame:
     """Every basket with its present `cluster`, if any, and the `nearest`: |x - m|^2 = 1 - 2 x.m + |m|^2."""
-    sizes = dict(sorted(members.groupBy("cluster").count().collect())) or {0: 1}
-    means = [F.expr(f"sum(if(cluster = {n}, value, 0)) / {size} AS mean_{n}") for n, size in sizes.items()]
-    means = materialize(vectors.join(members, "basket").groupBy("item").agg(*means))
-    totals = means.selectExpr(*(f"coalesce(sum(mean_{n} * mean_{n}), 1D)" for n in sizes)).first()
-    squares = {n: f"{total!r}D" for n, total in zip(sizes, totals, strict=True)}
+    lengths = sums.groupBy("cluster").agg(F.expr("sum(total * total)")).collect()
+    squares = {number: length / sizes[number] ** 2 for number, length in sorted(lengths)}
 
-    products = [F.expr(f"coalesce(sum(value * mean_{n}), 0) AS product_{n}") for n in sizes]
-    compared = join_dimension(vectors, means, "item", "left").groupBy("basket")
-    compared = compared.agg(F.expr("CAST(count(*) AS INT) AS size"), *products).join(members, "basket", "left")
+    def measure(block: SimpleNamespace, own: pa.Table, totals: pa.Table) -> pa.Table:
+        place, cluster, total = (totals[name].to_numpy() for name in ("place", "cluster", "total"))
+        present, starts = own["cluster"].to_numpy(), np.cumsum(block.sizes) - block.sizes
+        least, nearest = np.full(len(starts), np.inf), np.zeros(len(starts), np.int32)
+        own_distance = np.zeros(len(starts))
+        for number, square in squares.items():
+            mean, inside = np.zeros(len(block.items)), cluster == number
+            mean[place[inside]] = total[inside] / sizes[number]
+            product = np.add.reduceat(block.value * mean[block.place], starts)
+            distance = 1 - 2 * product + square
+            # Rounding keeps the order of a sum from deciding a draw, so equal vectors always go the same way.
+            gap = np.rint(1e9 * (-product / np.sqrt(square) if by_angle else distance))
+            nearest[gap < least] = number
+            least = np.minimum(least, gap)
+            own_distance = np.where(present == number, np.maximum(0, distance), own_distance)
+        known = {"basket": block.baskets, "size": block.sizes.astype(np.int32), "cluster": own["cluster"]}
+        return pa.table(known | {"squared_distance": own_distance, "nearest": nearest})
 
-    distances = {n: f"1 - 2 * product_{n} + {square}" for n, square in squares.items()}
-    gaps = {n: f"-product_{n} / sqrt({square})" for n, square in squares.items()} if by_angle else distances
-    own = " ".join(f"WHEN {n} THEN {distance}" for n, distance in distances.items())
-    # Rounding keeps the order of a sum from deciding a draw, so equal vectors always go the same way.
-    options = ", ".join(f"struct(rint(1e9 * ({gap})) AS gap, {n} AS cluster)" for n, gap in gaps.items())
-    return compared.selectExpr(
-        "basket",
-        "size",
-        "cluster",
-        f"greatest(0D, CASE cluster {own} END) AS squared_distance",
-        f"array_min(array({options})).cluster AS nearest",
-    )
+    schema = "basket bigint, size int, cluster int, squared_distance double, nearest int"
+    return vectors.map_blocks(measure, schema, members, sums)

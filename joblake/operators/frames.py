@@ -1,16 +1,20 @@
 """Small building blocks for DataFrame plans."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from joblake.tables import Tables
 
+# Less work than this is not worth a task of its own.
+_SMALLEST_BLOCK = 50_000
+
 
 def once(value: Column | str) -> Column:
     """The same value, computed once per row; to be used as a whole column in `select` or `withColumn`.
@@ -72,6 +76,25 @@ def on_all_cores(stored: DataFrame, key: str) -> DataFrame:
     return stored.repartition(cores, key) if len(stored.inputFiles()) < cores else stored
 
 
+def block_count(spark: SparkSession, entries: int, per_block: int) -> int:
+    """Enough blocks for about `per_block` entries in each at most, and one per core if that is worth while."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, entries // _SMALLEST_BLOCK)
+    return max(1, math.ceil(entries / per_block), busy_cores)
+
+
+def block_of(key: str, count: int) -> Column:
+    """The `block`, from 0, to which the hash of a column deals a row."""
+    return F.expr(f"CAST(pmod(xxhash64({key}), {count}) AS INT)").alias("block")
+
+
+def by_block(rows: DataFrame, count: int) -> GroupedData:
+    """The rows of each `block` as a group, with a task to itself.
+
+    The columns are named anew, since `cogroup` refuses two sides that take a column from the same table.
+    """
+    return rows.toDF(*rows.columns).repartitionById(count, "block").groupBy("block")
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few report rows. Going through Arrow makes it a local relation that needs no Python task."""
     struct = StructType.fromDDL(schema)

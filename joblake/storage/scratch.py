@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from joblake.storage.files import Files
+from joblake.storage.files import Files, OwnFolder
 
 _application_folders: dict[tuple[str, str], str] = {}
 
@@ -40,3 +42,20 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     path = scratch_path(spark, "step")
     rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, for a step of a loop: the copy is deleted at the end of the `with` block."""
+    spark = rows.sparkSession
+    folder = OwnFolder(spark, scratch_path(spark, "step"), "temporary")
+    try:
+        rows.write.parquet(f"{folder.root}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{folder.root}/rows")
+    finally:
+        folder.remove("rows")
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffles of finished steps, which it does only after a garbage collection of the driver."""
+    spark._jvm.System.gc()
