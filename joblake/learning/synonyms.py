@@ -4,20 +4,26 @@ Vietnamese accents carry meaning: "bơi" is swimming and "bói" fortune-telling.
 never one spelling, and a name typed without accents joins an accented one only if there is just one to choose.
 """
 
+import math
 import unicodedata
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from joblake.functions.text import clean_text, compose_accents
 from joblake.operators.components import connected_components, linked_by_shared_values
 from joblake.operators.dedup import top_by_key
-from joblake.operators.frames import once, union_all
+from joblake.operators.frames import block_count, block_of, by_block, once, spread, union_all
 from joblake.operators.joins import join_dimension, join_large
 from joblake.plans.silver import newest_rows, with_valid_ids
 from joblake.plans.skills import named_skills
 from joblake.plans.star import Star
-from joblake.storage.scratch import materialize
+from joblake.storage.scratch import materialize, release_shuffles
 from joblake.tables import Tables
 
 # Wording around a skill that adds no meaning ("use of", "skill in", "proficient in"), without spaces.
@@ -32,6 +38,8 @@ MIN_LEAD = 0.03
 MAX_SHARED_POSTINGS = 0.25
 # A skill is taken to name a trade if at least this share of its postings repeat a word of it in their title.
 TRADE_ECHO_SHARE = 0.2
+# A task compares contexts with about this many features in all from each language.
+FEATURES_PER_BLOCK = 2_000_000
 
 # Accented Latin letters, Vietnamese included, each with its plain letter.
 _PLAIN_LETTERS = {"đ": "d"} | {
@@ -104,7 +112,7 @@ def _translations(star: Star, listed: DataFrame) -> DataFrame:
     postings = star.silver["job_postings"].select("job_id", "job_function_id", title_words)
     echo = F.expr("any(arrays_overlap(split(skill_name, ' '), title_words)) AS echo")
     uses = materialize(
-        postings.join(listed, "job_id")
+        join_large(postings, listed, "job_id")
         .groupBy("job_id", "job_function_id", "concept")
         .agg(F.expr("any(is_accented) AS is_accented"), echo)
     )
@@ -113,7 +121,8 @@ def _translations(star: Star, listed: DataFrame) -> DataFrame:
         F.expr("any(is_accented) AS is_vietnamese"),
         F.expr(f"count_if(echo) >= {TRADE_ECHO_SHARE} * count(*) AS is_trade"),
     )
-    pairs = materialize(_similar_pairs(_contexts(uses, concepts.where(f"postings >= {MIN_POSTINGS}"))))
+    concepts = materialize(concepts.where(f"postings >= {MIN_POSTINGS}"))
+    pairs = materialize(_similar_pairs(_contexts(uses, concepts)))
 
     def clear_choices(side: str) -> DataFrame:
         best_two = top_by_key(pairs, [side], ["overlap DESC", "vietnamese", "english"], 2)
@@ -125,42 +134,82 @@ def _translations(star: Star, listed: DataFrame) -> DataFrame:
 
 
 def _contexts(uses: DataFrame, concepts: DataFrame) -> DataFrame:
-    """Per concept the `share` of each `feature` in its company: the job functions and other skills of its postings.
+    """Per concept the `count` of each `feature` in its company: the job functions and other skills of its postings.
 
     Only the given concepts count as company, since a rarer skill cannot show that two others are alike.
     """
-    uses = join_dimension(uses, concepts.select("concept"), "concept")
-    functions = uses.selectExpr("job_id", "'function ' || job_function_id AS feature").dropna()
-    features = union_all([uses.selectExpr("job_id", "CAST(concept AS STRING) AS feature"), functions.distinct()])
-    company = join_large(uses, features, "job_id").where("feature <> CAST(concept AS STRING)")
-    counts = materialize(company.groupBy("concept", "feature").count())
-    totals = counts.groupBy("concept").agg(F.expr("sum(count) AS total")).join(concepts, "concept")
-    return materialize(join_dimension(counts, totals, "concept").withColumn("share", F.expr("count / total")))
+    uses = materialize(join_dimension(uses.select("job_id", "job_function_id", "concept"), concepts, "concept"))
+    functions = uses.selectExpr("job_id", "true AS is_function", "job_function_id AS feature").dropna().distinct()
+    features = union_all([uses.selectExpr("job_id", "false AS is_function", "concept AS feature"), functions])
+    company = join_large(spread(uses, "job_id"), features, "job_id").where("is_function OR feature <> concept")
+    release_shuffles(uses.sparkSession)
+    return materialize(company.groupBy(*concepts.columns, "is_function", "feature").count())
 
 
 def _similar_pairs(contexts: DataFrame) -> DataFrame:
     """The pairs, both trades or neither, whose `overlap` (the sum of sqrt(p q) over features) could matter.
 
-    Features that hold less than t^2 of a concept's company cannot give an overlap of t. So each concept leaves out
-    its commonest ones when it looks for partners, which spares the largest joins and loses no pair.
+    Each block of Vietnamese concepts meets each block of English ones in a task of its own. Only the pairs that reach
+    the least overlap t of a rival leave that task; the far more pairs that merely share a feature are never shuffled.
+
+    Features that hold a share s of a concept's company add at most sqrt(s) to an overlap. So each concept leaves out
+    its commonest ones when it looks for partners, and adds them only for those who can still reach t. No pair is lost.
     """
-    vietnamese = contexts.where("is_vietnamese").withColumnRenamed("concept", "vietnamese")
-    english = contexts.where("NOT is_vietnamese").selectExpr(
-        "concept AS english", "is_trade", "feature", "share AS other_share", "postings AS other_postings"
-    )
-    spread = english.groupBy("feature").agg(F.expr("count(*) AS holders"))
-    so_far = "sum(share) OVER (PARTITION BY vietnamese ORDER BY holders DESC, feature) AS so_far"
-    probes = join_dimension(vietnamese, spread, "feature").selectExpr("*", so_far)
-    probes = probes.where(F.col("so_far") >= (MIN_OVERLAP - MIN_LEAD) ** 2)
-    candidates = join_large(probes, english, ["feature", "is_trade"]).select("vietnamese", "english").distinct()
+    # The margin lets through what only reaches the limit once it is rounded.
+    least = MIN_OVERLAP - MIN_LEAD - 1e-8
+    schema = "vietnamese bigint, english bigint, is_trade boolean, overlap double, together bigint, postings bigint"
+    no_pairs = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+
+    # Defined in here so that it travels by value and executors need no copy of this package.
+    def compare(tile: pa.Table) -> pa.Table:
+        codes = tile["feature"].combine_chunks().dictionary_encode()
+        ids, feature = codes.dictionary.to_numpy(), 2 * codes.indices.to_numpy() + tile["is_function"].to_numpy()
+        concept, count, postings = (tile[name].to_numpy() for name in ("concept", "count", "postings"))
+        is_vietnamese, is_trade = tile["is_vietnamese"].to_numpy(), tile["is_trade"].to_numpy()
+        asking, held = np.flatnonzero(is_vietnamese), np.flatnonzero(~is_vietnamese)
+        if not len(asking) or not len(held):
+            return no_pairs
+
+        english, first, holder = np.unique(concept[held], return_index=True, return_inverse=True)
+        trades, key = is_trade[held[first]], feature[held].astype(np.int64) * len(english) + holder
+        root = np.sqrt(count[held] / np.bincount(holder, count[held])[holder])
+        order = np.argsort(key)
+        key, holder, root = key[order], holder[order], root[order]
+        holders = np.bincount(feature[held], minlength=2 * len(ids))
+        ends = np.cumsum(holders)
+
+        found, asking = [no_pairs], asking[np.lexsort((-holders[feature[asking]], concept[asking]))]
+        for rows in np.split(asking, np.flatnonzero(np.diff(concept[asking])) + 1):
+            own, share = feature[rows].astype(np.int64), count[rows] / count[rows].sum()
+            common = np.searchsorted(np.cumsum(share), least**2 / 2)
+            sizes = holders[own[common:]]
+            at = np.repeat(ends[own[common:]] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+            partial = np.bincount(holder[at], root[at] * np.repeat(np.sqrt(share[common:]), sizes), len(english))
+            near = np.flatnonzero((partial >= least - np.sqrt(share[:common].sum())) & (trades == is_trade[rows[0]]))
+            overlap = partial[near].astype(float)
+            for code, part in zip(own[:common], share[:common], strict=True):
+                wanted = code * len(english) + near
+                at = np.minimum(np.searchsorted(key, wanted), len(key) - 1)
+                overlap += np.sqrt(part) * root[at] * (key[at] == wanted)
+            near, overlap = near[overlap >= least], overlap[overlap >= least]
+            if len(near):
+                partners, skills, same = english[near], rows[own % 2 == 0], np.full(len(near), rows[0])
+                together = pa.array(count[skills]).take(pc.index_in(partners, pa.array(ids[feature[skills] // 2])))
+                fewer = np.minimum(postings[same], postings[held[first[near]]])
+                columns = [concept[same], partners, is_trade[same], overlap, together.fill_null(0), fewer]
+                found.append(pa.table(columns, schema=no_pairs.schema))
+        return pa.concat_tables(found).combine_chunks()
+
+    spark, entries = contexts.sparkSession, dict(contexts.groupBy("is_vietnamese").count().collect())
+    release_shuffles(spark)
+    height = math.ceil(entries.get(True, 1) / FEATURES_PER_BLOCK)
+    width = block_count(spark, entries.get(False, 0), FEATURES_PER_BLOCK)
+    placed = contexts.withColumns({"y": block_of("concept", height), "x": block_of("concept", width)})
+    met = placed.selectExpr("*", f"explode(sequence(0, if(is_vietnamese, {width}, {height}) - 1)) AS other")
+    tiles = met.selectExpr(*contexts.columns, f"if(is_vietnamese, y * {width} + other, other * {width} + x) AS block")
     return (
-        candidates.join(vietnamese, "vietnamese")
-        .join(english, ["english", "feature", "is_trade"], "left")
-        .groupBy("vietnamese", "english", "is_trade")
-        .agg(
-            F.expr("round(sum(sqrt(share * other_share)), 9) AS overlap"),
-            F.expr("sum(if(feature = CAST(english AS STRING), count, 0)) AS together"),
-            F.expr("min(least(postings, other_postings)) AS postings"),
-        )
+        by_block(tiles, height * width)
+        .applyInArrow(compare, schema)
+        .withColumn("overlap", F.round("overlap", 9))
         .where(f"is_trade OR together <= {MAX_SHARED_POSTINGS} * postings")
     )
