@@ -7,7 +7,8 @@ from itertools import permutations
 
 from joblake.learning import synonyms
 from joblake.operators.frames import small_table
-from tests.support import assert_same_rows
+from joblake.queries.models import kpis_by_merged_skill
+from tests.support import LOAD, assert_same_rows, write_inputs
 
 
 def test_all_pairs_that_can_matter_are_found_across_blocks_and_no_others_are_kept(spark, monkeypatch):
@@ -36,3 +37,26 @@ def test_all_pairs_that_can_matter_are_found_across_blocks_and_no_others_are_kep
     )
     assert expected
     assert_same_rows(synonyms._similar_pairs(contexts).select("vietnamese", "english", "overlap"), expected)
+
+
+def test_merged_kpis_store_no_pair_of_skills_that_merely_share_a_companion(spark, tmp_path, monkeypatch):
+    jobs = [["giao tiếp", "crm", "phone"], ["communication", "crm", "phone"]] * 4
+    jobs += [[f"tool {n}", f"method {n}", ("crm", "phone")[n % 2]] for n in range(6)] * 3
+    ids = {name: str(key) for key, name in enumerate(dict.fromkeys(name for names in jobs for name in names))}
+    rows = {
+        "bronze_skills": [{"skill_id": key, "skill_name": name} for name, key in ids.items()],
+        "bronze_job_postings": [{"job_id": str(job), "job_function_id": str(job // 8)} for job in range(len(jobs))],
+        "bronze_job_timelife": [{"job_id": str(job), "created_on_date_key": "20251001"} for job in range(len(jobs))],
+        "bronze_job_skills": [{"job_id": str(n), "skill_id": ids[name]} for n, own in enumerate(jobs) for name in own],
+    }
+    dated = {table: [row | {"row_id": 1, "load_date": LOAD} for row in listed] for table, listed in rows.items()}
+    pairs, search = [], synonyms._similar_pairs
+
+    def record(contexts):
+        pairs.append(search(contexts))
+        return pairs[-1]
+
+    monkeypatch.setattr(synonyms, "_similar_pairs", record)
+    kpis = kpis_by_merged_skill(spark, write_inputs(tmp_path, dated))
+    counts = dict(kpis.select("canonical_name", "job_postings_count").collect())
+    assert counts["giao tiếp"] == 8 and "communication" not in counts and pairs[0].count() == 1
