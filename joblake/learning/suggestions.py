@@ -4,19 +4,28 @@ The model is a table of rules, "postings with this skill often have that one". A
 rules that lead to it from the posting's skills.
 """
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from joblake.learning.holdout import HOLD_OUT_ONE_IN, is_held_out
 from joblake.operators.baskets import Baskets, frequent_pairs
 from joblake.operators.dedup import numbered, top_by_key
+from joblake.operators.frames import block_count, block_of, by_block, union_all
 from joblake.operators.joins import join_dimension, join_large
 from joblake.storage.layer import Layer
-from joblake.storage.scratch import materialize
+from joblake.storage.scratch import materialize, release_shuffles
 
 SUGGESTION_COUNT = 10
 # Added to a skill's number of postings, so that the rules of a rare skill don't look certain.
 _PRIOR_POSTINGS = 5
+# Rules travel in pieces of this many, best first. The first piece of each skill decides most postings.
+RULES_PER_PIECE = 64
+PROPOSALS_PER_BLOCK = 1_500_000
 
 
 def train_suggestions(baskets: Baskets, model: Layer) -> None:
@@ -40,9 +49,7 @@ def suggest(baskets: Baskets, model: Layer) -> DataFrame:
     """Per `basket` the `suggested_skill_ids`, best first."""
     tables = model.tables()
     popular = [row.item for row in sorted(tables["popular"].collect(), key=lambda row: (-row.total, row.item))]
-    owned = baskets.members.withColumnRenamed("item", "suggestion")
-    fresh = _scores(baskets, tables["rules"]).join(owned, ["basket", "suggestion"], "left_anti")
-    best = top_by_key(fresh, ["basket"], ["score DESC", "suggestion"], SUGGESTION_COUNT)
+    best = top_by_key(_scores(baskets, tables["rules"]), ["basket"], ["score DESC", "suggestion"], SUGGESTION_COUNT)
     ranked = best.groupBy("basket").agg(F.expr("sort_array(collect_list(struct(rank, suggestion))).suggestion AS best"))
 
     own_popular = F.collect_set(F.when(F.col("item").isin(popular), F.col("item")))
@@ -52,24 +59,106 @@ def suggest(baskets: Baskets, model: Layer) -> DataFrame:
 
 
 def _scores(baskets: Baskets, rules: DataFrame) -> DataFrame:
-    """The full score of every suggestion that can be among a basket's best.
+    """The full score of every suggestion that a basket lacks and that can be among its best.
 
-    A popular skill has a rule for nearly every other. So a basket's `hub`, its skill with the most rules, adds to
-    what its other skills propose, but itself proposes only so many that the list is sure to fill. Whatever comes
-    after those, and from no other skill, cannot beat them.
+    A popular skill has a rule for nearly every other. So each skill proposes only its best rules, and the last of them
+    bounds what its others can add (the threshold algorithm of Fagin, Lotem and Naor, 2001). A basket for which that
+    does not rule out all that nobody proposed is read again, to a greater depth.
+    """
+    spark, lengths = rules.sparkSession, rules.groupBy("item").agg(F.expr("count(*) AS length"))
+    pieces = rules.groupBy("item", F.expr(f"(place - 1) DIV {RULES_PER_PIECE}").alias("piece"))
+    pieces = pieces.agg(F.expr("sort_array(collect_list(struct(place, suggestion, score))) AS listed"))
+    pieces = materialize(pieces.selectExpr("item", "piece", "listed.suggestion AS targets", "listed.score AS scores"))
+    links = materialize(join_dimension(baskets.members, lengths, "item", "left").fillna(0, ["length"]))
+
+    terms, depth = [], RULES_PER_PIECE
+    while True:
+        (proposals,) = links.selectExpr(f"coalesce(sum(1 + least(length, {depth})), 0)").first()
+        release_shuffles(spark)
+        count = block_count(spark, proposals, PROPOSALS_PER_BLOCK)
+        # A skill that many baskets of a block hold brings more of its rules along, which spares most later lookups.
+        used = links.groupBy(block_of("basket", count), "item", "length").count()
+        last = f"(least(length, {depth} * ceil(count / 4)) - 1) DIV {RULES_PER_PIECE}"
+        wanted = used.where("length > 0").selectExpr("block", "item", f"explode(sequence(0L, {last})) AS piece")
+        blocks = by_block(links.select("*", block_of("basket", count)), count)
+        blocks = blocks.cogroup(by_block(join_large(wanted, pieces, ["item", "piece"]), count))
+        schema = "basket bigint, suggestion bigint, score bigint, item bigint"
+        found = materialize(blocks.applyInArrow(_contenders(depth), schema))
+
+        unread = found.where("item IS NOT NULL").drop("score")
+        late = join_large(unread, rules.where(f"place > {depth}"), ["item", "suggestion"])
+        terms += [rows.select("basket", "suggestion", "score") for rows in (found.where("score IS NOT NULL"), late)]
+        undecided = found.where("suggestion IS NULL").select("basket")
+        if undecided.isEmpty():
+            release_shuffles(spark)
+            scores = union_all(terms).repartition("basket").groupBy("basket", "suggestion")
+            return scores.agg(F.expr("sum(score) AS score"))
+        links, depth = materialize(join_large(links, undecided, "basket", "left_semi")), 8 * depth
+
+
+def _contenders(depth: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A function that weighs a block of baskets by the first `depth` rules of each skill. It travels by value.
+
+    Per `basket` and contending `suggestion` it gives a row with the `score` so far, and a row for each `item` whose
+    rule, if there is one, was not sent along. An undecided basket gets a single row without a suggestion.
     """
-    rule_counts = rules.groupBy("item").count()
-    hubs = join_dimension(baskets.members, rule_counts, "item").groupBy("basket")
-    hubs = hubs.agg(F.expr("max(struct(count, item)).item AS hub"), F.expr("count(*) AS size"))
-    links = materialize(join_dimension(baskets.members, hubs, "basket"))
-
-    from_others = join_large(links.where("item <> hub"), rules, "item")
-    places = links.where("item = hub").selectExpr("*", f"explode(sequence(1, size + {SUGGESTION_COUNT})) AS place")
-    from_hub = join_large(places, rules, ["item", "place"]).withColumn("score", F.lit(0))
-    proposals = from_others.unionByName(from_hub)
-    proposed = proposals.groupBy("basket", "hub", "suggestion").agg(F.expr("sum(score) AS rest"))
-    scored = join_dimension(proposed, rules.withColumnRenamed("item", "hub"), ["hub", "suggestion"], "left")
-    return scored.selectExpr("basket", "suggestion", "rest + coalesce(score, 0) AS score")
+    most = SUGGESTION_COUNT
+
+    def runs(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The number of the run, and the position, of each member of the given runs."""
+        run = np.repeat(np.arange(len(sizes)), sizes)
+        return run, (starts + sizes - np.cumsum(sizes))[run] + np.arange(len(run))
+
+    def bar(basket: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
+        """Per basket the last of its best scores, or zero if it has too few."""
+        sizes, bars = np.bincount(basket, minlength=count), np.zeros(count)
+        last = (np.cumsum(sizes) - sizes + most - 1)[sizes >= most]
+        bars[sizes >= most] = scores[np.lexsort((-scores, basket))[last]]
+        return bars
+
+    def weigh(links: pa.Table, pieces: pa.Table) -> pa.Table:
+        links, pieces = links.sort_by("basket"), pieces.sort_by([("item", "ascending"), ("piece", "ascending")])
+        baskets, owner = np.unique(links["basket"].to_numpy(), return_inverse=True)
+        targets, score = (pc.list_flatten(pieces[name]).to_numpy() for name in ("targets", "scores"))
+        ids, codes = np.unique(np.concatenate([links["item"].to_numpy(), targets]), return_inverse=True)
+        item, target, length, count = codes[: len(owner)], codes[len(owner) :], links["length"].to_numpy(), len(baskets)
+        source = np.searchsorted(ids, pieces["item"].to_numpy())
+        source = np.repeat(source, pc.list_value_length(pieces["scores"]).to_numpy())
+        first, end = np.searchsorted(source, item), np.searchsorted(source, item, "right")
+
+        # What nobody proposes scores at most the `slack`, and if exactly that, has a higher id than `last_id`.
+        longer, edge, last_id = np.flatnonzero(length > depth), np.zeros(len(item)), np.zeros(count, int)
+        edge[longer] = score[first[longer] + depth - 1]
+        np.maximum.at(last_id, owner[longer], target[first[longer] + depth - 1])
+        slack, open_lists = np.bincount(owner, edge), np.bincount(owner[longer], minlength=count)
+
+        link, rule = runs(first, np.minimum(length, depth))
+        keys, proposal = np.unique(owner[link] * len(ids) + target[rule], return_inverse=True)
+        basket, suggestion = np.divmod(keys, len(ids))
+        low = np.bincount(proposal, score[rule])
+        high = low + slack[basket] - np.bincount(proposal, edge[link])
+        fresh = ~pc.is_in(keys, pa.array(owner * len(ids) + item)).to_numpy(zero_copy_only=False)
+        safe = fresh & ((low > slack[basket]) | ((low == slack[basket]) & (suggestion <= last_id[basket])))
+        decided = (open_lists == 0) | (np.bincount(basket[safe], minlength=count) >= most)
+        kept = fresh & decided[basket] & (high >= bar(basket[safe], low[safe], count)[basket])
+        basket, suggestion, low = basket[kept], suggestion[kept], low[kept]
+
+        proposal, at = runs((np.cumsum(open_lists) - open_lists)[basket], open_lists[basket])
+        link = longer[at]
+        rule = pc.index_in(item[link] * len(ids) + suggestion[proposal], pa.array(source * len(ids) + target))
+        rule = rule.fill_null(-1).to_numpy()
+        unread = (rule < 0) & (end - first < length)[link]
+        low = low + np.bincount(proposal, score[rule] * (rule >= first[link] + depth), len(low))
+        high = low + np.bincount(proposal, score[end[link] - 1] * unread, len(low))
+        kept = high >= bar(basket, low, count)[basket]
+        unread &= kept[proposal]
+
+        pairs = pa.table({"basket": baskets[basket], "suggestion": ids[suggestion]})
+        known = pairs.append_column("score", pa.array(low.astype(np.int64))).filter(kept)
+        asked = pairs.take(proposal[unread]).append_column("item", pa.array(ids[item[link[unread]]]))
+        return pa.concat_tables([known, asked, pa.table({"basket": baskets[~decided]})], promote_options="default")
+
+    return weigh
 
 
 def train_and_evaluate(job_skills: DataFrame, model: Layer) -> DataFrame:
