@@ -2,23 +2,32 @@
 
 A check per query would scan the largest table once for each of its keys and join it to each parent. Here every
 table is scanned once and emits its key values. The values of a parent key and of all columns that point to it
-are counted together, so one shuffle answers every check, and map-side counting takes care of hot values.
+are counted together, so one count answers every check, and map-side counting takes care of hot values.
+
+Keys take a few bytes in a file or a shuffle, but over a hundred while they are counted. So a large table is first
+dealt out to more tasks than Spark would give it.
 """
 
 import logging
+import math
 from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joblake.operators.frames import union_all
+from joblake.storage.files import Files
 from joblake.tables import Tables
 
 logger = logging.getLogger(__name__)
 
+# A task counts the keys that come from about this many bytes of files.
+FILE_BYTES_PER_TASK = 8 * 1024 * 1024
+
 
 class Key(NamedTuple):
     """Integer columns of a table that identify a row, or point to one."""
@@ -114,15 +123,25 @@ def _exists(tables: Tables, name: str) -> bool:
 def _count_key_values(tables: Tables, families: Sequence[Sequence[Key]]) -> DataFrame:
     """One row per family and key value, with `has_null` and, as `rows_<n>`, its count in the n-th member."""
     parts = [f"part_{position}" for position in range(max(len(family[0].columns) for family in families))]
-    emitted = defaultdict(list)
+    emitted, keys = defaultdict(list), defaultdict(list)
     for family_no, family in enumerate(families):
         for member_no, key in enumerate(family):
             padded = [f"CAST({column} AS BIGINT)" for column in key.columns] + ["0L"] * (len(parts) - len(key.columns))
             emitted[key.table].append(f"{family_no}, {member_no}, {', '.join(padded)}")
+            keys[key.table].append(key)
+    dealt = {table: _dealt_out(tables[table], own) for table, own in keys.items()}
     values = union_all(
-        tables[table].selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS (family, member, {', '.join(parts)})")
+        dealt[table].selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS (family, member, {', '.join(parts)})")
         for table, rows in emitted.items()
     )
     counts = [F.expr(f"count_if(member = {member}) AS rows_{member}") for member in range(max(map(len, families)))]
     has_null = F.expr(" OR ".join(f"{part} IS NULL" for part in parts))
     return values.groupBy("family", *parts).agg(*counts).withColumn("has_null", has_null)
+
+
+def _dealt_out(table: DataFrame, keys: Sequence[Key]) -> DataFrame:
+    """The key columns of a table, in as many partitions as the files behind it call for."""
+    columns = list(dict.fromkeys(column for key in keys for column in key.columns))
+    rows, paths = table.select(*columns), map(unquote, table.inputFiles())
+    tasks = math.ceil(sum(Files(table.sparkSession, path).size(path) for path in paths) / FILE_BYTES_PER_TASK)
+    return rows.repartition(tasks, *columns) if tasks > 1 else rows
