@@ -10,7 +10,7 @@ Every step is published together with its progress, so a stopped run goes on whe
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from joblake.concurrency import run_each
@@ -18,9 +18,10 @@ from joblake.functions.dates import month_key
 from joblake.jobs import bronze, silver
 from joblake.jobs.daily import full_history, older_history
 from joblake.jobs.gold import open_star
+from joblake.jobs.silver import part_by_posting, waiting_table
 from joblake.operators.dedup import last_by_key
 from joblake.operators.frames import row_counts, small_table, union_all
-from joblake.operators.joins import join_dimension, orphans
+from joblake.operators.joins import broadcast_if_small, orphans
 from joblake.plans.gold import MARTS, gold_models
 from joblake.plans.silver import CHILD_TABLES, current_tables
 from joblake.schemas import LAYER_TABLES, LINKS
@@ -58,7 +59,7 @@ def merge_loaded_days(warehouse: Warehouse, input_dir: str | None = None) -> Non
     if "days" not in warehouse.silver.progress:
         if not older_history(warehouse, input_dir) and not warehouse.bronze.tables():
             return
-        silver.rebuild_silver(warehouse, full_history(warehouse, input_dir))
+        silver.rebuild_silver(warehouse, full_history(warehouse, input_dir), keep_orphans=True)
     _update_marts(warehouse)
     for day in sorted(bronze.loaded_days(warehouse.bronze)):
         if str(day) not in warehouse.silver.progress["days"]:
@@ -74,34 +75,30 @@ def merge_report(warehouse: Warehouse) -> DataFrame:
     return small_table(warehouse.spark, rows, _REPORT_SCHEMA)
 
 
-def _waiting(table: str) -> str:
-    return f"waiting_{table}"
-
-
 def _set_orphans_aside(warehouse: Warehouse, input_dir: str | None) -> None:
-    """After a full build, which drops them, fetch the parentless dates and links from the history once."""
+    """After a full build that dropped them, fetch the parentless dates and links from the history once."""
     layer = warehouse.silver
-    if _waiting(CHILD_TABLES[0]) in layer.tables():
+    if waiting_table(CHILD_TABLES[0]) in layer.tables():
         return
     days = [date.fromisoformat(day) for day in layer.progress["days"]]
     current, jobs = current_tables(full_history(warehouse, input_dir, days)), layer.tables()["job_postings"]
-    layer.replace(layer.stage({_waiting(table): orphans(current[table], jobs, ["job_id"]) for table in CHILD_TABLES}))
+    waiting = {waiting_table(table): orphans(current[table], jobs, ["job_id"]) for table in CHILD_TABLES}
+    layer.replace(layer.stage(waiting))
 
 
 def _merge_day(warehouse: Warehouse, day: date) -> None:
     layer, updates = warehouse.silver, current_tables(bronze.loaded_rows(warehouse.bronze, [day]))
     known = union_all(tables["job_postings"].select("job_id") for tables in (layer.tables(), updates))
-    jobs = materialize(known.distinct().selectExpr("job_id", "true AS has_posting"))
+    jobs = materialize(known.distinct())
 
     def merge(table: str) -> _Merged:
         if table not in CHILD_TABLES:
             return _upsert(layer, table, materialize(updates[table]))
-        waiting = layer.tables()[_waiting(table)]
+        waiting = layer.tables()[waiting_table(table)]
         rows = waiting.unionByName(updates[table]).distinct() if table in LINKS else _newest(waiting, updates[table])
-        rows = materialize(join_dimension(rows, jobs, "job_id", "left"))
-        ready, unready = (rows.where(f"has_posting IS {test}").drop("has_posting") for test in ("NOT NULL", "NULL"))
+        ready, unready = part_by_posting(rows, jobs)
         staged, changes = (_append_links if table in LINKS else _upsert)(layer, table, ready)
-        return _Merged(staged | layer.stage({_waiting(table): unready}), changes)
+        return _Merged(staged | layer.stage({waiting_table(table): unready}), changes)
 
     merged = run_each(warehouse.spark, merge, LAYER_TABLES)
     staged = {name: table for result in merged.values() for name, table in result.staged.items()}
@@ -117,13 +114,15 @@ def _newest(older: DataFrame, newer: DataFrame) -> DataFrame:
 
 
 def _upsert(layer: Layer, table: str, updates: DataFrame) -> _Merged:
+    """Only the stored rows of the updated keys are ranked and compared; the others of their months are just copied."""
     key, month = updates.columns[0], month_key("last_updated_date")
-    replaced = layer.tables()[table].join(updates, key, "left_semi")
+    keys = broadcast_if_small(updates.select(key), updates.count())
+    replaced = materialize(layer.tables()[table].join(keys, key, "left_semi"))
+    newest = materialize(_newest(replaced, updates))
     months = {str(value) for (value,) in updates.unionByName(replaced).select(month).distinct().collect()}
     before, untouched = layer.split(table, months)
-    written = list(layer.stage_parts(table, _newest(before, updates), month, rebalance=True).values())
-    after = layer.staged_tables({table: StagedTable(written, untouched.schema)})[table]
-    changes = _changes(before, after, [key], updates.columns[1:])
+    written = list(layer.stage_parts(table, before.join(keys, key, "left_anti").unionByName(newest), month).values())
+    changes = _changes(replaced, newest, [key], F.sha2(F.to_json(F.struct(*updates.columns[1:])), 256))
     return _Merged({table: StagedTable(untouched.folders + written, untouched.schema)}, changes)
 
 
@@ -146,7 +145,7 @@ def _update_marts(warehouse: Warehouse) -> None:
     def compare(mart: str) -> list[int]:
         keys = [column for column in after[mart].columns if column not in _MEASURES]
         earlier = before[mart] if mart in before else after[mart].limit(0)
-        return [after[mart].count(), *_changes(earlier, after[mart], keys, ["job_postings_count"])]
+        return [after[mart].count(), *_changes(earlier, after[mart], keys, F.col("job_postings_count"))]
 
     merges = dict(gold.progress.get("merges", {}))
     for day, changes in warehouse.silver.progress.get("last_merge", {}).items():
@@ -155,9 +154,8 @@ def _update_marts(warehouse: Warehouse) -> None:
     gold.replace(staged, marts_silver_version=version, merges=merges)
 
 
-def _changes(before: DataFrame, after: DataFrame, keys: list[str], values: list[str]) -> tuple[int, int, int]:
-    """How many keys only `after` has, how many have other values there, and how many only `before` has."""
-    digest = F.sha2(F.to_json(F.struct(*values)), 256)
-    sides = [before.select(*keys, digest.alias("old")), after.select(*keys, digest.alias("new"))]
+def _changes(before: DataFrame, after: DataFrame, keys: list[str], value: Column) -> tuple[int, int, int]:
+    """How many keys only `after` has, how many have another non-null `value` there, and how many only `before` has."""
+    sides = [before.select(*keys, value.alias("old")), after.select(*keys, value.alias("new"))]
     paired = union_all(sides, fill_missing=True).groupBy(keys).agg(F.expr("max(old) AS old"), F.expr("max(new) AS new"))
     return tuple(paired.selectExpr("count_if(old IS NULL)", "count_if(old <> new)", "count_if(new IS NULL)").first())

@@ -6,12 +6,14 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from joblake.concurrency import run_each
 from joblake.errors import ChecksFailed
 from joblake.jobs.bronze import loaded_days
 from joblake.operators.constraints import run_checks
 from joblake.operators.frames import row_counts, small_table
+from joblake.operators.joins import join_dimension
 from joblake.plans import audits
-from joblake.plans.silver import KEY_CHECKS, job_ids, silver_tables
+from joblake.plans.silver import CHILD_TABLES, KEY_CHECKS, current_tables, job_ids, silver_tables
 from joblake.schemas import LAYER_TABLES
 from joblake.storage.scratch import materialize
 from joblake.tables import Tables
@@ -23,12 +25,22 @@ KEY_CHECKS_TABLE = "silver_key_checks"
 LOST_ROWS_TABLE = "lost_bronze_rows"
 
 
-def rebuild_silver(warehouse: Warehouse, bronze: Tables, strict: bool = False, **progress: Any) -> None:
+def rebuild_silver(
+    warehouse: Warehouse, bronze: Tables, strict: bool = False, keep_orphans: bool = False, **progress: Any
+) -> None:
     """Replace the whole silver layer. The results of the key checks go to the quality layer in any case.
 
-    In strict mode a failed check raises ChecksFailed and the previous layer stays published.
+    In strict mode a failed check raises ChecksFailed and the previous layer stays published. With `keep_orphans` the
+    dates and links of jobs without a posting are stored too, in their `waiting_table`, for later merges.
     """
-    staged = warehouse.silver.stage(silver_tables(bronze, materialize(job_ids(bronze["job_postings"]))))
+    jobs = materialize(job_ids(bronze["job_postings"]))
+    tables = dict(silver_tables(bronze, jobs))
+    if keep_orphans:
+        current = current_tables(bronze)
+        parted = run_each(warehouse.spark, lambda table: part_by_posting(current[table], jobs), CHILD_TABLES)
+        for table, (ready, waiting) in parted.items():
+            tables |= {table: ready, waiting_table(table): waiting}
+    staged = warehouse.silver.stage(tables)
     checks = run_checks(warehouse.spark, warehouse.silver.staged_tables(staged), KEY_CHECKS)
     failed = warehouse.quality.save(KEY_CHECKS_TABLE, checks).where("NOT passed").collect()
     if failed:
@@ -41,6 +53,17 @@ def rebuild_silver(warehouse: Warehouse, bronze: Tables, strict: bool = False, *
     warehouse.silver.replace_all(staged, failed_checks=failed_checks, days=days, **progress)
 
 
+def waiting_table(table: str) -> str:
+    """The name under which rows of a child table wait for their posting."""
+    return f"waiting_{table}"
+
+
+def part_by_posting(rows: DataFrame, jobs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The child rows whose job is among the given distinct ids, and the others, computed in one pass."""
+    rows = materialize(join_dimension(rows, jobs.selectExpr("job_id", "true AS has_posting"), "job_id", "left"))
+    return tuple(rows.where(f"has_posting IS {test}").drop("has_posting") for test in ("NOT NULL", "NULL"))
+
+
 def silver_report(warehouse: Warehouse, bronze: Tables) -> DataFrame:
     """Per published silver table: the bronze rows behind it, its own rows, and how many of its checks failed."""
     read = {f"bronze_{table}": bronze[table] for table in LAYER_TABLES}

@@ -44,6 +44,28 @@ def test_merging_changes_what_a_rebuild_after_each_day_would(spark, odd_dir):
     assert_same_rows(merge_loads_into_warehouse(spark, odd_dir), expected)
 
 
+def test_a_merge_neither_rereads_the_history_nor_compares_untouched_postings(spark, tmp_path, monkeypatch):
+    warehouse, later, compared, changes = Warehouse(spark, str(tmp_path)), LOAD + timedelta(1), [], merge._changes
+
+    def record(before, after, *others):
+        if "title" in before.columns:
+            compared.append((before.count(), after.count()))
+        return changes(before, after, *others)
+
+    def load_and_merge(day, **records):
+        write_landing_day(warehouse.landing, day, **records)
+        bronze.load_landing_folders(warehouse.bronze, warehouse.landing, [day])
+        merge.merge_loaded_days(warehouse)
+
+    load_and_merge(LOAD, job_postings=[f"{job},Clerk" for job in range(20)], job_skills=["20,8"])
+    monkeypatch.setattr(merge, "full_history", stop)
+    monkeypatch.setattr(merge, "_changes", record)
+    load_and_merge(later, job_postings=["1,Lead", "20,Clerk"])
+
+    report = {row.table_name: row[2:] for row in merge.merge_report(warehouse).collect()}
+    assert (report["job_postings"], report["job_skills"], compared) == ((21, 1, 1, 0), (1, 1, 0, 0), [(1, 2)])
+
+
 def test_a_stopped_merge_resumes_and_the_names_follow_it(spark, tmp_path, monkeypatch, capsys):
     warehouse, later = Warehouse(spark, str(tmp_path)), LOAD + timedelta(40)
     question = """
