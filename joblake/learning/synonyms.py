@@ -5,7 +5,9 @@ never one spelling, and a name typed without accents joins an accented one only
 """
 
 import math
+import operator
 import unicodedata
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from joblake.concurrency import run_each
 from joblake.functions.text import clean_text, compose_accents
 from joblake.operators.components import connected_components, linked_by_shared_values
-from joblake.operators.dedup import top_by_key
-from joblake.operators.frames import block_count, block_of, by_block, once, spread, union_all
+from joblake.operators.dedup import numbered, top_by_key
+from joblake.operators.frames import block_count, block_of, by_block, once
 from joblake.operators.joins import join_dimension, join_large
-from joblake.plans.silver import newest_rows, with_valid_ids
-from joblake.plans.skills import named_skills
+from joblake.plans.silver import HISTORY_ORDER, newest_rows
 from joblake.plans.star import Star
 from joblake.storage.scratch import materialize, release_shuffles
 from joblake.tables import Tables
@@ -40,6 +42,9 @@ MAX_SHARED_POSTINGS = 0.25
 TRADE_ECHO_SHARE = 0.2
 # A task compares contexts with about this many features in all from each language.
 FEATURES_PER_BLOCK = 2_000_000
+# A task counts the company of about this many uses of concepts. A popular concept is counted in shards of its postings.
+USES_PER_BLOCK = 100_000
+POSTINGS_PER_SHARD = 20_000
 
 # Accented Latin letters, Vietnamese included, each with its plain letter.
 _PLAIN_LETTERS = {"đ": "d"} | {
@@ -55,19 +60,30 @@ def spelling(name: Column | str) -> Column:
     return F.regexp_replace(F.translate(name, " _", ""), filler, "")
 
 
-def skill_synonyms(bronze: Tables) -> DataFrame:
+def skill_synonyms(bronze: Tables, star: Star | None = None) -> DataFrame:
     """Per named skill id the `canonical_name` to count it under, which is the most used name of its synonyms.
 
     Ids are one concept if any names that they ever had are spelled alike. A Vietnamese and an English concept are
     joined if each is clearly the other's best match by the company that it keeps.
+
+    A job that goes on to read the postings and their skills can pass in its `star` over the same history.
     """
-    star = Star.from_bronze(bronze)
-    skills = materialize(named_skills(star.silver).join(_concepts(bronze["skills"]), "skill_id"))
-    listed = materialize(star.silver["job_skills"].join(skills, "skill_id").drop("skill_id").distinct())
-    translated = connected_components(_translations(star, listed)).withColumnRenamed("node", "concept")
+    star, spark = star or Star.from_bronze(bronze), bronze["skills"].sparkSession
+    inputs = (
+        lambda: materialize(_concepts(bronze["skills"])),
+        lambda: star.silver["job_postings"],
+        lambda: star.links_for_join("job_skills"),
+    )
+    skills, postings, links = run_each(spark, operator.call, inputs).values()
+    uses = materialize(_uses(skills, postings, links))
 
-    used = listed.groupBy("skill_name").agg(F.expr("count(DISTINCT job_id) AS postings"))
-    members = (
+    listed = uses.selectExpr("job_id", "explode(names) AS skill_name")
+    steps = (
+        lambda: connected_components(_translations(uses)).withColumnRenamed("node", "concept"),
+        lambda: materialize(listed.groupBy("skill_name").agg(F.expr("count(DISTINCT job_id) AS postings"))),
+    )
+    translated, used = run_each(spark, operator.call, steps).values()
+    members = materialize(
         join_dimension(skills, used, "skill_name", "left")
         .join(translated, "concept", "left")
         .selectExpr(
@@ -86,14 +102,16 @@ def skill_synonyms(bronze: Tables) -> DataFrame:
 
 
 def _concepts(history: DataFrame) -> DataFrame:
-    """Per skill id the smallest id that spellings link it to, and whether its present name `is_accented`."""
-    past = with_valid_ids(history, "skill_id").selectExpr("skill_id", "skill_name", "false AS is_current").distinct()
-    current = newest_rows(history, "skill_id").selectExpr("skill_id", "skill_name", "true AS is_current")
+    """Per named skill id its present name, whether that `is_accented`, and the smallest id that spellings link to."""
+    unaccented = F.translate("spelling", "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    is_ascii = F.octet_length("spelling") == F.length("spelling")
+    versions = newest_rows(history, "skill_id", within=["skill_name"])
     names = materialize(
-        past.unionByName(current)
-        .withColumn("skill_name", compose_accents("skill_name"))
-        .select("skill_id", "is_current", once(spelling(clean_text("skill_name"))).alias("spelling"))
-        .withColumn("plain", F.translate("spelling", "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values())))
+        numbered(versions, ["skill_id"], [f"{column} DESC" for column in HISTORY_ORDER], "age")
+        .selectExpr("skill_id", "skill_name", "age = 1 AS is_current")
+        .withColumns({"composed": compose_accents("skill_name"), "skill_name": clean_text("skill_name")})
+        .select("skill_id", "skill_name", "is_current", once(spelling(clean_text("composed"))).alias("spelling"))
+        .withColumn("plain", F.when(is_ascii, F.col("spelling")).otherwise(unaccented))
     )
     accented = names.where("spelling <> plain").groupBy("plain")
     readings = accented.agg(F.expr("min(spelling) AS reading"), F.expr("min(spelling) < max(spelling) AS is_ambiguous"))
@@ -102,20 +120,29 @@ def _concepts(history: DataFrame) -> DataFrame:
                    WHEN NOT is_ambiguous THEN reading
                    WHEN is_current THEN spelling END AS clue"""
     clues = join_dimension(names, readings, "plain", "left").selectExpr("skill_id", clue).where("clue <> ''")
-    linked = names.where("is_current").join(linked_by_shared_values(clues, "skill_id", "clue"), "skill_id", "left")
-    return linked.selectExpr("skill_id", "coalesce(component, skill_id) AS concept", "spelling <> plain AS is_accented")
+    current = names.where("is_current AND skill_name <> ''")
+    return current.join(linked_by_shared_values(materialize(clues), "skill_id", "clue"), "skill_id", "left").selectExpr(
+        "skill_id", "skill_name", "coalesce(component, skill_id) AS concept", "spelling <> plain AS is_accented"
+    )
 
 
-def _translations(star: Star, listed: DataFrame) -> DataFrame:
-    """The `vietnamese` and `english` concepts that are each other's best match."""
+def _uses(skills: DataFrame, postings: DataFrame, links: DataFrame) -> DataFrame:
+    """Per posting and concept the `names` that it is listed under, and whether the title has an `echo` of one."""
     title_words = once(F.split(clean_text("title"), " ")).alias("title_words")
-    postings = star.silver["job_postings"].select("job_id", "job_function_id", title_words)
-    echo = F.expr("any(arrays_overlap(split(skill_name, ' '), title_words)) AS echo")
-    uses = materialize(
-        join_large(postings, listed, "job_id")
+    listed = join_dimension(links, skills, "skill_id")
+    return (
+        join_large(postings.select("job_id", "job_function_id", title_words), listed, "job_id")
         .groupBy("job_id", "job_function_id", "concept")
-        .agg(F.expr("any(is_accented) AS is_accented"), echo)
+        .agg(
+            F.expr("any(is_accented) AS is_accented"),
+            F.expr("any(arrays_overlap(split(skill_name, ' '), title_words)) AS echo"),
+            F.expr("collect_list(skill_name) AS names"),
+        )
     )
+
+
+def _translations(uses: DataFrame) -> DataFrame:
+    """The `vietnamese` and `english` concepts that are each other's best match."""
     concepts = uses.groupBy("concept").agg(
         F.expr("count(*) AS postings"),
         F.expr("any(is_accented) AS is_vietnamese"),
@@ -137,13 +164,30 @@ def _contexts(uses: DataFrame, concepts: DataFrame) -> DataFrame:
     """Per concept the `count` of each `feature` in its company: the job functions and other skills of its postings.
 
     Only the given concepts count as company, since a rarer skill cannot show that two others are alike.
+
+    A posting's concepts travel as one list to the task that counts for each of them, so no pair is shuffled. Only the
+    counts of a concept with several shards are added up afterwards.
     """
-    uses = materialize(join_dimension(uses.select("job_id", "job_function_id", "concept"), concepts, "concept"))
-    functions = uses.selectExpr("job_id", "true AS is_function", "job_function_id AS feature").dropna().distinct()
-    features = union_all([uses.selectExpr("job_id", "false AS is_function", "concept AS feature"), functions])
-    company = join_large(spread(uses, "job_id"), features, "job_id").where("is_function OR feature <> concept")
-    release_shuffles(uses.sparkSession)
-    return materialize(company.groupBy(*concepts.columns, "is_function", "feature").count())
+    spark, keys = uses.sparkSession, [*concepts.columns, "is_function", "feature"]
+    blocks = block_count(spark, concepts.selectExpr("coalesce(sum(postings), 0)").first()[0], USES_PER_BLOCK)
+    lists = join_dimension(uses.select("job_id", "job_function_id", "concept"), concepts, "concept").selectExpr(
+        *concepts.columns,
+        "job_function_id",
+        "collect_list(concept) OVER (PARTITION BY job_id) AS company",
+        f"pmod(xxhash64(job_id), ceil(postings / {POSTINGS_PER_SHARD})) AS shard",
+    )
+    # A concept is no company to itself, so its own place in the list goes to the job function.
+    company = (
+        lists.repartition(blocks, "concept", "shard")
+        .withColumn("other", F.explode("company"))
+        .selectExpr("*", "other = concept AS is_function", "if(other = concept, job_function_id, other) AS feature")
+        .where("feature IS NOT NULL")
+    )
+    release_shuffles(spark)
+    counts = materialize(company.groupBy(*keys, "shard").count().drop("shard"))
+    is_sharded = F.col("postings") > POSTINGS_PER_SHARD
+    added_up = materialize(counts.where(is_sharded).groupBy(keys).agg(F.sum("count").alias("count")))
+    return counts.where(~is_sharded).unionByName(added_up)
 
 
 def _similar_pairs(contexts: DataFrame) -> DataFrame:
@@ -151,6 +195,7 @@ def _similar_pairs(contexts: DataFrame) -> DataFrame:
 
     Each block of Vietnamese concepts meets each block of English ones in a task of its own. Only the pairs that reach
     the least overlap t of a rival leave that task; the far more pairs that merely share a feature are never shuffled.
+    Contexts get there in parcels, since copying and sorting them row by row would cost more than comparing them.
 
     Features that hold a share s of a concept's company add at most sqrt(s) to an overlap. So each concept leaves out
     its commonest ones when it looks for partners, and adds them only for those who can still reach t. No pair is lost.
@@ -159,9 +204,20 @@ def _similar_pairs(contexts: DataFrame) -> DataFrame:
     least = MIN_OVERLAP - MIN_LEAD - 1e-8
     schema = "vietnamese bigint, english bigint, is_trade boolean, overlap double, together bigint, postings bigint"
     no_pairs = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+    entry_schema = to_arrow_schema(contexts.schema)
+
+    # Defined in here so that they travel by value and executors need no copy of this package.
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lots, sizes = np.unique(batch["lot"].to_numpy(), return_counts=True)
+            ordered = batch.sort_by("lot").select(entry_schema.names)
+            parts = map(ordered.slice, np.cumsum(sizes) - sizes, sizes)
+            parcels = pa.array([part.serialize().to_pybytes() for part in parts], pa.binary())
+            yield pa.record_batch([lots, parcels], ["lot", "parcel"])
 
-    # Defined in here so that it travels by value and executors need no copy of this package.
-    def compare(tile: pa.Table) -> pa.Table:
+    def compare(parcels: pa.Table) -> pa.Table:
+        parts = [pa.ipc.read_record_batch(parcel.as_buffer(), entry_schema) for parcel in parcels["parcel"]]
+        tile = pa.Table.from_batches(parts)
         codes = tile["feature"].combine_chunks().dictionary_encode()
         ids, feature = codes.dictionary.to_numpy(), 2 * codes.indices.to_numpy() + tile["is_function"].to_numpy()
         concept, count, postings = (tile[name].to_numpy() for name in ("concept", "count", "postings"))
@@ -204,9 +260,12 @@ def _similar_pairs(contexts: DataFrame) -> DataFrame:
     release_shuffles(spark)
     height = math.ceil(entries.get(True, 1) / FEATURES_PER_BLOCK)
     width = block_count(spark, entries.get(False, 0), FEATURES_PER_BLOCK)
-    placed = contexts.withColumns({"y": block_of("concept", height), "x": block_of("concept", width)})
-    met = placed.selectExpr("*", f"explode(sequence(0, if(is_vietnamese, {width}, {height}) - 1)) AS other")
-    tiles = met.selectExpr(*contexts.columns, f"if(is_vietnamese, y * {width} + other, other * {width} + x) AS block")
+    # Vietnamese blocks are numbered after the English ones.
+    lot = F.when(F.col("is_vietnamese"), width + block_of("concept", height)).otherwise(block_of("concept", width))
+    packed = contexts.withColumn("lot", lot).mapInArrow(pack, "lot int, parcel binary")
+    met = packed.selectExpr("*", f"explode(sequence(0, if(lot < {width}, {height}, {width}) - 1)) AS other")
+    block = f"if(lot < {width}, other * {width} + lot, (lot - {width}) * {width} + other) AS block"
+    tiles = met.selectExpr("parcel", block)
     return (
         by_block(tiles, height * width)
         .applyInArrow(compare, schema)

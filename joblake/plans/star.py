@@ -1,5 +1,7 @@
 """The star schema: a posting fact with its calendar, job and lookup dimensions, and three link facts."""
 
+from collections import ChainMap
+from collections.abc import Sequence
 from datetime import date
 from functools import cached_property
 
@@ -15,7 +17,7 @@ from joblake.operators.joins import join_dimension, join_large
 from joblake.plans.silver import current_tables, silver_tables
 from joblake.schemas import LINKS, Dimension
 from joblake.storage.scratch import materialize
-from joblake.tables import Tables
+from joblake.tables import LazyTables, Tables
 
 CALENDAR_FIRST_DAY = date(2025, 1, 1)
 CALENDAR_LAST_DAY = date(2027, 12, 30)
@@ -126,6 +128,12 @@ class Star:
         star.facts = materialize(self.facts.drop("title", "job_description", "job_requirement", "job_url"))
         return star
 
+    def with_stored_postings(self, columns: Sequence[str], link: str) -> "Star":
+        """The same star with only these columns of the postings; they and a link table are written on first use."""
+        postings = LazyTables(["job_postings"], lambda table: materialize(self.silver[table].select(*columns)))
+        links = LazyTables([link], lambda table: materialize(self._children[table]))
+        return Star(ChainMap(postings, self.silver), ChainMap(links, self._children), self._level_rules)
+
     def reported_facts(self, floor: date = REPORTING_FLOOR) -> DataFrame:
         """The facts posted on a calendar day from `floor` on."""
         return self.facts.where(in_calendar("posted_date", floor))

@@ -10,7 +10,7 @@ from joblake.queries.gold import ml_training_dataset, read_star
 from joblake.queries.skills import read_skill_sets
 from joblake.sources.inputs import read_bronze, read_input
 from joblake.storage.layer import Layer
-from joblake.storage.scratch import scratch_path
+from joblake.storage.scratch import materialize, scratch_path
 
 
 def predict_job_group(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +61,8 @@ def skill_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpis_by_merged_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly KPIs per skill and level, with synonyms counted together under their canonical name."""
-    star = read_star(spark, data_dir)
-    merged, links = skill_synonyms(spark, data_dir), star.links_for_join("job_skills")
+    columns = ("job_id", "title", "job_function_id", "salary_max", "salary_min")
+    star = read_star(spark, data_dir).with_stored_postings(columns, "job_skills")
+    merged = synonyms.skill_synonyms(read_bronze(spark, data_dir), star)
+    merged, links = materialize(merged.select("skill_id", "canonical_name")), star.links_for_join("job_skills")
     return kpis_by_dimension(star.reported_facts(), merged, "skill_id", "canonical_name", links)

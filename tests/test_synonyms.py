@@ -5,6 +5,8 @@ import random
 from collections import Counter, defaultdict
 from itertools import permutations
 
+from pyspark.sql import DataFrameWriter
+
 from joblake.learning import synonyms
 from joblake.operators.frames import small_table
 from joblake.queries.models import kpis_by_merged_skill
@@ -60,3 +62,38 @@ def test_merged_kpis_store_no_pair_of_skills_that_merely_share_a_companion(spark
     kpis = kpis_by_merged_skill(spark, write_inputs(tmp_path, dated))
     counts = dict(kpis.select("canonical_name", "job_postings_count").collect())
     assert counts["giao tiếp"] == 8 and "communication" not in counts and pairs[0].count() == 1
+
+
+def test_the_company_of_a_popular_skill_is_counted_in_shards_and_added_up(spark, monkeypatch):
+    monkeypatch.setattr(synonyms, "POSTINGS_PER_SHARD", 10)
+    uses = [(job, job % 3 or None, skill) for job in range(60) for skill in (0, 1 + job % 6)]
+    concepts = [(skill, 10 if skill else 60, False, False) for skill in range(7)]
+    contexts = synonyms._contexts(
+        small_table(spark, [*uses, (0, None, 99)], "job_id bigint, job_function_id bigint, concept bigint"),
+        small_table(spark, concepts, "concept bigint, postings bigint, is_vietnamese boolean, is_trade boolean"),
+    )
+    expected = Counter((skill, True, function) for _, function, skill in uses if function)
+    expected.update((skill, False, 0 if skill else 1 + job % 6) for job, _, skill in uses)
+    counted = contexts.select("concept", "is_function", "feature", "count")
+    assert_same_rows(counted, [(*key, count) for key, count in expected.items()])
+
+
+def test_merged_kpis_read_each_history_in_one_step_only(spark, tmp_path, monkeypatch):
+    rows = {
+        "bronze_skills": [{"skill_id": "1", "skill_name": "Excel"}, {"skill_id": "2", "skill_name": "Using Excel"}],
+        "bronze_job_postings": [{"job_id": job} for job in "12"],
+        "bronze_job_timelife": [{"job_id": job, "created_on_date_key": "20251001"} for job in "12"],
+        "bronze_job_skills": [{"job_id": job, "skill_id": skill} for job, skill in ("11", "21", "22", "82", "92")],
+    }
+    dated = {table: [row | {"row_id": 1, "load_date": LOAD} for row in listed] for table, listed in rows.items()}
+    folder, steps, write = write_inputs(tmp_path, dated), [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        steps.append(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    kpis = kpis_by_merged_skill(spark, folder)
+    files = [" ".join(step.inputFiles()) for step in (*steps, kpis)]
+    assert {table: sum(f"/{table}.parquet" in read for read in files) for table in rows} == dict.fromkeys(rows, 1)
+    assert_same_rows(kpis.select("canonical_name", "job_postings_count"), [("excel", 2)])
