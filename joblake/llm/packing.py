@@ -4,6 +4,7 @@
 travel as bytes, four to an id, little-endian, which is how training shards store them.
 """
 
+import os
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from pathlib import Path
@@ -41,10 +42,9 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, window: int, end_id: int, b
     definition = Path(tokenizer_file).read_bytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = worker_cache(_library_encoder, definition)
         for batch in in_slices(batches, "text"):
             parts, first_parts = split_words(batch["text"]) if by_word else (batch["text"], np.arange(len(batch) + 1))
-            ids, part_offsets = cache.encode(parts)
+            ids, part_offsets = worker_cache(_library_encoder, definition).encode(parts)
             doc_offsets = part_offsets[first_parts]
             ids = np.insert(ids, doc_offsets[1:], end_id).astype("<u4")
             doc_tokens = np.diff(doc_offsets) + 1
@@ -123,6 +123,8 @@ def _slots(spark: SparkSession, plan: Counter[Recipe]) -> DataFrame:
 
 
 def _library_encoder(definition: bytes) -> Encoder:
+    # A task has one core. The library would start a thread, with memory of its own, for every core of the machine.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()

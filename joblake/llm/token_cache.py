@@ -3,41 +3,93 @@
 from array import array
 from collections.abc import Callable, Iterable
 from functools import lru_cache
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from joblake.llm.arrays import byte_view
 
 Encoder = Callable[[list[bytes]], Iterable[list[int]]]
 
-# Together these keep the cache to about 150 MB. Frequent pieces come early, so a full cache simply stops growing.
+# Together these keep the cache to about 50 MB. Frequent pieces come early, so a full cache simply stops growing.
 MAX_CACHED_PIECES = 1_000_000
 MAX_CACHED_BYTES = 24
+# Spark reuses a worker for other work, which needs the memory of a cache that has not been asked for this long.
+IDLE_SECONDS = 20.0
+
+_SLOTS_PER_PIECE = 3
+
+_expiry: Timer | None = None
 
 
 class TokenCache:
-    """The token ids of pieces of text, such as words."""
+    """The token ids of pieces of text, such as words.
+
+    Pieces and ids lie end to end in two arrays; as Python objects they would take several times the room. The hash of
+    a piece names a slot, which points to an entry or, while it is free, to the null at the front. A piece whose slot
+    is taken by another is encoded anew each time.
+    """
 
     def __init__(self, encoder: Encoder):
         self._encoder = encoder
-        self._known: dict[bytes, bytes] = {}
+        self._entry_of = np.zeros(_SLOTS_PER_PIECE * MAX_CACHED_PIECES, np.int32)
+        self._pieces = self._ids = pa.nulls(1, pa.binary())
 
     def encode(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces in a row, and the offsets of each piece's ids."""
         coded = pieces.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, distinct))
-        missing = [position for position, ids in enumerate(packed) if ids is None]
-        for position, ids in zip(missing, self._encoder([distinct[position] for position in missing]), strict=True):
-            packed[position] = array("i", ids).tobytes()
-            if len(self._known) < MAX_CACHED_PIECES and len(distinct[position]) <= MAX_CACHED_BYTES:
-                self._known[distinct[position]] = packed[position]
-        data, offsets = byte_view(pa.array(packed, pa.large_binary()).take(coded.indices))
+        distinct = coded.dictionary.cast(pa.binary())
+        spelled = distinct.to_numpy(zero_copy_only=False)
+        slots = np.fromiter(map(hash, spelled), np.int64, len(spelled)) % len(self._entry_of)
+        entries = self._entry_of[slots]
+        is_missing = pc.not_equal(self._pieces.take(entries), distinct).fill_null(True)
+        missing = np.flatnonzero(is_missing.to_numpy(zero_copy_only=False))
+        fresh = pa.array([array("i", ids).tobytes() for ids in self._encoder(spelled[missing].tolist())], pa.binary())
+        packed = pc.replace_with_mask(self._ids.take(entries), is_missing, fresh)
+        self._remember(slots[missing], distinct.take(missing), fresh)
+        data, offsets = byte_view(packed.cast(pa.large_binary()).take(coded.indices))
         return data.view(np.int32), offsets // 4
 
+    def _remember(self, slots: np.ndarray, pieces: pa.Array, ids: pa.Array) -> None:
+        room = MAX_CACHED_PIECES + 1 - len(self._pieces)
+        is_short = pc.binary_length(pieces).to_numpy() <= MAX_CACHED_BYTES
+        fitting = np.flatnonzero(is_short & (self._entry_of[slots] == 0))[:room]
+        if len(fitting):
+            taken, first = np.unique(slots[fitting], return_index=True)
+            entries = len(self._pieces) + np.arange(len(taken))
+            # Unlike the default pool, this one can give pages back from another thread than the one that took them.
+            pool = pa.system_memory_pool()
+            self._pieces, self._ids = (
+                pa.concat_arrays([self._pieces, pieces.take(fitting[first])], pool),
+                pa.concat_arrays([self._ids, ids.take(fitting[first])], pool),
+            )
+            self._entry_of[taken] = entries
+            pool.release_unused()
+
 
-@lru_cache(maxsize=1)
 def worker_cache(make_encoder: Callable[[bytes], Encoder], vocabulary: bytes) -> TokenCache:
-    """The cache for the contents of a vocabulary file. It lasts from task to task, until another one is asked for."""
+    """The cache for the contents of a vocabulary file, to be asked for with every batch.
+
+    It lasts from task to task, until another one is asked for or it has been idle for `IDLE_SECONDS`.
+    """
+    global _expiry
+    if _expiry:
+        _expiry.cancel()
+    cache = _only_cache(make_encoder, vocabulary)
+    _expiry = Timer(IDLE_SECONDS, _release)
+    _expiry.daemon = True
+    _expiry.start()
+    return cache
+
+
+@lru_cache(maxsize=1)
+def _only_cache(make_encoder: Callable[[bytes], Encoder], vocabulary: bytes) -> TokenCache:
     return TokenCache(make_encoder(vocabulary))
+
+
+def _release() -> None:
+    """Drop the cache with its encoder, and give the free pages back to the system."""
+    _only_cache.cache_clear()
+    pa.system_memory_pool().release_unused()
