@@ -10,7 +10,7 @@ Every step is published together with its progress, so a stopped run goes on whe
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from joblake.concurrency import run_each
@@ -43,8 +43,8 @@ class _Merged(NamedTuple):
 def load_and_merge(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """Load and merge the complete days of a table of CSV records one by one, and give the `merge_report`."""
     merge_loaded_days(warehouse)
-    days = {day for (day,) in records.select("crawl_date").distinct().collect()}
-    for day in sorted(days - bronze.loaded_days(warehouse.bronze)):
+    records, days = _new_records(warehouse.bronze, records)
+    for day in days:
         bronze.load_landing_records(warehouse.bronze, records.where(F.col("crawl_date") == day))
         merge_loaded_days(warehouse)
     return merge_report(warehouse)
@@ -75,6 +75,18 @@ def merge_report(warehouse: Warehouse) -> DataFrame:
     return small_table(warehouse.spark, rows, _REPORT_SCHEMA)
 
 
+def _new_records(layer: Layer, records: DataFrame) -> tuple[DataFrame, list[date]]:
+    """The records of the days that bronze lacks, in a folder per day and required file, and those days in order.
+
+    Loading a file then reads only that folder, where it would otherwise search the whole table.
+    """
+    required = F.when(F.col("file_name").isin([f"{table}.csv" for table in LAYER_TABLES]), F.col("file_name"))
+    new = records.where(~F.col("crawl_date").isin(bronze.loaded_days(layer))).withColumn("file_name", required)
+    seen = Observation()
+    stored = materialize(new.observe(seen, F.expr("collect_set(crawl_date) AS days")), ["crawl_date", "file_name"])
+    return stored, sorted(seen.get["days"])
+
+
 def _set_orphans_aside(warehouse: Warehouse, input_dir: str | None) -> None:
     """After a full build that dropped them, fetch the parentless dates and links from the history once."""
     layer = warehouse.silver
@@ -88,23 +100,32 @@ def _set_orphans_aside(warehouse: Warehouse, input_dir: str | None) -> None:
 
 def _merge_day(warehouse: Warehouse, day: date) -> None:
     layer, updates = warehouse.silver, current_tables(bronze.loaded_rows(warehouse.bronze, [day]))
-    known = union_all(tables["job_postings"].select("job_id") for tables in (layer.tables(), updates))
-    jobs = materialize(known.distinct())
+    sizes = _sizes(layer)
+    parents = [table for table in LAYER_TABLES if table not in CHILD_TABLES]
+    merged = run_each(warehouse.spark, lambda table: _upsert(layer, table, updates[table]), parents)
+    jobs = layer.staged_tables(merged["job_postings"].staged)["job_postings"]
 
-    def merge(table: str) -> _Merged:
-        if table not in CHILD_TABLES:
-            return _upsert(layer, table, materialize(updates[table]))
+    def merge_child(table: str) -> _Merged:
         waiting = layer.tables()[waiting_table(table)]
         rows = waiting.unionByName(updates[table]).distinct() if table in LINKS else _newest(waiting, updates[table])
-        ready, unready = part_by_posting(rows, jobs)
+        parted = part_by_posting(layer, table, rows, jobs)
+        ready = layer.staged_tables(parted)[table]
         staged, changes = (_append_links if table in LINKS else _upsert)(layer, table, ready)
-        return _Merged(staged | layer.stage({waiting_table(table): unready}), changes)
+        return _Merged(parted | staged, changes)
 
-    merged = run_each(warehouse.spark, merge, LAYER_TABLES)
+    merged |= run_each(warehouse.spark, merge_child, CHILD_TABLES)
     staged = {name: table for result in merged.values() for name, table in result.staged.items()}
-    sizes = row_counts(layer.staged_tables({table: staged[table] for table in LAYER_TABLES}))
-    changes = {table: [sizes[table], *merged[table].changes] for table in LAYER_TABLES}
-    layer.replace(staged, days=[*layer.progress["days"], str(day)], last_merge={str(day): changes})
+    changes = {table: [sizes[table] + merged[table].changes[0], *merged[table].changes] for table in LAYER_TABLES}
+    days = [*layer.progress["days"], str(day)]
+    layer.replace(staged, days=days, last_merge={str(day): changes}, last_merge_version=layer.manifest.version + 1)
+
+
+def _sizes(layer: Layer) -> dict[str, int]:
+    """The rows of each silver table: as the last merge reported them, or counted if another job wrote the layer."""
+    if layer.progress.get("last_merge_version") != layer.manifest.version:
+        return row_counts({table: layer.tables()[table] for table in LAYER_TABLES})
+    (changes,) = layer.progress["last_merge"].values()
+    return {table: size for table, (size, *_) in changes.items()}
 
 
 def _newest(older: DataFrame, newer: DataFrame) -> DataFrame:
@@ -116,22 +137,23 @@ def _newest(older: DataFrame, newer: DataFrame) -> DataFrame:
 def _upsert(layer: Layer, table: str, updates: DataFrame) -> _Merged:
     """Only the stored rows of the updated keys are ranked and compared; the others of their months are just copied."""
     key, month = updates.columns[0], month_key("last_updated_date")
-    keys = broadcast_if_small(updates.select(key), updates.count())
-    replaced = materialize(layer.tables()[table].join(keys, key, "left_semi"))
+    entering, leaving, months = Observation(), Observation(), F.collect_set(month.cast("string")).alias("months")
+    updates = materialize(updates.observe(entering, months, F.expr("count(*) AS rows")))
+    keys = broadcast_if_small(updates.select(key), entering.get["rows"])
+    replaced = materialize(layer.tables()[table].join(keys, key, "left_semi").observe(leaving, months))
     newest = materialize(_newest(replaced, updates))
-    months = {str(value) for (value,) in updates.unionByName(replaced).select(month).distinct().collect()}
-    before, untouched = layer.split(table, months)
+    before, untouched = layer.split(table, {*entering.get["months"], *leaving.get["months"]})
     written = list(layer.stage_parts(table, before.join(keys, key, "left_anti").unionByName(newest), month).values())
-    changes = _changes(replaced, newest, [key], F.sha2(F.to_json(F.struct(*updates.columns[1:])), 256))
+    changes = _changes(replaced, newest, [key], F.sha2(F.to_json(F.struct(*updates.columns[1:])), 256))[1:]
     return _Merged({table: StagedTable(untouched.folders + written, untouched.schema)}, changes)
 
 
 def _append_links(layer: Layer, table: str, links: DataFrame) -> _Merged:
     stored = layer.tables()[table].join(links.select("job_id").distinct(), "job_id", "left_semi")
-    added = layer.stage({table: links.subtract(stored)})
+    inserted = Observation()
+    added = layer.stage({table: links.subtract(stored).observe(inserted, F.expr("count(*) AS rows"))})
     folders = layer.manifest.folders[table] + added[table].folders
-    inserted = layer.staged_tables(added)[table].count()
-    return _Merged({table: StagedTable(folders, added[table].schema)}, (inserted, 0, 0))
+    return _Merged({table: StagedTable(folders, added[table].schema)}, (inserted.get["rows"], 0, 0))
 
 
 def _update_marts(warehouse: Warehouse) -> None:
@@ -145,7 +167,7 @@ def _update_marts(warehouse: Warehouse) -> None:
     def compare(mart: str) -> list[int]:
         keys = [column for column in after[mart].columns if column not in _MEASURES]
         earlier = before[mart] if mart in before else after[mart].limit(0)
-        return [after[mart].count(), *_changes(earlier, after[mart], keys, F.col("job_postings_count"))]
+        return list(_changes(earlier, after[mart], keys, F.col("job_postings_count")))
 
     merges = dict(gold.progress.get("merges", {}))
     for day, changes in warehouse.silver.progress.get("last_merge", {}).items():
@@ -154,8 +176,9 @@ def _update_marts(warehouse: Warehouse) -> None:
     gold.replace(staged, marts_silver_version=version, merges=merges)
 
 
-def _changes(before: DataFrame, after: DataFrame, keys: list[str], value: Column) -> tuple[int, int, int]:
-    """How many keys only `after` has, how many have another non-null `value` there, and how many only `before` has."""
+def _changes(before: DataFrame, after: DataFrame, keys: list[str], value: Column) -> tuple[int, int, int, int]:
+    """How many keys are in `after`, are only there, have another non-null `value` there, and are only in `before`."""
     sides = [before.select(*keys, value.alias("old")), after.select(*keys, value.alias("new"))]
     paired = union_all(sides, fill_missing=True).groupBy(keys).agg(F.expr("max(old) AS old"), F.expr("max(new) AS new"))
-    return tuple(paired.selectExpr("count_if(old IS NULL)", "count_if(old <> new)", "count_if(new IS NULL)").first())
+    counts = paired.selectExpr("count(new)", "count_if(old IS NULL)", "count_if(old <> new)", "count_if(new IS NULL)")
+    return tuple(counts.first())

@@ -5,16 +5,19 @@ from collections import Counter
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from joblake.concurrency import run_each
 from joblake.errors import ChecksFailed
+from joblake.functions.dates import month_key
 from joblake.jobs.bronze import loaded_days
 from joblake.operators.constraints import run_checks
 from joblake.operators.frames import row_counts, small_table
 from joblake.operators.joins import join_dimension
 from joblake.plans import audits
 from joblake.plans.silver import CHILD_TABLES, KEY_CHECKS, current_tables, job_ids, silver_tables
-from joblake.schemas import LAYER_TABLES
+from joblake.schemas import LAYER_TABLES, LINKS
+from joblake.storage.layer import Layer, Staged, StagedTable
 from joblake.storage.scratch import materialize
 from joblake.tables import Tables
 from joblake.warehouse import Warehouse
@@ -34,13 +37,12 @@ def rebuild_silver(
     dates and links of jobs without a posting are stored too, in their `waiting_table`, for later merges.
     """
     jobs = materialize(job_ids(bronze["job_postings"]))
-    tables = dict(silver_tables(bronze, jobs))
+    tables, staged = silver_tables(bronze, jobs), {}
     if keep_orphans:
-        current = current_tables(bronze)
-        parted = run_each(warehouse.spark, lambda table: part_by_posting(current[table], jobs), CHILD_TABLES)
-        for table, (ready, waiting) in parted.items():
-            tables |= {table: ready, waiting_table(table): waiting}
-    staged = warehouse.silver.stage(tables)
+        layer, current = warehouse.silver, current_tables(bronze)
+        parted = run_each(layer.spark, lambda table: part_by_posting(layer, table, current[table], jobs), CHILD_TABLES)
+        staged = {name: part for parts in parted.values() for name, part in parts.items()}
+    staged = warehouse.silver.stage({table: tables[table] for table in tables if table not in staged}) | staged
     checks = run_checks(warehouse.spark, warehouse.silver.staged_tables(staged), KEY_CHECKS)
     failed = warehouse.quality.save(KEY_CHECKS_TABLE, checks).where("NOT passed").collect()
     if failed:
@@ -58,10 +60,17 @@ def waiting_table(table: str) -> str:
     return f"waiting_{table}"
 
 
-def part_by_posting(rows: DataFrame, jobs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The child rows whose job is among the given distinct ids, and the others, computed in one pass."""
-    rows = materialize(join_dimension(rows, jobs.selectExpr("job_id", "true AS has_posting"), "job_id", "left"))
-    return tuple(rows.where(f"has_posting IS {test}").drop("has_posting") for test in ("NOT NULL", "NULL"))
+def part_by_posting(layer: Layer, table: str, rows: DataFrame, jobs: DataFrame) -> Staged:
+    """Stage, in one write, the child rows whose job is among the given distinct ids, and the others as waiting."""
+    # The write sorts by folder. A hash of each partition's ids, where no key is hot, spares its tasks two more sorts.
+    known = jobs.selectExpr("job_id", "true AS has_posting").hint("shuffle_hash")
+    marked = join_dimension(rows, known, "job_id", "left")
+    # A merge looks for stored dates in the folder of their month; links are only ever added to.
+    ready = F.lit("ready") if table in LINKS else month_key("last_updated_date").cast("string")
+    parted = marked.select(*rows.columns, F.when(F.col("has_posting"), ready).otherwise("waiting").alias("part"))
+    folders, schema = layer.stage_parts(table, parted, F.col("part")), rows.schema.toDDL()
+    waiting = [folders.pop("waiting")] if "waiting" in folders else []
+    return {table: StagedTable([*folders.values()], schema), waiting_table(table): StagedTable(waiting, schema)}
 
 
 def silver_report(warehouse: Warehouse, bronze: Tables) -> DataFrame:

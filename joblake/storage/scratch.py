@@ -32,7 +32,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_application_folders[owner]}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | list[str] | None = None) -> DataFrame:
     """Compute a DataFrame now and continue from a written copy.
 
     This cuts the lineage in a way that survives the loss of executors. Later steps read only the columns and

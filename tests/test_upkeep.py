@@ -4,13 +4,15 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from joblake.cli import main
-from joblake.jobs import bronze, catalog, merge
+from joblake.jobs import bronze, catalog, merge, purge
 from joblake.jobs.retention import LandingArea
+from joblake.operators.frames import row_counts, small_table
 from joblake.plans.gold import MARTS
 from joblake.queries.jobs import merge_loads_into_warehouse
-from joblake.schemas import LINKS, LOOKUPS
+from joblake.schemas import INPUT_SCHEMAS, LAYER_TABLES, LINKS, LOOKUPS
 from joblake.sources.inputs import read_input
 from joblake.storage.files import OwnFolder
 from joblake.storage.layer import Layer
@@ -66,6 +68,46 @@ def test_a_merge_neither_rereads_the_history_nor_compares_untouched_postings(spa
     assert (report["job_postings"], report["job_skills"], compared) == ((21, 1, 1, 0), (1, 1, 0, 0), [(1, 2)])
 
 
+def test_landed_records_are_read_once_however_many_days_and_files(spark, tmp_path):
+    later, refused, reads = LOAD + timedelta(1), LOAD + timedelta(2), spark.sparkContext.accumulator(0)
+    # Made up for the test: repeated records, null ids and texts, and files that no table takes.
+    lines = [(day, f"{table}.csv", 0, "header") for day in (LOAD, later) for table in LAYER_TABLES]
+    lines += [(LOAD, "job_skills.csv", 1, text) for text in ("2,8", "2,8", "2,", ",8")]
+    lines += [(later, "job_postings.csv", 1, text) for text in ("2,Clerk", "2,Lead", ",Clerk", "", None)]
+    lines += [(later, name, 1, "3,Clerk") for name in (None, "", "a/b=c" * 99)]
+    lines += [(later, "job_skills.csv", 1, "2,"), (refused, "job_postings.csv", 1, "4,Clerk")]
+    records = small_table(spark, [(no, *line) for no, line in enumerate(lines)], INPUT_SCHEMAS["landing_records"])
+    counted = F.udf(lambda _: reads.add(1) or True, "boolean").asNondeterministic()
+
+    warehouse = Warehouse(spark, str(tmp_path))
+    report = merge.load_and_merge(warehouse, records.coalesce(1).where(counted("record_id"))).where("row_count > 0")
+
+    assert_same_rows(report, [(later, "job_postings", 1, 1, 0, 0), (later, "job_skills", 2, 2, 0, 0)])
+    assert_same_rows(warehouse.silver.tables()["job_postings"].select("job_id", "title"), [(2, "Lead")])
+    files = files_under(tmp_path)
+    for replayed in (records, records.limit(0)):
+        assert_same_rows(merge.load_and_merge(warehouse, replayed).where("row_count > 0"), report.collect())
+    assert files_under(tmp_path) == files
+    assert reads.value == len(lines)
+
+
+def test_silver_is_counted_again_only_after_another_job_wrote_it(spark, tmp_path, monkeypatch):
+    warehouse, counted = Warehouse(spark, str(tmp_path)), []
+    monkeypatch.setattr(merge, "row_counts", lambda tables: counted.append(company) or row_counts(tables))
+    monkeypatch.setattr(merge, "MARTS", ["mart_kpis_over_time"])
+    for company in (0, 100, 101, 102):
+        day = LOAD + timedelta(company)
+        write_landing_day(warehouse.landing, day, companies=[f"{company},Firm"])
+        bronze.load_landing_folders(warehouse.bronze, warehouse.landing, [day])
+        if company == 102:
+            purge.purge_stale_companies(warehouse.silver)
+        merge.merge_loaded_days(warehouse)
+
+    report = merge.merge_report(warehouse).where("table_name = 'companies'").orderBy("load_date")
+    assert [row.row_count for row in report.collect()] == [2, 3, 3]
+    assert counted == [100, 102]
+
+
 def test_a_stopped_merge_resumes_and_the_names_follow_it(spark, tmp_path, monkeypatch, capsys):
     warehouse, later = Warehouse(spark, str(tmp_path)), LOAD + timedelta(40)
     question = """
