silver_key_checks: check link keys in the tasks they are dealt to

Symptom: The key checks shuffled far more than they read: 98 MB written and 100 MB read for 0.06 GB of input.
Evidence: The largest shuffle, 38 MB in 2,881,741 rows, fed the count of key values. It carried every link's key again although equal keys had just been dealt to one task, and a job's links lay scattered, so its id was counted in many tasks.
Fix: A key that nothing points to is checked where it is dealt, and only its repeated and null values travel on. A job's links are dealt together, in ranges of the linked id so that a hot job is still split. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 731 -> 531 s, shuffle 1.11 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 201 -> 134 MB; at 6 GB of input CPU 2361 -> 1907 s, shuffle 6.98 -> 4.78 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.71 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 598 -> 630 s, shuffle 1.10 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 201 -> 134 MB.

@@ -5,7 +5,8 @@ table is scanned once and emits its key values. The values of a parent key and o
 are counted together, so one count answers every check, and map-side counting takes care of hot values.
 
 Keys take a few bytes in a file or a shuffle, but over a hundred while they are counted. So a large table is first
-dealt out to more tasks than Spark would give it.
+dealt out to more tasks than Spark would give it. That already brings equal keys together, so a key that nothing points
+to is checked right there, and only its repeated and null values are shuffled again.
 """
 
 import logging
@@ -27,6 +28,8 @@ logger = logging.getLogger(__name__)
 
 # A task counts the keys that come from about this many bytes of files.
 FILE_BYTES_PER_TASK = 8 * 1024 * 1024
+# Keys that differ only in their last column are dealt out together, up to this many consecutive values of it.
+_VALUES_KEPT_TOGETHER = 2**16
 
 
 class Key(NamedTuple):
@@ -40,7 +43,8 @@ class Check(NamedTuple):
     """A rule about a key.
 
     `violations` is SQL for how much one key value adds to the result. It may use `{rows}`, the checked rows with
-    that value, `{parent_rows}`, the parent's rows with it, and `has_null`.
+    that value, `{parent_rows}`, the parent's rows with it, and `has_null`. A value without a null that key and parent
+    have once each must add nothing.
     """
 
     kind: str
@@ -121,27 +125,42 @@ def _exists(tables: Tables, name: str) -> bool:
 
 
 def _count_key_values(tables: Tables, families: Sequence[Sequence[Key]]) -> DataFrame:
-    """One row per family and key value, with `has_null` and, as `rows_<n>`, its count in the n-th member."""
+    """One row per family and key value, with `has_null` and, as `rows_<n>`, its count in the n-th member.
+
+    A family of one key may lack the values that occur once and have no null.
+    """
     parts = [f"part_{position}" for position in range(max(len(family[0].columns) for family in families))]
+    lone = {key.table: key for key, *pointing in families if not pointing}
     emitted, keys = defaultdict(list), defaultdict(list)
     for family_no, family in enumerate(families):
         for member_no, key in enumerate(family):
             padded = [f"CAST({column} AS BIGINT)" for column in key.columns] + ["0L"] * (len(parts) - len(key.columns))
-            emitted[key.table].append(f"{family_no}, {member_no}, {', '.join(padded)}")
+            sound = "is_sound" if family == [lone.get(key.table)] else "false"
+            emitted[key.table].append(f"{family_no}, {member_no}, {sound}, {', '.join(padded)}")
             keys[key.table].append(key)
-    dealt = {table: _dealt_out(tables[table], own) for table, own in keys.items()}
+    dealt = {table: _dealt_out(tables[table], own, lone.get(table)) for table, own in keys.items()}
     values = union_all(
-        dealt[table].selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS (family, member, {', '.join(parts)})")
+        dealt[table].selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS (family, member, sound, {', '.join(parts)})")
         for table, rows in emitted.items()
-    )
+    ).where("NOT sound")
     counts = [F.expr(f"count_if(member = {member}) AS rows_{member}") for member in range(max(map(len, families)))]
     has_null = F.expr(" OR ".join(f"{part} IS NULL" for part in parts))
     return values.groupBy("family", *parts).agg(*counts).withColumn("has_null", has_null)
 
 
-def _dealt_out(table: DataFrame, keys: Sequence[Key]) -> DataFrame:
-    """The key columns of a table, in as many partitions as the files behind it call for."""
+def _dealt_out(table: DataFrame, keys: Sequence[Key], lone: Key | None) -> DataFrame:
+    """The key columns of a table, in as many partitions as the files behind it call for.
+
+    `is_sound` marks the rows whose `lone` key these partitions show to occur once and to have no null.
+    """
     columns = list(dict.fromkeys(column for key in keys for column in key.columns))
     rows, paths = table.select(*columns), map(unquote, table.inputFiles())
     tasks = math.ceil(sum(Files(table.sparkSession, path).size(path) for path in paths) / FILE_BYTES_PER_TASK)
-    return rows.repartition(tasks, *columns) if tasks > 1 else rows
+    if tasks <= 1 or lone is None or set(lone.columns) != set(columns):
+        return (rows.repartition(tasks, *columns) if tasks > 1 else rows).withColumn("is_sound", F.lit(False))
+    # A job's links in one task give one count of its id instead of one per link, yet a hot job is still split.
+    *leading, last = lone.columns
+    place = [*leading, f"{last} DIV {_VALUES_KEPT_TOGETHER}" if leading else last]
+    single = f"count(*) OVER (PARTITION BY {', '.join(dict.fromkeys([*place, last]))}) = 1"
+    sound = " AND ".join([single, *(f"{column} IS NOT NULL" for column in columns)])
+    return rows.repartition(tasks, *map(F.expr, place)).withColumn("is_sound", F.expr(sound))

@@ -110,6 +110,19 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(rows):
+    """How many rows the shuffles in the final plan of a collected DataFrame wrote."""
+
+    def written(node):
+        kind, children = node.getClass().getSimpleName(), node.children()
+        if kind.endswith("QueryStageExec"):
+            return written(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(written(children.apply(number)) for number in range(children.size()))
+
+    return written(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 class Stop(Exception):
     """Stands for the application being killed."""
 

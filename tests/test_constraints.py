@@ -1,7 +1,12 @@
 """Key checks on tables that are too large for one task."""
 
+import pytest
+
 from joblake.operators import constraints
-from tests.support import physical_plan
+from joblake.operators.frames import small_table
+from joblake.queries.silver import silver_key_checks
+from joblake.storage.scratch import materialize
+from tests.support import assert_same_rows, duck, physical_plan, shuffled_rows, sql_rows
 
 
 def test_the_tasks_that_count_keys_grow_with_the_table(spark, tmp_path, monkeypatch):
@@ -16,3 +21,40 @@ def test_the_tasks_that_count_keys_grow_with_the_table(spark, tmp_path, monkeypa
         report = constraints.run_checks(spark, tables, checks)
         assert f", {tasks}), REPARTITION_BY_NUM" in physical_plan(report)
         assert [row.violations for row in report.collect()] == [20, 90]
+
+
+def test_sound_links_are_shuffled_once(spark, monkeypatch):
+    monkeypatch.setattr(constraints, "FILE_BYTES_PER_TASK", 256)
+    links = spark.range(0, 5000, numPartitions=1).selectExpr("id DIV 50 AS job", "CAST(id % 50 AS INT) AS skill")
+    checks = [constraints.primary_key("links", "job", "skill"), constraints.foreign_key("links", "job", "jobs", "id")]
+    report = constraints.run_checks(spark, {"links": materialize(links), "jobs": spark.range(99)}, checks)
+
+    assert [row.violations for row in report.collect()] == [0, 50]
+    assert 5000 <= shuffled_rows(report) < 5500
+
+
+@pytest.mark.parametrize("bytes_per_task", [128, constraints.FILE_BYTES_PER_TASK])
+def test_repeated_and_null_keys_count_however_a_table_is_dealt_out(spark, monkeypatch, bytes_per_task):
+    monkeypatch.setattr(constraints, "FILE_BYTES_PER_TASK", bytes_per_task)
+    sound = [(1, 2), (1, -2), (1, 2**63 - 1), (2, -(2**63))]
+    broken = [(1, 1), (1, 1), (1, 1), (3, 2**40), (3, 2**40), (2, None), (None, 2), (None, None), (None, None)]
+    links = materialize(small_table(spark, sound + broken, "job bigint, skill bigint").coalesce(1))
+    tables = {"links": links, "dates": links, "both": links, "none": links.limit(0), "jobs": spark.range(3)}
+    expected = {
+        constraints.primary_key("links", "job", "skill"): 9,
+        constraints.foreign_key("links", "job", "jobs", "id"): 2,
+        constraints.primary_key("dates", "skill"): 10,
+        constraints.foreign_key("dates", "skill", "jobs", "id"): 5,
+        constraints.unique("both", "job"): 3,
+        constraints.not_null("both", "skill"): 3,
+        constraints.primary_key("none", "job", "skill"): 0,
+    }
+    report = constraints.run_checks(spark, tables, list(expected))
+    assert [row.violations for row in report.collect()] == list(expected.values())
+
+
+def test_dealt_out_silver_tables_give_what_the_sql_does(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(constraints, "FILE_BYTES_PER_TASK", 2048)
+    report = silver_key_checks(spark, odd_dir)
+    assert_same_rows(report, sql_rows(duck(odd_dir), "silver_key_checks"))
+    assert "REPARTITION_BY_NUM" in physical_plan(report)
