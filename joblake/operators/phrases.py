@@ -5,6 +5,11 @@ from pyspark.sql import functions as F
 
 from joblake.operators.frames import once
 from joblake.operators.joins import join_dimension, join_large
+from joblake.storage.scratch import materialize
+
+# So many words of at most this length are broadcast, however large the texts and the dictionary are.
+COMMON_WORDS = 10_000
+_MAX_COMMON_WORD_LENGTH = 40
 
 
 def count_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
@@ -13,24 +18,40 @@ def count_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     `texts` has a unique `id` and a `text`; `phrases` has distinct values of `phrase`. Both hold words separated by
     single spaces. Each word of a text looks up how long the phrases that start with it are; only those spans are
     cut out and compared. Texts are never copied once per word, so a long one costs no more than its length.
+
+    A few thousand words make up most of any text. These are looked up where they stand; only the others are shuffled.
     """
+    texts, split = materialize(texts), once(F.split("text", " ")).alias("words")
     lengths = (
         phrases.selectExpr("substring_index(phrase, ' ', 1) AS word", "size(split(phrase, ' ')) AS length")
         .groupBy("word")
         .agg(F.expr("collect_set(length) AS lengths"))
     )
-    words = texts.select("id", once(F.split("text", " ")).alias("words"))
+    words = texts.select("id", split)
     positions = words.selectExpr("id", "size(words) AS word_count", "posexplode(words) AS (start, word)")
     spans = (
-        join_dimension(positions, lengths, "word", "left")
+        _with_lengths(positions, lengths)
         .selectExpr("id", "word_count", "start", "explode(coalesce(lengths, array())) AS length")
         .where("start + length <= word_count")
+        # Shuffled before they are gathered, so that no task has to sort the spans of a whole file of texts.
+        .select("id", "start", "length")
+        .repartition("id")
         .groupBy("id")
         .agg(F.expr("collect_list(struct(start, length)) AS spans"))
     )
     found = (
-        join_large(words, spans, "id")
+        join_large(texts, spans, "id")
+        .select("id", "spans", split)
         .selectExpr("id", "words", "inline(spans)")
         .select("id", once(F.expr("array_join(slice(words, start + 1, length), ' ')")).alias("phrase"))
     )
     return join_dimension(found.groupBy("id", "phrase").count(), phrases, "phrase", "left_semi")
+
+
+def _with_lengths(positions: DataFrame, lengths: DataFrame) -> DataFrame:
+    """A left join on `word`: by broadcast for the commonest words of the texts, and by shuffle for all others."""
+    counts = positions.where(f"length(word) <= {_MAX_COMMON_WORD_LENGTH}").groupBy("word").count()
+    common = materialize(counts.orderBy(F.desc("count"), "word").limit(COMMON_WORDS).select("word"))
+    in_place = positions.join(F.broadcast(join_dimension(common, lengths, "word", "left")), "word")
+    others = positions.join(F.broadcast(common), "word", "left_anti")
+    return in_place.unionByName(join_dimension(others, lengths, "word", "left"))

@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from joblake.operators import constraints, dedup, joins
@@ -11,7 +12,7 @@ from joblake.operators.components import connected_components
 from joblake.operators.frames import row_counts, small_table, with_required
 from joblake.operators.phrases import count_phrases
 from joblake.operators.quantiles import exact_quantiles
-from tests.support import assert_same_rows, physical_plan
+from tests.support import assert_same_rows, physical_plan, shuffled_rows
 
 
 def test_first_and_last_row_are_taken_whole(spark):
@@ -131,6 +132,32 @@ def test_phrases_are_counted_at_every_start(spark):
     assert_same_rows(found.select("id", "phrase", "count"), [(*key, count) for key, count in expected.items()])
 
 
+@pytest.mark.parametrize("common_words", [0, 1, 2, 100])
+def test_phrases_are_found_alike_by_common_and_rare_words(spark, monkeypatch, common_words):
+    monkeypatch.setattr("joblake.operators.phrases.COMMON_WORDS", common_words, raising=False)
+    long = "z" * 99
+    texts = [(1, "a a a b c"), (2, f"{long} a b"), (3, ""), (4, None), (None, "a b"), (5, "c b"), (5, "c b")]
+    phrases = ["a", "a a", "a b c", "b c", "c b", "c d", f"{long} a", None]
+    found = count_phrases(
+        small_table(spark, texts, "id bigint, text string"),
+        small_table(spark, [(phrase,) for phrase in phrases], "phrase string"),
+    )
+    expected = [(1, "a", 3), (1, "a a", 2), (1, "a b c", 1), (1, "b c", 1), (2, "a", 1), (2, f"{long} a", 1)]
+    # Each text of a repeated id meets the spans of both.
+    assert_same_rows(found.select("id", "phrase", "count"), [*expected, (5, "c b", 4)])
+
+
+def test_common_words_are_not_shuffled_to_a_dictionary_too_large_to_broadcast(spark, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("joblake.operators.phrases.COMMON_WORDS", 3, raising=False)
+    texts = spark.range(100).selectExpr("id", "concat(repeat('and so ', 50), 'team tool', id) AS text")
+    phrases = small_table(spark, [("team tool1",), ("tool2",)], "phrase string")
+    found = count_phrases(texts, phrases).select("id", "phrase", "count")
+
+    assert_same_rows(found, [(1, "team tool1", 1), (2, "tool2", 1)])
+    assert shuffled_rows(found) < 1000
+
+
 def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
     chance = random.Random(1)
     chain = chance.sample(range(200), 200)
